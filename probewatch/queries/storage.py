@@ -1,0 +1,117 @@
+"""Queries that store readings: staging, its views, exports, and tables kept up to date."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from probewatch.functions.flags import FLAG_COUNTS, qa_counts
+from probewatch.operators import cleaning
+from probewatch.operators.joins import union_all
+from probewatch.operators.lines import accepted_lines
+from probewatch.plans import incremental
+from probewatch.plans.upsert import CurrentReadings
+from probewatch.schema import INGESTION_ID, TELEMETRY_COLUMNS
+from probewatch.sources import clustered, logger_files
+from probewatch.sources.scratch import scratch_folder
+from probewatch.sources.staging import StagingTable
+from probewatch.sources.tables import read_readings, read_table
+from probewatch.streaming.feed import ascending_batches
+
+
+def staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the readings under their constraints, and read them back."""
+    staging = StagingTable(spark, scratch_folder(spark))
+    staging.append(read_readings(spark, data_dir))
+    return staging.scan()
+
+
+def staging_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill, reset and reload staging, describing what storage holds after each stage."""
+    readings, view = read_readings(spark, data_dir), "staged_telemetry"
+    staging = StagingTable(spark, scratch_folder(spark))
+
+    def describe(stage: str) -> DataFrame:
+        stored = staging.scan()
+        return stored.agg(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.min(INGESTION_ID).alias("min_id"),
+            F.max(INGESTION_ID).alias("max_id"),
+            F.lit(spark.catalog.tableExists(view)).alias("view_exists"),
+            F.lit(",".join(stored.columns)).alias("column_names"),
+        )
+
+    staging.reset()
+    staging.append(readings)
+    staging.create_view(view, cleaning.apply_row_rules)
+    filled = describe("filled")
+    staging.reset()
+    emptied = describe("reset")
+    staging.append_new(readings.withColumnRenamed(INGESTION_ID, "arrival"), order=["arrival"])
+    return union_all([filled, emptied, describe("reloaded")])
+
+
+def view_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow one named view rule by rule, counting through its name at each version.
+
+    The first version is defined before any reading is staged, and shows them once they are.
+    """
+    staging, view = StagingTable(spark, scratch_folder(spark)), "evolving_telemetry"
+
+    def range_rule(readings: DataFrame) -> DataFrame:
+        return cleaning.clean_range(readings.select(*TELEMETRY_COLUMNS))
+
+    def count(version: int) -> DataFrame:
+        current = spark.table(view)
+        flagged = cleaning.invalidated_flag(current)
+        return flagged.agg(
+            F.lit(version).alias("version"),
+            F.lit(len(current.columns)).alias("column_count"),
+            *qa_counts([flag for flag in FLAG_COUNTS if flag in flagged.columns]),
+        )
+
+    staging.create_view(view, range_rule)
+    staging.append(read_readings(spark, data_dir))
+    counts = [count(1)]
+    staging.create_view(view, lambda readings: cleaning.dropout_flag(range_rule(readings)))
+    counts.append(count(2))
+    staging.create_view(view, cleaning.clean_view)
+    counts.append(count(3))
+    staging.drop_view(view)
+    return union_all(counts)
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings by probe, newest first, and read them back with their positions."""
+    folder = f"{scratch_folder(spark)}/readings"
+    stored = clustered.clustered_write(read_readings(spark, data_dir), folder)
+    return clustered.with_sort_position(stored)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the readings as logger files, and return the data lines that were written."""
+    folder = f"{scratch_folder(spark)}/export"
+    logger_files.csv_export(read_readings(spark, data_dir), folder)
+    written = logger_files.scan_text(spark, folder).select("line_text")
+    return written.where(F.col("line_text") != logger_files.STANDARD_HEADER)
+
+
+def clean_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored clean table from three batches, reopening it for each."""
+    path = scratch_folder(spark)
+    for batch in ascending_batches(read_readings(spark, data_dir), INGESTION_ID, 3):
+        incremental.IncrementalCleanTable(spark, path).update(batch)
+    return incremental.IncrementalCleanTable(spark, path).read()
+
+
+def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accepted logger files into a table with one row per probe and instant."""
+    current = CurrentReadings(spark, scratch_folder(spark))
+    current.rebuild(read_readings(spark, data_dir))
+    current.merge(accepted_lines(read_table(spark, data_dir, "csv_lines")))
+    return current.read()
+
+
+def frozen_flag_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings whose frozen flag changes once the accepted logger files are appended."""
+    waiting = accepted_lines(read_table(spark, data_dir, "csv_lines"))
+    return incremental.frozen_flag_revisions(read_readings(spark, data_dir), waiting)

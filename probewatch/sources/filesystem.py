@@ -1,0 +1,62 @@
+"""The few file operations that Spark has no Python API for, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of `folder`; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """`location` as the escaped, absolute URI under which Spark reports its files."""
+    file_system, path = _locate(spark, location)
+    qualified = _hadoop_path(spark, file_system.makeQualified(path).toString())
+    return qualified.toUri().toString()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. It must not exist yet."""
+    file_system, path = _locate(spark, location)
+    draft = _hadoop_path(spark, f"{location}.{uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in `parent`, which is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _hadoop_path(spark, location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,37 @@
+"""How the library writes Parquet and CSV."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+# Spark's default CSV time format drops microseconds and follows the session's time zone.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
+_TIMESTAMP_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder whose row groups can be skipped by time.
+
+    Spark's default INT96 timestamps carry no statistics, and only a session setting changes that.
+    """
+    if partition_by:
+        # Without this every task writes a small file to every folder. Large folders are split.
+        rows = rows.hint("rebalance", *partition_by)
+    settings = rows.sparkSession.conf
+    previous = settings.get(_TIMESTAMP_TYPE_SETTING)
+    settings.set(_TIMESTAMP_TYPE_SETTING, "TIMESTAMP_MICROS")
+    try:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        settings.set(_TIMESTAMP_TYPE_SETTING, previous)
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV files, each with a header, times in UTC and nulls empty."""
+    rows.write.options(**CSV_OPTIONS).csv(folder)

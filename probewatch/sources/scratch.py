@@ -1,0 +1,38 @@
+"""Intermediate results on shared storage, where they survive the loss of any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from probewatch.sources.filesystem import create_transient_folder
+from probewatch.sources.formats import write_parquet
+
+CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    return create_transient_folder(spark, _shared_folder(spark), "probewatch")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and read that back.
+
+    Besides cutting the lineage, this tells Spark the true size of the result, so a later join
+    broadcasts it only if it is below the broadcast threshold.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="probewatch-"))
+    return context.getCheckpointDir()

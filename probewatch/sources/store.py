@@ -1,0 +1,171 @@
+"""An output folder whose tables change together or not at all.
+
+Spark's own overwrite deletes a table before writing its replacement, and two writes cannot be
+committed as one. Here every write goes to a new partition, and a small manifest, written last,
+says which partitions are current:
+
+    <path>/<table>/table_version=<n>/part-*.parquet
+    <path>/_manifests/<m>.json
+
+A job that stops midway therefore leaves the previous state readable, and can simply run again.
+Nothing is ever deleted; `Store.expired_folders` lists what a retention policy may remove. One
+writer at a time is assumed, and a second one fails at its commit.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from probewatch.sources.filesystem import create_text, list_names, read_text
+from probewatch.sources.formats import CSV_OPTIONS, write_csv, write_parquet
+
+VERSION = "table_version"
+
+
+class Snapshot:
+    """The tables of a store at one moment.
+
+    Attributes:
+        state: Small JSON values that were committed with the tables, such as high-water marks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, manifest: dict[str, Any]) -> None:
+        self._spark = spark
+        self._path = path
+        self._tables: dict[str, dict[str, Any]] = manifest["tables"]
+        self.state: dict[str, Any] = manifest["state"]
+
+    def versions(self, name: str) -> list[int]:
+        """The writes that make up a table, oldest first; none if it was never written."""
+        return list(self._tables[name]["versions"]) if name in self._tables else []
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's files."""
+        return [self._folder(name, version) for version in self.versions(name)]
+
+    def read(self, name: str, with_version: bool = False) -> DataFrame:
+        """A table's rows, optionally with the number of the write that stored each."""
+        if name not in self._tables:
+            raise LookupError(f"{self._path} holds no table {name!r}")
+        rows = self._load(name, self.folders(name))
+        return rows if with_version else rows.drop(VERSION)
+
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"]).add(VERSION, "long")
+        options = CSV_OPTIONS if table["format"] == "csv" else {}
+        return self._spark.read.load(
+            folders, table["format"], schema, basePath=f"{self._path}/{name}", **options
+        ).select(schema.names)
+
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self._path}/{name}/{VERSION}={version}"
+
+
+class Commit(Snapshot):
+    """A change in progress. It reads its own writes; others see them once it has finished."""
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to a Parquet table, creating it if need be, and return them as read back."""
+        version = self._unused_version(name)
+        write_parquet(rows, self._folder(name, version), partition_by)
+        self._record(name, "parquet", rows, [*self.versions(name), version])
+        return self._load(name, [self._folder(name, version)]).drop(VERSION)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole content of a Parquet table, and return it as read back."""
+        written = self.append(name, rows, partition_by)
+        self.keep_versions(name, self.versions(name)[-1:])
+        return written
+
+    def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of a CSV table, and return it as read back."""
+        version = self._unused_version(name)
+        write_csv(rows, self._folder(name, version))
+        self._record(name, "csv", rows, [version])
+        return self.read(name)
+
+    def keep_versions(self, name: str, versions: Sequence[int]) -> None:
+        """Let a table consist of these writes only."""
+        self._tables[name]["versions"] = sorted(versions)
+
+    def clear(self) -> None:
+        """Forget all tables and all state."""
+        self._tables.clear()
+        self.state.clear()
+
+    def _unused_version(self, name: str) -> int:
+        return max(_versions_on_disk(self._spark, f"{self._path}/{name}"), default=0) + 1
+
+    def _record(self, name: str, file_format: str, rows: DataFrame, versions: list[int]) -> None:
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {"format": file_format, "schema": schema, "versions": versions}
+
+
+class Store:
+    """A folder of tables on any Hadoop file system. The first commit creates it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def snapshot(self) -> Snapshot:
+        """The state after the last finished commit."""
+        return Snapshot(self.spark, self.path, self._manifest(self._last_commit()))
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows. The result keeps showing them after later commits."""
+        return self.snapshot().read(name)
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Publish everything written inside the block, unless the block raises."""
+        number = self._last_commit()
+        manifest = self._manifest(number)
+        yield Commit(self.spark, self.path, manifest)
+        create_text(self.spark, self._manifest_path(number + 1), json.dumps(manifest))
+
+    def expired_folders(self) -> list[str]:
+        """Folders left by replaced tables and stopped jobs. Ask while no job is writing."""
+        current = self.snapshot()
+        return [
+            f"{self.path}/{name}/{VERSION}={version}"
+            for name in sorted(list_names(self.spark, self.path))
+            for version in _versions_on_disk(self.spark, f"{self.path}/{name}")
+            if version not in current.versions(name)
+        ]
+
+    def _last_commit(self) -> int:
+        names = list_names(self.spark, f"{self.path}/_manifests")
+        numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        return max(numbers, default=0)
+
+    def _manifest(self, number: int) -> dict[str, Any]:
+        if number == 0:
+            return {"tables": {}, "state": {}}
+        return json.loads(read_text(self.spark, self._manifest_path(number)))
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number}.json"
+
+
+def publish(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace one Parquet table of the store at `path`, and return it as read back."""
+    with Store(rows.sparkSession, path).commit() as commit:
+        return commit.replace(name, rows)
+
+
+def publish_csv(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Replace one CSV table of the store at `path`, and return it as read back."""
+    with Store(rows.sparkSession, path).commit() as commit:
+        return commit.replace_csv(name, rows)
+
+
+def _versions_on_disk(spark: SparkSession, table_folder: str) -> list[int]:
+    prefix = f"{VERSION}="
+    names = list_names(spark, table_folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
