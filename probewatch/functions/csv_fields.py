@@ -21,7 +21,7 @@ _NEGLIGIBLE = 1e-40
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only spaces."""
-    return F.trim(line) == ""
+    return F.trim(line).eqNullSafe("")
 
 
 def split_fields(line: Column) -> Column:

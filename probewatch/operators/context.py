@@ -4,7 +4,9 @@ Runs count rows, so the neighbours of a reading can lie any number of days away.
 readings per probe and day says which days hold them, and the rest of the history is not read.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.operators.joins import skew_safe_join
@@ -13,6 +15,11 @@ from probewatch.schema import PROBE
 from probewatch.sources.scratch import materialize
 
 
+def distinct_days(rows: DataFrame, day: Column | str = "day") -> list[date]:
+    """The days that occur in `rows`. As a literal filter, they prune a table's day folders."""
+    return sorted(rows.agg(F.collect_set(day)).first()[0])
+
+
 def count_by_day(readings: DataFrame) -> DataFrame:
     """`day_rows` per probe and `day`."""
     return readings.groupBy(PROBE, "day").agg(F.count("*").alias("day_rows"))
@@ -34,8 +41,5 @@ def with_context(readings: DataFrame, day_counts: DataFrame, reach: int) -> Data
     )
     rows_between = F.least(before - F.col("wanted_ended"), F.col("wanted_begins") - through)
     needed = materialize(placed.where(wanted | (rows_between < reach)).select(PROBE, "day"))
-
-    # As a literal list, the days prune the folders of a table that is partitioned by day.
-    days = needed.agg(F.collect_set("day")).first()[0]
-    on_those_days = readings.where(F.col("day").isin(days))
+    on_those_days = readings.where(F.col("day").isin(distinct_days(needed)))
     return skew_safe_join(on_those_days, needed, [PROBE, "day"], "left_semi")

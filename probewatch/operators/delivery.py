@@ -17,6 +17,7 @@ from probewatch.functions.times import (
     micros_of_day,
     utc_day,
 )
+from probewatch.operators.context import distinct_days
 from probewatch.operators.series import Series, max_before
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, METRICS, MOISTURE, PROBE, TEMP, TIME
@@ -65,14 +66,14 @@ def daily_completeness(readings: DataFrame, probes: DataFrame) -> DataFrame:
     slot is complete if one of its readings has both measures.
     """
     delivered = materialize(_slot_bitmaps(readings))
-    fleet_days = delivered.agg(F.collect_set("day")).first()[0]
+    fleet_days = F.lit(distinct_days(delivered)).cast("array<date>")
 
     def slots_before(moment: str) -> Column:
         midnight = F.unix_date("day").cast("bigint") * micros(DAY)
         return ceil_div(F.unix_micros(moment) - midnight, micros(NOMINAL_CADENCE))
 
     owed = (
-        probes.withColumn("day", F.explode(F.lit(sorted(fleet_days)).cast("array<date>")))
+        probes.withColumn("day", F.explode(fleet_days))
         .withColumn("first_slot", F.greatest(slots_before("installed_at"), F.lit(0)))
         .withColumn("stop_slot", F.least(slots_before("retired_at"), F.lit(_SLOTS_PER_DAY)))
         .where(F.col("first_slot") < F.col("stop_slot"))

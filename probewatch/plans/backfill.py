@@ -1,14 +1,14 @@
 """The quality report by day, for scheduled runs, backfills and reruns."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_rules
-from probewatch.operators.context import count_by_day, with_context
+from probewatch.operators.context import count_by_day, distinct_days, with_context
 from probewatch.operators.reports import qa_counts_by
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import PROBE, TIME
@@ -41,18 +41,19 @@ class DailyReport:
 
         With `only_missing`, finished days are skipped, which resumes a stopped backfill.
         """
-        skipped = self.finished_days() if only_missing else set()
-        span = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
-        days = [day for day in span if day not in skipped]
-        if days:
-            dated = readings.withColumn("day", utc_day(TIME))
-            day_counts = materialize(count_by_day(dated))
-            for start in range(0, len(days), days_per_commit):
-                self._fill(dated, day_counts, days[start : start + days_per_commit])
+        dated = readings.withColumn("day", utc_day(TIME))
+        day_counts = materialize(count_by_day(dated))
+        reported, finished = set(distinct_days(day_counts)), self.finished_days()
+        candidates = reported - finished if only_missing else reported | finished
+        days = sorted(day for day in candidates if first_day <= day <= last_day)
+        for start in range(0, len(days), days_per_commit):
+            self._fill(dated, day_counts, days[start : start + days_per_commit])
+        if not self.store.snapshot().versions(_TABLE):
+            self._fill(dated, day_counts, days=[])
         return days
 
     def finished_days(self) -> set[date]:
-        """The days that have been run, whether or not they had readings."""
+        """The days that the report covers."""
         return set(map(date.fromisoformat, self.store.snapshot().state.get("days", {})))
 
     def read(self) -> DataFrame:
@@ -70,6 +71,7 @@ class DailyReport:
         report = qa_counts_by(apply_rules(nearby, self.rules).where(chosen), ["day", PROBE])
         with self.store.commit() as commit:
             commit.append(_TABLE, report, partition_by=["day"])
+            version = commit.versions(_TABLE)[-1]
             written_by = commit.state.setdefault("days", {})
-            written_by.update({day.isoformat(): commit.versions(_TABLE)[-1] for day in days})
-            commit.keep_versions(_TABLE, set(written_by.values()))
+            written_by.update({day.isoformat(): version for day in days})
+            commit.keep_versions(_TABLE, {version, *written_by.values()})

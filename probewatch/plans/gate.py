@@ -12,6 +12,7 @@ from probewatch.functions.flags import ISSUE_FLAGS
 from probewatch.functions.records import as_rows, record
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules, mark_frozen
+from probewatch.operators.context import distinct_days
 from probewatch.operators.runs import starts_run
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
@@ -44,7 +45,7 @@ def publish_passing_days(
     flagged = materialize(_flag(readings, rules).withColumn("day", utc_day(TIME)))
     with Store(readings.sparkSession, path).commit() as commit:
         results = commit.replace("test_results", _test_days(flagged, allowed_shares))
-        passing = F.col("day").isin(results.where("published").agg(F.collect_set("day")).first()[0])
+        passing = F.col("day").isin(distinct_days(results.where("published")))
         stored = sum(
             commit.replace(name, flagged.where(belongs).select(*CLEAN_VIEW_COLUMNS)).count()
             for name, belongs in (("published", passing), ("held_back", ~passing))

@@ -75,8 +75,8 @@ def load_line_table(
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Convert lines, and shorten the text of good ones, which is not needed any more."""
-    text = F.when(is_good_line(), "good").otherwise(F.col("line_text"))
+    """Convert lines, keeping the text of bad ones only."""
+    text = F.when(~is_good_line(), F.col("line_text"))
     return typed_coercion(lines).withColumn("line_text", text)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
+from probewatch.operators.context import distinct_days
 from probewatch.schema import INGESTION_ID, METRICS, PROBE, TELEMETRY_COLUMNS, TIME
 from probewatch.sources.keyed import KeyedTable
 from probewatch.sources.store import Store
@@ -35,7 +36,7 @@ class CurrentReadings:
 
         Only the delivered days are read, and only rows that differ are written.
         """
-        days = delivered.agg(F.collect_set(utc_day(TIME))).first()[0]
+        days = distinct_days(delivered, utc_day(TIME))
         known = F.col("stored_outcome").isin("unchanged", "updated")
         with self.store.commit() as commit:
             stored = (

@@ -3,3 +3,22 @@
 Jobs that store something do so in a scratch folder that lasts as long as the application. To keep
 their output, call the operator or plan that they wrap with a path of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from probewatch.queries import analysis, faults, files, flags, learning, live, quality, storage
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (files, storage, flags, quality, faults, analysis, live, learning)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -43,11 +43,10 @@ def qa_by_model_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_qa_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily report for the latest day, backfill the days before it, and return it."""
     readings = read_readings(spark, data_dir)
-    span = readings.agg(F.min(utc_day(TIME)), F.max(utc_day(TIME))).first()
-    first_day, last_day = (day or date.today() for day in span)
+    last_day = readings.agg(utc_day(F.max(TIME))).first()[0] or date.max
     report = DailyReport(spark, scratch_folder(spark))
     report.run(readings, last_day, last_day)
-    report.run(readings, first_day, last_day, only_missing=True)
+    report.run(readings, date.min, last_day, only_missing=True)
     return report.read()
 
 

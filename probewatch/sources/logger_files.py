@@ -29,6 +29,15 @@ def csv_export(readings: DataFrame, folder: str) -> None:
     write_csv(readings.select(*TELEMETRY_COLUMNS), folder)
 
 
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of one layout by header name, with inferred types and nothing rounded.
+
+    This is for a first look and checks nothing. A file whose header differs is an error.
+    """
+    options = {"header": True, "inferSchema": True, "enforceSchema": False, "timeZone": "UTC"}
+    return spark.read.options(**options).csv(path)
+
+
 def deliver_files(lines: DataFrame, folder: str) -> None:
     """Add the files of a line table (file_id, line_no, line_text) to a landing folder."""
     (
@@ -96,7 +105,10 @@ def number_lines(
 def _file_identity(spark: SparkSession, folder: str) -> tuple[Column, Column]:
     prefix_length = len(qualified_uri(spark, folder).rstrip("/")) + 1
     relative_path = F.substr(F.col("_metadata.file_path"), F.lit(prefix_length + 1))
-    entry = F.substring_index(relative_path, "/", 1)
+    # Nothing is left of the path if `folder` is itself a single file.
+    entry = F.when(relative_path == "", F.col("_metadata.file_name")).otherwise(
+        F.substring_index(relative_path, "/", 1)
+    )
     # URL decoding would read a literal plus as a space.
     name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     number = F.regexp_extract(entry, _NUMBERED_NAME, 1).try_cast("bigint")

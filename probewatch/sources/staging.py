@@ -36,6 +36,10 @@ class StagingTable:
         self.store = Store(spark, path)
         self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
+    def exists(self) -> bool:
+        """Whether the table was ever reset or appended to. Until then it reads as empty."""
+        return bool(self.store.snapshot().versions("readings"))
+
     def scan(self, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
         """The staged readings. `file_name`, `file_id` and `row_no` can be asked for as well."""
         return self._read("readings").select(*columns)

@@ -13,7 +13,7 @@ writer at a time is assumed, and a second one fails at its commit.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -89,7 +89,7 @@ class Commit(Snapshot):
         self._record(name, "csv", rows, [version])
         return self.read(name)
 
-    def keep_versions(self, name: str, versions: Sequence[int]) -> None:
+    def keep_versions(self, name: str, versions: Iterable[int]) -> None:
         """Let a table consist of these writes only."""
         self._tables[name]["versions"] = sorted(versions)
 

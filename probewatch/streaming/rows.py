@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules
+from probewatch.operators.context import distinct_days
 from probewatch.operators.joins import skew_safe_join
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
@@ -48,7 +49,7 @@ class Deduplicator(LiveJob):
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         unseen = batch.groupBy(*TELEMETRY_COLUMNS).agg(F.min(INGESTION_ID).alias(INGESTION_ID))
         if commit.versions("readings"):
-            days = batch.agg(F.collect_set(utc_day(TIME))).first()[0]
+            days = distinct_days(batch, utc_day(TIME))
             seen = commit.read("readings").where(F.col("day").isin(days))
             unseen = skew_safe_join(unseen, seen, TELEMETRY_COLUMNS, "left_anti")
         commit.append("readings", unseen.withColumn("day", utc_day(TIME)), partition_by=["day"])
