@@ -7,7 +7,7 @@ from probewatch.plans.reporting import rebuild_from_csv
 from probewatch.rules import Rules
 from probewatch.session import build_session
 from probewatch.sources.staging import StagingTable
-from probewatch.sources.store import Store
+from probewatch.storage.store import Store
 
 __all__ = [
     "OnBadLine",

@@ -23,9 +23,9 @@ from probewatch.plans.reporting import rebuild_from_csv, write_qa_reports
 from probewatch.queries import catalog
 from probewatch.rules import Rules
 from probewatch.session import build_session
-from probewatch.sources.formats import write_parquet
 from probewatch.sources.staging import StagingTable
-from probewatch.sources.store import publish
+from probewatch.storage.formats import write_parquet
+from probewatch.storage.store import publish
 
 Command = Callable[[SparkSession, Namespace], None]
 

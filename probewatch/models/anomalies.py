@@ -10,7 +10,7 @@ from probewatch.models.symptoms import SYMPTOMS, with_symptoms
 from probewatch.operators.joins import skew_safe_join
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_MOISTURE, PROBE, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 # The smallest spread assumed for each signal. Most probes show a rare symptom exactly never,
 # and without a floor its first occurrence would be infinitely unusual.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.records import record
 from probewatch.schema import DROPOUT, FROZEN, INVALID, PROBE
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 Point = Sequence[float]
 

@@ -11,7 +11,7 @@ from probewatch.functions.times import utc_day
 from probewatch.models.logistic import fit_logistic
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import BATTERY, PROBE, SERIES_ORDER, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 # Voltage only matters near the limit, so it enters the model as ramps over these margins.
 _MARGINS_V = (0.15, 0.3)

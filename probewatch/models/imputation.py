@@ -1,10 +1,9 @@
 """Estimates of soil moisture where it is missing or impossible.
 
-The model works on hourly medians, which shrug off spikes and make a probe's series as long as
-the calendar however fast it logs. An hour without a value lies on the line between the probe's
-nearest hours that have one, adjusted by two terms whose weights are learnt by predicting each
-known hour from its neighbours: how the rest of the plot departed from its own line, and the rise
-across the hole.
+The model works on hourly summaries, which make a probe's series as long as the calendar however
+fast it logs. An hour without a value is bridged from the probe's nearest hours that have one. The
+bridge is adjusted by two terms, whose weights are learnt by predicting each known hour from its
+neighbours: how the rest of the plot departed from a straight line, and the rise across the hole.
 """
 
 import numpy as np
@@ -16,8 +15,8 @@ from probewatch.functions.times import HOUR, hour_of_day, period_no
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, first_after, last_before
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import INGESTION_ID, MOISTURE, PROBE, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.schema import INGESTION_ID, MOISTURE, PROBE, SERIES_ORDER, TIME
+from probewatch.storage.scratch import materialize
 
 _TERMS = ("plot_departure", "rise")
 
@@ -39,16 +38,22 @@ def impute_moisture(
     valid = is_true(valid_moisture(rules))
     held_out = valid & hour_of_day(TIME).eqNullSafe(hidden_hour)
     timed = readings.withColumn("hour", period_no(TIME, HOUR))
+    visible = F.when(valid & ~held_out, F.col(MOISTURE).cast("double"))
+    position = F.when(visible.isNotNull(), F.struct(*SERIES_ORDER))
     hours = materialize(
         timed.groupBy(PROBE, "hour")
-        .agg(F.median(F.when(valid & ~held_out, F.col(MOISTURE))).alias("level"))
+        .agg(
+            F.median(visible).alias("level"),
+            F.min_by(visible, position).alias("first"),
+            F.max_by(visible, position).alias("last"),
+        )
         .join(probes.select(PROBE, "plot_id"), PROBE, "left")
     )
     bridged = materialize(_bridge_each_hour(_follow_peers(hours)))
     adjustment = sum(F.col(term) * weight for term, weight in _learn_weights(bridged).items())
     lowest, highest = (F.lit(float(limit)) for limit in (rules.moisture_min, rules.moisture_max))
     estimates = (
-        bridged.withColumn("estimate", F.coalesce("level", F.col("line") + adjustment))
+        bridged.withColumn("estimate", F.coalesce("level", F.col("bridge") + adjustment))
         .dropna(subset="estimate")
         .withColumn("estimate", F.round(F.least(F.greatest("estimate", lowest), highest), 6))
         .select(PROBE, "hour", "estimate")
@@ -91,13 +96,17 @@ def _follow_peers(hours: DataFrame) -> DataFrame:
 
 def _bridge_each_hour(hours: DataFrame) -> DataFrame:
     """Describe every hour from the nearest other hours with a value, as if it had none itself."""
-    anchor = F.when(F.col("level").isNotNull(), F.struct("hour", "level", "peer_level"))
+    summary = F.struct("hour", "level", "first", "last", "peer_level")
+    anchor = F.when(F.col("level").isNotNull(), summary)
     left, right = F.coalesce("before", "after"), F.coalesce("after", "before")
     progress = _or_zero(F.try_divide(F.col("hour") - left["hour"], right["hour"] - left["hour"]))
 
     def on_the_line(name: str) -> Column:
         return left[name] + (right[name] - left[name]) * progress
 
+    # A single reading may be a spike, and an hour's median misses a step near its end. The
+    # middle one of these guesses is misled by neither.
+    guesses = (left["last"], right["first"], left["level"], right["level"], on_the_line("level"))
     return (
         Series(order=["hour"])
         .accumulate(hours, before=last_before(anchor), after=first_after(anchor))
@@ -105,7 +114,7 @@ def _bridge_each_hour(hours: DataFrame) -> DataFrame:
             PROBE,
             "hour",
             "level",
-            on_the_line("level").alias("line"),
+            F.sort_array(F.array(*guesses))[len(guesses) // 2].alias("bridge"),
             (F.col("peer_level") - on_the_line("peer_level")).alias("plot_departure"),
             ((right["level"] - left["level"]) * progress * (1 - progress)).alias("rise"),
         )
@@ -113,8 +122,8 @@ def _bridge_each_hour(hours: DataFrame) -> DataFrame:
 
 
 def _learn_weights(bridged: DataFrame) -> dict[str, float]:
-    """Ridge regression of what the line misses, from sums of products that Spark aggregates."""
-    examples = bridged.withColumn("miss", F.col("level") - F.col("line")).dropna(subset="miss")
+    """Ridge regression of what the bridge misses, from sums of products that Spark aggregates."""
+    examples = bridged.withColumn("miss", F.col("level") - F.col("bridge")).dropna(subset="miss")
     products = (
         F.array(*(_or_zero(F.sum(F.col(term) * F.col(other))) for other in (*_TERMS, "miss")))
         for term in _TERMS

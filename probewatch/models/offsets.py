@@ -15,7 +15,7 @@ from probewatch.operators.components import connected_components
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.trusted import trusted
 from probewatch.schema import PROBE, TEMP, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 _PLOT_HOUR = ["plot_id", "hour"]
 

@@ -1,18 +1,19 @@
 """Proposing verdicts for inspections, learnt from the telemetry in those already judged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.decimals import exact_mean, hundredths
 from probewatch.functions.flags import ISSUE_FLAGS, low_battery, valid_moisture
-from probewatch.functions.times import DAY, micros
+from probewatch.functions.times import utc_day
 from probewatch.models.logistic import fit_logistic
 from probewatch.models.symptoms import SYMPTOMS, with_symptoms
 from probewatch.operators.inspections import INSPECTION_ID, inspection_totals, verdict_label
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, running_count
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import MOISTURE, PROBE, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.schema import CLEAN_MOISTURE, MOISTURE, PROBE, TIME
+from probewatch.storage.scratch import materialize
 
 # Verdicts are free text. The model's classes are the commonest, which bounds its size.
 _MAX_CLASSES = 50
@@ -51,17 +52,22 @@ def _describe_windows(
     """The inspections that hold readings, with their label and the named feature columns."""
     marks = {name: F.col(name) for name in (*ISSUE_FLAGS.values(), *SYMPTOMS)}
     marks["low_battery"] = low_battery(rules)
-    features: dict[str, Column] = {"trend": F.log1p(F.abs(F.coalesce("slope", F.lit(0.0))))}
+    moisture = F.col(CLEAN_MOISTURE)
+    amounts = {**marks, "moisture_sum": hundredths(moisture), "moisture_rows": moisture.isNotNull()}
+
+    # Drift is too slow to show within a window, but it carries a probe away from where it began.
+    level = F.try_divide("moisture_sum", F.col("moisture_rows") * 100)
+    departure = F.coalesce(F.log1p(F.abs(level - F.col("first_level"))), F.lit(0.0))
+    steadiness = F.coalesce("steadiness", F.lit(0.0))
+    features = {"departure": departure, "trend": steadiness, "drift": departure * steadiness}
     for name in marks:
         features[f"any_{name}"] = (F.col(name) > 0).cast("double")
         features[f"share_{name}"] = F.col(name) / F.col("window_rows")
 
-    # Drift is too slow to show within a window, but it tilts the probe's whole history.
-    slope = F.regr_slope(MOISTURE, F.unix_micros(TIME) / micros(DAY))
-    valid = readings.where(valid_moisture(rules))
-    trends = valid.groupBy(PROBE).agg(F.round(slope, 4).alias("slope"))
-    windows = inspection_totals(with_symptoms(readings, rules), inspections, marks)
-    described = skew_safe_join(windows.where(F.col("window_rows") > 0), trends, [PROBE], "left")
+    windows = inspection_totals(with_symptoms(readings, rules), inspections, amounts)
+    described = skew_safe_join(
+        windows.where(F.col("window_rows") > 0), _moisture_trends(readings, rules), [PROBE], "left"
+    )
     columns = (value.alias(name) for name, value in features.items())
     return (
         described.select(INSPECTION_ID, "window_start", verdict_label().alias("label"), *columns),
@@ -69,6 +75,18 @@ def _describe_windows(
     )
 
 
+def _moisture_trends(readings: DataFrame, rules: Rules) -> DataFrame:
+    """Each probe's moisture on its first day, and how well a line fits its daily means."""
+    fit = F.regr_r2("level", F.unix_date("day"))
+    return (
+        readings.where(valid_moisture(rules))
+        .groupBy(PROBE, utc_day(TIME).alias("day"))
+        .agg(exact_mean(F.col(MOISTURE)).alias("level"))
+        .groupBy(PROBE)
+        .agg(F.min_by("level", "day").alias("first_level"), F.round(fit, 4).alias("steadiness"))
+    )
+
+
 def _assign_splits(examples: DataFrame) -> DataFrame:
     labelled = F.col("label").isNotNull()
     count = examples.where(labelled).count()

@@ -16,7 +16,7 @@ from probewatch.operators.lines import (
     with_fields,
 )
 from probewatch.schema import METRICS, PROBE, SERIES_ORDER, TELEMETRY_COLUMNS, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 
 def unrounded_telemetry(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.records import as_rows, record
 from probewatch.operators.joins import skew_safe_join
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

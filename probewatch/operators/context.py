@@ -4,15 +4,16 @@ Runs count rows, so the neighbours of a reading can lie any number of days away.
 readings per probe and day says which days hold them, and the rest of the history is not read.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, first_after, last_before, running_sum
-from probewatch.schema import PROBE
-from probewatch.sources.scratch import materialize
+from probewatch.schema import PROBE, TIME
+from probewatch.storage.scratch import materialize
 
 
 def distinct_days(rows: DataFrame, day: Column | str = "day") -> list[date]:
@@ -41,5 +42,14 @@ def with_context(readings: DataFrame, day_counts: DataFrame, reach: int) -> Data
     )
     rows_between = F.least(before - F.col("wanted_ended"), F.col("wanted_begins") - through)
     needed = materialize(placed.where(wanted | (rows_between < reach)).select(PROBE, "day"))
-    on_those_days = readings.where(F.col("day").isin(distinct_days(needed)))
+    on_those_days = readings.where(_on_days(distinct_days(needed)))
     return skew_safe_join(on_those_days, needed, [PROBE, "day"], "left_semi")
+
+
+def _on_days(days: Sequence[date]) -> Column:
+    """A filter that prunes day folders, and row groups by time where there are no such folders."""
+    if not days:
+        return F.lit(False)
+    first = datetime.combine(days[0], time.min, UTC)
+    last = datetime.combine(days[-1], time.max, UTC)
+    return F.col("day").isin(days) & F.col(TIME).between(first, last)

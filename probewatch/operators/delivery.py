@@ -21,7 +21,7 @@ from probewatch.operators.context import distinct_days
 from probewatch.operators.series import Series, max_before
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, METRICS, MOISTURE, PROBE, TEMP, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 _SLOTS_PER_DAY = DAY // NOMINAL_CADENCE
 

@@ -17,7 +17,7 @@ from probewatch.operators.lines import (
 )
 from probewatch.operators.series import Series, running_count
 from probewatch.schema import METRICS, PROBE, TELEMETRY_COLUMNS, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 # A SHA-256 digest is summed in words of 15 hex digits, which leaves room for any line count.
 _DIGEST_WORDS = 4

@@ -23,7 +23,7 @@ from probewatch.operators.runs import (
 from probewatch.operators.series import SLICE, Series, first_after, last_before, running_count
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import FROZEN, INGESTION_ID, METRICS, PROBE, SERIES_ORDER, TEMP, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 
 def episode_rows(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -20,7 +20,7 @@ from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import PROBE, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 _AXES = ("east_m", "north_m")
 _SQUARE = ("farm_id", "square_east_m", "square_north_m")

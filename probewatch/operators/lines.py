@@ -14,7 +14,7 @@ from probewatch.functions import csv_fields
 from probewatch.functions.records import as_rows, record
 from probewatch.operators.joins import skew_safe_join
 from probewatch.schema import REQUIRED_COLUMNS, TELEMETRY_COLUMNS, TELEMETRY_TYPES
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 IS_HEADER = "is_header"
 FIELDS = "fields"

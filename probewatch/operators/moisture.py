@@ -10,7 +10,7 @@ from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, MOISTURE, PROBE, TIME
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 # Halving a two-decimal value twice needs four decimals, so this cast restores the exact median.
 _MEDIAN_TYPE = "decimal(7,4)"

@@ -19,7 +19,7 @@ from probewatch.schema import (
     TEMP,
     TIME,
 )
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 _PATCHED = {metric: f"patched_{metric}" for metric in METRICS}
 

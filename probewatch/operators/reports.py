@@ -20,7 +20,7 @@ from probewatch.operators.ordering import sort_report
 from probewatch.operators.runs import RUN_LENGTH, attach_run_length, run_length_up_to
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import DROPOUT, FROZEN, INVALID, MOISTURE, PROBE, SERIES_KEYS, TEMP
-from probewatch.sources.scratch import materialize
+from probewatch.storage.scratch import materialize
 
 # The limits tried for each rule: highest moisture, low voltage and shortest frozen run.
 SWEEP_THRESHOLDS = {

@@ -32,7 +32,7 @@ SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.probewatch.sliceRows"
 
 # The cuts live in the query plan and the slice summaries are broadcast. Slices grow as needed
-# to keep both near this many entries, whatever the size of the table.
+# to keep both within this many entries, whatever the size of the table.
 MAX_SLICES = 200_000
 
 _MIN_SLICE_ROWS = 150_000
@@ -312,10 +312,9 @@ def _choose_cuts(
             F.lead(position, reach).over(window).alias("after"),
         )
         .where((F.col("rank") > 0) & (F.col("rank") % stride == 0) & F.col("after").isNotNull())
-        .repartition(1)
-        .sortWithinPartitions("cut")
+        .orderBy("cut")
         .select("series", F.array(*marks).alias("marks"))
-        .collect()
+        .take(MAX_SLICES)
     )
     if not cuts:
         return None

@@ -12,8 +12,8 @@ from probewatch.operators.context import count_by_day, distinct_days, with_conte
 from probewatch.operators.reports import qa_counts_by
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import PROBE, TIME
-from probewatch.sources.scratch import materialize
-from probewatch.sources.store import VERSION, Store
+from probewatch.storage.scratch import materialize
+from probewatch.storage.store import VERSION, Store
 
 _TABLE = "daily_qa"
 
@@ -65,9 +65,8 @@ class DailyReport:
 
     def _fill(self, dated: DataFrame, day_counts: DataFrame, days: Sequence[date]) -> None:
         chosen = F.col("day").isin(days)
-        nearby = with_context(
-            dated, day_counts.withColumn("wanted", chosen), self.rules.frozen_run_rows - 1
-        )
+        reach = self.rules.frozen_run_rows - 1
+        nearby = materialize(with_context(dated, day_counts.withColumn("wanted", chosen), reach))
         report = qa_counts_by(apply_rules(nearby, self.rules).where(chosen), ["day", PROBE])
         with self.store.commit() as commit:
             commit.append(_TABLE, report, partition_by=["day"])

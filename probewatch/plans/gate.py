@@ -17,8 +17,8 @@ from probewatch.operators.runs import starts_run
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_VIEW_COLUMNS, TIME
-from probewatch.sources.scratch import materialize
-from probewatch.sources.store import Store
+from probewatch.storage.scratch import materialize
+from probewatch.storage.store import Store
 
 # The share of a day's readings that may fail each test.
 ALLOWED_SHARES = {

@@ -9,17 +9,10 @@ from probewatch.operators.context import count_by_day, with_context
 from probewatch.operators.runs import frozen_flag
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import (
-    CLEAN_VIEW_COLUMNS,
-    FROZEN,
-    INGESTION_ID,
-    PROBE,
-    TEMP,
-    TIME,
-)
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.scratch import materialize
-from probewatch.sources.store import Commit, Store
+from probewatch.schema import CLEAN_VIEW_COLUMNS, FROZEN, INGESTION_ID, PROBE, TEMP, TIME
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.scratch import materialize
+from probewatch.storage.store import Commit, Store
 
 IS_NEW = "is_new"
 

@@ -9,8 +9,8 @@ from probewatch.operators.flatlines import episode_rows, frozen_transitions
 from probewatch.operators.joins import union_all
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import DROPOUT, PROBE, SERIES_ORDER, TEMP, TIME
-from probewatch.sources.scratch import materialize
-from probewatch.sources.store import Store
+from probewatch.storage.scratch import materialize
+from probewatch.storage.store import Store
 
 
 def investigate(readings: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,8 +12,8 @@ from probewatch.operators.lines import is_data_line, is_good_line, mark_headers,
 from probewatch.operators.series import Series, running_count, running_sum
 from probewatch.schema import INGESTION_ID
 from probewatch.sources.logger_files import delivered_name, list_files, number_lines, scan_text
-from probewatch.sources.scratch import materialize
 from probewatch.sources.staging import StagingTable
+from probewatch.storage.scratch import materialize
 
 _LOG = logging.getLogger(__name__)
 

@@ -4,13 +4,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probewatch.operators.cleaning import CLEAN_VIEW, clean_view
 from probewatch.operators.reports import qa_by_probe, qa_total
 from probewatch.plans.load import OnBadLine, csv_load
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.sources.staging import StagingTable
-from probewatch.sources.store import Store
+from probewatch.storage.store import Store, publish_csv
 
 
 class QaReports(NamedTuple):
@@ -36,10 +37,13 @@ def rebuild_from_csv(
 ) -> QaReports:
     """Rebuild `<output_dir>/staging`, define the clean view and write `<output_dir>/reports`.
 
-    Staging is reset first, so a rerun gives the same result wherever the last run stopped.
+    The reports include a list of the refused files. Staging is reset first, so a rerun gives the
+    same result wherever the last run stopped.
     """
     staging = StagingTable(spark, f"{output_dir}/staging")
     staging.reset()
     csv_load(staging, input_dir, on_bad_line)
+    refused = staging.ledger().where(F.col("status") == "refused")
+    publish_csv(refused.drop("first_id", "last_id"), f"{output_dir}/reports", "refused_files")
     staging.create_view(CLEAN_VIEW, partial(clean_view, rules=rules))
     return write_qa_reports(spark.table(CLEAN_VIEW), f"{output_dir}/reports")

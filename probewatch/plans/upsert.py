@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from probewatch.functions.times import utc_day
 from probewatch.operators.context import distinct_days
 from probewatch.schema import INGESTION_ID, METRICS, PROBE, TELEMETRY_COLUMNS, TIME
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.store import Store
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.store import Store
 
 _KEY = [PROBE, TIME]
 _CURRENT = KeyedTable("current_readings", _KEY, partition_by=["day"], compact_after=None)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.queries import analysis, faults, files, flags, learning, live, quality, storage
+from probewatch.queries import analysis, faults, files, flags, learning, live, quality, stored
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ def catalog() -> dict[str, Query]:
     """Every query by name."""
     return {
         name: function
-        for module in (files, storage, flags, quality, faults, analysis, live, learning)
+        for module in (files, stored, flags, quality, faults, analysis, live, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from probewatch.operators import charts, distributions, ordering, patches, trusted
 from probewatch.operators.cleaning import apply_rules
 from probewatch.sources.logger_files import deliver_files, number_lines, scan_text
-from probewatch.sources.scratch import scratch_folder
-from probewatch.sources.store import publish
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
+from probewatch.storage.store import publish
 
 
 def threshold_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from probewatch.operators import (
     moisture,
 )
 from probewatch.plans.investigation import investigate
-from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
 
 
 def fault_investigation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from probewatch.operators import constraints, file_checks, lines, ordering
 from probewatch.plans import load, reporting
 from probewatch.schema import PROBE, READING_COLUMNS, TELEMETRY_COLUMNS
 from probewatch.sources.logger_files import deliver_files
-from probewatch.sources.scratch import materialize, scratch_folder
 from probewatch.sources.staging import StagingTable
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import materialize, scratch_folder
 
 
 def csv_to_qa_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from probewatch.models.dropout_risk import dropout_risk
 from probewatch.models.imputation import impute_moisture
 from probewatch.models.verdicts import classify_inspections
 from probewatch.operators.cleaning import apply_rules
-from probewatch.sources.scratch import scratch_folder
-from probewatch.sources.store import publish
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
+from probewatch.storage.store import publish
 
 
 def clipped_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probewatch.schema import READING_COLUMNS
 from probewatch.sources.logger_files import deliver_files
-from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.staging import StagingTable
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
 from probewatch.streaming.dashboards import FarmWindowCounts, ProbeStatus
 from probewatch.streaming.feed import ascending_batches, replay
 from probewatch.streaming.frozen import FrozenAlerts

@@ -11,9 +11,9 @@ from probewatch.operators.cleaning import apply_rules
 from probewatch.plans.backfill import DailyReport
 from probewatch.plans.gate import publish_passing_days
 from probewatch.schema import PROBE, TIME
-from probewatch.sources.scratch import scratch_folder
-from probewatch.sources.store import publish, publish_csv
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
+from probewatch.storage.store import publish, publish_csv
 
 
 def qa_overall(spark: SparkSession, data_dir: str) -> DataFrame:

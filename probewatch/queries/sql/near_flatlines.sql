@@ -2,7 +2,8 @@ WITH flagged AS {{flagged}},
 quiet_starts AS (
     SELECT probe_id, place
     FROM flagged
-    WINDOW stretch AS (PARTITION BY probe_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING)
+    WINDOW stretch AS (PARTITION BY probe_id ORDER BY place
+                       ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING)
     QUALIFY count(raw_temp_c) OVER stretch = 12
         AND max(raw_temp_c) OVER stretch - min(raw_temp_c) OVER stretch <= 0.02
 )

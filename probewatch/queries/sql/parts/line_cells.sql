@@ -6,8 +6,8 @@ SELECT *,
        TRY_CAST(integer_text AS BIGINT) AS whole,
        TRY_CAST(number_text AS DOUBLE) AS unrounded,
        TRY_CAST(number_text AS DECIMAL(18, 2)) AS rounded,
-       if(regexp_full_match(
-              text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:\d\d)?)?'),
+       if(regexp_full_match(text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d'
+                                  || '(\.\d{1,6})?(Z|[+-]\d\d(:\d\d)?)?'),
           TRY_CAST(text || if(regexp_matches(text[20:], '[Z+-]'), '', '+00') AS TIMESTAMPTZ),
           NULL) AS instant
 FROM (SELECT * EXCLUDE (fields),

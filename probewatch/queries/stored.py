@@ -11,9 +11,9 @@ from probewatch.plans import incremental
 from probewatch.plans.upsert import CurrentReadings
 from probewatch.schema import INGESTION_ID, TELEMETRY_COLUMNS
 from probewatch.sources import clustered, logger_files
-from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.staging import StagingTable
 from probewatch.sources.tables import read_readings, read_table
+from probewatch.storage.scratch import scratch_folder
 from probewatch.streaming.feed import ascending_batches
 
 

@@ -1 +1 @@
-"""Reading and writing: input tables, logger files, staging and published outputs."""
+"""Where readings come from: input tables, logger files and the staging table."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, running_sum
 from probewatch.schema import INGESTION_ID, SERIES_KEYS, TIME
-from probewatch.sources.formats import write_parquet
-from probewatch.sources.scratch import materialize
+from probewatch.storage.formats import write_parquet
+from probewatch.storage.scratch import materialize
 
 
 def clustered_write(

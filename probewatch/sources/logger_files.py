@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.lines import IS_HEADER
 from probewatch.schema import TELEMETRY_COLUMNS
-from probewatch.sources.filesystem import qualified_uri
-from probewatch.sources.formats import write_csv
-from probewatch.sources.scratch import materialize
+from probewatch.storage.filesystem import qualified_uri
+from probewatch.storage.formats import write_csv
+from probewatch.storage.scratch import materialize
 
 STANDARD_HEADER = ",".join(TELEMETRY_COLUMNS)
 

@@ -1,6 +1,8 @@
 """The staging table: raw readings kept as evidence, only ever appended to or reset."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from probewatch.errors import ConstraintError, ReconciliationError
 from probewatch.operators.constraints import require_constraints
 from probewatch.operators.ordering import ingestion_ids
 from probewatch.schema import INGESTION_ID, READING_COLUMNS, READING_SCHEMA, REQUIRED_COLUMNS
-from probewatch.sources.store import Commit, Store
+from probewatch.storage.store import Commit, Store
 
 _FILE = "file_name string, file_id bigint"
 _SCHEMAS = {
@@ -24,6 +26,16 @@ _SCHEMAS = {
 }
 
 
+class _View(NamedTuple):
+    table_path: str
+    definition: Callable[[DataFrame], DataFrame]
+
+
+# A Spark view keeps the file list it was made with, so views are made anew after each append.
+# Like the views themselves, their definitions belong to the session.
+_VIEWS: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
+
+
 class StagingTable:
     """Typed raw readings, the record of the files they came from, and the views over them.
 
@@ -34,7 +46,7 @@ class StagingTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.store = Store(spark, path)
-        self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._session_views = _VIEWS.setdefault(spark, {})
 
     def exists(self) -> bool:
         """Whether the table was ever reset or appended to. Until then it reads as empty."""
@@ -54,7 +66,7 @@ class StagingTable:
 
     def reset(self) -> None:
         """Start over with empty typed tables, no views, and ids from 1."""
-        for name in list(self._views):
+        for name in self._own_views():
             self.drop_view(name)
         with self.store.commit() as commit:
             commit.clear()
@@ -95,17 +107,21 @@ class StagingTable:
     def create_view(self, name: str, definition: Callable[[DataFrame], DataFrame]) -> None:
         """Let SQL query `definition(readings)` as `name`, replacing any earlier view."""
         definition(self.scan()).createOrReplaceTempView(name)
-        self._views[name] = definition
+        self._session_views[name] = _View(self.store.path, definition)
 
     def drop_view(self, name: str) -> None:
         """Drop a view if it exists. The table is not affected."""
-        self._views.pop(name, None)
+        self._session_views.pop(name, None)
         self.spark.catalog.dropTempView(name)
 
     def refresh_views(self) -> None:
         """Point the views at the current files. Needed only after another process has written."""
-        for name, definition in self._views.items():
-            definition(self.scan()).createOrReplaceTempView(name)
+        for name in self._own_views():
+            self.create_view(name, self._session_views[name].definition)
+
+    def _own_views(self) -> list[str]:
+        views = self._session_views.items()
+        return [name for name, view in views if view.table_path == self.store.path]
 
     def _read(self, table: str) -> DataFrame:
         snapshot = self.store.snapshot()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.sources.store import VERSION, Commit, Snapshot
+from probewatch.storage.store import VERSION, Commit, Snapshot
 
 _DELETED = "is_deleted"
 

@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.sources.filesystem import create_transient_folder
-from probewatch.sources.formats import write_parquet
+from probewatch.storage.filesystem import create_transient_folder
+from probewatch.storage.formats import write_parquet
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 

@@ -20,8 +20,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from probewatch.sources.filesystem import create_text, list_names, read_text
-from probewatch.sources.formats import CSV_OPTIONS, write_csv, write_parquet
+from probewatch.storage.filesystem import create_text, list_names, read_text
+from probewatch.storage.formats import CSV_OPTIONS, write_csv, write_parquet
 
 VERSION = "table_version"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.sources.store import Commit, Store
+from probewatch.storage.store import Commit, Store
 
 
 class LiveJob(ABC):

@@ -12,8 +12,8 @@ from probewatch.operators.cleaning import apply_row_rules
 from probewatch.operators.joins import skew_safe_join
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import BATTERY, DROPOUT, INVALID, MOISTURE, PROBE, SERIES_ORDER, TEMP, TIME
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.store import Commit
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
 _ROW_FLAGS = (INVALID, DROPOUT)
@@ -80,8 +80,10 @@ class FarmWindowCounts(LiveJob):
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         added, key = self._count_windows(batch), self._table.key
-        stored = self._table.read_or_empty(commit, like=added).select(
-            *key, F.struct(*self._counts).alias("stored")
+        stored = (
+            self._table.read_or_empty(commit, like=added)
+            .where(F.col("window_end") > batch.agg(F.min(TIME)).scalar())
+            .select(*key, F.struct(*self._counts).alias("stored"))
         )
         totals = {
             name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in self._counts

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.schema import INGESTION_ID, READING_SCHEMA
-from probewatch.sources.formats import write_parquet
-from probewatch.sources.scratch import scratch_folder
+from probewatch.storage.formats import write_parquet
+from probewatch.storage.scratch import scratch_folder
 from probewatch.streaming.base import LiveJob
 
 

@@ -9,9 +9,9 @@ from probewatch.operators.runs import local_run_no
 from probewatch.operators.series import Series
 from probewatch.plans.incremental import IS_NEW, batch_in_context
 from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.scratch import materialize
-from probewatch.sources.store import Commit
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.scratch import materialize
+from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
 

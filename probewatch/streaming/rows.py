@@ -17,7 +17,7 @@ from probewatch.schema import (
     TELEMETRY_COLUMNS,
     TIME,
 )
-from probewatch.sources.store import Commit
+from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
 

@@ -4,9 +4,10 @@ Spark's session windows either drop late rows or re-emit every session in every
 are stored here instead, and a late reading simply extends or joins the ones it falls between.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import lost_to_battery
@@ -16,8 +17,8 @@ from probewatch.operators.intervals import label_overlaps
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import BATTERY, PROBE, TIME
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.store import Commit
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
 _START, _END = "session_start", "session_end"
@@ -38,13 +39,15 @@ class DropoutSessions(LiveJob):
         self._max_gap = max_gap
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.where(lost_to_battery(self.rules.low_battery_v))
+        return readings.where(lost_to_battery(self.rules.low_battery_v)).select(
+            PROBE, TIME, F.lit(1).alias("dropout_rows"), F.col(BATTERY).alias("min_battery_v")
+        )
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        _extend_sessions(commit, batch, self._max_gap)
+        _extend_sessions(commit, batch, self._max_gap, dropout_rows=F.sum, min_battery_v=F.min)
 
     def read(self) -> DataFrame:
-        return _SESSIONS.read(self.store.snapshot()).withColumnRenamed("rows", "dropout_rows")
+        return _SESSIONS.read(self.store.snapshot())
 
 
 class SilenceAlerts(LiveJob):
@@ -61,7 +64,7 @@ class SilenceAlerts(LiveJob):
         self._limit = limit
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.select(PROBE, TIME, BATTERY)
+        return readings.select(PROBE, TIME)
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         _extend_sessions(commit, batch, self._limit)
@@ -85,33 +88,25 @@ class SilenceAlerts(LiveJob):
         return self._alerts.read(self.store.snapshot())
 
 
-def _extend_sessions(commit: Commit, batch: DataFrame, max_gap: timedelta) -> None:
-    """Merge a batch into the stored sessions of its probes.
+def _extend_sessions(
+    commit: Commit, batch: DataFrame, max_gap: timedelta, **reducers: Callable[[str], Column]
+) -> None:
+    """Merge a batch into the stored sessions of its probes, reducing the named columns.
 
     Readings in one period of length `max_gap` share a session in any case. After reducing each
     period to a row, a probe has at most two rows per period to sort, however fast it logs.
     """
+    reduced = [reducer(name).alias(name) for name, reducer in reducers.items()]
     pieces = (
         batch.groupBy(PROBE, period_no(TIME, max_gap).alias("period"))
-        .agg(
-            F.min(TIME).alias(_START),
-            F.max(TIME).alias(_END),
-            F.count("*").alias("rows"),
-            F.min(BATTERY).alias("min_battery_v"),
-        )
+        .agg(F.min(TIME).alias(_START), F.max(TIME).alias(_END), *reduced)
         .drop("period")
     )
     stored = _SESSIONS.read_or_empty(commit, like=pieces)
     before = stored.join(batch.select(PROBE).distinct(), PROBE, "left_semi")
-    after = (
-        label_overlaps(
-            Series(order=[_START, _END]), before.unionByName(pieces), _END, _START, _START, max_gap
-        )
-        .groupBy(PROBE, _START)
-        .agg(
-            F.max(_END).alias(_END),
-            F.sum("rows").alias("rows"),
-            F.min("min_battery_v").alias("min_battery_v"),
-        )
+    by_start = Series(order=[_START, _END])
+    chained = label_overlaps(
+        by_start, before.unionByName(pieces), _END, label=_START, out=_START, max_gap=max_gap
     )
+    after = chained.groupBy(PROBE, _START).agg(F.max(_END).alias(_END), *reduced)
     _SESSIONS.revise(commit, before, after)

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from probewatch.sources.store import Commit
+from probewatch.storage.store import Commit
 
 
 @contextmanager

@@ -50,5 +50,5 @@ def test_outages_of_one_probe_link_only_through_a_neighbour(spark, tmp_path):
     telemetry = [*touching_outages(1), *touching_outages(2), reading(3, 10, True)]
     probes = [(1, 1, 1, 1, 0, 0), (2, 1, 1, 1, 321, 160), (3, 1, 1, 1, 201, 0)]
     folder = write_tables(tmp_path, {"readings": numbered(telemetry), "probes": probes})
-    incidents = fault_incidents(spark, folder).select("episode_id", "incident_id", "incident_probes")
-    assert sorted(tuples(incidents)) == [(1, 1, 1), (4, 4, 1), (6, 6, 2), (9, 6, 2), (11, 6, 2)]
+    found = fault_incidents(spark, folder).select("episode_id", "incident_id", "incident_probes")
+    assert sorted(tuples(found)) == [(1, 1, 1), (4, 4, 1), (6, 6, 2), (9, 6, 2), (11, 6, 2)]

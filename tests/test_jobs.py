@@ -86,7 +86,8 @@ def test_late_readings_revise_stored_flags_both_ways(spark, tmp_path):
 def test_merging_is_repeatable_and_survives_a_stop(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.rebuild(readings(spark, temperatures([9]) + temperatures([1, 2, 3])))
-    delivered = readings(spark, temperatures([8, 8, 8], start=10) + temperatures([2, None], start=10))
+    first, corrected = temperatures([8, 8, 8], start=10), temperatures([2, None], start=10)
+    delivered = readings(spark, first + corrected)
 
     def content():
         return tuples(current.read().orderBy(TIME).select(TEMP, "outcome"))

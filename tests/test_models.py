@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch import apply_rules
+from probewatch.functions.flags import ISSUE_FLAGS
 from probewatch.functions.times import hour_of_day
 from probewatch.models.anomalies import unknown_fault_scores
 from probewatch.models.clipping import clipped_limits
@@ -142,7 +143,8 @@ def test_equal_points_share_a_cluster(spark):
 
 def test_dropout_risk_beats_the_base_rate_without_seeing_the_day(spark, sample_dir):
     outcomes = flagged_rows(sample_dir).groupby(["probe_id", "day"]).dropout.any().to_dict()
-    examples = {(p, day): y for (p, day), y in outcomes.items() if (p, day - timedelta(1)) in outcomes}
+    follow_a_day = {(probe, day + timedelta(1)) for probe, day in outcomes}
+    examples = {key: outcome for key, outcome in outcomes.items() if key in follow_a_day}
     *_, second_last, last = sorted({day for _, day in outcomes})
     base_rate = np.mean([y for (_, day), y in examples.items() if day < second_last])
 
@@ -199,16 +201,26 @@ def test_imputation_covers_every_reading_without_visible_moisture(spark, any_dir
     assert found.estimate.between(0, 100).all()
 
 
-def test_imputation_beats_repeating_the_last_value_without_seeing_hidden_ones(spark, sample_dir):
-    history, probes = read_readings(spark, sample_dir), read_table(spark, sample_dir, "probes")
-    result = impute_moisture(history, probes, hidden_hour=12)
-    rows = flagged_rows(sample_dir)
+def error_relative_to_repeating(estimates, data_dir):
+    rows = flagged_rows(data_dir)
     visible = rows.trusted_moisture.astype(float).where(rows[TIME].dt.hour != 12)
     rows["repeated"] = visible.groupby(rows.probe_id).ffill()
-    judged = to_pandas(result.where("held_out")).merge(rows).dropna(subset="repeated")
+    judged = to_pandas(estimates.where("held_out")).merge(rows).dropna(subset="repeated")
     truth = judged.true_moisture.astype(float)
     assert len(judged) > 100
-    assert (judged.estimate - truth).abs().mean() < 0.9 * (judged.repeated - truth).abs().mean()
+    return (judged.estimate - truth).abs().mean() / (judged.repeated - truth).abs().mean()
+
+
+def test_imputation_beats_repeating_the_last_value_on_a_small_fleet(spark, data_root):
+    small_dir = str(data_root / "sf0.001")
+    estimates = learning.moisture_imputation(spark, small_dir)
+    assert error_relative_to_repeating(estimates, small_dir) < 1
+
+
+def test_imputation_beats_repeating_the_last_value_without_seeing_hidden_ones(spark, sample_dir):
+    history, probes = read_readings(spark, sample_dir), read_table(spark, sample_dir, "probes")
+    result = impute_moisture(history, probes, hidden_hour=12)
+    assert error_relative_to_repeating(result, sample_dir) < 0.9
 
     hidden = (hour_of_day(TIME) == 12) & F.col(MOISTURE).between(0, 100)
     blanked = history.withColumn(MOISTURE, F.when(hidden, 1).otherwise(F.col(MOISTURE)))
@@ -299,7 +311,7 @@ def test_review_sample_is_fair_and_repeatable(spark, any_dir):
 
 def test_sketches_estimate_distinct_probes(spark, any_dir):
     rows = flagged_rows(any_dir)
-    faults = pd.concat(rows[rows[name]].assign(issue=name) for name in ("invalid", "dropout", "frozen"))
+    faults = pd.concat(rows[rows[name]].assign(issue=name) for name in ISSUE_FLAGS)
 
     def probes(issue, first, last):
         count = faults[(faults.issue == issue) & faults.day.between(first, last)].probe_id.nunique()

@@ -24,9 +24,10 @@ SCHEMA = "key bigint, place bigint, value bigint"
 def series_values():
     """Values by key. Some series have no value for many slices in a row."""
     random = Random(3)
+    shapes = [(1, 900, 0.7), (2, 400, 0.02), (None, 90, 1), (3, 60, 0), (4, 1, 1)]
     return {
         key: [random.randint(-50, 50) if random.random() < filled else None for _ in range(length)]
-        for key, length, filled in [(1, 900, 0.7), (2, 400, 0.02), (None, 90, 1), (3, 60, 0), (4, 1, 1)]
+        for key, length, filled in shapes
     }
 
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from probewatch import Store
-from probewatch.sources.keyed import KeyedTable
-from probewatch.sources.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
+from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
 from tests.support.faults import stopped_after_writing
 from tests.support.rows import frame, tuples
 
@@ -25,8 +25,8 @@ def test_tables_change_together_or_not_at_all(spark, store, tmp_path):
             commit.replace("second", spark.range(rows))
 
     def visible():
-        snapshot = store.snapshot()
-        return snapshot.state["rows"], *(snapshot.read(name).count() for name in ("first", "second"))
+        now = store.snapshot()
+        return now.state["rows"], now.read("first").count(), now.read("second").count()
 
     publish(1)
     earlier_reader = store.read("first")

@@ -114,7 +114,8 @@ def test_copies_are_dropped_however_late(spark, out, send):
 
 
 def test_files_load_once_across_restarts(spark, out, tmp_path):
-    staging, landing, checkpoint = StagingTable(spark, out), tmp_path / "in", tmp_path / "checkpoint"
+    staging = StagingTable(spark, out)
+    landing, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
     line = "1,2026-06-01 00:00:00,1,2,3"
     write_logger_file(landing / "5.csv", [line, line])
     write_logger_file(landing / "6.csv", [line, "cut off"])
