@@ -25,15 +25,19 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a line: it splits at each comma that is not inside double quotes."""
+    """The fields of a line, which splits at each comma that is not inside double quotes.
+
+    A field loses one pair of enclosing quotes and then its outer spaces, and is null if empty.
+    """
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    raw_fields = F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    return F.transform(raw_fields, _field_text)
 
 
-def field_text(raw_field: Column) -> Column:
-    """A field without one pair of enclosing quotes and then its outer spaces; null if empty."""
+def _field_text(raw_field: Column) -> Column:
+    quoted = raw_field.startswith('"') & raw_field.endswith('"') & (F.length(raw_field) > 1)
     inner = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    text = F.trim(F.when(raw_field.like('"%"'), inner).otherwise(raw_field))
+    text = F.trim(F.when(quoted, inner).otherwise(raw_field))
     return F.when(text != "", text)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.functions import csv_fields
 from probewatch.functions.flags import outside
 from probewatch.functions.times import utc_hour
 from probewatch.operators.joins import skew_safe_join
@@ -24,8 +23,7 @@ def unrounded_telemetry(lines: DataFrame) -> DataFrame:
 
     Files whose header is not a permutation of the standard names are left out.
     """
-    names = F.transform(FIELDS, csv_fields.field_text)
-    places = F.array(*((F.array_position(names, name) - 1) for name in TELEMETRY_COLUMNS))
+    places = F.array(*((F.array_position(FIELDS, name) - 1) for name in TELEMETRY_COLUMNS))
     full_width = F.size(FIELDS) == len(TELEMETRY_COLUMNS)
     bindings = (
         with_fields(lines.where(F.col(IS_HEADER)))
@@ -39,8 +37,7 @@ def unrounded_telemetry(lines: DataFrame) -> DataFrame:
     typed = convert_fields(bound.withColumn(FIELDS, F.when(full_width, F.array(*reordered))))
 
     def unrounded(metric: str) -> Column:
-        text = csv_fields.field_text(F.get(FIELDS, TELEMETRY_COLUMNS.index(metric)))
-        return text.try_cast("double").alias(metric)
+        return F.get(FIELDS, TELEMETRY_COLUMNS.index(metric)).try_cast("double").alias(metric)
 
     return typed.where(is_good_line()).select(PROBE, TIME, *map(unrounded, METRICS))
 

@@ -27,6 +27,7 @@ from probewatch.schema import (
     TEMP,
     TIME,
 )
+from probewatch.storage.scratch import materialize
 
 
 def range_violations(
@@ -126,13 +127,15 @@ def review_sample(flagged: DataFrame, per_state: int = 100, seed: int = 0) -> Da
     The draw is by a hash of the ingestion id, so neither row order nor a retry changes it. Each
     task passes on only its own best `per_state` rows per state.
     """
-    states = flagged.select(*READING_COLUMNS, quality_state().alias("state"))
+    states = flagged.select(INGESTION_ID, quality_state().alias("state"))
     draw = Window.partitionBy("state").orderBy(F.xxhash64(INGESTION_ID, F.lit(seed)), INGESTION_ID)
-    drawn = states.withColumn("_draw", F.row_number().over(draw)).where(F.col("_draw") <= per_state)
-    one_row_per_state = states.groupBy("state").agg(F.count("*").alias("state_rows"))
-    return drawn.join(F.broadcast(one_row_per_state), "state").select(
-        *READING_COLUMNS, "state", "state_rows"
+    drawn = (
+        states.withColumn("_draw", F.row_number().over(draw))
+        .where(F.col("_draw") <= per_state)
+        .join(states.groupBy("state").agg(F.count("*").alias("state_rows")), "state")
+        .select(INGESTION_ID, "state", "state_rows")
     )
+    return flagged.select(*READING_COLUMNS).join(materialize(drawn), INGESTION_ID)
 
 
 def missing_value_reasons(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

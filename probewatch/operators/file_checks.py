@@ -36,12 +36,12 @@ def csv_infer(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_line"), F.size(header_fields).alias("header_width")
     )
     text, value = F.col("text"), F.col("value")
+    considered = F.when(F.size(FIELDS) == F.col("header_width"), F.col(FIELDS))
     cells = (
         with_fields(skew_safe_join(lines, materialize(headers), ["file_id"]))
         .withColumn(IS_HEADER, F.col("line_no") == F.col("header_line"))
         .where(F.col(IS_HEADER) | is_data_line())
-        .select("*", F.posexplode(F.when(F.size(FIELDS) == F.col("header_width"), F.col(FIELDS))))
-        .withColumn("text", csv_fields.field_text(F.col("col")))
+        .select("file_id", IS_HEADER, F.posexplode(considered).alias("pos", "text"))
         .withColumn("value", F.when(~F.col(IS_HEADER), text))
         .withColumn("number", csv_fields.to_double(value))
     )

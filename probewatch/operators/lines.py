@@ -41,7 +41,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add `fields`, the line's raw fields."""
+    """Add `fields`, the line's fields as text."""
     return lines.withColumn(FIELDS, csv_fields.split_fields(F.col("line_text")))
 
 
@@ -59,7 +59,7 @@ def convert_fields(
     """
     complete = F.size(FIELDS) == len(types)
     texts = {
-        f"_text_{name}": F.when(complete, csv_fields.field_text(F.get(FIELDS, place)))
+        f"_text_{name}": F.when(complete, F.get(FIELDS, place))
         for place, name in enumerate(types)
     }
     values, failures, problems = {}, [], []

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -28,15 +28,21 @@ from probewatch.schema import SERIES_KEYS, SERIES_ORDER
 
 SLICE = "_slice"
 
-# Session setting that fixes the rows per slice, which otherwise follow from the table's size.
+# Session setting that cuts every series into slices of this many rows, whatever the table's size.
 SLICE_ROWS_SETTING = "spark.probewatch.sliceRows"
 
 # The cuts live in the query plan and the slice summaries are broadcast. Slices grow as needed
 # to keep both within this many entries, whatever the size of the table.
 MAX_SLICES = 200_000
 
-_MIN_SLICE_ROWS = 150_000
-_SLICES_PER_PARTITION = 4
+# A series is left whole up to this share of an average shuffle partition, or this many rows.
+_UNCUT_PARTITION_SHARE = 0.25
+_UNCUT_ROWS = 50_000
+
+# Longer series are cut this much finer, because several slices can hash to one partition.
+_SLICES_PER_UNCUT = 4
+
+# More samples make slices more even, and shrink the share of rows that is lent across cuts.
 _MIN_SAMPLES_PER_SLICE = 128
 _SAMPLES_PER_NEIGHBOUR = 32
 
@@ -277,11 +283,13 @@ def _own(name: str) -> str:
     return f"_own_{name}"
 
 
-def _rows_per_slice(rows: DataFrame, total: int) -> int:
-    settings = rows.sparkSession.conf
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = settings.get(SLICE_ROWS_SETTING, None) or max(_MIN_SLICE_ROWS, total // slices)
-    return max(int(wanted), total // MAX_SLICES + 1)
+def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
+    """How many rows a series may have without being cut, and how many a slice should have."""
+    if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
+        return int(fixed), int(fixed)
+    partition_rows = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uncut_rows = max(_UNCUT_ROWS, int(partition_rows * _UNCUT_PARTITION_SHARE))
+    return uncut_rows, uncut_rows // _SLICES_PER_UNCUT
 
 
 def _choose_cuts(
@@ -293,24 +301,28 @@ def _choose_cuts(
     rows. An unlucky sample can only make slices uneven; it cannot change a result.
     """
     total = positions.count()
-    slice_rows = max(_rows_per_slice(positions, total), 2 * reach)
-    if total <= slice_rows:
+    uncut_rows, slice_rows = _size_limits(positions.sparkSession, total)
+    if total <= uncut_rows:
         return None
 
+    slice_rows = max(slice_rows, total // MAX_SLICES + 1, 2 * reach)
     stride = min(slice_rows, max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_NEIGHBOUR * reach))
+    fraction = stride / slice_rows
     window = Window.partitionBy(*keys).orderBy(*order)
     position = F.struct(*keys, *order)
     series_hash = F.xxhash64(*keys) if keys else F.lit(0)
     marks = (F.to_json(mark, _LOSSLESS_JSON) for mark in ("before", "cut", "after"))
     cuts = (
-        positions.sample(stride / slice_rows, seed=0)
+        positions.sample(fraction, seed=0)
         .select(
             series_hash.alias("series"),
+            F.count("*").over(Window.partitionBy(*keys)).alias("samples"),
             (F.row_number().over(window) - 1).alias("rank"),
             F.lag(position, reach).over(window).alias("before"),
             position.alias("cut"),
             F.lead(position, reach).over(window).alias("after"),
         )
+        .where(F.col("samples") > uncut_rows * fraction)
         .where((F.col("rank") > 0) & (F.col("rank") % stride == 0) & F.col("after").isNotNull())
         .orderBy("cut")
         .select("series", F.array(*marks).alias("marks"))

@@ -43,9 +43,7 @@ def plain_decimal(text):
 
 def test_splitting(spark):
     lines = random_texts('a,,"" \té', 12) | {'"a",' * 5000, '"' * 20_001}
-    found = evaluate(
-        spark, lambda line: F.transform(csv_fields.split_fields(line), csv_fields.field_text), lines
-    )
+    found = evaluate(spark, csv_fields.split_fields, lines)
     assert found == {line: plain_fields(line) for line in lines}
 
 
