@@ -27,7 +27,6 @@ from probewatch.schema import (
     TEMP,
     TIME,
 )
-from probewatch.storage.scratch import materialize
 
 
 def range_violations(
@@ -129,13 +128,15 @@ def review_sample(flagged: DataFrame, per_state: int = 100, seed: int = 0) -> Da
     """
     states = flagged.select(INGESTION_ID, quality_state().alias("state"))
     draw = Window.partitionBy("state").orderBy(F.xxhash64(INGESTION_ID, F.lit(seed)), INGESTION_ID)
+    state_sizes = states.groupBy("state").agg(F.count("*").alias("state_rows"))
     drawn = (
         states.withColumn("_draw", F.row_number().over(draw))
         .where(F.col("_draw") <= per_state)
-        .join(states.groupBy("state").agg(F.count("*").alias("state_rows")), "state")
+        .join(state_sizes, "state")
         .select(INGESTION_ID, "state", "state_rows")
     )
-    return flagged.select(*READING_COLUMNS).join(materialize(drawn), INGESTION_ID)
+    # There are four states, so no more than four times `per_state` rows are broadcast.
+    return flagged.select(*READING_COLUMNS).join(F.broadcast(drawn), INGESTION_ID)
 
 
 def missing_value_reasons(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

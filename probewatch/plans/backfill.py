@@ -12,7 +12,7 @@ from probewatch.operators.context import count_by_day, distinct_days, with_conte
 from probewatch.operators.reports import qa_counts_by
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import PROBE, TIME
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import VERSION, Store
 
 _TABLE = "daily_qa"
@@ -29,6 +29,7 @@ class DailyReport:
         self.store = Store(spark, path)
         self.rules = rules
 
+    @scratch_scope()
     def run(
         self,
         readings: DataFrame,
@@ -63,6 +64,7 @@ class DailyReport:
         latest = [f"{day}/{version}" for day, version in snapshot.state["days"].items()]
         return rows.where(F.concat_ws("/", "day", VERSION).isin(latest)).drop(VERSION)
 
+    @scratch_scope()
     def _fill(self, dated: DataFrame, day_counts: DataFrame, days: Sequence[date]) -> None:
         chosen = F.col("day").isin(days)
         reach = self.rules.frozen_run_rows - 1

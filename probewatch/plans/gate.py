@@ -17,7 +17,7 @@ from probewatch.operators.runs import starts_run
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_VIEW_COLUMNS, TIME
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Store
 
 # The share of a day's readings that may fail each test.
@@ -31,6 +31,7 @@ ALLOWED_SHARES = {
 _TEST_FLAGS = {**ISSUE_FLAGS, "repeated": "repeated_flag"}
 
 
+@scratch_scope()
 def publish_passing_days(
     readings: DataFrame,
     path: str,

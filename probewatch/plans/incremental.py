@@ -11,7 +11,7 @@ from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_VIEW_COLUMNS, FROZEN, INGESTION_ID, PROBE, TEMP, TIME
 from probewatch.storage.keyed import KeyedTable
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Commit, Store
 
 IS_NEW = "is_new"
@@ -49,6 +49,7 @@ class IncrementalCleanTable:
         self.store = Store(spark, path)
         self.rules = rules
 
+    @scratch_scope()
     def update(self, readings: DataFrame) -> None:
         """Take in the readings whose ingestion id is above every id taken in so far.
 

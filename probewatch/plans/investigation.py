@@ -9,10 +9,11 @@ from probewatch.operators.flatlines import episode_rows, frozen_transitions
 from probewatch.operators.joins import union_all
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import DROPOUT, PROBE, SERIES_ORDER, TEMP, TIME
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Store
 
 
+@scratch_scope()
 def investigate(readings: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish six evidence tables and the findings drawn from them, replacing an earlier run.
 

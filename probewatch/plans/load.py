@@ -13,7 +13,7 @@ from probewatch.operators.series import Series, running_count, running_sum
 from probewatch.schema import INGESTION_ID
 from probewatch.sources.logger_files import delivered_name, list_files, number_lines, scan_text
 from probewatch.sources.staging import StagingTable
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, scratch_scope
 
 _LOG = logging.getLogger(__name__)
 
@@ -59,6 +59,7 @@ def load_next_files(
     return len(names)
 
 
+@scratch_scope()
 def load_text(
     staging: StagingTable, text: DataFrame, on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE
 ) -> None:
@@ -66,6 +67,7 @@ def load_text(
     _load_parsed(staging, number_lines(text, _parse), on_bad_line)
 
 
+@scratch_scope()
 def load_line_table(
     staging: StagingTable, lines: DataFrame, on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE
 ) -> None:

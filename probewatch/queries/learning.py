@@ -14,7 +14,7 @@ from probewatch.models import (
 from probewatch.models.dropout_risk import dropout_risk
 from probewatch.models.imputation import impute_moisture
 from probewatch.models.verdicts import classify_inspections
-from probewatch.operators.cleaning import apply_rules
+from probewatch.operators.cleaning import apply_rules, clean_range
 from probewatch.sources.tables import read_readings, read_table
 from probewatch.storage.scratch import scratch_folder
 from probewatch.storage.store import publish
@@ -78,3 +78,9 @@ def drift_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when moisture sensors began to drift, and the correction that each needs."""
     probes = read_table(spark, data_dir, "probes")
     return drift.drift_change_points(read_readings(spark, data_dir), probes)
+
+
+def drift_corrected_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every reading its clean moisture with any drift taken back out."""
+    clean = clean_range(read_readings(spark, data_dir))
+    return drift.correct_drift(clean, drift_change_points(spark, data_dir))

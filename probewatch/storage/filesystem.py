@@ -6,6 +6,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of `folder`; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -44,13 +50,19 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in `parent`, which is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TransientFolder:
+    """A new, uniquely named folder in `parent`, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent.rstrip('/')}/probewatch-{uuid4().hex}"
+        self._file_system, self._path = _locate(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> JavaObject:

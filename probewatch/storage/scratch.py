@@ -1,18 +1,29 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.storage.filesystem import create_transient_folder
+from probewatch.storage.filesystem import TransientFolder
 from probewatch.storage.formats import write_parquet
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return create_transient_folder(spark, _shared_folder(spark), "probewatch")
+    """A new folder under `spark.checkpoint.dir`.
+
+    It lasts as long as the enclosing `scratch_scope` or, without one, the application.
+    """
+    folder = TransientFolder(spark, _shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block or function that stores its results elsewhere."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_SCOPE.reset, _SCOPE.set(cleanups))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()

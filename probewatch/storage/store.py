@@ -13,14 +13,16 @@ writer at a time is assumed, and a second one fails at its commit.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from probewatch.storage.filesystem import create_text, list_names, read_text
+from probewatch.storage.filesystem import create_text, exists, list_names, read_text
 from probewatch.storage.formats import CSV_OPTIONS, write_csv, write_parquet
 
 VERSION = "table_version"
@@ -99,7 +101,8 @@ class Commit(Snapshot):
         self.state.clear()
 
     def _unused_version(self, name: str) -> int:
-        return max(_versions_on_disk(self._spark, f"{self._path}/{name}"), default=0) + 1
+        later = count(max(self.versions(name), default=0) + 1)
+        return next(each for each in later if not exists(self._spark, self._folder(name, each)))
 
     def _record(self, name: str, file_format: str, rows: DataFrame, versions: list[int]) -> None:
         schema = rows.schema.jsonValue()
@@ -140,9 +143,13 @@ class Store:
         ]
 
     def _last_commit(self) -> int:
-        names = list_names(self.spark, f"{self.path}/_manifests")
-        numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        return max(numbers, default=0)
+        """Manifests are numbered without gaps, so the last is found without listing them all."""
+
+        def missing(number: int) -> bool:
+            return not exists(self.spark, self._manifest_path(number))
+
+        beyond = next(2**power for power in count() if missing(2**power))
+        return bisect_left(range(1, beyond), True, key=missing)
 
     def _manifest(self, number: int) -> dict[str, Any]:
         if number == 0:

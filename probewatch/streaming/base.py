@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.rules import DEFAULT_RULES, Rules
+from probewatch.storage.scratch import scratch_scope
 from probewatch.storage.store import Commit, Store
 
 
@@ -53,6 +54,6 @@ class LiveJob(ABC):
             # Stateful operators save their state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.commit() as commit:
+        with scratch_scope(), self.store.commit() as commit:
             self.absorb(batch, commit)
             commit.state["batch_id"] = batch_id

@@ -48,6 +48,7 @@ def landing(tmp_path):
 
 
 def test_reports_from_csv(spark, landing, tmp_path):
+    write_logger_file(landing / "cut_off.csv", ["101,2026-06-04"])
     for _ in range(2):
         reports = rebuild_from_csv(spark, str(landing), str(tmp_path / "out"))
         assert tuples(reports.overall) == [(1296, 2, 109, 73)]
@@ -58,6 +59,8 @@ def test_reports_from_csv(spark, landing, tmp_path):
         ]
 
     assert spark.table("clean_telemetry").columns == list(CLEAN_VIEW_COLUMNS)
+    refused = Store(spark, str(tmp_path / "out" / "reports")).read("refused_files")
+    assert tuples(refused) == [("cut_off.csv", None, "refused", 1, 1, 2)]
     (written,) = tmp_path.glob("out/reports/qa_overall/table_version=2/*.csv")
     assert written.read_text().splitlines() == [
         "total_rows,invalid_moisture_rows,battery_dropout_rows,frozen_temp_rows",

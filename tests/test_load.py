@@ -163,7 +163,8 @@ def test_views_follow_appends_and_go_with_a_reset(spark, staging):
     staging.append(readings(spark, temperatures([5] * 11)))
     staging.create_view("clean", clean_view)
     assert tuples(spark.sql(frozen)) == [(0,)]
-    staging.append(readings(spark, temperatures([5], start=110), first_id=12))
+    another_handle = StagingTable(spark, staging.store.path)
+    another_handle.append(readings(spark, temperatures([5], start=110), first_id=12))
     assert tuples(spark.sql(frozen)) == [(12,)]
 
     staging.drop_view("absent")

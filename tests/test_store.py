@@ -6,8 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from probewatch import Store
+from probewatch.storage.filesystem import list_names
 from probewatch.storage.keyed import KeyedTable
-from probewatch.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
+from probewatch.storage.scratch import (
+    CHECKPOINT_DIR_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support.faults import stopped_after_writing
 from tests.support.rows import frame, tuples
 
@@ -86,6 +92,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_folders(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = scratch_folder(spark)
+    remaining = list_names(spark, outer.rpartition("/")[0])
+    assert [Path(folder).name in remaining for folder in (outer, inner)] == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):

@@ -107,6 +107,17 @@ def test_readings_and_alerts_are_stored_together(spark, out, send):
     assert sorted(row[0] for row in tuples(job.alerts())) == [1, 101]
 
 
+def test_joins_inside_a_batch_can_split_hot_keys(spark, out, send):
+    class Observed(Deduplicator):
+        def absorb(self, batch, commit):
+            commit.state["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+            super().absorb(batch, commit)
+
+    job = Observed(spark, out)
+    send(job, [dropout(0)])
+    assert job.store.snapshot().state["adaptive"] == "true"
+
+
 def test_copies_are_dropped_however_late(spark, out, send):
     send(Deduplicator(spark, out), [dropout(0), dropout(0), dropout(1_000_000)])
     survivors = send(Deduplicator(spark, out), [dropout(0), dropout(0, volts=2)])
