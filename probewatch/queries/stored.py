@@ -30,14 +30,13 @@ def staging_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = StagingTable(spark, scratch_folder(spark))
 
     def describe(stage: str) -> DataFrame:
-        stored = staging.scan()
-        return stored.agg(
+        return staging.scan().agg(
             F.lit(stage).alias("stage"),
             F.count("*").alias("row_count"),
             F.min(INGESTION_ID).alias("min_id"),
             F.max(INGESTION_ID).alias("max_id"),
             F.lit(spark.catalog.tableExists(view)).alias("view_exists"),
-            F.lit(",".join(stored.columns)).alias("column_names"),
+            F.lit(",".join(staging.stored_columns())).alias("column_names"),
         )
 
     staging.reset()

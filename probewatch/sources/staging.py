@@ -6,7 +6,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from probewatch.errors import ConstraintError, ReconciliationError
 from probewatch.operators.constraints import require_constraints
@@ -52,6 +52,11 @@ class StagingTable:
         """Whether the table was ever reset or appended to. Until then it reads as empty."""
         return bool(self.store.snapshot().versions("readings"))
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table's files hold."""
+        folders = self.store.snapshot().folders("readings")
+        return self.spark.read.parquet(*folders, mergeSchema=True).columns
+
     def scan(self, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
         """The staged readings. `file_name`, `file_id` and `row_no` can be asked for as well."""
         return self._read("readings").select(*columns)
@@ -70,7 +75,7 @@ class StagingTable:
             self.drop_view(name)
         with self.store.commit() as commit:
             commit.clear()
-            commit.append("readings", self._empty("readings"))
+            commit.append("readings", self.scan().limit(0))
 
     def append(
         self,
@@ -124,11 +129,12 @@ class StagingTable:
         return [name for name, view in views if view.table_path == self.store.path]
 
     def _read(self, table: str) -> DataFrame:
+        """A table with all its columns, also if some or all of them were never written."""
         snapshot = self.store.snapshot()
-        return snapshot.read(table) if snapshot.versions(table) else self._empty(table)
-
-    def _empty(self, table: str) -> DataFrame:
-        return _conform(self.spark.range(1).limit(0), table)
+        rows = snapshot.read(table) if snapshot.versions(table) else self.spark.range(1).limit(0)
+        types = _column_types(table)
+        absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - rows.columns}
+        return rows.withColumns(absent).select(*types)
 
 
 def _append_checked(commit: Commit, readings: DataFrame) -> int:
@@ -147,17 +153,11 @@ def _append_checked(commit: Commit, readings: DataFrame) -> int:
 
 
 def _append(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
-    return commit.append(table, _conform(rows, table))
-
-
-def _conform(rows: DataFrame, table: str) -> DataFrame:
-    """The columns of `table` in its order and types, null where `rows` lacks one."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(_SCHEMAS[table])
-        )
-    )
+    """Write those columns of `rows` that the table declares, in the declared types."""
+    declared = _column_types(table).items()
+    typed = (F.col(name).cast(kind) for name, kind in declared if name in rows.columns)
+    return commit.append(table, rows.select(*typed))
+
+
+def _column_types(table: str) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in StructType.fromDDL(_SCHEMAS[table])}

@@ -20,7 +20,6 @@ from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from probewatch.storage.filesystem import create_text, exists, list_names, read_text
 from probewatch.storage.formats import CSV_OPTIONS, write_csv, write_parquet
@@ -58,11 +57,12 @@ class Snapshot:
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"]).add(VERSION, "long")
+        columns = {**table["columns"], VERSION: "bigint"}
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
         options = CSV_OPTIONS if table["format"] == "csv" else {}
         return self._spark.read.load(
             folders, table["format"], schema, basePath=f"{self._path}/{name}", **options
-        ).select(schema.names)
+        ).select(*columns)
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self._path}/{name}/{VERSION}={version}"
@@ -72,23 +72,29 @@ class Commit(Snapshot):
     """A change in progress. It reads its own writes; others see them once it has finished."""
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add `rows` to a Parquet table, creating it if need be, and return them as read back."""
+        """Add `rows` to a Parquet table, creating it if need be, and return them as read back.
+
+        A column that only some writes have reads as null in the others.
+        """
         version = self._unused_version(name)
         write_parquet(rows, self._folder(name, version), partition_by)
-        self._record(name, "parquet", rows, [*self.versions(name), version])
-        return self._load(name, [self._folder(name, version)]).drop(VERSION)
+        table = self._tables.setdefault(name, _describe("parquet", rows, []))
+        table["columns"].update(rows.dtypes)
+        table["versions"].append(version)
+        return self._load(name, [self._folder(name, version)]).select(rows.columns)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content of a Parquet table, and return it as read back."""
-        written = self.append(name, rows, partition_by)
-        self.keep_versions(name, self.versions(name)[-1:])
-        return written
+        version = self._unused_version(name)
+        write_parquet(rows, self._folder(name, version), partition_by)
+        self._tables[name] = _describe("parquet", rows, [version])
+        return self.read(name)
 
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a CSV table, and return it as read back."""
         version = self._unused_version(name)
         write_csv(rows, self._folder(name, version))
-        self._record(name, "csv", rows, [version])
+        self._tables[name] = _describe("csv", rows, [version])
         return self.read(name)
 
     def keep_versions(self, name: str, versions: Iterable[int]) -> None:
@@ -104,10 +110,6 @@ class Commit(Snapshot):
         later = count(max(self.versions(name), default=0) + 1)
         return next(each for each in later if not exists(self._spark, self._folder(name, each)))
 
-    def _record(self, name: str, file_format: str, rows: DataFrame, versions: list[int]) -> None:
-        schema = rows.schema.jsonValue()
-        self._tables[name] = {"format": file_format, "schema": schema, "versions": versions}
-
 
 class Store:
     """A folder of tables on any Hadoop file system. The first commit creates it."""
@@ -172,6 +174,10 @@ def publish_csv(rows: DataFrame, path: str, name: str) -> DataFrame:
         return commit.replace_csv(name, rows)
 
 
+def _describe(file_format: str, rows: DataFrame, versions: list[int]) -> dict[str, Any]:
+    return {"format": file_format, "columns": dict(rows.dtypes), "versions": versions}
+
+
 def _versions_on_disk(spark: SparkSession, table_folder: str) -> list[int]:
     prefix = f"{VERSION}="
     names = list_names(spark, table_folder)
