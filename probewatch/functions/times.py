@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from probewatch.functions.integers import floor_div
+
 TICK = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -16,16 +18,6 @@ def micros(duration: timedelta) -> int:
     return duration // TICK
 
 
-def floor_div(number: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds down, also below zero, without passing through a double."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
-def ceil_div(number: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds up."""
-    return -floor_div(-number, divisor)
-
-
 def period_no(time: Column | str, width: timedelta) -> Column:
     """Number of the period of length `width` that holds `time`, counted from the epoch."""
     return floor_div(F.unix_micros(time), micros(width))

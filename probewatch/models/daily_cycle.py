@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.integers import bit
 from probewatch.functions.times import DAY, hour_of_day, micros, micros_of_day
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.trusted import trusted
@@ -18,14 +19,13 @@ def fit_daily_cycles(flagged: DataFrame, min_hours: int = 12) -> DataFrame:
     aggregation. Probes seen in fewer than `min_hours` hours of the day get no curve.
     """
     temp, (sine, cosine) = F.col(TEMP).cast("double"), _waves()
-    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(TIME))
     moments = (
         flagged.where(trusted(TEMP).isNotNull())
         .select(PROBE, TIME, temp.alias("t"), sine.alias("s"), cosine.alias("c"))
         .groupBy(PROBE)
         .agg(
             F.count("*").alias("fit_rows"),
-            F.bit_count(F.bit_or(hour_bit)).alias("hours"),
+            F.bit_count(F.bit_or(bit(hour_of_day(TIME)))).alias("hours"),
             *(F.avg(name).alias(name) for name in "tsc"),
             *(F.covar_pop(*pair).alias(pair) for pair in ("ss", "sc", "cc", "ts", "tc", "tt")),
         )

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import low_battery
+from probewatch.functions.integers import bit, ceil_div, floor_div
 from probewatch.functions.times import (
     DAY,
     HOUR,
     NOMINAL_CADENCE,
-    ceil_div,
-    floor_div,
     micros,
     micros_between,
     micros_of_day,
@@ -136,7 +135,7 @@ def _slot_bitmaps(readings: DataFrame) -> DataFrame:
     }
     words = (
         F.bit_or(
-            F.when(counts & slot.between(start, start + _SLOTS_PER_WORD - 1), _bit(slot - start))
+            F.when(counts & slot.between(start, start + _SLOTS_PER_WORD - 1), bit(slot - start))
         ).alias(f"{kind}_{start}")
         for kind, counts in kinds.items()
         for start in _WORD_STARTS
@@ -151,11 +150,7 @@ def _owed_slots_set(kind: str) -> Column:
         return F.least(F.greatest(F.col(slot) - start, F.lit(0)), F.lit(_SLOTS_PER_WORD))
 
     def set_in_word(start: int) -> Column:
-        mask = _bit(in_word("stop_slot", start)) - _bit(in_word("first_slot", start))
+        mask = bit(in_word("stop_slot", start)) - bit(in_word("first_slot", start))
         return F.coalesce(F.bit_count(F.col(f"{kind}_{start}").bitwiseAND(mask)), F.lit(0))
 
     return sum(map(set_in_word, _WORD_STARTS)).cast("bigint")
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

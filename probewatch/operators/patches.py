@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from probewatch.functions.flags import lost_to_battery, outside
+from probewatch.functions.flags import is_true, lost_to_battery, outside
 from probewatch.operators.intervals import greatest_in_force
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.runs import mark_long_runs
@@ -21,6 +21,10 @@ from probewatch.schema import (
 )
 from probewatch.storage.scratch import materialize
 
+# With no more steps than this, each probe's patched span is broadcast, and the readings outside
+# of it skip the sort. Beyond that, finding those readings would cost a shuffle of its own.
+MAX_STEPS_TO_PREFILTER = 1_000_000
+
 _PATCHED = {metric: f"patched_{metric}" for metric in METRICS}
 
 
@@ -68,22 +72,32 @@ def patch_impact(
 
 
 def _with_patched_values(readings: DataFrame, patches: DataFrame) -> DataFrame:
-    """Add a patched copy of each metric.
-
-    Overlaps are settled among the patches first. The resulting steps are sorted in with the
-    readings, each of which takes the last step before it, so no reading meets two patches.
-    """
+    """Add a patched copy of each metric. Overlaps are settled among the patches first."""
     voltage = F.col("new_value").try_cast(TELEMETRY_TYPES[BATTERY])
     usable = patches.where(
         F.col("metric").isin(*MEASURES) | ((F.col("metric") == BATTERY) & voltage.isNotNull())
     ).withColumn("patch", F.struct("patch_id", "new_value"))
-    steps = greatest_in_force(usable, "start_utc", "end_utc", "patch", [PROBE, "metric"])
+    steps = materialize(
+        greatest_in_force(usable, "start_utc", "end_utc", "patch", [PROBE, "metric"])
+    )
+    if steps.count() > MAX_STEPS_TO_PREFILTER:
+        return _follow_steps(readings, steps)
+
+    spans = steps.groupBy(PROBE).agg(F.min(TIME).alias("_from"), F.max(TIME).alias("_to"))
+    located = readings.join(F.broadcast(spans), PROBE, "left")
+    in_span = is_true(F.col(TIME).between(F.col("_from"), F.col("_to")))
+    near, far = (located.where(side).select(readings.columns) for side in (in_span, ~in_span))
+    copies = {patched: F.col(metric) for metric, patched in _PATCHED.items()}
+    return _follow_steps(near, steps).unionByName(far.withColumns(copies))
+
+
+def _follow_steps(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Sort the steps in with the readings, each of which takes the last step of each metric."""
     # Steps have no ingestion id, so they sort before the readings of their instant.
     timeline = readings.unionByName(
-        materialize(steps.select(PROBE, TIME, F.struct("metric", "patch").alias("_step"))),
+        steps.select(PROBE, TIME, F.struct("metric", "patch").alias("_step")),
         allowMissingColumns=True,
     )
-
     step = F.col("_step")
     last_steps, patched = {}, []
     for metric in METRICS:

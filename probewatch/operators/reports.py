@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import exact
 from probewatch.functions.flags import (
+    FLAG_COUNTS,
     QA_COUNT_COLUMNS,
     lost_to_battery,
     low_battery,
@@ -19,8 +20,17 @@ from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.ordering import sort_report
 from probewatch.operators.runs import RUN_LENGTH, attach_run_length, run_length_up_to
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import DROPOUT, FROZEN, INVALID, MOISTURE, PROBE, SERIES_KEYS, TEMP
-from probewatch.storage.scratch import materialize
+from probewatch.schema import (
+    BATTERY,
+    DROPOUT,
+    FROZEN,
+    INVALID,
+    MEASURES,
+    MOISTURE,
+    PROBE,
+    SERIES_KEYS,
+    TEMP,
+)
 
 # The limits tried for each rule: highest moisture, low voltage and shortest frozen run.
 SWEEP_THRESHOLDS = {
@@ -105,21 +115,38 @@ def qa_by_model_limits(
 ) -> DataFrame:
     """The per-probe report for a mixed fleet, each probe judged by its hardware model's limits.
 
-    `defaults` stand in for the limits that a model leaves open, and for unknown models.
+    `defaults` stand in for the limits that a model leaves open, and for unknown models. Readings
+    are counted by the few values that any limit could object to before they meet the register.
     """
-    limits = skew_safe_join(probes, models, ["model_id"], "left").select(
-        PROBE, "model_id", *_MODEL_LIMITS
+    default = {name: exact(getattr(defaults, name)) for name in _MODEL_LIMITS}
+    limit = {name: F.coalesce(name, default[name]) for name in _MODEL_LIMITS}
+    valid_for_all = (
+        models.agg(F.greatest(F.max("moisture_min"), default["moisture_min"])).scalar(),
+        models.agg(F.least(F.min("moisture_max"), default["moisture_max"])).scalar(),
     )
-    limit = {name: F.coalesce(name, exact(getattr(defaults, name))) for name in _MODEL_LIMITS}
-    return (
-        skew_safe_join(attach_run_length(readings), materialize(limits), [PROBE], "left")
-        .withColumns(
-            {
-                INVALID: outside(F.col(MOISTURE), limit["moisture_min"], limit["moisture_max"]),
-                DROPOUT: lost_to_battery(limit["low_battery_v"]),
-                FROZEN: F.col(RUN_LENGTH) >= limit["frozen_run_rows"],
-            }
+    tallies = (
+        attach_run_length(readings)
+        .select(
+            PROBE,
+            RUN_LENGTH,
+            F.when(outside(F.col(MOISTURE), *valid_for_all), F.col(MOISTURE)).alias("doubtful"),
+            F.when(F.coalesce(*MEASURES).isNull(), F.col(BATTERY)).alias("volts_without_measures"),
         )
-        .groupBy(PROBE, "model_id")
-        .agg(*qa_counts())
+        .groupBy(PROBE, RUN_LENGTH, "doubtful", "volts_without_measures")
+        .count()
+    )
+    conditions = {
+        "total_rows": F.lit(True),
+        FLAG_COUNTS[INVALID]: outside(
+            F.col("doubtful"), limit["moisture_min"], limit["moisture_max"]
+        ),
+        FLAG_COUNTS[DROPOUT]: F.col("volts_without_measures") < limit["low_battery_v"],
+        FLAG_COUNTS[FROZEN]: F.col(RUN_LENGTH) >= limit["frozen_run_rows"],
+    }
+    counts = (
+        F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
+        for name, condition in conditions.items()
     )
+    register = skew_safe_join(probes, models, ["model_id"], "left")
+    judged = skew_safe_join(tallies, register, [PROBE], "left")
+    return judged.groupBy(PROBE, "model_id").agg(*counts)

@@ -4,12 +4,13 @@ A null ends a run. A gap in time does not, because runs count rows.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import is_true
-from probewatch.operators.series import SLICE, Series, running_sum
+from probewatch.operators.series import SLICE, Series, next_non_null, running_sum
 from probewatch.rules import DEFAULT_RULES
 from probewatch.schema import FROZEN, SERIES_KEYS, SERIES_ORDER, TEMP
 
@@ -30,10 +31,29 @@ def ends_run(value: Column, window: WindowSpec) -> Column:
     return ~is_true(value == F.lead(value).over(window))
 
 
-def local_run_no(value: Column, window: WindowSpec) -> Column:
-    """A number that tells a row's run from the other runs in its window."""
+def place_in_run(value: Column, window: WindowSpec) -> Column:
+    """A row's place in its run, from 1, as far back as the window sees."""
+    row = F.row_number().over(window)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.count_if(starts_run(value, window)).over(so_far)
+    return row - F.max(F.when(starts_run(value, window), row)).over(so_far) + 1
+
+
+def measure_runs(rows: DataFrame, window: WindowSpec, values: Mapping[str, Column]) -> DataFrame:
+    """Add a column per entry of `values`: the length of the row's run, as far as the window sees.
+
+    A null has no length. Each row looks up where its run begins and ends, so any number of
+    values are measured without sorting again.
+    """
+    row = F.row_number().over(window)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges, lengths = {}, {}
+    for name, value in values.items():
+        first, last = f"_first_of_{name}", f"_last_of_{name}"
+        edges[first] = F.when(starts_run(value, window), row)
+        edges[last] = F.when(ends_run(value, window), row)
+        span = F.coalesce(last, next_non_null(last, window)) - F.max(first).over(so_far)
+        lengths[name] = F.when(value.isNotNull(), span + 1)
+    return rows.withColumns(edges).withColumns(lengths).drop(*edges)
 
 
 def mark_long_runs(
@@ -41,19 +61,10 @@ def mark_long_runs(
 ) -> DataFrame:
     """Add a flag per entry of `values`: true on every row of a run of `min_run` rows or more.
 
-    A run is long if the row `min_run - 1` places after its first still belongs to it. The flags
-    therefore depend on `min_run - 1` neighbours only, and all of them share one sort.
+    The flags are exact for rows whose window holds `min_run - 1` neighbours on either side.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_numbers, long_runs, flags = {}, {}, {}
-    for flag, value in values.items():
-        run, long_run = f"_run_of_{flag}", f"_long_run_of_{flag}"
-        run_numbers[run] = local_run_no(value, window)
-        lasts = F.lead(run, min_run - 1).over(window) == F.col(run)
-        long_runs[long_run] = F.when(lasts & value.isNotNull(), F.col(run))
-        flags[flag] = is_true(F.max(long_run).over(so_far) == F.col(run))
-    marked = rows.withColumns(run_numbers).withColumns(long_runs).withColumns(flags)
-    return marked.drop(*run_numbers, *long_runs)
+    flags = {name: is_true(F.col(name) >= min_run) for name in values}
+    return measure_runs(rows, window, values).withColumns(flags)
 
 
 def frozen_flag(
@@ -69,9 +80,8 @@ def frozen_flag(
     The flag looks both ways in time, so filter by time only after adding it.
     """
     series = Series.of(readings, keys, order, reach=min_run - 1)
-    return series.look_around(
-        readings, lambda rows, window: mark_long_runs(rows, window, {out: F.col(value)}, min_run)
-    ).drop(SLICE)
+    mark = partial(mark_long_runs, values={out: F.col(value)}, min_run=min_run)
+    return series.look_around(readings, mark).drop(SLICE)
 
 
 def run_starts(
@@ -82,7 +92,7 @@ def run_starts(
 ) -> DataFrame:
     """Add `new_temp_run_flag`: 0 where the value is non-null and repeats the last one, else 1."""
     series = Series.of(readings, keys, order, reach=1)
-    return _mark_edges(series, readings, value).drop(SLICE, _RUN_END)
+    return _mark_edges(series, readings, value).select(*readings.columns, RUN_START)
 
 
 def run_ids(
@@ -93,7 +103,7 @@ def run_ids(
 ) -> DataFrame:
     """Add the start flag and `temp_run_id`, from 1 per series. Each null uses up a number."""
     series = Series.of(readings, keys, order, reach=1)
-    return _number_runs(series, readings, value).drop(SLICE, _RUN_END)
+    return _number_runs(series, readings, value).select(*readings.columns, RUN_START, RUN_ID)
 
 
 def run_lengths(
@@ -127,14 +137,11 @@ def attach_run_length(
     cut, are summed separately and joined back.
     """
     series = Series.of(readings, keys, order, reach=1)
-    numbered = _number_runs(series, readings, value)
-    has_value = F.col(value).isNotNull()
-    rows_in_slice = F.count("*").over(Window.partitionBy(*series.partition, RUN_ID))
-    labelled = numbered.withColumn(RUN_LENGTH, F.when(has_value, rows_in_slice))
+    labelled = _number_runs(series, readings, value)
     if series.cuts:
         whole = (F.max(RUN_START) == 1) & F.bool_or(_RUN_END)
         crossing = (
-            numbered.where(series.cuts.applies)
+            labelled.where(series.cuts.applies)
             .groupBy(*series.partition, RUN_ID)
             .agg(F.count("*").alias("_rows"), whole.alias("_whole"))
             .where(~F.col("_whole"))
@@ -144,7 +151,7 @@ def attach_run_length(
         labelled = labelled.join(
             F.broadcast(crossing), F.struct(*keys, RUN_ID) == F.col("_run"), "left"
         ).withColumn(RUN_LENGTH, F.coalesce("_rows", RUN_LENGTH))
-    return labelled.select(*readings.columns, RUN_START, RUN_ID, RUN_LENGTH)
+    return labelled.select(*readings.columns, RUN_START, RUN_ID, F.col(RUN_LENGTH).cast("bigint"))
 
 
 def run_length_up_to(
@@ -158,25 +165,22 @@ def run_length_up_to(
 
     That is enough to compare it with any threshold up to `longest`, and needs a single pass.
     """
-    series = Series.of(readings, keys, order, reach=longest - 1)
-
-    def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        length = F.count("*").over(Window.partitionBy(*series.partition, "_run"))
-        return rows.withColumn("_run", local_run_no(F.col(value), window)).withColumn(
-            RUN_LENGTH, F.when(F.col(value).isNotNull(), F.least(length, F.lit(longest)))
-        )
-
-    return series.look_around(readings, measure).drop(SLICE, "_run")
+    measured = Series.of(readings, keys, order, reach=longest - 1).look_around(
+        readings, partial(measure_runs, values={RUN_LENGTH: F.col(value)})
+    )
+    capped = F.when(F.col(RUN_LENGTH) > longest, longest).otherwise(F.col(RUN_LENGTH))
+    return measured.select(*readings.columns, capped.alias(RUN_LENGTH))
 
 
 def _mark_edges(series: Series, readings: DataFrame, value: str) -> DataFrame:
+    """Split rows with the edges of their runs, and a length that is exact unless a run is cut."""
+
     def edges(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns(
-            {
-                RUN_START: starts_run(F.col(value), window).cast("int"),
-                _RUN_END: ends_run(F.col(value), window),
-            }
-        )
+        marks = {
+            RUN_START: starts_run(F.col(value), window).cast("int"),
+            _RUN_END: ends_run(F.col(value), window),
+        }
+        return measure_runs(rows.withColumns(marks), window, {RUN_LENGTH: F.col(value)})
 
     return series.look_around(readings, edges)
 

@@ -113,13 +113,20 @@ def first_after(value: Column) -> Accumulation:
     """The nearest later `value` that is not null."""
     return Accumulation(
         value,
-        # Spark evaluates `first` over all following rows anew for each row; `lead` is linear.
-        scan=lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
+        scan=next_non_null,
         summarise=lambda column, position: F.min_by(column, F.when(column.isNotNull(), position)),
         merge=F.coalesce,
     )
 
 
+def next_non_null(name: str, window: WindowSpec) -> Column:
+    """The nearest later value of a column that is not null, within one window.
+
+    This is linear, whereas Spark evaluates `first` over the following rows anew for each row.
+    """
+    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -149,6 +156,7 @@ class _Cuts:
             moves = moves.otherwise(F.lit([0]))
         return (
             self._count_marks_passed(rows)
+            # The generator also keeps Spark from copying the bisection into later filters.
             .withColumn(_MOVED_BY, F.explode(moves))
             .withColumn(SLICE, F.floor((passed + 1) / 3) + F.col(_MOVED_BY))
             .drop("_marks_passed")

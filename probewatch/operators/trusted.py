@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import exact_mean
+from probewatch.functions.integers import floor_div
 from probewatch.functions.records import as_rows, record
-from probewatch.functions.times import HOUR, NOMINAL_CADENCE, floor_div, micros, period_no, utc_hour
+from probewatch.functions.times import HOUR, NOMINAL_CADENCE, micros, period_no, utc_hour
 from probewatch.operators.cleaning import apply_row_rules, mark_frozen
 from probewatch.operators.series import Series, last_before
 from probewatch.rules import DEFAULT_RULES, Rules

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from probewatch.errors import RefusedFileError
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.lines import is_data_line, is_good_line, mark_headers, typed_coercion
-from probewatch.operators.series import Series, running_count, running_sum
+from probewatch.operators.series import Series, number_rows, running_sum
 from probewatch.schema import INGESTION_ID
 from probewatch.sources.logger_files import delivered_name, list_files, number_lines, scan_text
 from probewatch.sources.staging import StagingTable
@@ -89,18 +89,19 @@ def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLin
     _report_refusals(files, on_bad_line)
     ledger = materialize(_reserve_ids(files, staging.next_id()))
 
-    loaded = ledger.where(F.col("status") == "loaded").select("file_name", "first_id")
+    loaded = ledger.where("status = 'loaded'").select("file_name", "first_id", "unbroken_from")
     lines = skew_safe_join(parsed.where(is_data_line()), loaded, ["file_name"])
-    by_file = Series.of(parsed, keys=["file_name"], order=["line_no"])
-    rows = by_file.accumulate(
-        by_file.split(lines.where(is_good_line())), row_no=running_count(F.lit(True))
-    ).withColumn(INGESTION_ID, F.col("first_id") + F.col("row_no") - 1)
+    rows = _number_within_files(lines.where(is_good_line())).withColumn(
+        INGESTION_ID, F.col("first_id") + F.col("row_no") - 1
+    )
     set_aside = on_bad_line is OnBadLine.QUARANTINE_LINE
     staging.append(rows, ledger, lines.where(~is_good_line()) if set_aside else None)
 
 
 def _judge_files(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
     bad = is_data_line() & ~is_good_line()
+    good_line_no = F.when(is_data_line() & is_good_line(), F.col("line_no"))
+    unbroken = F.max(good_line_no) - F.count(good_line_no) + 1 == F.min(good_line_no)
     loads = (F.col("bad_lines") == 0) | F.lit(on_bad_line is OnBadLine.QUARANTINE_LINE)
     return (
         parsed.groupBy(*_FILE_ORDER)
@@ -108,6 +109,7 @@ def _judge_files(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
             F.count_if(is_data_line()).alias("data_lines"),
             F.count_if(bad).alias("bad_lines"),
             F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
+            F.when(unbroken, F.min(good_line_no)).alias("unbroken_from"),
         )
         .withColumn("status", F.when(loads, "loaded").otherwise("refused"))
     )
@@ -135,3 +137,11 @@ def _reserve_ids(files: DataFrame, start: int) -> DataFrame:
     return in_order.accumulate(in_order.split(files), rows_so_far=running_sum(rows)).withColumns(
         {"first_id": last_id - rows + 1, "last_id": last_id}
     )
+
+
+def _number_within_files(good: DataFrame) -> DataFrame:
+    """Add `row_no`. Only files whose good lines are interrupted need a shuffle for that."""
+    start = F.col("unbroken_from")
+    unbroken = good.where(start.isNotNull()).withColumn("row_no", F.col("line_no") - start + 1)
+    interrupted = number_rows(good.where(start.isNull()), "row_no", ["line_no"], ["file_name"])
+    return unbroken.unionByName(interrupted)

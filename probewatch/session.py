@@ -11,6 +11,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

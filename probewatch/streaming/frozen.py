@@ -1,11 +1,10 @@
 """Live alerts on frozen temperature sensors."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from probewatch.functions.flags import is_true
 from probewatch.functions.times import utc_day
-from probewatch.operators.runs import local_run_no
+from probewatch.operators.runs import place_in_run
 from probewatch.operators.series import Series
 from probewatch.plans.incremental import IS_NEW, batch_in_context
 from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
@@ -49,13 +48,10 @@ class FrozenAlerts(LiveJob):
 
     def _judge(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         length = self.rules.frozen_run_rows
-
-        def same_run(rows_back: int) -> Column:
-            return is_true(F.lag("run", rows_back).over(window) == F.col("run"))
-
-        return rows.withColumn("run", local_run_no(F.col(TEMP), window)).withColumns(
+        completes_run = place_in_run(F.col(TEMP), window) == length
+        return rows.withColumns(
             {
-                "alerts": F.col(TEMP).isNotNull() & same_run(length - 1) & ~same_run(length),
+                "alerts": completes_run & F.col(TEMP).isNotNull(),
                 "run_start": F.lag(TIME, length - 1).over(window),
                 "follows_new": F.bool_or(IS_NEW).over(window.rowsBetween(-length, 0)),
             }

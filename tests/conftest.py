@@ -15,6 +15,7 @@ from tests.support.rows import write_tables
 def application() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "6g",
         # Tests run many tiny jobs, which the JVM's optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -114,7 +114,9 @@ def test_a_time_slice_of_the_view_keeps_flags_that_need_later_rows(new_session):
     assert [row[3] for row in rows] == [False] * 5 + [True] * 8
 
 
-def test_patches_plant_the_faults_and_are_idempotent(spark):
+@pytest.mark.parametrize("prefilter_limit", [0, 1000])
+def test_patches_plant_the_faults_and_are_idempotent(spark, monkeypatch, prefilter_limit):
+    monkeypatch.setattr("probewatch.operators.patches.MAX_STEPS_TO_PREFILTER", prefilter_limit)
     patches = frame(
         spark,
         "reading_patches",

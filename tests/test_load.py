@@ -8,6 +8,7 @@ import pytest
 
 from probewatch import OnBadLine, StagingTable, clean_view, csv_load
 from probewatch.errors import ConstraintError, ReconciliationError, RefusedFileError
+from probewatch.operators.constraints import constraint_check
 from probewatch.schema import INGESTION_ID, PROBE, READING_COLUMNS
 from probewatch.sources.clustered import clustered_write, with_sort_position
 from probewatch.sources.logger_files import STANDARD_HEADER, csv_export
@@ -194,3 +195,10 @@ def test_clustered_files_are_sorted_disjoint_and_skippable(new_session, odd_dir,
     assert on_disk == expected.sort_by("sort_position")[INGESTION_ID].to_pylist()
     probe_and_time = (files[0].metadata.row_group(0).column(place) for place in (1, 2))
     assert all(column.statistics.has_min_max for column in probe_and_time)
+
+
+def test_repeats_are_counted_exactly_and_null_keys_are_exempt(spark):
+    ids = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 2**63 - 1]
+    rows = frame(spark, "id bigint, name string", [(each, "a") for each in ids])
+    checks = constraint_check(rows, ["id"], {"id": ["id"], "both": ["id", "name"]})
+    assert tuples(checks) == [("not_null:id", 13, 2), ("unique:id", 13, 3), ("unique:both", 13, 3)]
