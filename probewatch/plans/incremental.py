@@ -42,7 +42,8 @@ class IncrementalCleanTable:
     """The clean view as a stored table that is brought up to date one batch at a time.
 
     An update reads only the days around the new readings, and writes only those readings and
-    the earlier ones whose frozen flag changes.
+    the earlier ones whose frozen flag changes. After changing the rules or resetting staging,
+    start a new table.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:

@@ -2,6 +2,7 @@
 
 import logging
 from enum import Enum
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,19 @@ from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.lines import is_data_line, is_good_line, mark_headers, typed_coercion
 from probewatch.operators.series import Series, number_rows, running_sum
 from probewatch.schema import INGESTION_ID
-from probewatch.sources.logger_files import delivered_name, list_files, number_lines, scan_text
+from probewatch.sources.logger_files import (
+    delivered_name,
+    list_files,
+    number_lines,
+    only_files,
+    scan_text,
+)
 from probewatch.sources.staging import StagingTable
 from probewatch.storage.scratch import materialize, scratch_scope
 
 _LOG = logging.getLogger(__name__)
 
 _FILE_ORDER = ("file_id", "file_name")
-FILES_PER_COMMIT = 5_000
 
 
 class OnBadLine(Enum):
@@ -33,30 +39,22 @@ def csv_load(
     staging: StagingTable,
     folder: str,
     on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE,
-    files_per_commit: int = FILES_PER_COMMIT,
+    files_per_commit: int = 5_000,
+    max_commits: int | None = None,
 ) -> None:
     """Load the files of a landing folder that the ledger does not list yet.
 
-    Rows and ledger entries are committed together, `files_per_commit` files at a time, so a load
-    that was stopped at any point is resumed by running it again.
+    Rows and ledger entries are committed together, `files_per_commit` files at a time. A load
+    that crashed, or that stopped after `max_commits`, is resumed by running it again.
     """
-    while load_next_files(staging, folder, files_per_commit, on_bad_line) == files_per_commit:
-        _LOG.info("committed %d files from %s", files_per_commit, folder)
-
-
-def load_next_files(
-    staging: StagingTable,
-    folder: str,
-    max_files: int,
-    on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE,
-) -> int:
-    """Load the next `max_files` waiting files in one commit, and return how many there were."""
-    waiting = list_files(staging.spark, folder).join(staging.ledger(), "file_name", "left_anti")
-    names = [file.file_name for file in waiting.orderBy(*_FILE_ORDER).take(max_files)]
-    if names:
-        text = scan_text(staging.spark, folder).where(F.col("file_name").isin(names))
-        load_text(staging, text, on_bad_line)
-    return len(names)
+    files, text = list_files(staging.spark, folder), scan_text(staging.spark, folder)
+    for _ in islice(count(), max_commits):
+        waiting = files.join(staging.ledger(), "file_name", "left_anti").orderBy(*_FILE_ORDER)
+        chosen = waiting.take(files_per_commit)
+        if chosen:
+            load_text(staging, only_files(text, chosen), on_bad_line)
+        if len(chosen) < files_per_commit:
+            return
 
 
 @scratch_scope()

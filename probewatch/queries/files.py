@@ -37,7 +37,7 @@ def csv_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, path = _landed(spark, data_dir), scratch_folder(spark)
     StagingTable(spark, path).append(read_readings(spark, data_dir))
-    load.load_next_files(StagingTable(spark, path), folder, max_files=5)
+    load.csv_load(StagingTable(spark, path), folder, files_per_commit=5, max_commits=1)
     load.csv_load(StagingTable(spark, path), folder)
     load.csv_load(StagingTable(spark, path), folder)
     return StagingTable(spark, path).ledger().drop("file_name", "first_bad_line")

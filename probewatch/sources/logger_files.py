@@ -1,14 +1,14 @@
 """Landing folders of logger CSV files, read as numbered lines.
 
-Each entry of a landing folder is one logger file. An entry may itself be a folder of parts,
-which in name order make up the file, so that a file of any size can be written in parallel.
-Entries named `<n>.csv` or `file_id=<n>` have the `file_id` n and load in that order; others have
-none, and load first, in name order.
+A logger file is known by its path below the landing folder. A folder named `file_id=<n>` counts as
+one file in numbered parts, so that a file of any size can be written in parallel. Files named
+`<n>.csv` or `file_id=<n>` have the `file_id` n and load in that order; others have none, and load
+first, in name order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probewatch.operators.joins import skew_safe_join
@@ -20,6 +20,7 @@ from probewatch.storage.scratch import materialize
 
 STANDARD_HEADER = ",".join(TELEMETRY_COLUMNS)
 
+_IN_PARTS = "file_id="
 _NUMBERED_NAME = r"^(?:file_id=)?(-?\d+)(?:\.csv)?$"
 _BLOCK = ("_part", "_block_start")
 
@@ -52,30 +53,35 @@ def deliver_files(lines: DataFrame, folder: str) -> None:
 
 def delivered_name() -> Column:
     """The `file_name` that `deliver_files` gives to a `file_id`."""
-    return F.concat(F.lit("file_id="), F.col("file_id"))
+    return F.concat(F.lit(_IN_PARTS), F.col("file_id"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_id` and `file_name` of every non-empty file, without reading any content."""
-    entries = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return entries.select(*_file_identity(spark, folder)).distinct()
+    parts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    located = parts.select(_path_below(spark, folder).alias("_part"))
+    return located.select(*_file_identity(), _escaped_name().alias("escaped_name")).distinct()
 
 
 def scan_text(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The lines of a landing folder with the file and block they lie in, for `number_lines`."""
+    """The lines of a landing folder with the block they lie in, ready for `number_lines`."""
     reader = spark.readStream if streaming else spark.read
     return reader.text(folder, recursiveFileLookup=True).select(
-        *_file_identity(spark, folder),
-        F.col("_metadata.file_path").alias("_part"),
+        _path_below(spark, folder).alias("_part"),
         F.col("_metadata.file_block_start").alias("_block_start"),
         F.col("value").alias("line_text"),
     )
 
 
+def only_files(text: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """Narrow `scan_text` to some rows of `list_files`. The other files are not opened."""
+    return text.where(_escaped_name().isin([file.escaped_name for file in files]))
+
+
 def number_lines(
     text: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """Add `line_no`, from 1 in each file, and `is_header` to the rows of `scan_text`.
+    """Add `file_id`, `file_name`, `line_no` from 1, and `is_header` to the rows of `scan_text`.
 
     A task reads a block's lines in order, so a line's number is its place in the block plus the
     sizes of the file's earlier blocks, and no line needs sorting. The places are stored once,
@@ -89,27 +95,35 @@ def number_lines(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
-    shifts = (
-        placed.groupBy("file_name", *_BLOCK)
+    blocks = (
+        placed.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.min("_place").alias("first_place"))
-        .select(*_BLOCK, (lines_before + 1 - F.col("first_place")).alias("_shift"))
+        .select("*", *_file_identity())
+        .withColumn("_shift", lines_before + 1 - F.col("first_place"))
+        .drop("lines", "first_place")
     )
     return (
-        skew_safe_join(placed, materialize(shifts), _BLOCK)
+        skew_safe_join(placed, materialize(blocks), _BLOCK)
         .withColumn("line_no", F.col("_place") + F.col("_shift"))
         .withColumn(IS_HEADER, F.col("line_no") == 1)
         .drop(*_BLOCK, "_place", "_shift")
     )
 
 
-def _file_identity(spark: SparkSession, folder: str) -> tuple[Column, Column]:
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """The scanned file's URI-escaped path below `folder`, or its name if it is `folder` itself."""
     prefix_length = len(qualified_uri(spark, folder).rstrip("/")) + 1
-    relative_path = F.substr(F.col("_metadata.file_path"), F.lit(prefix_length + 1))
-    # Nothing is left of the path if `folder` is itself a single file.
-    entry = F.when(relative_path == "", F.col("_metadata.file_name")).otherwise(
-        F.substring_index(relative_path, "/", 1)
-    )
+    path = F.substr(F.col("_metadata.file_path"), F.lit(prefix_length + 1))
+    return F.when(path == "", F.col("_metadata.file_name")).otherwise(path)
+
+
+def _escaped_name() -> Column:
+    part = F.col("_part")
+    return F.when(part.startswith(_IN_PARTS), F.substring_index(part, "/", 1)).otherwise(part)
+
+
+def _file_identity() -> tuple[Column, Column]:
+    number = F.regexp_extract(_escaped_name(), _NUMBERED_NAME, 1).try_cast("bigint")
     # URL decoding would read a literal plus as a space.
-    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract(entry, _NUMBERED_NAME, 1).try_cast("bigint")
+    name = F.url_decode(F.replace(_escaped_name(), F.lit("+"), F.lit("%2B")))
     return number.alias("file_id"), name.alias("file_name")

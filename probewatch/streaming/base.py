@@ -50,7 +50,10 @@ class LiveJob(ABC):
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
         """Spark repeats a batch that it was stopped in, so the store notes the last one taken."""
-        if batch_id <= self.store.snapshot().state.get("batch_id", -1):
+        last_taken = self.store.snapshot().state.get("batch_id", -1)
+        if batch_id < last_taken:
+            raise RuntimeError(f"the checkpoint in {self.store.path} is behind the tables")
+        if batch_id == last_taken:
             # Stateful operators save their state only when the batch is evaluated.
             batch.write.format("noop").mode("append").save()
             return

@@ -75,6 +75,13 @@ def test_a_single_file_loads_under_its_own_name(staging, landing):
     assert probes_by_id(staging) == [2, 1]
 
 
+def test_files_in_subfolders_load_separately(staging, landing):
+    for probe, name in enumerate(["june/a.csv", "june/b.csv", "may/a.csv"]):
+        write_logger_file(landing / name, [good_line(probe)])
+    csv_load(staging, str(landing), OnBadLine.FAIL)
+    assert probes_by_id(staging) == [0, 1, 2]
+
+
 def test_a_bad_line_refuses_its_file_only(staging, landing, caplog):
     for number, line in enumerate([*BAD_LINES, good_line(2)]):
         write_logger_file(landing / f"{number}.csv", [good_line(1), line])
@@ -126,6 +133,16 @@ def test_a_load_stopped_between_rows_and_ledger_resumes(staging, landing):
     assert staging.store.snapshot().versions("ledger") == [1, 2]
 
 
+def test_files_in_the_ledger_are_not_opened_again(staging, landing):
+    landing.mkdir()
+    (landing / "old.csv.gz").write_bytes(gzip.compress(f"x\n{good_line(1)}\n".encode()))
+    csv_load(staging, str(landing))
+    (landing / "old.csv.gz").write_text("no longer readable")
+    write_logger_file(landing / "new.csv", [good_line(2)])
+    csv_load(staging, str(landing))
+    assert probes_by_id(staging) == [1, 2]
+
+
 def test_export_loads_back_without_loss(new_session, odd_dir, tmp_path):
     spark = new_session({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     original = read_readings(spark, odd_dir)
