@@ -19,6 +19,10 @@ from probewatch.schema import SERIES_KEYS, SERIES_ORDER, TIME
 # Each scale of `join_within` has cells 2**6 times as long as the one below.
 _BITS_PER_SCALE = 6
 
+# Spark takes an exploded table to be as small as its input, so it must not choose to broadcast
+# one. Interval cells are counted instead, and broadcast up to this number.
+MAX_BROADCAST_CELLS = 1_000_000
+
 
 def join_within(
     points: DataFrame,
@@ -40,9 +44,12 @@ def join_within(
     length = micros_between(start, end) + 1
     scale = (F.floor(F.log2(length) / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
     scaled = intervals.where(F.col(start) <= F.col(end)).withColumn("_scale", scale)
-    scales_in_use = scaled.agg(F.collect_set("_scale")).first()[0]
+    scales_in_use, cell_count = scaled.agg(
+        F.collect_set("_scale"), F.sum(_cell(end) - _cell(start) + 1)
+    ).first()
 
     covered = scaled.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
+    covered = covered.hint("broadcast" if (cell_count or 0) <= MAX_BROADCAST_CELLS else "merge")
     located = points.withColumn(
         "_scale", F.explode(F.lit(sorted(scales_in_use)).cast("array<int>"))
     ).withColumn("_cell", _cell(time))
@@ -122,7 +129,7 @@ def greatest_in_force(
         .withColumn("_cell", _cell(TIME))
     )
     return (
-        skew_safe_join(steps, cells, [*keys, "_scale", "_cell"], "left")
+        skew_safe_join(steps, cells.hint("merge"), [*keys, "_scale", "_cell"], "left")
         .groupBy(*keys, TIME)
         .agg(F.max(value).alias(value))
     )

@@ -11,6 +11,7 @@ from probewatch.operators.reports import qa_by_probe, qa_total
 from probewatch.plans.load import OnBadLine, csv_load
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.sources.staging import StagingTable
+from probewatch.storage.filesystem import exists
 from probewatch.storage.store import Store, publish_csv
 
 
@@ -40,6 +41,8 @@ def rebuild_from_csv(
     The reports include a list of the refused files. Staging is reset first, so a rerun gives the
     same result wherever the last run stopped.
     """
+    if not exists(spark, input_dir):
+        raise FileNotFoundError(input_dir)
     staging = StagingTable(spark, f"{output_dir}/staging")
     staging.reset()
     csv_load(staging, input_dir, on_bad_line)

@@ -26,8 +26,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     ]
 
 
-@pytest.mark.parametrize(("extent", "down_share"), [(250, 0.04), (700, 0.3)])
-def test_incidents_equal_all_pairs(sliced, tmp_path, extent, down_share):
+@pytest.mark.parametrize(("extent", "down_share", "cells"), [(250, 0.04, 0), (700, 0.3, 10**6)])
+def test_incidents_equal_all_pairs(sliced, tmp_path, monkeypatch, extent, down_share, cells):
+    monkeypatch.setattr("probewatch.operators.intervals.MAX_BROADCAST_CELLS", cells)
     random = Random(extent)
     probes = [
         (probe, probe % 2, None, None, *(random.randrange(-extent, extent, 20) for _ in range(2)))

@@ -58,6 +58,8 @@ def test_reports_from_csv(spark, landing, tmp_path):
             (103, 432, 0, 0, 73),
         ]
 
+    with pytest.raises(FileNotFoundError):
+        rebuild_from_csv(spark, str(tmp_path / "mistyped"), str(tmp_path / "out"))
     assert spark.table("clean_telemetry").columns == list(CLEAN_VIEW_COLUMNS)
     refused = Store(spark, str(tmp_path / "out" / "reports")).read("refused_files")
     assert tuples(refused) == [("cut_off.csv", None, "refused", 1, 1, 2)]

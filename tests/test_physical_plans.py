@@ -12,6 +12,7 @@ from probewatch.operators.joins import skew_safe_join
 from probewatch.queries import analysis, faults, quality
 from probewatch.schema import FROZEN
 from probewatch.sources.tables import read_readings
+from tests.support.compare import assert_same_rows, stated_result
 from tests.support.rows import tuples
 
 
@@ -45,6 +46,14 @@ def test_top_k_is_taken_before_the_shuffle(spark, odd_dir):
         assert re.search(r"WindowGroupLimit .*Partial", plan(query(spark, odd_dir)))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "SortMergeJoin"), (10**5, "BroadcastHashJoin")])
+def test_interval_cells_are_broadcast_only_up_to_a_count(spark, odd_dir, monkeypatch, limit, join):
+    monkeypatch.setattr("probewatch.operators.intervals.MAX_BROADCAST_CELLS", limit)
+    inside = faults.probe_time_slice(spark, odd_dir)
+    assert re.findall(r"\w+Join", plan(inside)) == [join]
+    assert_same_rows(inside, stated_result("probe_time_slice", odd_dir))
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_it(new_session):
     spark = new_session(
         {

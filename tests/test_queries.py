@@ -9,8 +9,8 @@ from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.queries import catalog, sql
 from tests.support.compare import assert_same_rows, stated_result
 
-# Odd data also meets the conditions of a cluster: series are cut, nothing is small enough to be
-# broadcast, and the session's zone is not UTC.
+# Odd data also meets the conditions of a cluster: series are cut, Spark finds nothing small
+# enough to broadcast, and the session's zone is not UTC.
 SETTINGS = {
     "sample": {},
     "odd": {
