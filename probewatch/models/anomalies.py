@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from probewatch.functions.decimals import exact_mean
 from probewatch.functions.records import record
 from probewatch.functions.times import micros_of_day, utc_day
-from probewatch.models.symptoms import SYMPTOMS, with_symptoms
+from probewatch.models.symptoms import SYMPTOMS, days_around, with_symptoms
 from probewatch.operators.joins import skew_safe_join
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_MOISTURE, PROBE, TIME
@@ -22,7 +22,8 @@ _MIN_SPREADS = {
     "unexplained_gap": 0.03,
     "moisture_noise": 0.1,
     "temp_noise": 0.1,
-    "moisture_trend": 0.25,
+    "moisture_trend": 0.5,
+    "moisture_shift": 1.0,
 }
 
 # In a normal distribution, the upper quartile lies this many deviations above the median.
@@ -38,14 +39,16 @@ def unknown_fault_scores(
     all probes share does not count. `score` is the highest of them and `main_signal` names it.
     Values that a rule already flags are left out of all signals.
     """
-    # Rounding on a log scale leaves a few thousand distinct values for the percentiles to count.
-    measured = (
-        F.round(F.log1p(value), 3).alias(name) for name, value in _daily_signals().items()
-    )
+    level = exact_mean(F.col(CLEAN_MOISTURE)).alias("level")
+    shift_in_a_week = F.abs(F.col("level") - F.first("level", True).over(days_around(7, 0)))
+    signals = (value.alias(name) for name, value in _daily_signals().items())
     probe_days = materialize(
         with_symptoms(readings, rules)
         .groupBy(PROBE, utc_day(TIME).alias("day"))
-        .agg(F.count("*").alias("total_rows"), *measured)
+        .agg(F.count("*").alias("total_rows"), level, *signals)
+        .withColumn("moisture_shift", shift_in_a_week)
+        # Rounding bounds the number of distinct values that the percentiles have to count.
+        .withColumns({name: F.round(name, 3) for name in _MIN_SPREADS})
     )
     fleet_days = probe_days.groupBy("day").agg(
         *(F.percentile(name, [0.5, 0.75]).alias(f"usual_{name}") for name in _MIN_SPREADS)

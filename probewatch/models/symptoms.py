@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import low_battery
@@ -10,7 +10,7 @@ from probewatch.operators.cleaning import apply_row_rules, mark_frozen
 from probewatch.operators.series import SLICE, Series
 from probewatch.operators.trusted import trusted
 from probewatch.rules import Rules
-from probewatch.schema import MOISTURE, TEMP
+from probewatch.schema import MOISTURE, PROBE, TEMP
 
 SYMPTOMS = ("moisture_jump", "temp_jump", "moisture_stuck", "temp_flicker", "unexplained_gap")
 
@@ -51,3 +51,8 @@ def with_symptoms(readings: DataFrame, rules: Rules) -> DataFrame:
 
     series = Series.of(readings, reach=rules.frozen_run_rows - 1 + _STEADY_STEPS)
     return series.look_around(apply_row_rules(readings, rules), look_back).drop(SLICE)
+
+
+def days_around(before: int, after: int) -> WindowSpec:
+    """A window over the calendar days around each row of a table by probe and `day`."""
+    return Window.partitionBy(PROBE).orderBy(F.unix_date("day")).rangeBetween(-before, after)

@@ -7,7 +7,7 @@ from probewatch.functions.decimals import exact_mean, hundredths
 from probewatch.functions.flags import ISSUE_FLAGS, low_battery, valid_moisture
 from probewatch.functions.times import utc_day
 from probewatch.models.logistic import fit_logistic
-from probewatch.models.symptoms import SYMPTOMS, with_symptoms
+from probewatch.models.symptoms import SYMPTOMS, days_around, with_symptoms
 from probewatch.operators.inspections import INSPECTION_ID, inspection_totals, verdict_label
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, running_count
@@ -55,9 +55,9 @@ def _describe_windows(
     moisture = F.col(CLEAN_MOISTURE)
     amounts = {**marks, "moisture_sum": hundredths(moisture), "moisture_rows": moisture.isNotNull()}
 
-    # Drift is too slow to show within a window, but it carries a probe away from where it began.
+    # Drift is too slow to show within a window, but it carries a probe away from where it was.
     level = F.try_divide("moisture_sum", F.col("moisture_rows") * 100)
-    departure = F.coalesce(F.log1p(F.abs(level - F.col("first_level"))), F.lit(0.0))
+    departure = F.coalesce(F.log1p(F.abs(level - F.col("earlier_level"))), F.lit(0.0))
     steadiness = F.coalesce("steadiness", F.lit(0.0))
     features = {"departure": departure, "trend": steadiness, "drift": departure * steadiness}
     for name in marks:
@@ -65,9 +65,8 @@ def _describe_windows(
         features[f"share_{name}"] = F.col(name) / F.col("window_rows")
 
     windows = inspection_totals(with_symptoms(readings, rules), inspections, amounts)
-    described = skew_safe_join(
-        windows.where(F.col("window_rows") > 0), _moisture_trends(readings, rules), [PROBE], "left"
-    )
+    filled = windows.where(F.col("window_rows") > 0).withColumn("day", utc_day("window_start"))
+    described = skew_safe_join(filled, _moisture_trends(readings, rules), [PROBE, "day"], "left")
     columns = (value.alias(name) for name, value in features.items())
     return (
         described.select(INSPECTION_ID, "window_start", verdict_label().alias("label"), *columns),
@@ -76,14 +75,14 @@ def _describe_windows(
 
 
 def _moisture_trends(readings: DataFrame, rules: Rules) -> DataFrame:
-    """Each probe's moisture on its first day, and how well a line fits its daily means."""
-    fit = F.regr_r2("level", F.unix_date("day"))
+    """Per probe and day: its moisture a week before, and how straight its daily means run."""
+    fit = F.regr_r2("level", F.unix_date("day")).over(days_around(7, 7))
     return (
         readings.where(valid_moisture(rules))
         .groupBy(PROBE, utc_day(TIME).alias("day"))
         .agg(exact_mean(F.col(MOISTURE)).alias("level"))
-        .groupBy(PROBE)
-        .agg(F.min_by("level", "day").alias("first_level"), F.round(fit, 4).alias("steadiness"))
+        .withColumn("earlier_level", F.first("level").over(days_around(7, 0)))
+        .withColumn("steadiness", F.round(fit, 4))
     )
 
 

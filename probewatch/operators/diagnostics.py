@@ -124,7 +124,8 @@ def review_sample(flagged: DataFrame, per_state: int = 100, seed: int = 0) -> Da
     """Draw `per_state` readings at random from each quality state, with the state's size.
 
     The draw is by a hash of the ingestion id, so neither row order nor a retry changes it. Each
-    task passes on only its own best `per_state` rows per state.
+    task passes on only its own best `per_state` rows per state; for more than 1,000, raise
+    `spark.sql.optimizer.windowGroupLimitThreshold` to keep it so.
     """
     states = flagged.select(INGESTION_ID, quality_state().alias("state"))
     draw = Window.partitionBy("state").orderBy(F.xxhash64(INGESTION_ID, F.lit(seed)), INGESTION_ID)

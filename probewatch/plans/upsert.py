@@ -64,8 +64,7 @@ class CurrentReadings:
 
 
 def _latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return (
-        rows.groupBy(*_KEY)
-        .agg(F.max_by(F.struct(*METRICS), F.struct(*order)).alias("winner"))
-        .select(*_KEY, "winner.*", utc_day(TIME).alias("day"))
-    )
+    # Without a struct in its buffer, Spark aggregates by hashing instead of sorting.
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    winners = (F.max_by(metric, rank).alias(metric) for metric in METRICS)
+    return rows.groupBy(*_KEY).agg(*winners).withColumn("day", utc_day(TIME))
