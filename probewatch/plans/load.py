@@ -97,6 +97,7 @@ def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLin
 
 
 def _judge_files(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
+    """One row per file. `unbroken_from` is its first good line, if the good ones are contiguous."""
     bad = is_data_line() & ~is_good_line()
     good_line_no = F.when(is_data_line() & is_good_line(), F.col("line_no"))
     unbroken = F.max(good_line_no) - F.count(good_line_no) + 1 == F.min(good_line_no)

@@ -2,25 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from probewatch.storage.store import Commit
+from probewatch.storage.formats import write_parquet
 
 
 @contextmanager
 def stopped_after_writing(table: str, skip: int = 0) -> Iterator[None]:
     """Expect the block to die right after a write to `table`, once `skip` such writes are done."""
-    append, writes = Commit.append, []
+    written = []
 
-    def append_then_stop(commit, name, *args, **kwargs):
-        written = append(commit, name, *args, **kwargs)
-        writes.append(name)
-        if writes.count(table) > skip:
+    def write_then_stop(rows, folder, partition_by):
+        write_parquet(rows, folder, partition_by)
+        written.append(Path(folder).parent.name)
+        if written.count(table) > skip:
             raise RuntimeError("stopped by the test")
-        return written
 
-    with patch.object(Commit, "append", append_then_stop):
+    with patch("probewatch.storage.store.write_parquet", write_then_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -27,6 +27,9 @@ def sparse_dir(tmp_path_factory):
                 arrivals.append((minutes + delay, (probe, at(minutes), 30, temp, 4)))
                 if random.random() < 0.015:
                     lines.append(f"{probe},{at(minutes)},30,{random.choice([5, 6, ''])},4")
+    # With one reading a day, whole days give no more context than was asked for.
+    arrivals += [(1440 * day, (-1, at(1440 * day), 30, 5, 4)) for day in range(28)]
+    lines.append(f"-1,{at(1440 * 28)},30,5,4")
     tables = {
         "readings": numbered(row for _, row in sorted(arrivals)),
         "csv_lines": [(1, line_no, text) for line_no, text in enumerate(lines)],

@@ -9,10 +9,10 @@ from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.queries import catalog, sql
 from tests.support.compare import assert_same_rows, stated_result
 
-# Odd data also meets the conditions of a cluster: series are cut, Spark finds nothing small
-# enough to broadcast, and the session's zone is not UTC.
+# The cases also meet the conditions of a cluster: windows outgrow their buffer, series are cut,
+# Spark finds nothing small enough to broadcast, and the session's zone is not UTC.
 SETTINGS = {
-    "sample": {},
+    "sample": {"spark.sql.windowExec.buffer.in.memory.threshold": "500"},
     "odd": {
         SLICE_ROWS_SETTING: "9",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
