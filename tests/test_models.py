@@ -166,6 +166,39 @@ def test_dropout_risk_beats_the_base_rate_without_seeing_the_day(spark, sample_d
     assert_same_rows(rescored.drop("had_dropout"), scores.held_out.drop("had_dropout"))
 
 
+def test_risk_rises_the_day_before_a_battery_runs_out(spark):
+    def reading(probe, step):
+        volts = 2.9 + probe / 50 - step / 40
+        measure = 20 if round(volts, 2) >= 2.8 else None
+        return probe, at(360 * step), measure, measure, volts
+
+    rows = [reading(probe, step) for probe in range(40) for step in range(24)]
+    # A probe that skips a day gives no example, whatever happens to it afterwards.
+    rows += [(99, at(360 * 12), 20, 20, 4), (99, at(360 * 20), None, None, 2)]
+    found = to_pandas(dropout_risk(readings(spark, rows * 2)).held_out)
+    assert len(found) == 80
+    assert found.risk[found.had_dropout].min() > found.risk[~found.had_dropout].max()
+
+
+def test_risk_without_any_dropout_to_learn_from_is_small_and_even(spark):
+    healthy = readings(spark, [(1, at(1440 * day), 30, 5, 4) for day in range(11)])
+    assert [row[-1] for row in tuples(dropout_risk(healthy).held_out)] == [0.1, 0.1]
+
+
+@pytest.mark.parametrize(
+    ("verdicts", "proposed"),
+    [(["OK", " power"], ["ok", "power"]), (["ok", " "], ["ok", "ok"]), ([None, ""], [None, None])],
+)
+def test_open_inspections_get_one_of_the_learnt_verdicts(spark, verdicts, proposed):
+    rows = [(1, at(10 * step), 30, step, 4) for step in range(12)]
+    rows += [(2, at(10 * step), None, None, 2.5) for step in range(12)]
+    judged = [(n, *row[:2], row[1], verdicts[row[0] - 1]) for n, row in enumerate(rows)]
+    still_open = [(100, 1, at(0), at(20)), (101, 2, at(0), at(20)), (102, 2, at(20), at(0))]
+    inspections = frame(spark, "inspections", judged + still_open)
+    found = classify_inspections(readings(spark, rows), inspections).where("inspection_id >= 100")
+    assert [row[-1] for row in sorted(tuples(found))] == proposed
+
+
 def test_classifier_beats_the_commonest_label_without_seeing_test_labels(spark, sample_dir):
     result = learning.fault_classifier(spark, sample_dir)
     inspections = read_table(spark, sample_dir, "inspections")
