@@ -2,25 +2,22 @@
 
 The model works on hourly summaries, which make a probe's series as long as the calendar however
 fast it logs. An hour without a value is bridged from the probe's nearest hours that have one. The
-bridge is adjusted by two terms, whose weights are learnt by predicting each known hour from its
-neighbours: how the rest of the plot departed from a straight line, and the rise across the hole.
+bridge is bent the way that the rest of the plot departed from a straight line meanwhile. How
+strongly is learnt by predicting each known hour from its neighbours.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import is_true, valid_moisture
-from probewatch.functions.times import HOUR, hour_of_day, period_no
+from probewatch.functions.times import HOUR, hour_of_day, micros, period_no
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series, first_after, last_before
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, MOISTURE, PROBE, SERIES_ORDER, TIME
 from probewatch.storage.scratch import materialize
 
-_TERMS = ("plot_departure", "rise")
-
-# Ridge penalty, which keeps the weights near zero where there is little to learn from.
+# Ridge penalty, which keeps the weight near zero where there is little to learn from.
 _PENALTY = 10.0
 
 
@@ -49,22 +46,17 @@ def impute_moisture(
         )
         .join(probes.select(PROBE, "plot_id"), PROBE, "left")
     )
-    bridged = materialize(_bridge_each_hour(_follow_peers(hours)))
-    adjustment = sum(F.col(term) * weight for term, weight in _learn_weights(bridged).items())
-    lowest, highest = (F.lit(float(limit)) for limit in (rules.moisture_min, rules.moisture_max))
-    estimates = (
-        bridged.withColumn("estimate", F.coalesce("level", F.col("bridge") + adjustment))
-        .dropna(subset="estimate")
-        .withColumn("estimate", F.round(F.least(F.greatest("estimate", lowest), highest), 6))
-        .select(PROBE, "hour", "estimate")
-    )
-    return skew_safe_join(timed.where(~valid | held_out), estimates, [PROBE, "hour"]).select(
+    anchored = materialize(_anchor_each_hour(_follow_peers(hours)))
+    adjustment = F.col("plot_departure") * _learn_plot_weight(anchored)
+    estimate = F.coalesce("level", _bridge(F.unix_micros(TIME) / micros(HOUR)) + adjustment)
+    possible = _clamped(estimate, float(rules.moisture_min), float(rules.moisture_max))
+    return skew_safe_join(timed.where(~valid | held_out), anchored, [PROBE, "hour"]).select(
         INGESTION_ID,
         PROBE,
         TIME,
         held_out.alias("held_out"),
         F.when(held_out, F.col(MOISTURE)).alias("true_moisture"),
-        "estimate",
+        F.round(possible, 6).alias("estimate"),
     )
 
 
@@ -94,44 +86,58 @@ def _follow_peers(hours: DataFrame) -> DataFrame:
     )
 
 
-def _bridge_each_hour(hours: DataFrame) -> DataFrame:
-    """Describe every hour from the nearest other hours with a value, as if it had none itself."""
+def _anchor_each_hour(hours: DataFrame) -> DataFrame:
+    """Add `left` and `right`, the nearest other hours with a value, and `plot_departure`.
+
+    Probes that have no value at all are left out.
+    """
     summary = F.struct("hour", "level", "first", "last", "peer_level")
     anchor = F.when(F.col("level").isNotNull(), summary)
-    left, right = F.coalesce("before", "after"), F.coalesce("after", "before")
-    progress = _or_zero(F.try_divide(F.col("hour") - left["hour"], right["hour"] - left["hour"]))
-
-    def on_the_line(name: str) -> Column:
-        return left[name] + (right[name] - left[name]) * progress
-
-    # A single reading may be a spike, and an hour's median misses a step near its end. The
-    # middle one of these guesses is misled by neither.
-    guesses = (left["last"], right["first"], left["level"], right["level"], on_the_line("level"))
+    progress = _progress(F.col("hour") + 0.5)
     return (
         Series(order=["hour"])
         .accumulate(hours, before=last_before(anchor), after=first_after(anchor))
-        .select(
-            PROBE,
-            "hour",
-            "level",
-            F.sort_array(F.array(*guesses))[len(guesses) // 2].alias("bridge"),
-            (F.col("peer_level") - on_the_line("peer_level")).alias("plot_departure"),
-            ((right["level"] - left["level"]) * progress * (1 - progress)).alias("rise"),
-        )
+        .withColumn("left", F.coalesce("before", "after", anchor))
+        .withColumn("right", F.coalesce("after", "before", anchor))
+        .dropna(subset="left")
+        .withColumn("plot_departure", F.col("peer_level") - _on_the_line("peer_level", progress))
+        .select(PROBE, "hour", "level", "left", "right", "plot_departure")
     )
 
 
-def _learn_weights(bridged: DataFrame) -> dict[str, float]:
-    """Ridge regression of what the bridge misses, from sums of products that Spark aggregates."""
-    examples = bridged.withColumn("miss", F.col("level") - F.col("bridge")).dropna(subset="miss")
-    products = (
-        F.array(*(_or_zero(F.sum(F.col(term) * F.col(other))) for other in (*_TERMS, "miss")))
-        for term in _TERMS
-    )
-    sums = np.array(examples.agg(*products).first())
-    weights = np.linalg.solve(sums[:, :-1] + _PENALTY * np.eye(len(_TERMS)), sums[:, -1])
-    return dict(zip(_TERMS, weights.round(6).tolist()))
+def _progress(hours: Column) -> Column:
+    """How far a moment, in hours since the epoch, lies across the hole between the anchors."""
+    opens, closes = F.col("left.hour") + 1, F.col("right.hour")
+    return _clamped(_or_zero(F.try_divide(hours - opens, closes - opens)), 0.0, 1.0)
+
+
+def _on_the_line(name: str, progress: Column) -> Column:
+    left, right = F.col("left")[name], F.col("right")[name]
+    return left + (right - left) * progress
+
+
+def _bridge(hours: Column) -> Column:
+    """The moisture at a moment between the anchors.
+
+    A single reading may be a spike, and an hour's median misses a step near its end. The middle
+    one of several guesses is misled by neither.
+    """
+    line = _on_the_line("level", _progress(hours))
+    guesses = ("left.last", "right.first", "left.level", "right.level", line)
+    return F.sort_array(F.array(*guesses))[len(guesses) // 2]
+
+
+def _learn_plot_weight(anchored: DataFrame) -> float:
+    """Ridge regression of what the bridge misses on what the plot did."""
+    departure = F.col("plot_departure")
+    miss = F.col("level") - _bridge(F.col("hour") + 0.5)
+    weight = F.sum(departure * miss) / (F.sum(departure * departure) + _PENALTY)
+    return anchored.dropna(subset="level").agg(F.round(_or_zero(weight), 6)).first()[0]
 
 
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
+
+
+def _clamped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
