@@ -77,7 +77,7 @@ def load_line_table(
 def _parse(lines: DataFrame) -> DataFrame:
     """Convert lines, keeping the text of bad ones only."""
     text = F.when(~is_good_line(), F.col("line_text"))
-    return typed_coercion(lines).withColumn("line_text", text)
+    return typed_coercion(lines).withColumn("line_text", text).drop("field_count", "failed_fields")
 
 
 def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLine) -> None:
