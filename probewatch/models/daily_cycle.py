@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.integers import bit
 from probewatch.functions.times import DAY, hour_of_day, micros, micros_of_day
-from probewatch.operators.joins import skew_safe_join
+from probewatch.operators.joins import join_by_probe
 from probewatch.operators.trusted import trusted
 from probewatch.schema import PROBE, TEMP, TIME
 
@@ -53,7 +53,7 @@ def count_cycle_outliers(
     sine, cosine = _waves()
     expected = F.col("level_c") + F.col("sine_c") * sine + F.col("cosine_c") * cosine
     return (
-        skew_safe_join(readings.where(F.col(TEMP).isNotNull()), curves, [PROBE])
+        join_by_probe(readings.where(F.col(TEMP).isNotNull()), curves)
         .groupBy(PROBE, "fit_rows", "level_c", "amplitude_c", "rmse_c")
         .agg(F.count_if(F.abs(F.col(TEMP) - expected) > max_residual_c).alias("outlier_rows"))
     )

@@ -1,4 +1,4 @@
-"""Combining DataFrames: unions, and a join that stays parallel when one key is hot."""
+"""Combining DataFrames: unions, and joins that stay parallel when one key is hot."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.operators.series import Series
+from probewatch.schema import PROBE
+
 
 def skew_safe_join(
     left: DataFrame,
@@ -20,7 +23,7 @@ def skew_safe_join(
     a hot key over many tasks, but only for a join that shares its partitioning with no operator
     before or after it; a plain join next to an aggregate on the same key silently loses that.
     The null-safe comparison partitions by derived expressions, so nothing is shared and the
-    split always applies.
+    split stays possible.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     on = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -29,6 +32,19 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
+def join_by_probe(readings: DataFrame, per_probe: DataFrame) -> DataFrame:
+    """Inner join to a table with one row per probe, finding the hot probes by sampling.
+
+    Adaptive execution judges skew in compressed bytes, and so overlooks a mass of identical rows
+    once their ids are pruned. Here the rows of the few hot probes are broadcast instead.
+    """
+    cuts = Series.of(readings).cuts
+    if not cuts:
+        return readings.join(per_probe, PROBE)
+    hot = readings.where(cuts.applies).join(F.broadcast(per_probe.where(cuts.applies)), PROBE)
+    return hot.unionByName(readings.where(~cuts.applies).join(per_probe, PROBE))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all `frames`, matched by column name and null where a frame lacks a column."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)

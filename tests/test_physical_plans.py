@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch import clean_view
-from probewatch.operators.joins import skew_safe_join
+from probewatch.operators.joins import join_by_probe, skew_safe_join
+from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.queries import analysis, faults, quality
 from probewatch.schema import FROZEN
-from probewatch.sources.tables import read_readings
+from probewatch.sources.tables import read_readings, read_table
 from tests.support.compare import assert_same_rows, stated_result
 from tests.support.rows import tuples
 
@@ -70,6 +71,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(new_session):
     assert "skew=true" in plan(result)
 
 
+def test_hot_probes_are_joined_by_broadcast_and_the_rest_by_shuffle(new_session, odd_dir):
+    spark = new_session({SLICE_ROWS_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    readings, probes = read_readings(spark, odd_dir), read_table(spark, odd_dir, "probes")
+    joined = join_by_probe(readings, probes)
+    assert re.findall(r"\w+Join", plan(joined)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_same_rows(joined, readings.join(probes, "probe_id"))
+
+
 @pytest.mark.parametrize(
     ("query", "columns", "descending"),
     [
