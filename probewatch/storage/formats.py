@@ -1,8 +1,11 @@
 """How the library writes Parquet and CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's default CSV time format drops microseconds and follows the session's time zone.
 CSV_OPTIONS = {
@@ -12,26 +15,63 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
-_TIMESTAMP_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
+# Spark offers these as session settings only, not as options of a write.
+_WRITE_SETTINGS = {
+    # The default INT96 timestamps carry no statistics, so no row group could be skipped by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise the shuffle files of every finished step stay until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@dataclass
+class _Writes:
+    """The writes under way in one session, and its settings before the first of them."""
+
+    previous: dict[str, str]
+    running: int = 0
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder whose row groups can be skipped by time.
+_WRITES: dict[str, _Writes] = {}
+_WRITES_LOCK = Lock()
 
-    Spark's default INT96 timestamps carry no statistics, and only a session setting changes that.
-    """
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
+    """Write a new Parquet folder, with subfolders by `partition_by` and files in `sort_by` order."""
     if partition_by:
         # Without this every task writes a small file to every folder. Large folders are split.
         rows = rows.hint("rebalance", *partition_by)
-    settings = rows.sparkSession.conf
-    previous = settings.get(_TIMESTAMP_TYPE_SETTING)
-    settings.set(_TIMESTAMP_TYPE_SETTING, "TIMESTAMP_MICROS")
-    try:
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    with _write_settings(rows.sparkSession):
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    finally:
-        settings.set(_TIMESTAMP_TYPE_SETTING, previous)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header, times in UTC and nulls empty."""
     rows.write.options(**CSV_OPTIONS).csv(folder)
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold `_WRITE_SETTINGS` until the last of a session's overlapping writes has ended."""
+    session = spark._jsparkSession.sessionUUID()
+    with _WRITES_LOCK:
+        if session not in _WRITES:
+            _WRITES[session] = _Writes({name: spark.conf.get(name) for name in _WRITE_SETTINGS})
+            _configure(spark, _WRITE_SETTINGS)
+        _WRITES[session].running += 1
+    try:
+        yield
+    finally:
+        with _WRITES_LOCK:
+            _WRITES[session].running -= 1
+            if not _WRITES[session].running:
+                _configure(spark, _WRITES.pop(session).previous)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

@@ -1,9 +1,10 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts as long as the enclosing `scratch_scope` or, without one, the application.
     """
-    folder = TransientFolder(spark, _shared_folder(spark))
-    if scope := _SCOPE.get():
-        scope.callback(folder.remove)
-    return folder.location
+    return _new_folder(spark).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,10 +30,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark the true size of the result, so a later join
     broadcasts it only if it is below the broadcast threshold.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_read(steps(), folder)
+
+
+class RollingTable:
+    """The state of an iteration, of which only the latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TransientFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`. What the call before returned can no longer be read afterwards."""
+        folder = _new_folder(rows.sparkSession)
+        saved = _write_and_read(rows, folder.location)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return saved
 
 
 @contextmanager
@@ -46,12 +64,24 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    folder = TransientFolder(spark, _shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="probewatch-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
