@@ -1,0 +1,233 @@
+"""Group-by and join for rows of a few numbers, such as one per token of a corpus.
+
+As Spark rows these would take ten times their size in every shuffle. So a task packs the rows that
+it has for one shard into a single compressed value, and Spark shuffles and stores those values.
+A DataFrame of *blocks* has one row per bounded part of the data: `block` numbers it, and `rows`
+holds its packed columns.
+
+A block sends each key once, however often it holds it, and shards are chosen by the whole key, so
+no key is hot. Choose the number of shards in proportion to the data.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from probewatch.llm.support.arrays import Columns, Groups, hash_rows
+from probewatch.operators.joins import union_all
+from probewatch.storage.scratch import materialize
+
+BLOCK_SCHEMA = "block bigint, rows binary"
+_MESSAGE_SCHEMA = "shard bigint, block bigint, rows binary"
+
+_INTEGERS, _ASCENDING, _FLOATS = range(3)
+
+
+def pack(columns: Columns) -> bytes:
+    """Columns of 64-bit integers or floats, of any lengths, compressed byte plane by byte plane."""
+    layout, planes = [len(columns)], []
+    for column in columns:
+        kind = _FLOATS if column.dtype.kind == "f" else _INTEGERS
+        if kind == _INTEGERS and (column[1:] >= column[:-1]).all():
+            kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
+        bits = np.ascontiguousarray(column).view("<u8")
+        width = (int(bits.max(initial=0)).bit_length() + 7) // 8
+        layout += [kind, width, len(bits)]
+        planes += [bits.view(np.uint8)[plane::8].copy() for plane in range(width)]
+
+    stream = zstandard.ZstdCompressor(level=1).compressobj(
+        size=8 * len(layout) + sum(map(len, planes))
+    )
+    parts = []
+    for part in (np.array(layout, "<i8"), *planes):
+        # A block of its own gives each plane an entropy code that fits it.
+        parts += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns that `pack` was given."""
+    data = zstandard.decompress(packed)
+    column_count = int.from_bytes(data[:8], "little")
+    layout = np.frombuffer(data, "<i8", 3 * column_count, 8).reshape(-1, 3)
+    position, columns = 8 + layout.nbytes, []
+    for kind, width, length in layout.tolist():
+        column = np.zeros(length, "<f8" if kind == _FLOATS else "<i8")
+        for plane in range(width):
+            column.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, position)
+            position += length
+        columns.append(column.cumsum() if kind == _ASCENDING else column)
+    return columns
+
+
+def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The number and the columns of each block in a task's input."""
+    for batch in batches:
+        for block, rows in zip(batch["block"], batch["rows"]):
+            yield block.as_py(), unpack(rows.as_py())
+
+
+def shard_of(keys: Columns, shards: int) -> np.ndarray:
+    """The shard that each key belongs to, in the narrowest type, which sorts fastest."""
+    return (hash_rows(keys) % shards).astype(np.min_scalar_type(shards))
+
+
+def messages(columns: Columns, shard: np.ndarray, block: int = 0) -> pa.RecordBatch:
+    """One packed message per shard that has rows, with the rows in their given order."""
+    order = np.argsort(shard, kind="stable")
+    shard, columns = shard[order].astype(np.int64), [column[order] for column in columns]
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    ranges = zip(starts, [*starts[1:], len(shard)])
+    rows = [pack([column[start:stop] for column in columns]) for start, stop in ranges]
+    return pa.record_batch(
+        [shard[starts], np.full(len(starts), block), pa.array(rows, pa.binary())],
+        names=["shard", "block", "rows"],
+    )
+
+
+def exchange(
+    rows: DataFrame,
+    send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    receive: Callable[[int, list[np.ndarray]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Shuffle the `messages` that `send` makes, and call `receive` with all rows of each shard."""
+
+    def deliver(shard: tuple, received: pa.Table) -> pa.Table:
+        return receive(shard[0].as_py(), _concatenated(_unpack_all(received)))
+
+    return rows.mapInArrow(send, _MESSAGE_SCHEMA).groupBy("shard").applyInArrow(deliver, schema)
+
+
+@dataclass(frozen=True)
+class PackedTable:
+    """Values by key, stored in hash partitions.
+
+    Attributes:
+        blocks: One block per shard, with the key columns followed by one value column.
+        shards: The number of partitions.
+    """
+
+    blocks: DataFrame
+    shards: int
+
+    def look_up(self, blocks: DataFrame, keys_of: Callable[[Columns], Columns]) -> "Lookup":
+        """Fetch the values of the keys that `keys_of` derives from each block."""
+        shards = self.shards
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, columns in blocks_in(batches):
+                keys = Groups(keys_of(columns)).keys()
+                yield messages(keys, shard_of(keys, shards), block)
+
+        requests = blocks.mapInArrow(ask, _MESSAGE_SCHEMA).groupBy("shard")
+        stored = self.blocks.select(F.col("block").alias("shard"), F.col("rows").alias("rows"))
+        replies = requests.cogroup(stored.groupBy("shard")).applyInArrow(_reply, _MESSAGE_SCHEMA)
+        return Lookup(materialize(replies), keys_of, shards)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The replies to `PackedTable.look_up`: only values, in the order in which they were asked."""
+
+    replies: DataFrame
+    keys_of: Callable[[Columns], Columns]
+    shards: int
+
+
+def with_values(
+    blocks: DataFrame,
+    lookups: Sequence[Lookup],
+    finish: Callable[[int, Columns, Columns], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `finish(block, columns, values)` with a value per key and lookup, 0 if there is none."""
+    questions = [(lookup.keys_of, lookup.shards) for lookup in lookups]
+
+    def join(own: pa.Table, replies: pa.Table) -> pa.Table:
+        ((block, columns),) = blocks_in(own.to_batches())
+        values = [
+            _values(keys_of(columns), shards, replies.filter(replies["lookup"].to_numpy() == each))
+            for each, (keys_of, shards) in enumerate(questions)
+        ]
+        return finish(block, columns, values)
+
+    replies = union_all(
+        lookup.replies.withColumn("lookup", F.lit(each)) for each, lookup in enumerate(lookups)
+    )
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(join, schema)
+
+
+def sum_by_key(
+    blocks: DataFrame,
+    entries_of: Callable[[Columns], tuple[Columns, Columns]],
+    shards: int,
+    finish: Callable[[int, Columns, Columns], pa.Table],
+    key_columns: int,
+    schema: str = BLOCK_SCHEMA,
+) -> DataFrame:
+    """Add up the `(keys, values)` of all blocks, and call `finish(shard, keys, sums)` per shard."""
+
+    def add_up(keys: Columns, values: Columns) -> tuple[Columns, Columns]:
+        groups = Groups(keys)
+        return groups.keys(), [groups.sums(column) for column in values]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, columns in blocks_in(batches):
+            keys, sums = add_up(*entries_of(columns))
+            yield messages([*keys, *sums], shard_of(keys, shards), block)
+
+    def receive(shard: int, columns: Columns) -> pa.Table:
+        return finish(shard, *add_up(columns[:key_columns], columns[key_columns:]))
+
+    return exchange(blocks, send, receive, schema)
+
+
+def as_block(block: int, columns: Columns) -> pa.Table:
+    """One row of `BLOCK_SCHEMA`."""
+    return pa.table({"block": [block], "rows": [pack(columns)]})
+
+
+def _unpack_all(received: pa.Table) -> list[list[np.ndarray]]:
+    """The messages in a fixed order, whatever order they arrived in."""
+    order = np.lexsort([received["block"].to_numpy(), received["shard"].to_numpy()])
+    rows = received["rows"]
+    return [unpack(rows[place].as_py()) for place in order.tolist()]
+
+
+def _concatenated(parts: Sequence[Columns]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _reply(requests: pa.Table, stored: pa.Table) -> pa.Table:
+    """Answer all requests for one shard by merging their keys with the stored ones."""
+    if not requests.num_rows:
+        return requests
+    asked = _unpack_all(requests)
+    ends = np.cumsum([len(keys[0]) for keys in asked])
+    answers = np.zeros(ends[-1], np.int64)
+    if stored.num_rows:
+        *keys, values = unpack(stored["rows"][0].as_py())
+        asked = _concatenated([keys, *asked])
+        group = Groups(asked).of_rows()
+        value_of_group = np.zeros(len(group), values.dtype)
+        value_of_group[group[: len(values)]] = values
+        answers = value_of_group[group[len(values) :]]
+    replies = pa.array([pack([part]) for part in np.split(answers, ends[:-1])], pa.binary())
+    return requests.select(["shard", "block"]).sort_by("block").append_column("rows", replies)
+
+
+def _values(keys: Columns, shards: int, replies: pa.Table) -> np.ndarray:
+    """Match the replies to `keys` by repeating how they were asked for."""
+    if not replies.num_rows:
+        return np.zeros(0, np.int64)
+    groups = Groups(keys)
+    (as_asked,) = _concatenated(_unpack_all(replies))
+    value_of_group = np.empty_like(as_asked)
+    value_of_group[np.argsort(shard_of(groups.keys(), shards), kind="stable")] = as_asked
+    return value_of_group[groups.of_rows()]
