@@ -9,7 +9,8 @@ The vocabulary, the counts and the weights all grow with the corpus, and are sto
 tables (`support.packed`). Texts are cut into blocks of tokens, which look up what they need.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text,
-which also serves as the context of a text's first word. Words are told apart by 64-bit hashes.
+which also serves as the context of a text's first word. Words and n-grams are told apart by 64-bit
+hashes.
 """
 
 import math
@@ -24,14 +25,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import is_true
-from probewatch.llm.support.arrays import Columns, Groups, halves, offsets_of, places
+from probewatch.llm.support.arrays import Columns, HashedGroups, offsets_of, places
 from probewatch.llm.support.packed import (
     BLOCK_SCHEMA,
+    MESSAGE_SCHEMA,
     Lookup,
     PackedTable,
     as_block,
+    count_by_key,
+    deliver,
+    messages,
     pack,
-    sum_by_key,
+    shard_of,
     with_values,
 )
 from probewatch.llm.support.words import Words, pieces
@@ -85,11 +90,13 @@ class Statistics:
         tokens: The number of training tokens.
         distinct_tokens: How many of them differ.
         discounted: Per order, the discounted value of each count from 0 to `max_discounted`.
+        unknown: The probability of an unknown word.
     """
 
     tokens: int
     distinct_tokens: int
     discounted: list[list[float]]
+    unknown: float
 
     def probability(self, order: int, count: np.ndarray, context_count: np.ndarray) -> np.ndarray:
         """The probability of n-grams that are stored with these counts."""
@@ -108,27 +115,29 @@ class KatzModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score any documents. The result is that of `fit_and_score`."""
+        spark, tables, settings = documents.sparkSession, self._tables, self.settings
 
-        def steps() -> DataFrame:
-            words = materialize(_word_blocks(documents, F.lit(False), self.settings.block_bytes))
-            return self._score(materialize(_token_blocks(words, self._tables)))
+        def encode() -> DataFrame:
+            words = materialize(_word_blocks(documents, F.lit(False), settings.block_bytes))
+            return _token_blocks(words, _table(tables, "vocabulary").look_up(words, _word_hashes))
 
-        return materialize_steps(documents.sparkSession, steps)
+        def match() -> DataFrame:
+            blocks = materialize_steps(spark, encode)
+            counts = [
+                _table(tables, f"counts_{order}").look_up(blocks, partial(_ngrams, order=order))
+                for order in range(1, settings.order + 1)
+            ]
+            return with_values(blocks, counts, partial(_match_block, settings, self.statistics))
 
-    def _score(self, blocks: DataFrame) -> DataFrame:
-        orders = range(1, self.settings.order + 1)
-        counts = [
-            _table(self._tables, f"counts_{order}").look_up(blocks, partial(_ngrams, order=order))
-            for order in orders
-        ]
+        return materialize_steps(spark, lambda: self._weighted(materialize_steps(spark, match)))
+
+    def _weighted(self, matched: DataFrame) -> DataFrame:
+        """Complete the scores of `_match_block` with the weights of the contexts that it left."""
         weights = [
-            _table(self._tables, f"weights_{order}").look_up(blocks, partial(_contexts, order=order))
-            for order in orders[1:]
+            _table(self._tables, f"weights_{order}").look_up(matched, partial(_left, order=order))
+            for order in range(2, self.settings.order + 1)
         ]
-        score = partial(
-            _score_block, statistics=self.statistics, unknown=self._tables.state["unknown"]
-        )
-        return with_values(blocks, [*counts, *weights], score, SCORE_SCHEMA)
+        return with_values(matched, weights, _weigh_block, SCORE_SCHEMA)
 
 
 def fit_and_score(
@@ -144,24 +153,20 @@ def fit_and_score(
     kept, and a repeated row counts again. With nothing to learn from, all scores are 0.
     """
     spark = documents.sparkSession
-    with Store(spark, path).commit() as commit:
-        commit.clear()
-        commit.state["settings"] = asdict(settings)
 
-        def encode() -> DataFrame:
-            words = materialize(_word_blocks(documents, learn_from, settings.block_bytes))
-            tokens = words.agg(F.sum("tokens")).first()[0] or 1
-            commit.state["shards"] = math.ceil(tokens / settings.shard_tokens)
-            commit.replace("vocabulary", _vocabulary(words, commit.state["shards"]))
-            return _token_blocks(words, commit)
+    def steps() -> DataFrame:
+        with Store(spark, path).commit() as commit:
+            commit.clear()
+            commit.state["settings"] = asdict(settings)
+            count = partial(_count_and_match, commit, documents, learn_from, settings)
+            matched = materialize_steps(spark, count)
+            for order in range(2, settings.order + 1):
+                with scratch_scope():
+                    commit.replace(f"weights_{order}", _backoff_weights(commit, order))
+        return KatzModel(spark, path)._weighted(matched)
 
-        blocks = materialize_steps(spark, encode)
-        statistics = _store_counts(commit, blocks, settings)
-        for order in range(2, settings.order + 1):
-            with scratch_scope():
-                commit.replace(f"weights_{order}", _backoff_weights(commit, order, statistics))
-    model = KatzModel(spark, path)
-    return model, materialize_steps(spark, partial(model._score, blocks))
+    scores = materialize_steps(spark, steps)
+    return KatzModel(spark, path), scores
 
 
 def good_turing(frequencies: Sequence[int]) -> list[float]:
@@ -200,8 +205,30 @@ class _Block(NamedTuple):
         return np.repeat(self.learned_from > 0, self.lengths)
 
     def ngrams(self, order: int, chosen: np.ndarray) -> Columns:
-        """The n-grams that end at the `chosen` tokens."""
-        return [np.roll(self.tokens, back)[chosen] for back in reversed(range(order))]
+        """The n-grams that end at the `chosen` tokens. The last end token precedes the first."""
+        ends = np.flatnonzero(chosen)
+        return [self.tokens.take(ends - back) for back in reversed(range(order))]
+
+    def per_text(self, of_tokens: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value per token."""
+        return np.add.reduceat(of_tokens, offsets_of(self.lengths)[:-1])
+
+
+class _Matches(NamedTuple):
+    """A block's scores so far, and per token a bit for each order from which it backed off."""
+
+    backoffs: np.ndarray
+    n_known: np.ndarray
+    base_score: np.ndarray
+    score: np.ndarray
+
+
+def _matched(columns: Columns) -> tuple[_Block, _Matches]:
+    return _Block(*columns[: len(_Block._fields)]), _Matches(*columns[len(_Block._fields) :])
+
+
+def _word_hashes(columns: Columns) -> Columns:
+    return columns[-1:]
 
 
 def _ngrams(columns: Columns, order: int) -> Columns:
@@ -209,8 +236,10 @@ def _ngrams(columns: Columns, order: int) -> Columns:
     return block.ngrams(order, block.has_ngram(order))
 
 
-def _contexts(columns: Columns, order: int) -> Columns:
-    return _ngrams(columns, order)[:-1]
+def _left(columns: Columns, order: int) -> Columns:
+    """The contexts of the tokens that backed off from this order."""
+    block, matches = _matched(columns)
+    return block.ngrams(order, matches.backoffs & (1 << order))[:-1]
 
 
 def _table(tables: Snapshot, name: str) -> PackedTable:
@@ -226,7 +255,7 @@ def _word_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) ->
                 texts, *per_text = batch[piece].columns
                 words = Words(texts)
                 hashes = np.insert(words.fingerprints(), words.offsets[1:], _END_FINGERPRINT)
-                distinct = Groups(halves(hashes))
+                distinct = HashedGroups([hashes])
                 block = _Block(distinct.of_rows(), words.counts + 1, *map(np.asarray, per_text))
                 rows = pack([*block, *distinct.keys()])
                 yield pa.record_batch({"tokens": [len(hashes)], "rows": [rows]})
@@ -241,137 +270,146 @@ def _word_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) ->
     )
 
 
-def _vocabulary(words: DataFrame, shards: int) -> DataFrame:
+def _count_and_match(
+    commit: Commit, documents: DataFrame, learn_from: Column, settings: KatzSettings
+) -> DataFrame:
+    """Store the vocabulary and the counts, and return the documents' matched blocks."""
+
+    def encode() -> DataFrame:
+        words = materialize(_word_blocks(documents, learn_from, settings.block_bytes))
+        tokens = words.agg(F.sum("tokens")).first()[0] or 1
+        commit.state["shards"] = math.ceil(tokens / settings.shard_tokens)
+        return _token_blocks(words, _store_vocabulary(commit, words))
+
+    blocks = materialize_steps(documents.sparkSession, encode)
+    orders = range(1, settings.order + 1)
+    counts = [_store_counts(commit, blocks, order, settings) for order in orders]
+    statistics = _statistics([commit.read(f"counts_{order}") for order in orders], settings)
+    commit.state["statistics"] = asdict(statistics)
+    return with_values(blocks, counts, partial(_match_block, settings, statistics))
+
+
+def _store_vocabulary(commit: Commit, words: DataFrame) -> Lookup:
     """An id per training word. Frequent words get small ids, which pack best; 0 means unknown."""
+    shards = commit.state["shards"]
 
-    def word_counts(columns: Columns) -> tuple[Columns, Columns]:
-        block, hashes = _Block(*columns[:-2]), columns[-2:]
-        counts = np.bincount(block.tokens[block.in_training()], minlength=len(hashes[0]))
-        return [half[counts > 0] for half in hashes], [counts[counts > 0]]
+    def occurrences(columns: Columns) -> np.ndarray:
+        block = _Block(*columns[:-1])
+        return np.bincount(block.tokens[block.in_training()], minlength=len(columns[-1]))
 
-    def number(shard: int, hashes: Columns, sums: Columns) -> pa.Table:
-        rank = np.argsort(np.argsort(-sums[0], kind="stable"))
-        return as_block(shard, [*hashes, rank * shards + shard + 1])
+    def number(shard: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        rank = np.argsort(np.argsort(-counts, kind="stable"))
+        return np.where(counts > 0, rank * shards + shard + 1, 0), []
 
-    return sum_by_key(words, word_counts, shards, number, key_columns=2)
+    store = partial(commit.replace, "vocabulary")
+    return count_by_key(words, _word_hashes, occurrences, shards, number, store)
 
 
-def _token_blocks(words: DataFrame, tables: Snapshot) -> DataFrame:
+def _token_blocks(words: DataFrame, ids: Lookup) -> DataFrame:
     """The blocks with vocabulary ids as their tokens."""
 
     def encode(number: int, columns: Columns, values: Columns) -> pa.Table:
-        block = _Block(*columns[:-2])
+        block = _Block(*columns[:-1])
         return as_block(number, block._replace(tokens=values[0][block.tokens]))
 
-    ids = _table(tables, "vocabulary").look_up(words, lambda columns: columns[-2:])
-    return with_values(words, [ids], encode, BLOCK_SCHEMA)
-
-
-def _store_counts(commit: Commit, blocks: DataFrame, settings: KatzSettings) -> Statistics:
-    """Count the n-grams of each order, and derive the discounts from the counts of the counts."""
-    frequencies, totals = [], []
-    for order in range(1, settings.order + 1):
-        counts = _ngram_counts(blocks, order, settings, commit.state["shards"])
-        sums = (F.sum(F.col("frequencies")[count]) for count in range(settings.max_discounted + 3))
-        found = commit.replace(f"counts_{order}", counts).agg(F.sum("total"), *sums).first()
-        total, *of_order = (value or 0 for value in found)
-        totals.append(total)
-        frequencies.append(of_order)
-
-    discounted = [good_turing(of_order[:-1]) for of_order in frequencies]
-    statistics = Statistics(totals[0], sum(frequencies[0]), discounted)
-    taken = [count - kept for count, kept in enumerate(discounted[0])] + [_RESERVE, _RESERVE]
-    freed = sum(words * each for words, each in zip(frequencies[0], taken))
-    commit.state["statistics"] = asdict(statistics)
-    commit.state["unknown"] = freed / statistics.tokens if statistics.tokens else 1.0
-    return statistics
+    return with_values(words, [ids], encode)
 
 
-def _ngram_counts(blocks: DataFrame, order: int, settings: KatzSettings, shards: int) -> DataFrame:
-    """Per shard its n-grams, and how many have each count; the last entry is for all higher."""
+def _store_counts(commit: Commit, blocks: DataFrame, order: int, settings: KatzSettings) -> Lookup:
+    """A shard's summary is its total and then how many n-grams have each count, or a higher one."""
     higher = settings.max_discounted + 2
 
-    def occurrences(columns: Columns) -> tuple[Columns, Columns]:
+    def occurrences(columns: Columns) -> np.ndarray:
         block = _Block(*columns)
-        ngrams = block.ngrams(order, block.has_ngram(order) & block.in_training())
-        return ngrams, [np.ones_like(ngrams[0])]
+        return block.in_training()[block.has_ngram(order)]
 
-    def tabulate(shard: int, ngrams: Columns, sums: Columns) -> pa.Table:
-        (counts,) = sums
+    def tabulate(_: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
         frequencies = np.bincount(np.minimum(counts, higher), minlength=higher + 1)
-        stored = counts >= settings.min_count(order)
-        return (
-            as_block(shard, [column[stored] for column in (*ngrams, counts)])
-            .append_column("total", pa.array([counts.sum()]))
-            .append_column("frequencies", pa.array([frequencies]))
-        )
+        return counts * (counts >= settings.min_count(order)), [counts.sum(), *frequencies[1:]]
+
+    ngrams, store = partial(_ngrams, order=order), partial(commit.replace, f"counts_{order}")
+    return count_by_key(blocks, ngrams, occurrences, commit.state["shards"], tabulate, store)
 
-    schema = f"{BLOCK_SCHEMA}, total bigint, frequencies array<bigint>"
-    return sum_by_key(blocks, occurrences, shards, tabulate, order, schema)
 
+def _statistics(counts: Sequence[DataFrame], settings: KatzSettings) -> Statistics:
+    sums = [F.sum(F.col("summary")[place]) for place in range(settings.max_discounted + 3)]
+    summaries = [[value or 0 for value in table.agg(*sums).first()] for table in counts]
+    discounted = [good_turing([0, *summary[1:-1]]) for summary in summaries]
 
-def _backoff_weights(tables: Snapshot, order: int, statistics: Statistics) -> DataFrame:
+    tokens, *frequencies = summaries[0]
+    taken = [count - kept for count, kept in enumerate(discounted[0]) if count] + [_RESERVE] * 2
+    freed = sum(words * each for words, each in zip(frequencies, taken, strict=True))
+    return Statistics(tokens, sum(frequencies), discounted, freed / tokens if tokens else 1.0)
+
+
+def _backoff_weights(tables: Snapshot, order: int) -> DataFrame:
     """Per context, the log10 of the mass that its stored words leave, here over one order lower."""
-    ngrams = _table(tables, f"counts_{order}")
+    statistics, shards = Statistics(**tables.state["statistics"]), tables.state["shards"]
+    ngrams = _table(tables, f"counts_{order}").blocks
 
     def counts_of(start: int, stop: int) -> Lookup:
         shorter = _table(tables, f"counts_{stop - start}")
-        return shorter.look_up(ngrams.blocks, lambda columns: columns[start:stop])
+        return shorter.look_up(ngrams, lambda columns: columns[start:stop])
 
     def masses(shard: int, columns: Columns, values: Columns) -> pa.Table:
         context, suffix, suffix_context = values if order > 2 else (*values, statistics.tokens)
         here = statistics.probability(order, columns[-1], context)
         lower = statistics.probability(order - 1, suffix, suffix_context)
-        contexts = Groups(columns[: order - 1])
-        return as_block(shard, [*contexts.keys(), contexts.sums(here), contexts.sums(lower)])
+        contexts = HashedGroups(columns[: order - 1])
+        sums = [*contexts.keys(), contexts.sums(here), contexts.sums(lower)]
+        return pa.table(messages(sums, shard_of(contexts.hashes, shards), shard))
 
-    def weigh(shard: int, contexts: Columns, sums: Columns) -> pa.Table:
-        here, lower = sums
-        return as_block(shard, [*contexts, np.log10((1 - here) / (1 - lower))])
+    def weigh(shard: int, columns: Columns) -> pa.Table:
+        contexts = HashedGroups(columns[:-2])
+        here, lower = map(contexts.sums, columns[-2:])
+        return as_block(shard, [*contexts.keys(), np.log10((1 - here) / (1 - lower))])
 
     parts = [(0, order - 1), (1, order), (1, order - 1)]
     lookups = [counts_of(start, stop) for start, stop in parts if stop > start]
-    per_shard = with_values(ngrams.blocks, lookups, masses, BLOCK_SCHEMA)
-    return sum_by_key(per_shard, lambda c: (c[:-2], c[-2:]), ngrams.shards, weigh, order - 1)
+    return deliver(with_values(ngrams, lookups, masses, MESSAGE_SCHEMA), weigh, BLOCK_SCHEMA)
 
 
-def _score_block(
-    _: int, columns: Columns, values: Columns, statistics: Statistics, unknown: float
+def _match_block(
+    settings: KatzSettings, statistics: Statistics, number: int, columns: Columns, values: Columns
 ) -> pa.Table:
-    """`values` are the counts of each order from 1, followed by the weights of each from 2."""
-    block, top = _Block(*columns), len(statistics.discounted)
-
-    def per_token(order: int, found: np.ndarray) -> np.ndarray:
-        spread = np.zeros(len(block.tokens), found.dtype)
-        spread[block.has_ngram(order)] = found
-        return spread
-
-    counts = {order: per_token(order, found) for order, found in enumerate(values[:top], 1)}
-    weights = dict(enumerate(values[top:], 2))
-
-    def log_probability(order: int, tokens: np.ndarray) -> np.ndarray:
-        if order == 0:
-            return np.full(len(tokens), math.log10(unknown))
-        is_seen = counts[order][tokens] > 0
-        seen, unseen = tokens[is_seen], tokens[~is_seen]
-        context = counts[order - 1][seen - 1] if order > 1 else statistics.tokens
-        weight = per_token(order, weights[order])[unseen] if order > 1 else 0
-        result = np.empty(len(tokens))
-        result[is_seen] = np.log10(statistics.probability(order, counts[order][seen], context))
-        result[~is_seen] = weight + log_probability(order - 1, unseen)
+    """Score each token by the longest stored n-gram that ends in it, given the counts by order."""
+    block = _Block(*columns)
+    backoffs, counts = np.zeros_like(block.tokens), {}
+    for order, found in enumerate(values, 1):
+        counts[order] = np.zeros_like(block.tokens)
+        counts[order][block.has_ngram(order)] = found
+
+    def probability(order: int, tokens: np.ndarray) -> np.ndarray:
+        count = counts[order].take(tokens)
+        context = counts[order - 1].take(tokens - 1) if order > 1 else statistics.tokens
+        result, unseen = statistics.probability(order, count, context), np.flatnonzero(count == 0)
+        if order == 1:
+            result[unseen] = statistics.unknown
+        else:
+            # A context too rare to have a stored follower passes on all its mass, with weight 1.
+            backoffs[tokens[unseen]] |= (context[unseen] >= settings.min_count(order)) * 2**order
+            result[unseen] = probability(order - 1, tokens[unseen])
         return result
 
-    def per_text(of_tokens: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_tokens, offsets_of(block.lengths)[:-1])
-
     smoothed_total = statistics.tokens + _BASE_PSEUDO_COUNT * (statistics.distinct_tokens + 1)
+    base_score = block.per_text(np.log10((counts[1] + _BASE_PSEUDO_COUNT) / smoothed_total))
+    score = block.per_text(np.log10(probability(settings.order, np.arange(len(block.tokens)))))
+    matches = _Matches(backoffs, block.per_text(counts[1] > 0), base_score, score)
+    return as_block(number, [*block, *matches])
+
+
+def _weigh_block(_: int, columns: Columns, values: Columns) -> pa.Table:
+    block, matches = _matched(columns)
+    weights = np.zeros(len(block.tokens))
+    for order, found in enumerate(values, 2):
+        weights[np.flatnonzero(matches.backoffs & (1 << order))] += found
     return pa.table(
         {
             "doc_id": pa.array(block.doc_id, mask=block.has_id == 0),
             "learned_from": block.learned_from > 0,
             "n_tokens": block.lengths,
-            "n_known": per_text((counts[1] > 0).astype(np.int64)),
-            "base_score": per_text(np.log10((counts[1] + _BASE_PSEUDO_COUNT) / smoothed_total)),
-            "score": per_text(log_probability(top, np.arange(len(block.tokens)))),
+            "n_known": matches.n_known,
+            "base_score": matches.base_score,
+            "score": matches.score + block.per_text(weights),
         }
     )

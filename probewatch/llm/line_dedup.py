@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import Columns, Groups, halves, hash_rows, offsets_of
+from probewatch.llm.support.arrays import Columns, HashedGroups, hash_rows, offsets_of
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
-from probewatch.llm.support.packed import exchange, messages, shard_of
+from probewatch.llm.support.packed import MESSAGE_SCHEMA, deliver, messages, shard_of
 from probewatch.llm.support.words import code_points, decoded, pieces
 from probewatch.operators.joins import skew_safe_join
 from probewatch.storage.scratch import materialize, materialize_steps
@@ -136,20 +136,21 @@ def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
         for batch in batches:
             texts = batch["text"]
             parts = (decoded(texts[piece]) for piece in pieces(texts, _SIGNATURE_BYTES))
-            band = halves(np.concatenate([_band_hashes(part, rule, donors) for part in parts]))
-            node = np.repeat(batch["node"].to_numpy(), rule.bands)
-            alike, shard = Groups(band), shard_of(band, shards)
-            further = alike.order[~alike.is_first]
-            shard[further] = shard_of([node[further]], shards)
-            yield messages([*band, node, np.minimum(alike.sizes(), 2)[alike.of_rows()]], shard)
+            alike = HashedGroups([np.concatenate([_band_hashes(p, rule, donors) for p in parts])])
+            node = batch["node"].to_numpy()[alike.order // rule.bands]
+            bucket, sizes = np.repeat(alike.hashes, alike.sizes()), alike.sizes()
+            shard = shard_of(np.where(alike.is_first, bucket, hash_rows([node])), shards)
+            by_shard = np.argsort(shard, kind="stable")
+            entries = bucket, node, np.repeat(np.minimum(sizes, 2), sizes)
+            yield messages([column[by_shard] for column in entries], shard[by_shard])
 
     def receive(_: int, columns: Columns) -> pa.Table:
-        high, low, node, lines_alike = columns
-        alike = Groups([high, low])
-        shared = alike.sums(lines_alike)[alike.of_rows()] > 1
-        return pa.table({"bucket": high[shared] << 32 | low[shared], "node": node[shared]})
+        bucket, node, lines_alike = columns
+        alike = HashedGroups([bucket])
+        shared = alike.order[np.repeat(alike.sums(lines_alike) > 1, alike.sizes())]
+        return pa.table({"bucket": bucket[shared], "node": node[shared]})
 
-    return exchange(lines, send, receive, "bucket bigint, node bigint")
+    return deliver(lines.mapInArrow(send, MESSAGE_SCHEMA), receive, "bucket bigint, node bigint")
 
 
 def _donor_bins(bins: int) -> np.ndarray:

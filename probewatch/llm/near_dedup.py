@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import hash_rows, offsets_of
+from probewatch.llm.support.arrays import hash_rows, offsets_of, sorted_distinct
 from probewatch.llm.support.frames import Carried, content_address, or_empty
 from probewatch.llm.support.linking import ChunkSize, linked_components
 from probewatch.llm.support.words import Words, pieces
@@ -148,9 +148,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         padded = np.insert(words.fingerprints(), np.repeat(words.offsets[1:], width - 1), 0)
         count = len(padded) - width + 1
         hashes = hash_rows([padded[place : place + count] for place in range(width)]).view(np.int64)
-        for start, length in zip(offsets_of(words.counts + width - 1).tolist(), words.counts.tolist()):
-            found = np.sort(hashes[start : start + max(length - width + 1, min(length, 1))])
-            yield np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
+        starts = offsets_of(words.counts + width - 1)
+        for start, length in zip(starts.tolist(), words.counts.tolist()):
+            yield sorted_distinct(hashes[start : start + max(length - width + 1, min(length, 1))])
 
 
 def _sketcher(rule: NearDuplicateRule):

@@ -11,25 +11,35 @@ Columns = Sequence[np.ndarray]
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Intermediate arrays of this many rows stay in the processor's cache.
+_CACHED_ROWS = 16_384
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def hash_rows(columns: Columns) -> np.ndarray:
     """An unsigned 64-bit hash of each row of 64-bit integer columns."""
-    hashed = mix(columns[0].view(np.uint64) + _GOLDEN)
-    for column in columns[1:]:
-        hashed = mix(hashed + column.view(np.uint64))
+    hashed = np.full(len(columns[0]), _GOLDEN)
+    for start in range(0, len(hashed), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        for column in columns:
+            hashed[rows] = mix(hashed[rows] + column[rows].view(np.uint64))
     return hashed
 
 
-def halves(hashes: np.ndarray) -> list[np.ndarray]:
-    """64-bit hashes as two key columns of 32 bits each."""
-    return [(hashes >> 32).view(np.int64), (hashes & 0xFFFFFFFF).view(np.int64)]
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, found by sorting, which beats `np.unique` here."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,41 +64,25 @@ def as_lists(values: pa.Array, owner: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-class Groups:
-    """The rows of key columns, grouped by equal keys in ascending order.
-
-    Keys are non-negative integers. The bits of one, and of the row count, must add up to at most
-    64; `halves` splits a wider key.
+class _Grouping:
+    """The rows of key columns, grouped by equal keys.
 
     Attributes:
-        order: The row numbers, sorted by key and stable.
+        order: The row numbers, group by group and ascending within each.
         is_first: Whether each row of `order` begins a group.
         starts: Where each group begins in `order`.
     """
 
-    def __init__(self, keys: Columns) -> None:
-        self._keys = keys
-        count = len(keys[0])
-        row_bits = count.bit_length()
-        row_numbers = np.arange(count, dtype=np.uint64)
-        digits = list(_digits(keys, 64 - row_bits))
-
-        # Sorting values that carry their row number is three times as fast as an indirect sort.
-        self.order = row_numbers.view(np.int64)
-        for digit in digits:
-            tagged = np.sort((digit[self.order] << row_bits) | row_numbers)
-            self.order = self.order[(tagged & ((1 << row_bits) - 1)).view(np.int64)]
-
-        self.is_first = row_numbers == 0
-        for digit in digits:
-            in_order = digit[self.order]
-            self.is_first[1:] |= in_order[1:] != in_order[:-1]
+    def __init__(self, keys: Columns, order: np.ndarray, sorted_by: Columns) -> None:
+        self._keys, self.order = keys, order
+        self.is_first = np.ones(len(order), bool)
+        self.is_first[1:] = np.any([column[1:] != column[:-1] for column in sorted_by], axis=0)
         self.starts = np.flatnonzero(self.is_first)
 
     def keys(self) -> list[np.ndarray]:
         """The key of each group."""
         first_rows = self.order[self.starts]
-        return [column[first_rows] for column in self._keys]
+        return [column.take(first_rows) for column in self._keys]
 
     def sizes(self) -> np.ndarray:
         """The number of rows in each group."""
@@ -96,7 +90,7 @@ class Groups:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The sum of the rows' `values` in each group."""
-        return np.add.reduceat(values[self.order], self.starts)
+        return np.add.reduceat(values.take(self.order), self.starts)
 
     def of_rows(self) -> np.ndarray:
         """The group of each row."""
@@ -105,6 +99,44 @@ class Groups:
         return group
 
 
+class Groups(_Grouping):
+    """Groups in ascending order of their keys.
+
+    Keys are non-negative integers. The bits of one, and of the row count, add up to at most 64.
+    """
+
+    def __init__(self, keys: Columns) -> None:
+        row_bits = len(keys[0]).bit_length()
+        lowest, *higher = digits = list(_digits(keys, 64 - row_bits))
+        order = _sort_order(lowest, row_bits)
+        for digit in higher:
+            order = order.take(_sort_order(digit.take(order), row_bits))
+        super().__init__(keys, order, [digit.take(order) for digit in digits])
+
+
+class HashedGroups(_Grouping):
+    """Groups of any integer keys, told apart and ordered by their 64-bit `hashes`."""
+
+    def __init__(self, keys: Columns) -> None:
+        hashes, row_bits = hash_rows(keys), len(keys[0]).bit_length()
+        order = _sort_order(hashes >> row_bits, row_bits)
+        hashes = hashes.take(order)
+        if (hashes[1:] < hashes[:-1]).any():
+            by_low_bits = np.argsort(hashes, kind="stable")
+            order, hashes = order[by_low_bits], hashes[by_low_bits]
+        super().__init__(keys, order, [hashes])
+        self.hashes = hashes.take(self.starts)
+
+
+def _sort_order(values: np.ndarray, row_bits: int) -> np.ndarray:
+    """Sorting values that carry their row number is three times as fast as an indirect sort."""
+    tagged = values << row_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << row_bits) - 1
+    return tagged.view(np.int64)
+
+
 def _digits(keys: Columns, bits: int) -> Iterator[np.ndarray]:
     """The keys as few columns of at most `bits` bits, the least significant first."""
     digit, used = 0, 0

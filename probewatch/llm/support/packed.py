@@ -5,8 +5,8 @@ it has for one shard into a single compressed value, and Spark shuffles and stor
 A DataFrame of *blocks* has one row per bounded part of the data: `block` numbers it, and `rows`
 holds its packed columns.
 
-A block sends each key once, however often it holds it, and shards are chosen by the whole key, so
-no key is hot. Choose the number of shards in proportion to the data.
+A block sends each key once, however often it holds it, and shards are ranges of a 64-bit hash of the
+whole key, so no key is hot. Choose the number of shards in proportion to the data.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,15 +18,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import Columns, Groups, hash_rows
+from probewatch.llm.support.arrays import Columns, HashedGroups, hash_rows, sorted_distinct
 from probewatch.operators.joins import union_all
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import materialize, materialize_steps
 
 BLOCK_SCHEMA = "block bigint, rows binary"
-_MESSAGE_SCHEMA = "shard bigint, block bigint, rows binary"
+MESSAGE_SCHEMA = "shard bigint, block bigint, rows binary"
 
 _INTEGERS, _ASCENDING, _FLOATS = range(3)
 
+KeysOf = Callable[[Columns], Columns]
+
 
 def pack(columns: Columns) -> bytes:
     """Columns of 64-bit integers or floats, of any lengths, compressed byte plane by byte plane."""
@@ -72,15 +74,13 @@ def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.
             yield block.as_py(), unpack(rows.as_py())
 
 
-def shard_of(keys: Columns, shards: int) -> np.ndarray:
-    """The shard that each key belongs to, in the narrowest type, which sorts fastest."""
-    return (hash_rows(keys) % shards).astype(np.min_scalar_type(shards))
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that each hash belongs to. Shards ascend with the hashes."""
+    return ((hashes >> 32) * shards >> 32).view(np.int64)
 
 
 def messages(columns: Columns, shard: np.ndarray, block: int = 0) -> pa.RecordBatch:
-    """One packed message per shard that has rows, with the rows in their given order."""
-    order = np.argsort(shard, kind="stable")
-    shard, columns = shard[order].astype(np.int64), [column[order] for column in columns]
+    """One packed message per shard that has rows. The rows must be sorted by shard."""
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     ranges = zip(starts, [*starts[1:], len(shard)])
     rows = [pack([column[start:stop] for column in columns]) for start, stop in ranges]
@@ -90,102 +90,110 @@ def messages(columns: Columns, shard: np.ndarray, block: int = 0) -> pa.RecordBa
     )
 
 
-def exchange(
-    rows: DataFrame,
-    send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    receive: Callable[[int, list[np.ndarray]], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Shuffle the `messages` that `send` makes, and call `receive` with all rows of each shard."""
+def deliver(sent: DataFrame, receive: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
+    """Shuffle a table of `messages`, and call `receive` with all rows of each shard."""
 
-    def deliver(shard: tuple, received: pa.Table) -> pa.Table:
-        return receive(shard[0].as_py(), _concatenated(_unpack_all(received)))
+    def unpacked(shard: tuple, received: pa.Table) -> pa.Table:
+        return receive(shard[0].as_py(), _unpack_all(received)[0])
 
-    return rows.mapInArrow(send, _MESSAGE_SCHEMA).groupBy("shard").applyInArrow(deliver, schema)
+    return sent.groupBy("shard").applyInArrow(unpacked, schema)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The values of the keys that `keys_of` derives from each block, ready for `with_values`."""
+
+    replies: DataFrame
+    keys_of: KeysOf
 
 
 @dataclass(frozen=True)
 class PackedTable:
-    """Values by key, stored in hash partitions.
+    """Values by key, stored in hash partitions. A key that is not stored has the value 0.
 
     Attributes:
-        blocks: One block per shard, with the key columns followed by one value column.
+        blocks: One block per shard: the key columns and one value column, in hash order.
         shards: The number of partitions.
     """
 
     blocks: DataFrame
     shards: int
 
-    def look_up(self, blocks: DataFrame, keys_of: Callable[[Columns], Columns]) -> "Lookup":
+    def look_up(self, blocks: DataFrame, keys_of: KeysOf) -> Lookup:
         """Fetch the values of the keys that `keys_of` derives from each block."""
         shards = self.shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, columns in blocks_in(batches):
-                keys = Groups(keys_of(columns)).keys()
-                yield messages(keys, shard_of(keys, shards), block)
+                hashes = sorted_distinct(hash_rows(keys_of(columns)))
+                yield messages([hashes], shard_of(hashes, shards), block)
 
-        requests = blocks.mapInArrow(ask, _MESSAGE_SCHEMA).groupBy("shard")
+        requests = blocks.mapInArrow(ask, MESSAGE_SCHEMA).groupBy("shard")
         stored = self.blocks.select(F.col("block").alias("shard"), F.col("rows").alias("rows"))
-        replies = requests.cogroup(stored.groupBy("shard")).applyInArrow(_reply, _MESSAGE_SCHEMA)
-        return Lookup(materialize(replies), keys_of, shards)
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """The replies to `PackedTable.look_up`: only values, in the order in which they were asked."""
-
-    replies: DataFrame
-    keys_of: Callable[[Columns], Columns]
-    shards: int
+        replies = requests.cogroup(stored.groupBy("shard")).applyInArrow(_answer, MESSAGE_SCHEMA)
+        return Lookup(materialize(replies), keys_of)
 
 
 def with_values(
     blocks: DataFrame,
     lookups: Sequence[Lookup],
     finish: Callable[[int, Columns, Columns], pa.Table],
-    schema: str,
+    schema: str = BLOCK_SCHEMA,
 ) -> DataFrame:
-    """Call `finish(block, columns, values)` with a value per key and lookup, 0 if there is none."""
-    questions = [(lookup.keys_of, lookup.shards) for lookup in lookups]
+    """Call `finish(block, columns, values)` per block, with a value per key for each lookup."""
+    questions = [lookup.keys_of for lookup in lookups]
 
     def join(own: pa.Table, replies: pa.Table) -> pa.Table:
         ((block, columns),) = blocks_in(own.to_batches())
         values = [
-            _values(keys_of(columns), shards, replies.filter(replies["lookup"].to_numpy() == each))
-            for each, (keys_of, shards) in enumerate(questions)
+            _values(keys_of(columns), replies.filter(replies["lookup"].to_numpy() == each))
+            for each, keys_of in enumerate(questions)
         ]
         return finish(block, columns, values)
 
-    replies = union_all(
-        lookup.replies.withColumn("lookup", F.lit(each)) for each, lookup in enumerate(lookups)
-    )
+    numbered = [each.replies.withColumn("lookup", F.lit(n)) for n, each in enumerate(lookups)]
+    replies = union_all(numbered) if lookups else blocks.sparkSession.range(0).toDF("block")
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(join, schema)
 
 
-def sum_by_key(
+def count_by_key(
     blocks: DataFrame,
-    entries_of: Callable[[Columns], tuple[Columns, Columns]],
+    keys_of: KeysOf,
+    amounts_of: Callable[[Columns], np.ndarray],
     shards: int,
-    finish: Callable[[int, Columns, Columns], pa.Table],
-    key_columns: int,
-    schema: str = BLOCK_SCHEMA,
-) -> DataFrame:
-    """Add up the `(keys, values)` of all blocks, and call `finish(shard, keys, sums)` per shard."""
-
-    def add_up(keys: Columns, values: Columns) -> tuple[Columns, Columns]:
-        groups = Groups(keys)
-        return groups.keys(), [groups.sums(column) for column in values]
+    tabulate: Callable[[int, np.ndarray], tuple[np.ndarray, Sequence[int]]],
+    store: Callable[[DataFrame], object],
+) -> Lookup:
+    """Build a table from the keys of all blocks, and look those keys up in the same exchange.
+
+    Args:
+        amounts_of: What each of a block's keys adds to its count.
+        tabulate: Turns a shard's number and counts into the keys' values and a `summary`.
+        store: Saves the table's blocks, which have that summary as a further column.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, columns in blocks_in(batches):
-            keys, sums = add_up(*entries_of(columns))
-            yield messages([*keys, *sums], shard_of(keys, shards), block)
+            groups = HashedGroups(keys_of(columns))
+            entries = [*groups.keys(), groups.sums(amounts_of(columns))]
+            yield messages(entries, shard_of(groups.hashes, shards), block)
 
-    def receive(shard: int, columns: Columns) -> pa.Table:
-        return finish(shard, *add_up(columns[:key_columns], columns[key_columns:]))
+    def receive(key: tuple, received: pa.Table) -> pa.Table:
+        shard, ((*keys, amounts), ends) = key[0].as_py(), _unpack_all(received)
+        groups = HashedGroups(keys)
+        values, summary = tabulate(shard, groups.sums(amounts))
+        stored = pack([column.compress(values != 0) for column in (*groups.keys(), values)])
+        own = {"shard": [shard], "rows": [stored], "summary": [np.array(summary, np.int64)]}
+        replies = _replies(received, values[groups.of_rows()], ends)
+        return pa.concat_tables([replies, pa.table(own)], promote_options="default")
 
-    return exchange(blocks, send, receive, schema)
+    def steps() -> DataFrame:
+        by_shard = blocks.mapInArrow(send, MESSAGE_SCHEMA).groupBy("shard")
+        both = materialize(by_shard.applyInArrow(receive, f"{MESSAGE_SCHEMA}, summary array<bigint>"))
+        store(both.where("block IS NULL").select(F.col("shard").alias("block"), "rows", "summary"))
+        return both.where("block IS NOT NULL").drop("summary")
+
+    return Lookup(materialize_steps(blocks.sparkSession, steps), keys_of)
 
 
 def as_block(block: int, columns: Columns) -> pa.Table:
@@ -193,41 +201,37 @@ def as_block(block: int, columns: Columns) -> pa.Table:
     return pa.table({"block": [block], "rows": [pack(columns)]})
 
 
-def _unpack_all(received: pa.Table) -> list[list[np.ndarray]]:
-    """The messages in a fixed order, whatever order they arrived in."""
+def _unpack_all(received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows of all messages by shard and block, however they arrived, and where each ends."""
     order = np.lexsort([received["block"].to_numpy(), received["shard"].to_numpy()])
     rows = received["rows"]
-    return [unpack(rows[place].as_py()) for place in order.tolist()]
+    parts = [unpack(rows[place].as_py()) for place in order.tolist()]
+    ends = np.cumsum([len(part[0]) for part in parts])
+    return [np.concatenate(column) for column in zip(*parts)], ends
 
 
-def _concatenated(parts: Sequence[Columns]) -> list[np.ndarray]:
-    return [np.concatenate(column) for column in zip(*parts)]
+def _replies(requests: pa.Table, answers: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Replies hold only values, in the order in which they were asked for."""
+    packed = pa.array([pack([part]) for part in np.split(answers, ends[:-1])], pa.binary())
+    return requests.select(["shard", "block"]).sort_by("block").append_column("rows", packed)
 
 
-def _reply(requests: pa.Table, stored: pa.Table) -> pa.Table:
-    """Answer all requests for one shard by merging their keys with the stored ones."""
+def _answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
     if not requests.num_rows:
         return requests
-    asked = _unpack_all(requests)
-    ends = np.cumsum([len(keys[0]) for keys in asked])
-    answers = np.zeros(ends[-1], np.int64)
-    if stored.num_rows:
-        *keys, values = unpack(stored["rows"][0].as_py())
-        asked = _concatenated([keys, *asked])
-        group = Groups(asked).of_rows()
-        value_of_group = np.zeros(len(group), values.dtype)
-        value_of_group[group[: len(values)]] = values
-        answers = value_of_group[group[len(values) :]]
-    replies = pa.array([pack([part]) for part in np.split(answers, ends[:-1])], pa.binary())
-    return requests.select(["shard", "block"]).sort_by("block").append_column("rows", replies)
-
-
-def _values(keys: Columns, shards: int, replies: pa.Table) -> np.ndarray:
-    """Match the replies to `keys` by repeating how they were asked for."""
+    (asked,), ends = _unpack_all(requests)
+    *keys, values = unpack(stored["rows"][0].as_py()) if stored.num_rows else [asked[:0]]
+    if not len(values):
+        return _replies(requests, np.zeros_like(asked), ends)
+    hashes, asked = hash_rows(keys), asked.view(np.uint64)
+    place = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
+    return _replies(requests, np.where(hashes[place] == asked, values[place], 0), ends)
+
+
+def _values(keys: Columns, replies: pa.Table) -> np.ndarray:
     if not replies.num_rows:
         return np.zeros(0, np.int64)
-    groups = Groups(keys)
-    (as_asked,) = _concatenated(_unpack_all(replies))
-    value_of_group = np.empty_like(as_asked)
-    value_of_group[np.argsort(shard_of(groups.keys(), shards), kind="stable")] = as_asked
-    return value_of_group[groups.of_rows()]
+    (in_hash_order,), _ = _unpack_all(replies)
+    groups, values = HashedGroups(keys), np.empty(len(keys[0]), in_hash_order.dtype)
+    values[groups.order] = np.repeat(in_hash_order, groups.sizes())
+    return values

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from probewatch.llm.support.arrays import Groups
+from probewatch.llm.support.arrays import Groups, HashedGroups
 from probewatch.llm.support.packed import pack, unpack
 from probewatch.llm.support.union_find import LINK_SCHEMA, union_find
 from probewatch.llm.support.words import Words, decoded, pieces
@@ -26,10 +26,12 @@ def test_packing_is_lossless(integers, floats):
 @examples
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 5, 2**31, 2**40])] * 3)))
 def test_groups_match_a_counter(rows):
-    groups = Groups(list(np.array(rows, np.int64).reshape(-1, 3).T))
-    keys = list(zip(*(column.tolist() for column in groups.keys())))
-    assert list(zip(keys, groups.sizes())) == sorted(Counter(rows).items())
-    assert [keys[group] for group in groups.of_rows()] == rows
+    for grouping in (HashedGroups, Groups):
+        groups = grouping(list(np.array(rows, np.int64).reshape(-1, 3).T))
+        keys = list(zip(*(column.tolist() for column in groups.keys())))
+        assert sorted(zip(keys, groups.sizes())) == sorted(Counter(rows).items())
+        assert [keys[group] for group in groups.of_rows()] == rows
+    assert keys == sorted(keys)
 
 
 @examples
