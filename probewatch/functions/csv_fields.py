@@ -17,6 +17,8 @@ _ZONE = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 
 # Below this magnitude a number rounds to zero at any decimal scale.
 _NEGLIGIBLE = 1e-40
+# No decimal type holds a number of this size.
+_HUGE = 1e38
 
 
 def is_blank(line: Column) -> Column:
@@ -65,11 +67,13 @@ def to_decimal(text: Column, decimal_type: str) -> Column:
     """The number in `text` rounded half away from zero; null if malformed or too large.
 
     Rounding starts from the digits, as a double would turn 2.675 into 2.67. Only exponents
-    such as `0e99` and `1e-999999999`, which the decimal cast cannot take, are sized up first.
+    such as `0e99`, `1e-999999999` and `1e2147483647`, which the decimal cast cannot take, are sized
+    up first.
     """
     has_exponent = text.contains("e") | text.contains("E")
-    vanishes = has_exponent & (F.abs(text.try_cast("double")) < _NEGLIGIBLE)
-    return F.when(is_number(text), F.when(vanishes, "0").otherwise(text).try_cast(decimal_type))
+    size = F.abs(text.try_cast("double"))
+    castable = F.when(~has_exponent, text).when(size < _NEGLIGIBLE, "0").when(size < _HUGE, text)
+    return F.when(is_number(text), castable.try_cast(decimal_type))
 
 
 def to_instant(text: Column) -> Column:
