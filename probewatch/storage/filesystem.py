@@ -20,6 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below `folder`."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """`location` as the escaped, absolute URI under which Spark reports its files."""
     file_system, path = _locate(spark, location)

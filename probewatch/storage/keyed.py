@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.storage.store import VERSION, Commit, Snapshot
-
-_DELETED = "is_deleted"
+from probewatch.storage.store import DELETED, Commit, Snapshot
 
 
 @dataclass(frozen=True)
@@ -19,6 +17,7 @@ class KeyedTable:
         name: The table's name in its store.
         key: The identifying columns, in which null is a value like any other.
         partition_by: Folder columns, which must never change for a key.
+        sort_by: The order within files, by which a filtered read skips most of each.
         compact_after: How many writes may pile up before they are folded into one, or None to
             leave that to `compact`.
     """
@@ -26,47 +25,52 @@ class KeyedTable:
     name: str
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     compact_after: int | None = 24
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of every key. Filters on key and folder columns reach the scan."""
-        rows = snapshot.read(self.name, with_version=True)
-        if len(snapshot.versions(self.name)) > 1:
-            by_age = Window.partitionBy(*self.key, *self.partition_by).orderBy(F.desc(VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(by_age)).where(F.col("_age") == 1)
-        return rows.where(~F.col(_DELETED)).drop(VERSION, _DELETED, "_age")
+    def read(self, snapshot: Snapshot, where: Column | bool = True) -> DataFrame:
+        """The current row of every key that meets `where`, which must not change for a key."""
+        return snapshot.read(self.name, where)
 
-    def read_or_empty(self, snapshot: Snapshot, like: DataFrame) -> DataFrame:
+    def read_or_empty(
+        self, snapshot: Snapshot, like: DataFrame, where: Column | bool = True
+    ) -> DataFrame:
         """The table with the columns of `like`, and no rows if it was never written."""
         if not snapshot.versions(self.name):
             return like.limit(0)
-        return self.read(snapshot).select(like.columns)
+        return self.read(snapshot, where).select(like.columns)
+
+    def insert(self, commit: Commit, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new, which costs later reads nothing."""
+        self._append(commit, rows.withColumn(DELETED, F.lit(False)), revises=False)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of any stored rows with their keys."""
-        self._append(commit, rows.withColumn(_DELETED, F.lit(False)))
+        self._append(commit, rows.withColumn(DELETED, F.lit(False)))
 
     def revise(self, commit: Commit, before: DataFrame, after: DataFrame) -> None:
         """Turn the stored rows `before` into `after`, writing only what differs."""
         values = [column for column in after.columns if column not in self.key]
-        row, is_old = F.struct(*values), F.col(_DELETED)
+        row, is_old = F.struct(*values), F.col(DELETED)
         pairs = (
-            before.withColumn(_DELETED, F.lit(True))
-            .unionByName(after.withColumn(_DELETED, F.lit(False)))
+            before.withColumn(DELETED, F.lit(True))
+            .unionByName(after.withColumn(DELETED, F.lit(False)))
             .groupBy(*self.key)
             .agg(F.max(F.when(is_old, row)).alias("old"), F.max(F.when(~is_old, row)).alias("new"))
         )
         changes = pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumns(
             {column: F.coalesce("new", "old")[column] for column in values}
         )
-        self._append(commit, changes.select(*after.columns, F.col("new").isNull().alias(_DELETED)))
+        self._append(commit, changes.select(*after.columns, F.col("new").isNull().alias(DELETED)))
 
     def compact(self, commit: Commit) -> None:
-        """Fold all writes into one, which can then be read without a shuffle."""
-        current = self.read(commit).withColumn(_DELETED, F.lit(False))
-        commit.replace(self.name, current, self.partition_by)
+        """Fold all writes into one, which can then be read without a join."""
+        current = self.read(commit).withColumn(DELETED, F.lit(False))
+        commit.replace(self.name, current, self.partition_by, self.sort_by)
+        commit.set_key(self.name, self.key, last_write_revises=False)
 
-    def _append(self, commit: Commit, changes: DataFrame) -> None:
-        commit.append(self.name, changes, self.partition_by)
+    def _append(self, commit: Commit, changes: DataFrame, revises: bool = True) -> None:
+        commit.append(self.name, changes, self.partition_by, self.sort_by)
+        commit.set_key(self.name, self.key, revises)
         if self.compact_after and len(commit.versions(self.name)) > self.compact_after:
             self.compact(commit)

@@ -16,15 +16,18 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probewatch.storage.filesystem import create_text, exists, list_names, read_text
 from probewatch.storage.formats import CSV_OPTIONS, write_csv, write_parquet
 
 VERSION = "table_version"
+DELETED = "is_deleted"
 
 
 class Snapshot:
@@ -35,7 +38,7 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, path: str, manifest: dict[str, Any]) -> None:
-        self._spark = spark
+        self.spark = spark
         self._path = path
         self._tables: dict[str, dict[str, Any]] = manifest["tables"]
         self.state: dict[str, Any] = manifest["state"]
@@ -46,54 +49,126 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
-        return [self._folder(name, version) for version in self.versions(name)]
+        table = self._tables.get(name, {})
+        if "parts" not in table:
+            return [self.folder(name, version) for version in self.versions(name)]
+        return [f"{self.folder(name, version)}/{part}" for part, version in table["parts"].items()]
+
+    def folder(self, name: str, version: int) -> str:
+        """The folder of one write."""
+        return f"{self._base(name)}/{VERSION}={version}"
 
-    def read(self, name: str, with_version: bool = False) -> DataFrame:
-        """A table's rows, optionally with the number of the write that stored each."""
+    def read(self, name: str, where: Column | bool = True) -> DataFrame:
+        """A table's current rows that meet `where`, which must not change for a key.
+
+        In a keyed table, rows are hidden by later revisions of their key. Only the keys of the
+        revisions are gathered, so the table itself is not shuffled while they are few.
+        """
         if name not in self._tables:
             raise LookupError(f"{self._path} holds no table {name!r}")
-        rows = self._load(name, self.folders(name))
-        return rows if with_version else rows.drop(VERSION)
+        table, rows = self._tables[name], self._load(name, self.folders(name)).where(F.lit(where))
+        if "key" not in table:
+            return rows.drop(VERSION)
+        if table["revisions"]:
+            key, revisions = F.struct(*table["key"]), table["revisions"]
+            latest = (
+                self._load(name, [self.folder(name, version) for version in revisions])
+                .where(F.lit(where))
+                .groupBy(key.alias("_key"))
+                .agg(F.max(VERSION).alias("_latest"))
+            )
+            outdated = (key == F.col("_key")) & (F.col(VERSION) < F.col("_latest"))
+            rows = rows.join(latest, outdated, "left_anti")
+        return rows.where(~F.col(DELETED)).drop(VERSION, DELETED)
+
+    def read_versions(self, name: str, versions: Iterable[int]) -> DataFrame:
+        """The rows of some of a table's writes."""
+        return self._load(name, [self.folder(name, each) for each in versions]).drop(VERSION)
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
         columns = {**table["columns"], VERSION: "bigint"}
         schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+        if not folders:
+            return self.spark.createDataFrame([], schema)
         options = CSV_OPTIONS if table["format"] == "csv" else {}
-        return self._spark.read.load(
-            folders, table["format"], schema, basePath=f"{self._path}/{name}", **options
+        return self.spark.read.load(
+            folders, table["format"], schema, basePath=self._base(name), **options
         ).select(*columns)
 
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self._path}/{name}/{VERSION}={version}"
+    def _base(self, name: str) -> str:
+        return f"{self._path}/{self._tables.get(name, {}).get('stored_as', name)}"
 
 
 class Commit(Snapshot):
     """A change in progress. It reads its own writes; others see them once it has finished."""
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Add `rows` to a Parquet table, creating it if need be, and return them as read back.
 
         A column that only some writes have reads as null in the others.
         """
         version = self._unused_version(name)
-        write_parquet(rows, self._folder(name, version), partition_by)
+        write_parquet(rows, self.folder(name, version), partition_by, sort_by)
         table = self._tables.setdefault(name, _describe("parquet", rows, []))
         table["columns"].update(rows.dtypes)
         table["versions"].append(version)
-        return self._load(name, [self._folder(name, version)]).select(rows.columns)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return self.read_versions(name, [version]).select(rows.columns)
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Make `rows` the whole content of a Parquet table, and return it as read back."""
         version = self._unused_version(name)
-        write_parquet(rows, self._folder(name, version), partition_by)
+        write_parquet(rows, self.folder(name, version), partition_by, sort_by)
         self._tables[name] = _describe("parquet", rows, [version])
         return self.read(name)
 
+    def replace_days(self, name: str, rows: DataFrame, days: Iterable[date] = ()) -> DataFrame:
+        """Give each `day` of `rows` a new folder, empty the other `days`, and return the table."""
+        self.append(name, rows, partition_by=["day"])
+        table = self._tables[name]
+        version, emptied = table["versions"][-1], set(map(_day_folder, days))
+        written = list_names(self.spark, self.folder(name, version))
+        parts = {part: each for part, each in table.get("parts", {}).items() if part not in emptied}
+        table["parts"] = parts | {part: version for part in written if part.startswith("day=")}
+        self.keep_versions(name, {version, *table["parts"].values()})
+        return self.read(name)
+
+    def select_days(
+        self, name: str, source: str, days: Iterable[date], columns: Sequence[str]
+    ) -> DataFrame:
+        """Let `name` be some days and columns of a table of `replace_days`, without copying."""
+        table = self._tables[source]
+        self._tables[name] = {
+            **table,
+            "stored_as": source,
+            "columns": {column: table["columns"][column] for column in columns},
+            "parts": {part: table["parts"][part] for part in map(_day_folder, days)},
+        }
+        return self.read(name)
+
+    def set_key(self, name: str, key: Sequence[str], last_write_revises: bool) -> None:
+        """Record a table's key, and whether its last write may hold keys that it had before."""
+        table = self._tables[name]
+        table["key"], revisions = list(key), table.setdefault("revisions", [])
+        if last_write_revises and len(table["versions"]) > 1:
+            revisions.append(table["versions"][-1])
+
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a CSV table, and return it as read back."""
         version = self._unused_version(name)
-        write_csv(rows, self._folder(name, version))
+        write_csv(rows, self.folder(name, version))
         self._tables[name] = _describe("csv", rows, [version])
         return self.read(name)
 
@@ -108,7 +183,7 @@ class Commit(Snapshot):
 
     def _unused_version(self, name: str) -> int:
         later = count(max(self.versions(name), default=0) + 1)
-        return next(each for each in later if not exists(self._spark, self._folder(name, each)))
+        return next(each for each in later if not exists(self.spark, self.folder(name, each)))
 
 
 class Store:
@@ -136,13 +211,17 @@ class Store:
 
     def expired_folders(self) -> list[str]:
         """Folders left by replaced tables and stopped jobs. Ask while no job is writing."""
-        current = self.snapshot()
-        return [
-            f"{self.path}/{name}/{VERSION}={version}"
-            for name in sorted(list_names(self.spark, self.path))
-            for version in _versions_on_disk(self.spark, f"{self.path}/{name}")
-            if version not in current.versions(name)
-        ]
+        current, expired = self.snapshot(), []
+        for name in sorted(list_names(self.spark, self.path)):
+            live = set(current.folders(name))
+            for version in _versions_on_disk(self.spark, f"{self.path}/{name}"):
+                folder = f"{self.path}/{name}/{VERSION}={version}"
+                if version not in current.versions(name):
+                    expired.append(folder)
+                elif folder not in live:
+                    days = (part for part in list_names(self.spark, folder) if "=" in part)
+                    expired += sorted({f"{folder}/{day}" for day in days} - live)
+        return expired
 
     def _last_commit(self) -> int:
         """Manifests are numbered without gaps, so the last is found without listing them all."""
@@ -174,6 +253,10 @@ def publish_csv(rows: DataFrame, path: str, name: str) -> DataFrame:
         return commit.replace_csv(name, rows)
 
 
+def _day_folder(day: date) -> str:
+    return f"day={day.isoformat()}"
+
+
 def _describe(file_format: str, rows: DataFrame, versions: list[int]) -> dict[str, Any]:
     return {"format": file_format, "columns": dict(rows.dtypes), "versions": versions}
 

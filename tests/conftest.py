@@ -12,8 +12,9 @@ from tests.support.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def application() -> SparkSession:
+def application(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "6g",

@@ -15,8 +15,8 @@ def stopped_after_writing(table: str, skip: int = 0) -> Iterator[None]:
     """Expect the block to die right after a write to `table`, once `skip` such writes are done."""
     written = []
 
-    def write_then_stop(rows, folder, partition_by):
-        write_parquet(rows, folder, partition_by)
+    def write_then_stop(rows, folder, *layout):
+        write_parquet(rows, folder, *layout)
         written.append(Path(folder).parent.name)
         if written.count(table) > skip:
             raise RuntimeError("stopped by the test")

@@ -1,8 +1,11 @@
 """Commits, upserts and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from probewatch import Store
@@ -69,7 +72,7 @@ def test_keyed_table_keeps_the_newest_row_of_each_key(spark, store):
         return frame(spark, "key int, value string", content.items())
 
     def current():
-        found = tuples(table.read(store.snapshot()))
+        found = tuples(store.read("rows"))
         assert len(found) == len(dict(found))
         return dict(found)
 
@@ -87,9 +90,18 @@ def test_keyed_table_keeps_the_newest_row_of_each_key(spark, store):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
+    stored, shared = materialize(spark.range(3)), spark.conf.get(CHECKPOINT_DIR_SETTING)
+    assert all(shared in file for file in stored.inputFiles())
+
+
+def test_overlapping_writes_leave_the_settings_as_they_were(spark):
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    times = spark.range(1000).selectExpr("timestamp_seconds(id) AS time")
+    with ThreadPoolExecutor(4) as pool:
+        stored = list(pool.map(materialize, [times] * 12))
+    files = [pq.ParquetFile(urlparse(file).path) for each in stored for file in each.inputFiles()]
+    assert {file.schema.column(0).physical_type for file in files} == {"INT64"}
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
 
 
 def test_a_scope_frees_only_its_own_scratch_folders(spark):
