@@ -3,36 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.csv_fields import convert
 from probewatch.functions.flags import outside
 from probewatch.functions.times import utc_hour
 from probewatch.operators.joins import skew_safe_join
-from probewatch.operators.lines import (
-    FIELDS,
-    IS_HEADER,
-    convert_fields,
-    is_data_line,
-    is_good_line,
-    with_fields,
-)
+from probewatch.operators.lines import FIELDS, convert_fields, is_good_line, with_fields
 from probewatch.schema import METRICS, PROBE, SERIES_ORDER, TELEMETRY_COLUMNS, TIME
 from probewatch.storage.scratch import materialize
 
 
-def unrounded_telemetry(lines: DataFrame) -> DataFrame:
-    """The good lines of landed files, bound by header name, with the metrics as doubles.
+def unrounded_telemetry(lines: DataFrame, headers: DataFrame, probes: DataFrame) -> DataFrame:
+    """The good lines of some `probes`, bound by their `file`'s header, with metrics as doubles.
 
-    Files whose header is not a permutation of the standard names are left out.
+    Files whose header is not a permutation of the standard names are left out. Headers and blank
+    lines name no probe, so they drop out with the other probes' lines, before any is converted.
     """
     places = F.array(*((F.array_position(FIELDS, name) - 1) for name in TELEMETRY_COLUMNS))
     full_width = F.size(FIELDS) == len(TELEMETRY_COLUMNS)
     bindings = (
-        with_fields(lines.where(F.col(IS_HEADER)))
+        with_fields(headers)
         .where(full_width & (F.array_min(places) >= 0))
-        .select("file_name", places.cast("array<int>").alias("places"))
-    )
-    bound = with_fields(
-        skew_safe_join(lines.where(is_data_line()), materialize(bindings), ["file_name"])
+        .select("file", places.cast("array<int>").alias("places"))
     )
+    probe = convert(F.get(FIELDS, F.col("places")[TELEMETRY_COLUMNS.index(PROBE)]), "bigint")
+    split = with_fields(skew_safe_join(lines, materialize(bindings), ["file"]))
+    wanted = probes.select(PROBE).distinct()
+    bound = skew_safe_join(split.withColumn(PROBE, probe), wanted, [PROBE]).drop(PROBE)
     reordered = (F.get(FIELDS, F.col("places")[place]) for place in range(len(TELEMETRY_COLUMNS)))
     typed = convert_fields(bound.withColumn(FIELDS, F.when(full_width, F.array(*reordered))))
 

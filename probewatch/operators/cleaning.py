@@ -4,13 +4,15 @@ Elsewhere in the library, "flagged readings" are the output of `apply_rules`.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import Limit
 from probewatch.functions.flags import is_true, lost_to_battery, outside
-from probewatch.operators.runs import frozen_flag, mark_long_runs
+from probewatch.operators.runs import mark_long_runs
+from probewatch.operators.series import SLICE, Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
     BATTERY,
@@ -65,9 +67,21 @@ def apply_row_rules(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def apply_rules(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add clean moisture and all three flags, which are never null."""
-    return frozen_flag(apply_row_rules(readings, rules), min_run=rules.frozen_run_rows)
+def frozen_series(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Series:
+    """Sample the readings for cuts across which the frozen rule stays exact."""
+    return Series.of(readings, reach=rules.frozen_run_rows - 1)
+
+
+def apply_rules(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, series: Series | None = None
+) -> DataFrame:
+    """Add clean moisture and all three flags, which are never null.
+
+    Given a ready `series`, such as that of `frozen_series`, this starts no job.
+    """
+    series = series or frozen_series(readings, rules)
+    mark = partial(mark_frozen, rules=rules)
+    return series.look_around(apply_row_rules(readings, rules), mark).drop(SLICE)
 
 
 def mark_frozen(rows: DataFrame, window: WindowSpec, rules: Rules) -> DataFrame:
@@ -75,6 +89,8 @@ def mark_frozen(rows: DataFrame, window: WindowSpec, rules: Rules) -> DataFrame:
     return mark_long_runs(rows, window, {FROZEN: F.col(TEMP)}, rules.frozen_run_rows)
 
 
-def clean_view(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_view(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, series: Series | None = None
+) -> DataFrame:
     """The analytical view: each raw reading with clean moisture, dropout and frozen flags."""
-    return apply_rules(readings, rules).select(*CLEAN_VIEW_COLUMNS)
+    return apply_rules(readings, rules, series).select(*CLEAN_VIEW_COLUMNS)

@@ -36,14 +36,27 @@ def constraint_check(
 
 
 def require_constraints(
-    rows: DataFrame, not_null: Sequence[str] = (), unique: UniqueKeys | None = None
-) -> int:
-    """Raise `ConstraintError` if any constraint is violated; otherwise return the row count."""
-    results = constraint_check(rows, not_null, unique).collect()
-    failed = [f"{each.check_name} ({each.violations} rows)" for each in results if each.violations]
-    if failed:
+    rows: DataFrame, key: str, not_null: Sequence[str]
+) -> tuple[int, int | None, int | None]:
+    """The row count and the lowest and highest of an integer primary `key`, from a single pass.
+
+    Raises:
+        ConstraintError: The key repeats, or it or one of `not_null` is missing.
+    """
+    required = {f"not_null:{column}": F.col(column).isNull() for column in (key, *not_null)}
+    repeats = F.count(key) - F.bit_count(F.bit_or(bit(F.pmod(key, F.lit(64)))))
+    checks = {name: F.count_if(missing) for name, missing in required.items()}
+    checks[f"unique:{key}"] = repeats
+    count, lowest, highest, *violations = (
+        rows.groupBy(F.shiftright(key, 6))
+        .agg(F.count("*"), F.min(key), F.max(key), *checks.values())
+        .toDF("word", "rows", "lowest", "highest", *checks)
+        .agg(F.sum("rows"), F.min("lowest"), F.max("highest"), *map(F.sum, checks))
+        .first()
+    )
+    if failed := [f"{name} ({rows} rows)" for name, rows in zip(checks, violations) if rows]:
         raise ConstraintError(f"violated: {', '.join(failed)}")
-    return results[0].checked_rows
+    return count or 0, lowest, highest
 
 
 def constraint_report(staged: DataFrame, incoming: DataFrame) -> DataFrame:

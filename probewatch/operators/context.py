@@ -7,20 +7,65 @@ readings per probe and day says which days hold them, and the rest of the histor
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.operators.joins import skew_safe_join
+from probewatch.functions.times import DAY, shifted
+from probewatch.operators.joins import skew_safe_join, union_all
 from probewatch.operators.series import Series, first_after, last_before, running_sum
-from probewatch.schema import PROBE, TIME
+from probewatch.schema import PROBE, SERIES_ORDER, TIME
 from probewatch.storage.scratch import materialize
 
+# Histories are stored in this order, so that a filter on few probes skips most of each file.
+BY_PROBE = (PROBE, TIME)
+
+MAX_LISTED_PROBES = 100
+
 
 def distinct_days(rows: DataFrame, day: Column | str = "day") -> list[date]:
     """The days that occur in `rows`. As a literal filter, they prune a table's day folders."""
     return sorted(rows.agg(F.collect_set(day)).first()[0])
 
 
+def near_probes_of(rows: DataFrame) -> Column:
+    """A filter that reaches the scan, and lets through at least the probes of `rows`."""
+    probes = [row[0] for row in rows.select(PROBE).distinct().take(MAX_LISTED_PROBES + 1)]
+    return F.col(PROBE).isin(probes) if len(probes) <= MAX_LISTED_PROBES else F.lit(True)
+
+
+def of_probes(readings: DataFrame, rows: DataFrame) -> DataFrame:
+    """The whole histories of the probes that occur in `rows`."""
+    probes = materialize(rows.select(PROBE).distinct())
+    return skew_safe_join(readings.where(near_probes_of(probes)), probes, [PROBE], "left_semi")
+
+
+def day_span(first: date, last: date) -> tuple[datetime, datetime]:
+    """The first and the last instant of an inclusive range of UTC days."""
+    return datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC)
+
+
+def with_margins(readings: DataFrame, start: datetime, end: datetime, reach: int) -> DataFrame:
+    """The readings from `start` to `end`, with their probes' `reach` nearest ones on either side.
+
+    These nearly always lie within a day. Only probes that have too few there are looked up further.
+    """
+    moment, first, last = F.col(TIME), F.lit(start), F.lit(end)
+    inside = readings.where(moment.between(first, last))
+    probes = materialize(inside.select(PROBE).distinct())
+    sides = (
+        (moment < first, moment < shifted(first, -DAY), F.desc),
+        (moment > last, moment > shifted(last, DAY), F.asc),
+    )
+    parts = [inside]
+    for outside, distant, direction in sides:
+        outwards = [direction(column) for column in SERIES_ORDER]
+        near = materialize(_first_rows(readings.where(outside & ~distant), outwards, reach))
+        lacking = probes.join(near.where(F.col("_place") == reach), PROBE, "left_anti")
+        far = _first_rows(of_probes(readings.where(distant), lacking), outwards, reach)
+        parts += [near, materialize(far)]
+    return union_all(parts).drop("_place")
+
+
 def count_by_day(readings: DataFrame) -> DataFrame:
     """`day_rows` per probe and `day`."""
     return readings.groupBy(PROBE, "day").agg(F.count("*").alias("day_rows"))
@@ -50,6 +95,10 @@ def _on_days(days: Sequence[date]) -> Column:
     """A filter that prunes day folders, and row groups by time where there are no such folders."""
     if not days:
         return F.lit(False)
-    first = datetime.combine(days[0], time.min, UTC)
-    last = datetime.combine(days[-1], time.max, UTC)
-    return F.col("day").isin(days) & F.col(TIME).between(first, last)
+    return F.col("day").isin(days) & F.col(TIME).between(*day_span(days[0], days[-1]))
+
+
+def _first_rows(readings: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """Each probe's first rows, numbered as `_place`. Tasks pick their own before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(PROBE).orderBy(*order))
+    return readings.withColumn("_place", place).where(F.col("_place") <= count)

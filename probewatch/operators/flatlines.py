@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import Limit, exact
@@ -26,11 +26,16 @@ from probewatch.schema import FROZEN, INGESTION_ID, METRICS, PROBE, SERIES_ORDER
 from probewatch.storage.scratch import materialize
 
 
-def episode_rows(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The frozen readings, with `episode_no` numbering each probe's flatlines from 1."""
+def episode_rows(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, also: Column | bool = False
+) -> DataFrame:
+    """The frozen readings, with `episode_no` numbering each probe's flatlines from 1.
+
+    Readings that meet `also` are kept as well, for jobs that need them from the same pass.
+    """
     series, marked = _mark_episodes(readings, rules)
-    frozen = marked.where(F.col(FROZEN))
-    numbered = series.accumulate(frozen, episode_no=running_count(F.col("_opens")))
+    kept = marked.where(F.col(FROZEN) | F.lit(also))
+    numbered = series.accumulate(kept, episode_no=running_count(F.col("_opens")))
     return numbered.drop(SLICE, "_opens")
 
 

@@ -14,8 +14,11 @@ from probewatch.functions.flags import (
     qa_counts,
     quality_state,
 )
-from probewatch.functions.times import micros, micros_between
+from probewatch.functions.integers import floor_div
+from probewatch.functions.records import as_rows, record
+from probewatch.functions.times import HOUR, micros, micros_between
 from probewatch.operators.cleaning import apply_row_rules, apply_rules, mark_frozen
+from probewatch.operators.intervals import as_of
 from probewatch.operators.runs import ends_run, starts_run
 from probewatch.operators.series import Series, running_count
 from probewatch.rules import DEFAULT_RULES, Rules
@@ -98,6 +101,44 @@ def probe_state_history(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
+def probe_state_at(history: DataFrame, lookups: DataFrame, time: str = "lookup_time") -> DataFrame:
+    """Add the interval of `probe_state_history` that was in force at each probe and instant.
+
+    `state`, `valid_from` and `valid_to` are null before a probe's first reading and for no time.
+    """
+    interval = F.struct("state", "valid_from", "valid_to")
+    found = as_of(lookups, time, history, ("valid_from", "interval_no"), interval)
+    return found.select(*lookups.columns, "before.*")
+
+
+def hardware_survival(flagged: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per model and issue, the Kaplan-Meier share of probes still free of it after so many hours.
+
+    A probe's time runs from its first reading to the issue, or is censored at its last reading.
+    Unlisted probes count under the null model.
+    """
+    onsets = (F.min(F.when(F.col(flag), F.col(TIME))).alias(i) for i, flag in ISSUE_FLAGS.items())
+    lives = (
+        record(issue=F.lit(issue), failed=F.isnotnull(issue), until=F.coalesce(issue, "last_seen"))
+        for issue in ISSUE_FLAGS
+    )
+    hours = floor_div(micros_between("first_seen", "until"), micros(HOUR))
+    curve = Window.partitionBy("model_id", "issue")
+    leaving = F.col("failed") + F.col("censored")
+    spared = 1 - F.col("failed") / F.col("at_risk")
+    return (
+        flagged.groupBy(PROBE)
+        .agg(F.min(TIME).alias("first_seen"), F.max(TIME).alias("last_seen"), *onsets)
+        .join(probes, PROBE, "left")
+        .select("model_id", "first_seen", as_rows(lives))
+        .groupBy("model_id", "issue", hours.alias("duration_hours"))
+        .agg(F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("censored"))
+        .withColumn("at_risk", F.sum(leaving).over(curve.orderBy(F.desc("duration_hours"))))
+        .select("model_id", "issue", "duration_hours", "at_risk", "failed", "censored")
+        .withColumn("survival", F.product(spared).over(curve.orderBy("duration_hours")))
+    )
+
+
 def fleet_qa_rollup(flagged: DataFrame, probes: DataFrame) -> DataFrame:
     """The quality counts per plot, per farm and for the fleet. Unlisted probes group as null."""
     amounts = [*QA_COUNT_COLUMNS, "probe_count", "faulty_probes"]

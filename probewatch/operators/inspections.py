@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.functions.flags import ISSUE_FLAGS, is_true
-from probewatch.operators.intervals import join_within, totals_within
+from probewatch.functions.flags import FLAG_COUNTS, ISSUE_FLAGS, is_true
+from probewatch.functions.records import as_rows, record
+from probewatch.functions.times import TICK, shifted
+from probewatch.operators.intervals import as_of, join_within, totals_within
 from probewatch.operators.ordering import sort_readings
-from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
+from probewatch.schema import INGESTION_ID, PROBE, SERIES_ORDER, TEMP, TIME
 
 INSPECTION_ID = "inspection_id"
 _WINDOW = ("window_start", "window_end")
@@ -40,6 +42,39 @@ def inspection_totals(
     return inspections.join(totals, INSPECTION_ID, "left")
 
 
+def inspection_edges(inspections: DataFrame) -> DataFrame:
+    """Two rows per inspection, whose `edge` is 'start' or 'end', with that as `lookup_time`."""
+    edges = (record(edge=F.lit(e), lookup_time=F.col(f"window_{e}")) for e in ("start", "end"))
+    return inspections.select(INSPECTION_ID, PROBE, as_rows(edges)).select(
+        INSPECTION_ID, "edge", PROBE, "lookup_time"
+    )
+
+
+def inspection_slices(flagged: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per inspection the quality counts of its window, and its first and last reading's ids."""
+    counts = {name: F.col(flag) for flag, name in FLAG_COUNTS.items()}
+    is_start, moment = F.col("edge") == "start", F.col("lookup_time")
+    edges = inspection_edges(inspections).withColumn(
+        "lookup_time", F.when(is_start, shifted(moment, -TICK)).otherwise(moment)
+    )
+    ends = (
+        as_of(edges, "lookup_time", flagged, SERIES_ORDER, F.col(INGESTION_ID))
+        .groupBy(INSPECTION_ID)
+        .agg(
+            F.max(F.when(is_start, F.col("after"))).alias("first_id"),
+            F.max(F.when(~is_start, F.col("before"))).alias("last_id"),
+        )
+    )
+    totals = inspection_totals(flagged, inspections, counts).join(ends, INSPECTION_ID)
+    return totals.select(
+        INSPECTION_ID,
+        PROBE,
+        F.col("window_rows").alias("total_rows"),
+        *counts,
+        *(F.when(F.col("window_rows") > 0, F.col(e)).alias(e) for e in ("first_id", "last_id")),
+    ).fillna(0, ["total_rows", *counts])
+
+
 def rules_vs_verdicts(flagged: DataFrame, inspections: DataFrame) -> DataFrame:
     """Per verdict, count the inspections in which each rule fired, none did, or nothing lay."""
     judged = inspections.withColumn("verdict", verdict_label()).dropna(subset="verdict")

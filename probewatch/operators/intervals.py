@@ -13,7 +13,14 @@ from probewatch.functions.flags import is_true
 from probewatch.functions.records import as_rows, record
 from probewatch.functions.times import TICK, micros, micros_between, shifted
 from probewatch.operators.joins import skew_safe_join
-from probewatch.operators.series import SLICE, Series, last_before, max_before, running_sum
+from probewatch.operators.series import (
+    SLICE,
+    Series,
+    first_after,
+    last_before,
+    max_before,
+    running_sum,
+)
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER, TIME
 
 # Each scale of `join_within` has cells 2**6 times as long as the one below.
@@ -97,6 +104,30 @@ def totals_within(
     )
 
 
+def as_of(
+    lookups: DataFrame, time: str, events: DataFrame, order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add `before`, the `value` of the probe's last event up to `time`, and the next, `after`.
+
+    `order` sorts a probe's events, and begins with their time. Lookups are sorted in among the
+    events, so the cost is one pass over both. A null `time` lies before every event.
+    """
+    timeline = events.select(
+        *SERIES_KEYS,
+        F.col(order[0]).alias("_time"),
+        F.struct(*order).alias("_event"),
+        value.alias("_value"),
+    ).unionByName(
+        lookups.select(*SERIES_KEYS, F.col(time).alias("_time"), F.struct("*").alias("_lookup")),
+        allowMissingColumns=True,
+    )
+    # Events have no lookup, so they sort before the lookups of their instant.
+    series = Series.of(timeline, order=("_time", "_lookup", "_event"))
+    nearest = {"before": last_before(F.col("_value")), "after": first_after(F.col("_value"))}
+    placed = series.accumulate(series.split(timeline), **nearest)
+    return placed.where(F.col("_lookup").isNotNull()).select("_lookup.*", *nearest)
+
+
 def greatest_in_force(
     intervals: DataFrame, start: str, end: str, value: str, keys: Sequence[str]
 ) -> DataFrame:

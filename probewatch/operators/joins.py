@@ -32,13 +32,15 @@ def skew_safe_join(
     return left.join(right.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
-def join_by_probe(readings: DataFrame, per_probe: DataFrame) -> DataFrame:
-    """Inner join to a table with one row per probe, finding the hot probes by sampling.
+def join_by_probe(
+    readings: DataFrame, per_probe: DataFrame, series: Series | None = None
+) -> DataFrame:
+    """Inner join to a table with one row per probe, finding the hot probes in `series` or a sample.
 
     Adaptive execution judges skew in compressed bytes, and so overlooks a mass of identical rows
     once their ids are pruned. Here the rows of the few hot probes are broadcast instead.
     """
-    cuts = Series.of(readings).cuts
+    cuts = (series or Series.of(readings)).cuts
     if not cuts:
         return readings.join(per_probe, PROBE)
     hot = readings.where(cuts.applies).join(F.broadcast(per_probe.where(cuts.applies)), PROBE)

@@ -1,11 +1,11 @@
-"""Moisture faults inside the possible range: spikes, and departures from the rest of a plot."""
+"""Moisture inside the possible range: spikes, departures from the plot, and real wetting."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import Limit, exact
 from probewatch.functions.flags import valid_moisture
-from probewatch.functions.times import utc_hour
+from probewatch.functions.times import HOUR, period_no, shifted, utc_hour
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
@@ -41,21 +41,28 @@ def moisture_spikes(
     )
 
 
-def hourly_plot_medians(
-    readings: DataFrame, probes: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Each probe's median valid moisture per hour, beside the median of its plot's medians.
+def hourly_medians(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`probe_median`, each probe's median valid moisture, per `hour_start`.
 
     Spark's median counts distinct values before shuffling. Two-decimal percentages have about
     ten thousand of those, which bounds its state for any probe or plot.
     """
-    plots = probes.where(F.col("plot_id").isNotNull()).select(PROBE, "plot_id")
-    probe_hours = materialize(
+    return (
         readings.where(valid_moisture(rules))
         .groupBy(PROBE, utc_hour(TIME).alias("hour_start"))
         .agg(F.median(MOISTURE).cast(_MEDIAN_TYPE).alias("probe_median"))
-        .join(plots, PROBE)
     )
+
+
+def hourly_change() -> Column:
+    """How far a row of `hourly_medians` lies above the hour just before; null without that hour."""
+    by_hour = Window.partitionBy(PROBE).orderBy("hour_start")
+    follows = shifted(F.lag("hour_start").over(by_hour), HOUR) == F.col("hour_start")
+    return F.when(follows, F.col("probe_median") - F.lag("probe_median").over(by_hour))
+
+
+def with_plot_medians(probe_hours: DataFrame) -> DataFrame:
+    """Rows of `hourly_medians` that have a `plot_id`, beside the median of their plot's medians."""
     plot_hours = probe_hours.groupBy("plot_id", "hour_start").agg(
         F.count("*").alias("peer_probes"),
         F.median("probe_median").cast(_MEDIAN_TYPE).alias("plot_median"),
@@ -74,6 +81,47 @@ def peer_deviation(
 ) -> DataFrame:
     """Hours in which a probe departs from its plot, which shares its weather and irrigation."""
     difference = F.abs(F.col("probe_median") - F.col("plot_median"))
-    return hourly_plot_medians(readings, probes, rules).where(
+    return with_plot_medians(materialize(_in_plots(readings, probes, rules))).where(
         (F.col("peer_probes") >= min_peers) & (difference > exact(max_difference))
     )
+
+
+def plot_wetting_events(
+    readings: DataFrame, probes: DataFrame, min_rise: Limit = 1, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each plot's stretches of consecutive hours in which rain or irrigation wetted it.
+
+    An hour is wetting if at least two probes, and most of those with a change, rose by `min_rise`,
+    so one faulty sensor makes no event. The hour's rise is the median of all its changes.
+    """
+    rising = F.count_if(F.col("change") >= exact(min_rise))
+    hours = (
+        _in_plots(readings, probes, rules)
+        .withColumn("change", hourly_change())
+        .groupBy("plot_id", "hour_start")
+        .agg(
+            F.median("change").cast(_MEDIAN_TYPE).alias("rise"),
+            ((rising >= 2) & (2 * rising > F.count("change"))).alias("wetting"),
+        )
+    )
+    plot = Window.partitionBy("plot_id")
+    stretch = period_no("hour_start", HOUR) - F.row_number().over(plot.orderBy("hour_start"))
+    previous_end = period_no(F.lag("event_end").over(plot.orderBy("event_start")), HOUR)
+    return (
+        hours.where("wetting")
+        .withColumn("stretch", stretch)
+        .groupBy("plot_id", "stretch")
+        .agg(
+            F.min("hour_start").alias("event_start"),
+            shifted(F.max("hour_start"), HOUR).alias("event_end"),
+            F.sum("rise").cast("decimal(14,4)").alias("total_rise"),
+            F.max("rise").alias("peak_rise"),
+        )
+        .withColumn("hours_since_previous", period_no("event_start", HOUR) - previous_end)
+        .drop("stretch")
+    )
+
+
+def _in_plots(readings: DataFrame, probes: DataFrame, rules: Rules) -> DataFrame:
+    plots = probes.where(F.col("plot_id").isNotNull()).select(PROBE, "plot_id")
+    return hourly_medians(readings, rules).join(plots, PROBE)

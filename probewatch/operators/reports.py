@@ -61,9 +61,9 @@ def qa_by_probe(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
     return sort_report(qa_counts_by(clean, keys), [F.asc_nulls_last(key) for key in keys])
 
 
-def qa_total(report: DataFrame) -> DataFrame:
+def qa_total(report: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Add up a grouped report into the overall one, without going back to the readings."""
-    return report.agg(*(F.sum(name).alias(name) for name in QA_COUNT_COLUMNS)).fillna(0)
+    return report.agg(*(F.sum(name).alias(name) for name in (*also, *QA_COUNT_COLUMNS))).fillna(0)
 
 
 def flag_overlap(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -112,17 +112,32 @@ def run_lengths(
     order: Sequence[str] = SERIES_ORDER,
     value: str = TEMP,
 ) -> DataFrame:
-    """One row per run: its number, value and length, and its span in the first order column."""
-    return (
-        run_ids(readings, keys, order, value)
+    """One row per run: its number, value and length, and its span in the first order column.
+
+    Runs are totalled where their rows already are. Only those that cross a cut are shuffled again.
+    """
+    series = Series.of(readings, keys, order, reach=1)
+    run = [*keys, RUN_ID, value]
+    pieces = (
+        _number_runs(series, readings, value)
         .where(F.col(value).isNotNull())
-        .groupBy(*keys, RUN_ID, value)
+        .groupBy(*series.partition, RUN_ID, value)
         .agg(
             F.count("*").alias(RUN_LENGTH),
             F.min(order[0]).alias("run_start"),
             F.max(order[0]).alias("run_end"),
+            _is_whole_run().alias("_whole"),
         )
     )
+    if not series.cuts:
+        return pieces.drop("_whole")
+    merges = {RUN_LENGTH: F.sum, "run_start": F.min, "run_end": F.max}
+    crossing = (
+        pieces.where(series.cuts.applies & ~F.col("_whole"))
+        .groupBy(*run)
+        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    )
+    return pieces.where("_whole").select(crossing.columns).unionByName(crossing)
 
 
 def attach_run_length(
@@ -139,11 +154,10 @@ def attach_run_length(
     series = Series.of(readings, keys, order, reach=1)
     labelled = _number_runs(series, readings, value)
     if series.cuts:
-        whole = (F.max(RUN_START) == 1) & F.bool_or(_RUN_END)
         crossing = (
             labelled.where(series.cuts.applies)
             .groupBy(*series.partition, RUN_ID)
-            .agg(F.count("*").alias("_rows"), whole.alias("_whole"))
+            .agg(F.count("*").alias("_rows"), _is_whole_run().alias("_whole"))
             .where(~F.col("_whole"))
             .groupBy(F.struct(*keys, RUN_ID).alias("_run"))
             .agg(F.sum("_rows").alias("_rows"))
@@ -172,6 +186,11 @@ def run_length_up_to(
     return measured.select(*readings.columns, capped.alias(RUN_LENGTH))
 
 
+def _is_whole_run() -> Column:
+    """Aggregate: whether the rows include both ends of their run."""
+    return (F.max(RUN_START) == 1) & F.bool_or(_RUN_END)
+
+
 def _mark_edges(series: Series, readings: DataFrame, value: str) -> DataFrame:
     """Split rows with the edges of their runs, and a length that is exact unless a run is cut."""
 

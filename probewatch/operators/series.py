@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER
 
@@ -132,7 +132,7 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 @dataclass(frozen=True)
-class _Cuts:
+class Cuts:
     """Where long series are cut.
 
     Attributes:
@@ -190,7 +190,7 @@ class Series:
 
     keys: Sequence[str] = SERIES_KEYS
     order: Sequence[str] = SERIES_ORDER
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(
@@ -199,13 +199,16 @@ class Series:
         keys: Sequence[str] = SERIES_KEYS,
         order: Sequence[str] = SERIES_ORDER,
         reach: int = 0,
+        table_rows: int = 0,
     ) -> Series:
         """Count and sample `rows` to choose the cuts.
 
         `reach` is how many neighbours on either side `look_around` has to see. That promise
-        holds for `rows` and any superset of them; `split` and `accumulate` take any rows.
+        holds for `rows` and any superset of them; `split` and `accumulate` take any rows. If
+        `rows` are only a part of a table, `table_rows` sizes the slices for the whole.
         """
-        return cls(keys, order, _choose_cuts(rows.select(*keys, *order), keys, order, reach))
+        positions = rows.select(*keys, *order)
+        return cls(keys, order, _choose_cuts(positions, keys, order, reach, table_rows))
 
     @property
     def partition(self) -> list[str]:
@@ -291,6 +294,11 @@ def _own(name: str) -> str:
     return f"_own_{name}"
 
 
+def rows_per_task(spark: SparkSession, total: int) -> int:
+    """How many of a table's rows one task sorts at ease."""
+    return int(_size_limits(spark, total)[0] / _UNCUT_PARTITION_SHARE)
+
+
 def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
     """How many rows a series may have without being cut, and how many a slice should have."""
     if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
@@ -301,14 +309,15 @@ def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
 
 
 def _choose_cuts(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int
-) -> _Cuts | None:
+    positions: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, table_rows: int
+) -> Cuts | None:
     """Cut each series at every n-th row of a sample whose size does not grow with the table.
 
     Sampled rows are real rows, so going `reach` samples away from a cut passes at least `reach`
     rows. An unlucky sample can only make slices uneven; it cannot change a result.
     """
-    total = positions.count()
+    given = positions.count()
+    total = max(given, table_rows)
     uncut_rows, slice_rows = _size_limits(positions.sparkSession, total)
     if total <= uncut_rows:
         return None
@@ -319,6 +328,8 @@ def _choose_cuts(
     window = Window.partitionBy(*keys).orderBy(*order)
     position = F.struct(*keys, *order)
     series_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    plain = (IntegralType, StringType)
+    plain_keys = [key for key in keys if isinstance(positions.schema[key].dataType, plain)]
     marks = (F.to_json(mark, _LOSSLESS_JSON) for mark in ("before", "cut", "after"))
     cuts = (
         positions.sample(fraction, seed=0)
@@ -330,16 +341,17 @@ def _choose_cuts(
             position.alias("cut"),
             F.lead(position, reach).over(window).alias("after"),
         )
-        .where(F.col("samples") > uncut_rows * fraction)
+        .where(F.col("samples") > uncut_rows * fraction * given / total)
         .where((F.col("rank") > 0) & (F.col("rank") % stride == 0) & F.col("after").isNotNull())
         .orderBy("cut")
-        .select("series", F.array(*marks).alias("marks"))
+        .select("series", *(f"cut.{key}" for key in plain_keys), F.array(*marks).alias("marks"))
         .take(MAX_SLICES)
     )
     if not cuts:
         return None
-    return _Cuts(
-        marks=[mark for cut in cuts for mark in cut.marks],
-        position_type=positions.schema,
-        applies=series_hash.isin(sorted({cut.series for cut in cuts})),
-    )
+    applies = series_hash.isin(sorted({cut.series for cut in cuts}))
+    for key in plain_keys:
+        # Unlike the hash, a filter on the key itself reaches the scan.
+        if None not in (values := {cut[key] for cut in cuts}):
+            applies &= F.col(key).isin(sorted(values))
+    return Cuts([mark for cut in cuts for mark in cut.marks], positions.schema, applies)
