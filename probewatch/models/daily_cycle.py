@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from probewatch.functions.integers import bit
 from probewatch.functions.times import DAY, hour_of_day, micros, micros_of_day
 from probewatch.operators.joins import join_by_probe
+from probewatch.operators.series import Series
 from probewatch.operators.trusted import trusted
 from probewatch.schema import PROBE, TEMP, TIME
 
@@ -47,13 +48,16 @@ def fit_daily_cycles(flagged: DataFrame, min_hours: int = 12) -> DataFrame:
 
 
 def count_cycle_outliers(
-    readings: DataFrame, curves: DataFrame, max_residual_c: float = 3.0
+    readings: DataFrame,
+    curves: DataFrame,
+    max_residual_c: float = 3.0,
+    series: Series | None = None,
 ) -> DataFrame:
     """Each curve with the number of its probe's temperatures, frozen ones too, far from it."""
     sine, cosine = _waves()
     expected = F.col("level_c") + F.col("sine_c") * sine + F.col("cosine_c") * cosine
     return (
-        join_by_probe(readings.where(F.col(TEMP).isNotNull()), curves)
+        join_by_probe(readings.where(F.col(TEMP).isNotNull()), curves, series)
         .groupBy(PROBE, "fit_rows", "level_c", "amplitude_c", "rmse_c")
         .agg(F.count_if(F.abs(F.col(TEMP) - expected) > max_residual_c).alias("outlier_rows"))
     )

@@ -2,21 +2,27 @@
 
 Rain and irrigation move a whole plot, so they cancel in a probe's difference from its plot's
 median. A healthy probe keeps that difference constant; a drifting one holds it and then moves
-away at a steady rate.
+away at a steady rate. A probe with too few plot-mates is compared with its farm or, failing that,
+with the fleet. These share its weather but not its irrigation, so that verdict is less certain.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from probewatch.functions.decimals import exact
 from probewatch.functions.times import days_between
-from probewatch.operators.joins import skew_safe_join
-from probewatch.operators.moisture import hourly_plot_medians
+from probewatch.operators.joins import skew_safe_join, union_all
+from probewatch.operators.moisture import hourly_medians, with_plot_medians
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_MOISTURE, PROBE, TIME
+from probewatch.storage.scratch import materialize
 
 # With fewer probes in a plot there is no telling which of them has moved.
 _MIN_PEERS = 3
 
+_PEERS_NEAREST_FIRST = ["plot", "farm", "fleet"]
+_BEND = ("drift_start", "hours_drifting", "drift_pct_per_day", "fit")
+
 
 def drift_change_points(
     readings: DataFrame,
@@ -26,51 +32,102 @@ def drift_change_points(
     min_fit: float = 0.8,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The probes that drift, with when it began, its rate and the correction now due.
+    """Every reporting probe's `status` and, if it drifts, since when, how fast and how far.
 
-    A probe is listed if a flat line that bends at `drift_start` explains at least `min_fit` of
+    A probe is 'drifting' if a flat line that bends at `drift_start` explains at least `min_fit` of
     the variance of its difference, and more than any single jump does; if `min_hours` follow the
     bend; and if the error has reached `min_error_pct`. Adding `correction_pct` restores the
-    reading of `last_hour`.
+    reading of `last_hour`. Other probes are 'steady', or 'unjudged' if they share no more than
+    `min_hours` with any peers. `compared_with` names the peers.
     """
-    hours = hourly_plot_medians(readings, probes, rules).where(F.col("peer_probes") >= _MIN_PEERS)
+    register = probes.select(PROBE, "plot_id", "farm_id")
+    hours = hourly_medians(readings, rules).join(register, PROBE, "left")
+    usual = F.round(F.avg("probe_median").over(Window.partitionBy(PROBE)), 2)
+    hours = materialize(hours.withColumn("above_usual", F.col("probe_median") - usual))
+
     rank = F.when(F.col("hours_drifting") >= min_hours, F.struct("fit", "drift_start"))
-    bend = F.struct("drift_start", "hours_drifting", "drift_pct_per_day", "fit")
     correction = -F.col("drift_pct_per_day") * days_between("drift_start", "last_hour")
-    return (
-        _try_every_hour(hours)
-        .groupBy(PROBE, "plot_id")
+    judged = (
+        _try_every_hour(_differences(hours, min_hours))
+        .groupBy(PROBE, "compared_with")
         .agg(
-            F.max_by(bend, rank).alias("best"),
+            F.max_by(F.struct(*_BEND), rank).alias("best"),
             F.max("jump_fit").alias("jump_fit"),
             F.max("drift_start").alias("last_hour"),
         )
-        .where(F.col("best.fit") >= F.greatest("jump_fit", F.lit(min_fit)))
-        .select(PROBE, "plot_id", "best.*", "last_hour")
+        .select("*", "best.*")
         .withColumn("correction_pct", correction)
-        .where(F.abs("correction_pct") >= min_error_pct)
+    )
+    bends = F.col("fit") >= F.greatest("jump_fit", F.lit(min_fit))
+    drifts = bends & (F.abs("correction_pct") >= min_error_pct)
+    status = F.when(drifts, "drifting").when(F.col("last_hour").isNotNull(), "steady")
+    reporting = readings.select(PROBE).distinct().join(register, PROBE, "left")
+    return reporting.join(judged, PROBE, "left").select(
+        PROBE,
+        "plot_id",
+        status.otherwise("unjudged").alias("status"),
+        "compared_with",
+        *(F.when(drifts, F.col(name)).alias(name) for name in (*_BEND, "correction_pct")),
+        "last_hour",
+    )
+
+
+def correct_drift(clean: DataFrame, drifts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add `corrected_moisture_pct`, with any drift taken back out, and the probe's `drift_status`.
+
+    The correction stops growing at the last hour that was judged, and at the possible range.
+    """
+    rates = drifts.select(PROBE, "status", "drift_start", "drift_pct_per_day", "last_hour")
+    days = F.greatest(days_between("drift_start", F.least(TIME, "last_hour")), F.lit(0.0))
+    corrected = F.col(CLEAN_MOISTURE) - F.coalesce(F.col("drift_pct_per_day") * days, F.lit(0.0))
+    possible = F.least(F.greatest(corrected, exact(rules.moisture_min)), exact(rules.moisture_max))
+    return skew_safe_join(clean, materialize(rates), [PROBE], "left").select(
+        *clean.columns,
+        F.when(corrected.isNotNull(), possible).alias("corrected_moisture_pct"),
+        F.coalesce("status", F.lit("unjudged")).alias("drift_status"),
+    )
+
+
+def _differences(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Each probe's hourly `difference` from the nearest peers that it shares enough hours with."""
+    in_plots = with_plot_medians(hours.dropna(subset="plot_id"))
+    levels = (
+        in_plots.withColumnRenamed("plot_median", "level"),
+        _with_common_course(hours.dropna(subset="farm_id"), "farm_id"),
+        _with_common_course(hours.withColumn("fleet", F.col(PROBE).isNotNull()), "fleet"),
+    )
+    difference = (F.col("probe_median") - F.col("level")).cast("double").alias("difference")
+    options = union_all(
+        rows.where(F.col("peer_probes") >= _MIN_PEERS).select(
+            PROBE, "hour_start", difference, F.lit(distance).alias("distance")
+        )
+        for distance, rows in enumerate(levels)
+    )
+    enough = F.count("*").over(Window.partitionBy(PROBE, "distance")) > min_hours
+    return (
+        options.withColumn("usable", F.when(enough, F.col("distance")))
+        .withColumn("nearest", F.min("usable").over(Window.partitionBy(PROBE)))
+        .where(F.col("distance") == F.col("nearest"))
+        .withColumn("compared_with", F.lit(_PEERS_NEAREST_FIRST)[F.col("distance")])
     )
 
 
-def correct_drift(clean: DataFrame, drifts: DataFrame) -> DataFrame:
-    """Add `corrected_moisture_pct`: the clean moisture with any drift taken back out."""
-    rates = drifts.select(PROBE, "drift_start", "drift_pct_per_day")
-    error = F.col("drift_pct_per_day") * F.greatest(days_between("drift_start", TIME), F.lit(0.0))
-    corrected = F.col(CLEAN_MOISTURE) - F.coalesce(error, F.lit(0.0))
-    return skew_safe_join(clean, rates, [PROBE], "left").select(
-        *clean.columns, corrected.alias("corrected_moisture_pct")
+def _with_common_course(hours: DataFrame, peers: str) -> DataFrame:
+    """Add `level`: how much wetter than usual the typical peer is, whatever its soil."""
+    course = hours.groupBy(peers, "hour_start").agg(
+        F.count("*").alias("peer_probes"), F.median("above_usual").alias("level")
     )
+    return skew_safe_join(hours, course, [peers, "hour_start"])
 
 
 def _try_every_hour(hours: DataFrame) -> DataFrame:
     """Fit a bend and a jump at each hour, both in closed form from sums over the later hours."""
     history = Window.partitionBy(PROBE)
     from_here_on = history.orderBy(F.desc("hour_start"))
-    difference = (F.col("probe_median") - F.col("plot_median")).cast("double")
-    t, y, size = F.col("t"), F.col("y"), F.col("size")
+    difference, t, y, size = map(F.col, ("difference", "t", "y", "size"))
     centred = hours.select(
         PROBE,
-        "plot_id",
+        "compared_with",
         "hour_start",
         days_between(F.max("hour_start").over(history), "hour_start").alias("t"),
         (difference - F.avg(difference).over(history)).alias("y"),
@@ -86,7 +143,7 @@ def _try_every_hour(hours: DataFrame) -> DataFrame:
     spread_jump, spread_y = later - later * later / size, F.col("variance") * size
     return centred.select(
         PROBE,
-        "plot_id",
+        "compared_with",
         F.col("hour_start").alias("drift_start"),
         (later - 1).alias("hours_drifting"),
         F.try_divide(sum_xy, spread_x).alias("drift_pct_per_day"),

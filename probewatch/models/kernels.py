@@ -1,11 +1,10 @@
-"""The only Python that runs on executors: two iterations over groups of bounded size."""
+"""The models' only Python that runs on executors: an iteration over histograms of bounded size."""
 
 import math
 import sys
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -13,9 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLIPPED_SCHEMA = "kept bigint, removed bigint, rounds int, low bigint, high bigint, mean double"
-OFFSET_SCHEMA = (
-    "probe_id bigint, plot_id bigint, hours_used bigint, group_probes bigint, offset_c double"
-)
 
 
 def clip_histograms(values: pd.Series, counts: pd.Series, sigmas: pd.Series) -> pd.DataFrame:
@@ -41,30 +37,3 @@ def _clip(values: list[int], counts: list[int], sigmas: int) -> tuple:
         if kept == (start, stop):
             return n, moments[0][-1] - n, rounds, values[start], values[stop - 1], total / n
         (start, stop), rounds = kept, rounds + 1
-
-
-def solve_plot_offsets(means: pd.DataFrame) -> pd.DataFrame:
-    """Solve one plot's offsets directly, after eliminating the levels of its hours."""
-    probes, row = np.unique(means["probe_id"], return_inverse=True)
-    hours, column = np.unique(means["hour"], return_inverse=True)
-    present = np.zeros((len(probes), len(hours)))
-    present[row, column] = 1
-    hours_used, probes_in_hour = present.sum(axis=1), present.sum(axis=0)
-
-    hour_means = np.bincount(column, means["value"]) / probes_in_hour
-    excess = np.bincount(row, means["value"] - hour_means[column])
-    overlap = (present / probes_in_hour) @ present.T
-    same_group = overlap > 0
-    for _ in range(len(probes).bit_length()):
-        same_group = same_group @ same_group
-    # Adding the groups' indicator makes the system regular, and each group's offsets sum to zero.
-    offsets = np.linalg.solve(np.diag(hours_used) - overlap + same_group, excess)
-    return pd.DataFrame(
-        {
-            "probe_id": probes,
-            "plot_id": means["plot_id"].iloc[0],
-            "hours_used": hours_used.astype("int64"),
-            "group_probes": same_group.sum(axis=1),
-            "offset_c": offsets,
-        }
-    )

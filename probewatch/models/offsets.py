@@ -5,17 +5,16 @@ of its probe, by least squares. Comparing plain averages would instead blame a p
 been offline at night.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.functions.decimals import exact_mean
 from probewatch.functions.times import HOUR, period_no
-from probewatch.models import kernels
 from probewatch.operators.components import connected_components
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.trusted import trusted
 from probewatch.schema import PROBE, TEMP, TIME
-from probewatch.storage.scratch import materialize
+from probewatch.storage.scratch import RollingTable, materialize
 
 _PLOT_HOUR = ["plot_id", "hour"]
 
@@ -23,28 +22,19 @@ _PLOT_HOUR = ["plot_id", "hour"]
 _TOLERANCE_C = 1e-9
 
 
-def probe_offsets(flagged: DataFrame, probes: DataFrame, max_direct: int = 200) -> DataFrame:
+def probe_offsets(flagged: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probe's temperature offset from its plot.
 
     Probes that share hours, directly or through others, form a group whose offsets sum to zero.
-    A plot of up to `max_direct` probes is solved in one task. Larger plots are never gathered,
-    and are solved by an iteration of joins instead.
+    All plots are solved side by side by an iteration of joins, so none is ever gathered.
     """
-    members = probes.where(F.col("plot_id").isNotNull()).select(PROBE, "plot_id")
-    sizes = members.groupBy("plot_id").agg((F.count("*") > max_direct).alias("large"))
     means = materialize(
         flagged.where(trusted(TEMP).isNotNull())
         .groupBy(PROBE, period_no(TIME, HOUR).alias("hour"))
         .agg(exact_mean(F.col(TEMP)).alias("value"))
-        .join(skew_safe_join(members, sizes, ["plot_id"]), PROBE)
+        .join(probes.where(F.col("plot_id").isNotNull()).select(PROBE, "plot_id"), PROBE)
     )
-    small, large = means.where(~F.col("large")), means.where(F.col("large"))
-    offsets = small.groupBy("plot_id").applyInPandas(
-        kernels.solve_plot_offsets, kernels.OFFSET_SCHEMA
-    )
-    if large.isEmpty():
-        return offsets
-    return offsets.unionByName(_centre_groups(_conjugate_gradients(large), large))
+    return _centre_groups(_conjugate_gradients(means), means)
 
 
 def _excess_over_hours(cells: DataFrame) -> DataFrame:
@@ -62,32 +52,45 @@ def _excess_over_hours(cells: DataFrame) -> DataFrame:
 
 def _conjugate_gradients(means: DataFrame) -> DataFrame:
     """Find offsets with the same excess as the means, preconditioned by each probe's hours."""
-    residual, direction = F.col("residual"), F.col("direction")
-    correction = residual / F.col("hours_used")
+    progress = RollingTable()
+    start = {
+        "offset_c": F.lit(0.0),
+        "direction": F.col("residual") / F.col("hours_used"),
+        "moving": F.lit(True),
+    }
+    residuals = _excess_over_hours(means).withColumnRenamed("excess", "residual")
+    state = progress.save(residuals.withColumns(start))
+    while not (moving := state.where("moving")).isEmpty():
+        directions = moving.select(PROBE, F.col("direction").alias("value"))
+        effect = _excess_over_hours(means.drop("value").join(directions, PROBE))
+        stepped = _step(moving.join(effect.select(PROBE, "excess"), PROBE))
+        state = progress.save(state.where("NOT moving").unionByName(stepped.select(state.columns)))
+    return state
 
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0]
 
-    state = materialize(
-        _excess_over_hours(means)
-        .withColumnRenamed("excess", "residual")
-        .withColumns({"offset_c": F.lit(0.0), "direction": correction})
+def _step(state: DataFrame) -> DataFrame:
+    """Move each plot along its direction by a step of its own, and stop those that have settled."""
+    residual, direction, excess = F.col("residual"), F.col("direction"), F.col("excess")
+    hours, error = F.col("hours_used"), F.col("error")
+    plots = state.groupBy("plot_id").agg(
+        F.sum(residual * residual / hours).alias("error"),
+        F.sum(direction * excess).alias("curvature"),
+        F.sum(residual * excess / hours).alias("overlap"),
+        F.sum(excess * excess / hours).alias("effect"),
+        (F.sum(hours) * _TOLERANCE_C**2).alias("good_enough"),
+    )
+    moving = (error > F.col("good_enough")) & (F.col("curvature") > 0)
+    step = F.when(moving, error / F.col("curvature")).otherwise(0.0)
+    error_left = error - 2 * step * F.col("overlap") + step * step * F.col("effect")
+    left = residual - step * excess
+    return skew_safe_join(state, plots, ["plot_id"]).withColumns(
+        {
+            "offset_c": F.col("offset_c") + step * direction,
+            "residual": left,
+            "direction": left / hours + F.try_divide(error_left, error) * direction,
+            "moving": moving,
+        }
     )
-    good_enough = _TOLERANCE_C**2 * total(state, F.col("hours_used"))
-    error = total(state, residual * correction)
-    while error > good_enough:
-        trial = means.drop("value").join(state.select(PROBE, direction.alias("value")), PROBE)
-        state = materialize(state.join(_excess_over_hours(trial).select(PROBE, "excess"), PROBE))
-        step = error / total(state, direction * F.col("excess"))
-        state = state.withColumns(
-            {
-                "offset_c": F.col("offset_c") + step * direction,
-                "residual": residual - step * F.col("excess"),
-            }
-        ).drop("excess")
-        previous, error = error, total(state, residual * correction)
-        state = state.withColumn("direction", correction + error / previous * direction)
-    return state
 
 
 def _centre_groups(offsets: DataFrame, means: DataFrame) -> DataFrame:

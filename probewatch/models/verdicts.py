@@ -15,9 +15,6 @@ from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_MOISTURE, MOISTURE, PROBE, TIME
 from probewatch.storage.scratch import materialize
 
-# Verdicts are free text. The model's classes are the commonest, which bounds its size.
-_MAX_CLASSES = 50
-
 # One labelled inspection in this many, the latest, is kept back for testing.
 _TEST_ONE_IN = 5
 
@@ -28,18 +25,18 @@ def classify_inspections(
     """Predict a verdict for every inspection that holds readings.
 
     `split` is 'open' without a verdict, 'test' for the latest fifth of the others, and 'train'
-    for the rest. Only training verdicts are learnt from; notes are not read.
+    for the rest. Every training verdict is a class, however rare; notes are not read.
     """
     examples, features = _describe_windows(readings, inspections, rules)
     examples = _assign_splits(materialize(examples))
     training = examples.where(F.col("split") == "train")
     ranked = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in ranked.take(_MAX_CLASSES)]
+    classes = [row.label for row in ranked.collect()]
     names = F.lit(classes).cast("array<string>")
 
     if len(classes) > 1:
         numbered = training.withColumn("y", F.array_position(names, F.col("label")) - 1)
-        scored = fit_logistic(numbered.where(F.col("y") >= 0), features, "y").transform(examples)
+        scored = fit_logistic(numbered, features, "y").transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
     predicted = F.get(names, F.col("prediction").cast("int"))

@@ -73,8 +73,7 @@ def test_a_value_at_exactly_three_deviations_stays(spark):
     assert sorted(tuples(limits.select("probe_id", "removed_rows"))) == [(1, 0), (2, 1)]
 
 
-@pytest.mark.parametrize("max_direct", [200, 2])
-def test_offsets_equal_least_squares(spark, max_direct):
+def test_offsets_equal_least_squares(spark):
     # Plot 1 holds a chain of four probes, a pair in other hours, and a lone probe.
     hours = {1: (0, 6), 2: (4, 9), 3: (8, 14), 4: (13, 15), 5: (20, 24), 6: (22, 25), 7: (30, 33)}
     hours |= {8: (0, 5), 9: (3, 8)}
@@ -87,7 +86,7 @@ def test_offsets_equal_least_squares(spark, max_direct):
     }
     rows = readings(spark, [(p, at(60 * hour), 30, temp, 4) for (p, hour), temp in means.items()])
     register = frame(spark, "probes", [(probe, 1, plot) for probe, plot in plots.items()])
-    found = sorted(tuples(probe_offsets(apply_rules(rows), register, max_direct)))
+    found = sorted(tuples(probe_offsets(apply_rules(rows), register)))
 
     expected = []
     for group in ([1, 2, 3, 4], [5, 6], [7], [8, 9]):
@@ -102,6 +101,16 @@ def test_offsets_equal_least_squares(spark, max_direct):
     assert found == expected
 
 
+def test_large_plots_recover_their_offsets(spark):
+    plots = {probe: 1 + (probe >= 200) for probe in range(401)}
+    seen = [(probe, probe % 2 + step) for probe in plots for step in range(3)]
+    rows = readings(spark, [(p, at(60 * hour), 30, hour + p / 100, 4) for p, hour in seen])
+    register = frame(spark, "probes", [(probe, 1, plot) for probe, plot in plots.items()])
+    found = {row[0]: row[-1] for row in tuples(probe_offsets(apply_rules(rows), register))}
+    expected = {probe: (probe - (99.5, 300)[plot - 1]) / 100 for probe, plot in plots.items()}
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_daily_cycle_equals_least_squares(spark, any_dir):
     expected = []
     for probe, rows in flagged_rows(any_dir).dropna(subset="raw_temp_c").groupby("probe_id"):
@@ -199,6 +208,14 @@ def test_open_inspections_get_one_of_the_learnt_verdicts(spark, verdicts, propos
     assert [row[-1] for row in sorted(tuples(found))] == proposed
 
 
+def test_the_rarest_of_many_verdicts_is_learnt(spark):
+    rows = readings(spark, [(1, at(0), 30, 5, 4), (2, at(0), None, None, 2.5)])
+    verdicts = [(2, "power")] * 5 + [(1, f"remark {n % 50}") for n in range(400)] + [(2, None)]
+    windows = [(n, probe, at(0), at(0), verdict) for n, (probe, verdict) in enumerate(verdicts)]
+    found = classify_inspections(rows, frame(spark, "inspections", windows))
+    assert tuples(found.where("split = 'open'").select("predicted")) == [("power",)]
+
+
 def test_classifier_beats_the_commonest_label_without_seeing_test_labels(spark, sample_dir):
     result = learning.fault_classifier(spark, sample_dir)
     inspections = read_table(spark, sample_dir, "inspections")
@@ -290,7 +307,7 @@ def test_drift_is_told_from_irrigation_and_from_a_jump(spark):
 
     rows = readings(spark, irrigated_plot(error))
     drifts = drift_change_points(rows, one_plot(spark))
-    (drift,) = to_pandas(drifts).itertuples()
+    (drift,) = to_pandas(drifts.where("status = 'drifting'")).itertuples()
     assert drift.probe_id == 0
     assert abs(drift.drift_start - at(60 * 50)) <= timedelta(hours=2)
     assert drift.drift_pct_per_day == pytest.approx(-3, abs=0.1)
@@ -301,6 +318,29 @@ def test_drift_is_told_from_irrigation_and_from_a_jump(spark):
     assert [by_time[at(60 * hour)] for hour in (24, 96)] == pytest.approx([39, 39], abs=0.4)
 
 
+def test_every_probe_gets_a_drift_status_and_possible_moisture(spark):
+    def error(probe, hour):
+        return -3 * max(hour - 50, 0) / 24 * (probe in (6, 8))
+
+    stray = [(20, at(0), 30, 10, 4), (21, at(0), None, 10, 4)]
+    rows = readings(spark, [*irrigated_plot(error, probes=9), *stray])
+    register = frame(spark, "probes", [(probe, 1, 1 + probe // 6) for probe in range(8)])
+    drifts = drift_change_points(rows, register)
+    found = {row[0]: row[1:] for row in tuples(drifts.select("probe_id", "status", "compared_with"))}
+    assert found == {
+        **dict.fromkeys(range(6), ("steady", "plot")),
+        6: ("drifting", "farm"),
+        7: ("steady", "farm"),
+        8: ("drifting", "fleet"),
+        **dict.fromkeys((20, 21), ("unjudged", None)),
+    }
+
+    later = [(8, at(60 * 119), 99, 10, 4), (8, at(60 * 900), 30, 10, 4), (30, at(0), 30, 10, 4)]
+    corrected = sorted(tuples(correct_drift(clean_range(readings(spark, later)), drifts)))
+    assert [row[-2] for row in corrected] == pytest.approx([100, 30 - error(8, 119), 30], abs=0.9)
+    assert [row[-1] for row in corrected] == ["drifting", "drifting", "unjudged"]
+
+
 def test_unknown_faults_stand_out_and_known_ones_do_not(spark):
     random, rows = Random(1), []
     for probe in range(30):
