@@ -6,25 +6,24 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.errors import DataQualityError
-from probewatch.operators.cleaning import apply_rules
 from probewatch.operators.fleet import sensor_health
 from probewatch.plans.backfill import DailyReport
 from probewatch.plans.gate import publish_passing_days
 from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.investigation import investigate
 from probewatch.plans.load import OnBadLine, csv_load
-from probewatch.plans.reporting import rebuild_from_csv, write_qa_reports
+from probewatch.plans.reporting import rebuild_from_csv, refresh_from_csv, write_qa_reports
 from probewatch.queries import catalog
 from probewatch.rules import Rules
 from probewatch.session import build_session
 from probewatch.sources.staging import StagingTable
-from probewatch.storage.formats import write_parquet
+from probewatch.storage.formats import CSV_OPTIONS, write_parquet
 from probewatch.storage.store import publish
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -55,9 +54,34 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     staging.ledger().groupBy("status").agg(F.count("*").alias("files"), *lines).show()
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Append the new logger files to staging, and bring both quality reports up to date."""
+    staging, policy = StagingTable(spark, args.staging), OnBadLine(args.on_bad_line)
+    refresh_from_csv(staging, args.landing, args.output, _rules(args), policy).overall.show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge staging's small files, and list those that it no longer needs."""
+    print(*_staging(spark, args).compact(), sep="\n")
+
+
+def _slice(spark: SparkSession, args: Namespace) -> None:
+    """Show one probe's clean view between two instants, in time order."""
+    rows = _staging(spark, args).time_slice(args.probe, args.start, args.end, _rules(args))
+    print(",".join(rows.columns))
+    for (line,) in rows.select(F.to_csv(F.struct("*"), CSV_OPTIONS)).toLocalIterator():
+        print(line)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL statement on the clean views that are stored with staging."""
+    _staging(spark, args)
+    spark.sql(args.statement).show(truncate=False)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the overall and the per-probe quality report."""
-    write_qa_reports(apply_rules(_staged(spark, args), _rules(args)), args.output).overall.show()
+    write_qa_reports(_staging(spark, args).flagged(_rules(args)), args.output).overall.show()
 
 
 def _investigate(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +106,7 @@ def _gate(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored clean table up to date with staging."""
-    IncrementalCleanTable(spark, args.output, _rules(args)).update(_staged(spark, args))
+    IncrementalCleanTable(spark, args.output, _rules(args)).catch_up(_staged(spark, args))
 
 
 def _health(spark: SparkSession, args: Namespace) -> None:
@@ -101,11 +125,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
+def _staging(spark: SparkSession, args: Namespace) -> StagingTable:
     staging = StagingTable(spark, args.staging)
     if not staging.exists():
         raise SystemExit(f"error: {args.staging} holds no staging table")
-    return staging.scan()
+    return staging
+
+
+def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _staging(spark, args).scan()
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _rules(args: Namespace) -> Rules:
@@ -147,10 +180,18 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_rebuild, ["landing", "output"], limits, loading)
     add(_load, ["landing", "staging"], loading)
+    add(_update, ["landing", "staging", "output"], limits, loading)
+    add(_compact, ["staging"])
+    add(_sql, ["staging", "statement"])
     for command in (_report, _investigate, _gate, _refresh):
         add(command, ["staging", "output"], limits)
     add(_health, ["staging", "probes", "output"], limits)
 
+    time_slice = add(_slice, ["staging"], limits)
+    time_slice.add_argument("probe", type=int)
+    for bound in ("start", "end"):
+        time_slice.add_argument(bound, type=_instant, help="an ISO time, UTC without an offset")
+
     backfill = add(_backfill, ["staging", "output"], limits)
     backfill.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)

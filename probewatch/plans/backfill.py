@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_rules
-from probewatch.operators.context import count_by_day, distinct_days, with_context
+from probewatch.operators.context import day_span, distinct_days, with_margins
 from probewatch.operators.reports import qa_counts_by
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import PROBE, TIME
-from probewatch.storage.scratch import materialize, scratch_scope
-from probewatch.storage.store import VERSION, Store
+from probewatch.storage.scratch import scratch_scope
+from probewatch.storage.store import Store
 
 _TABLE = "daily_qa"
 
@@ -42,15 +42,14 @@ class DailyReport:
 
         With `only_missing`, finished days are skipped, which resumes a stopped backfill.
         """
-        dated = readings.withColumn("day", utc_day(TIME))
-        day_counts = materialize(count_by_day(dated))
-        reported, finished = set(distinct_days(day_counts)), self.finished_days()
+        in_range = readings.where(F.col(TIME).between(*day_span(first_day, last_day)))
+        reported, finished = set(distinct_days(in_range, utc_day(TIME))), self.finished_days()
         candidates = reported - finished if only_missing else reported | finished
         days = sorted(day for day in candidates if first_day <= day <= last_day)
         for start in range(0, len(days), days_per_commit):
-            self._fill(dated, day_counts, days[start : start + days_per_commit])
+            self._fill(readings, days[start : start + days_per_commit])
         if not self.store.snapshot().versions(_TABLE):
-            self._fill(dated, day_counts, days=[])
+            self._fill(readings, days=[])
         return days
 
     def finished_days(self) -> set[date]:
@@ -59,20 +58,16 @@ class DailyReport:
 
     def read(self) -> DataFrame:
         """Each day's rows from its latest run."""
-        snapshot = self.store.snapshot()
-        rows = snapshot.read(_TABLE, with_version=True)
-        latest = [f"{day}/{version}" for day, version in snapshot.state["days"].items()]
-        return rows.where(F.concat_ws("/", "day", VERSION).isin(latest)).drop(VERSION)
+        return self.store.read(_TABLE)
 
     @scratch_scope()
-    def _fill(self, dated: DataFrame, day_counts: DataFrame, days: Sequence[date]) -> None:
-        chosen = F.col("day").isin(days)
-        reach = self.rules.frozen_run_rows - 1
-        nearby = materialize(with_context(dated, day_counts.withColumn("wanted", chosen), reach))
-        report = qa_counts_by(apply_rules(nearby, self.rules).where(chosen), ["day", PROBE])
+    def _fill(self, readings: DataFrame, days: Sequence[date]) -> None:
+        nearby, reach = readings.limit(0), self.rules.frozen_run_rows - 1
+        if days:
+            nearby = with_margins(readings, *day_span(days[0], days[-1]), reach)
+        flagged = apply_rules(nearby, self.rules).withColumn("day", utc_day(TIME))
+        report = qa_counts_by(flagged.where(F.col("day").isin(days)), ["day", PROBE])
         with self.store.commit() as commit:
-            commit.append(_TABLE, report, partition_by=["day"])
-            version = commit.versions(_TABLE)[-1]
-            written_by = commit.state.setdefault("days", {})
-            written_by.update({day.isoformat(): version for day in days})
-            commit.keep_versions(_TABLE, {version, *written_by.values()})
+            commit.replace_days(_TABLE, report, days)
+            finished = {*commit.state.get("days", ()), *map(date.isoformat, days)}
+            commit.state["days"] = sorted(finished)

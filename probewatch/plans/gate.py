@@ -17,7 +17,7 @@ from probewatch.operators.runs import starts_run
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import CLEAN_VIEW_COLUMNS, TIME
-from probewatch.storage.scratch import materialize, scratch_scope
+from probewatch.storage.scratch import scratch_scope
 from probewatch.storage.store import Store
 
 # The share of a day's readings that may fail each test.
@@ -41,16 +41,19 @@ def publish_passing_days(
     """Split the clean view by UTC day into `published` and `held_back`, and return the tests.
 
     A reading is 'repeated' if one loaded earlier has its probe and time. The two tables and
-    `test_results` appear together, and only if the two hold as many rows as went in.
+    `test_results` appear together, and only if the two hold as many rows as went in. Each
+    reading is written once, to the folder of its day, and the manifest gives each folder to a table.
     """
-    flagged = materialize(_flag(readings, rules).withColumn("day", utc_day(TIME)))
+    dated = _flag(readings, rules).withColumn("day", utc_day(TIME))
+    columns = dict.fromkeys([*CLEAN_VIEW_COLUMNS, *_TEST_FLAGS.values(), "day"])
     with Store(readings.sparkSession, path).commit() as commit:
+        commit.clear()
+        flagged = commit.replace_days("flagged", dated.select(*columns))
         results = commit.replace("test_results", _test_days(flagged, allowed_shares))
-        passing = F.col("day").isin(distinct_days(results.where("published")))
-        stored = sum(
-            commit.replace(name, flagged.where(belongs).select(*CLEAN_VIEW_COLUMNS)).count()
-            for name, belongs in (("published", passing), ("held_back", ~passing))
-        )
+        stored = 0
+        for name, passes in (("published", True), ("held_back", False)):
+            days = distinct_days(results.where(F.col("published") == passes))
+            stored += commit.select_days(name, "flagged", days, CLEAN_VIEW_COLUMNS).count()
         if stored != (expected := readings.count()):
             raise ReconciliationError(f"{expected} readings gave {stored} rows")
         return results

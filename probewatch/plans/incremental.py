@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules, mark_frozen
-from probewatch.operators.context import count_by_day, with_context
+from probewatch.operators.context import BY_PROBE, count_by_day, near_probes_of, with_context
 from probewatch.operators.runs import frozen_flag
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
@@ -17,8 +17,8 @@ from probewatch.storage.store import Commit, Store
 IS_NEW = "is_new"
 
 _CLEAN_COLUMNS = (INGESTION_ID, *CLEAN_VIEW_COLUMNS)
-_CLEAN = KeyedTable("clean", [INGESTION_ID], partition_by=["day"], compact_after=None)
-_DAY_COUNTS = KeyedTable("day_counts", [PROBE, "day"])
+_CLEAN = KeyedTable("clean", [INGESTION_ID], ["day"], BY_PROBE, compact_after=None)
+_DAY_COUNTS = KeyedTable("day_counts", [PROBE, "day"], sort_by=[PROBE])
 
 
 def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach: int) -> DataFrame:
@@ -27,9 +27,10 @@ def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach
     Both need a `day` column. The batch is added to the counts per probe and day that `commit`
     keeps for this purpose, so every batch of the history must pass through here once.
     """
-    arrived = count_by_day(batch)
-    day_counts = _add_counts(_DAY_COUNTS.read_or_empty(commit, like=arrived), arrived)
-    nearby = with_context(history, day_counts, reach)
+    arrived = materialize(count_by_day(batch))
+    touched = near_probes_of(arrived)
+    day_counts = _add_counts(_DAY_COUNTS.read_or_empty(commit, arrived, touched), arrived)
+    nearby = with_context(history.where(touched), day_counts, reach)
     _DAY_COUNTS.upsert(commit, day_counts.where("wanted").drop("wanted"))
     return materialize(
         batch.withColumn(IS_NEW, F.lit(True)).unionByName(
@@ -41,9 +42,9 @@ def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach
 class IncrementalCleanTable:
     """The clean view as a stored table that is brought up to date one batch at a time.
 
-    An update reads only the days around the new readings, and writes only those readings and
-    the earlier ones whose frozen flag changes. After changing the rules or resetting staging,
-    start a new table.
+    An update reads only the probes and days around the new readings, and writes only those
+    readings and the earlier ones whose frozen flag changes. After changing the rules or resetting
+    staging, start a new table.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -52,19 +53,30 @@ class IncrementalCleanTable:
 
     @scratch_scope()
     def update(self, readings: DataFrame) -> None:
-        """Take in the readings whose ingestion id is above every id taken in so far.
-
-        Replaying a batch therefore changes nothing, and passing all of staging catches up.
-        """
+        """Take in the readings whose id the table lacks, however low. A replay changes nothing."""
         last_id = self.store.snapshot().state.get("last_id")
-        fresh = readings if last_id is None else readings.where(F.col(INGESTION_ID) > last_id)
-        highest = fresh.agg(F.max(INGESTION_ID)).first()[0]
-        if highest is None and last_id is not None:
-            return
+        lowest, highest = readings.agg(F.min(INGESTION_ID), F.max(INGESTION_ID)).first()
+        if last_id is not None:
+            if lowest is None:
+                return
+            if lowest <= last_id:
+                stored = self.store.snapshot().read(_CLEAN.name, F.col(INGESTION_ID) >= lowest)
+                readings = materialize(readings.join(stored, INGESTION_ID, "left_anti"))
+                if readings.isEmpty():
+                    return
+            highest = max(highest, last_id)
         with self.store.commit() as commit:
-            _CLEAN.upsert(commit, self._changed_rows(commit, fresh))
+            changed = materialize(self._changed_rows(commit, readings))
+            _CLEAN.insert(commit, changed.where(IS_NEW).drop(IS_NEW))
+            if not (revised := changed.where(~F.col(IS_NEW)).drop(IS_NEW)).isEmpty():
+                _CLEAN.upsert(commit, revised)
             commit.state["last_id"] = highest
 
+    def catch_up(self, staged: DataFrame) -> None:
+        """Take in what staging has gained. Its ids only grow, so its older rows are not read."""
+        last_id = self.store.snapshot().state.get("last_id")
+        self.update(staged if last_id is None else staged.where(F.col(INGESTION_ID) > last_id))
+
     def read(self) -> DataFrame:
         """One row per reading, as if the rules had been applied to all of them at once."""
         return _CLEAN.read(self.store.snapshot()).select(*_CLEAN_COLUMNS)
@@ -91,7 +103,7 @@ class IncrementalCleanTable:
 
         revised = F.col("near_new") & (F.col(FROZEN) != F.col("was_frozen"))
         judged = Series.of(rows, reach=reach).look_around(rows, judge)
-        return judged.where(F.col(IS_NEW) | revised).select(batch.columns)
+        return judged.where(F.col(IS_NEW) | revised).select(*batch.columns, IS_NEW)
 
 
 def frozen_flag_revisions(

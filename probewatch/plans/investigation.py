@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.flags import low_battery
 from probewatch.operators import diagnostics
-from probewatch.operators.cleaning import dropout_flag
+from probewatch.operators.cleaning import apply_row_rules
 from probewatch.operators.flatlines import episode_rows, frozen_transitions
 from probewatch.operators.joins import union_all
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import DROPOUT, PROBE, SERIES_ORDER, TEMP, TIME
+from probewatch.schema import DROPOUT, FROZEN, INVALID, PROBE, TIME
 from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Store
 
@@ -19,14 +20,15 @@ def investigate(readings: DataFrame, path: str, rules: Rules = DEFAULT_RULES) ->
 
     Returns one row per probe and finding, with the number and time span of its readings.
     """
-    dropouts = materialize(dropout_flag(readings, threshold=rules.low_battery_v).where(DROPOUT))
-    frozen = materialize(episode_rows(readings.select(PROBE, *SERIES_ORDER, TEMP), rules))
+    suspect = F.col(INVALID) | low_battery(rules)
+    notable = materialize(episode_rows(apply_row_rules(readings, rules), rules, also=suspect))
+    dropouts, frozen = notable.where(DROPOUT), notable.where(FROZEN)
     checks = {
         "range_violations": diagnostics.range_violations(
-            readings, lo=rules.moisture_min, hi=rules.moisture_max
+            notable, lo=rules.moisture_min, hi=rules.moisture_max
         ),
         "low_battery_summary": diagnostics.low_battery_summary(
-            readings, threshold=rules.low_battery_v
+            notable, threshold=rules.low_battery_v
         ),
         "flagged_sample": diagnostics.flagged_sample(dropouts),
         "repeated_values": diagnostics.repeated_values(readings, min_count=rules.frozen_run_rows),

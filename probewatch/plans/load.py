@@ -4,16 +4,17 @@ import logging
 from enum import Enum
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from probewatch.errors import RefusedFileError
 from probewatch.operators.joins import skew_safe_join
 from probewatch.operators.lines import is_data_line, is_good_line, mark_headers, typed_coercion
-from probewatch.operators.series import Series, number_rows, running_sum
+from probewatch.operators.series import Series, number_rows, rows_per_task, running_sum
 from probewatch.schema import INGESTION_ID
 from probewatch.sources.logger_files import (
     delivered_name,
+    lines_of_files,
     list_files,
     number_lines,
     only_files,
@@ -26,6 +27,9 @@ _LOG = logging.getLogger(__name__)
 
 _FILE_ORDER = ("file_id", "file_name")
 
+# Up to this many waiting files are picked by name, so that the others are not even opened.
+MAX_NAMED_FILES = 5_000
+
 
 class OnBadLine(Enum):
     """What a load does about a line that does not convert."""
@@ -39,21 +43,26 @@ def csv_load(
     staging: StagingTable,
     folder: str,
     on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE,
-    files_per_commit: int = 5_000,
+    files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> None:
     """Load the files of a landing folder that the ledger does not list yet.
 
-    Rows and ledger entries are committed together, `files_per_commit` files at a time. A load
-    that crashed, or that stopped after `max_commits`, is resumed by running it again.
+    Rows and ledger entries are committed together: all at once, or `files_per_commit` files at a
+    time. A load that crashed, or that stopped after `max_commits`, is resumed by running it again.
     """
     files, text = list_files(staging.spark, folder), scan_text(staging.spark, folder)
+    if not files_per_commit and not staging.exists():
+        return load_text(staging, text, on_bad_line)
+    most = files_per_commit or MAX_NAMED_FILES
     for _ in islice(count(), max_commits):
-        waiting = files.join(staging.ledger(), "file_name", "left_anti").orderBy(*_FILE_ORDER)
-        chosen = waiting.take(files_per_commit)
+        waiting = files.join(staging.ledger(), "file_name", "left_anti")
+        chosen = waiting.orderBy(*_FILE_ORDER).take(most + 1)
+        if len(chosen) > most and not files_per_commit:
+            return load_text(staging, lines_of_files(text, waiting), on_bad_line)
         if chosen:
-            load_text(staging, only_files(text, chosen), on_bad_line)
-        if len(chosen) < files_per_commit:
+            load_text(staging, only_files(text, chosen[:most]), on_bad_line)
+        if len(chosen) <= most:
             return
 
 
@@ -84,12 +93,21 @@ def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLin
     files = materialize(
         _judge_files(parsed, on_bad_line).join(staging.ledger(), "file_name", "left_anti")
     )
-    _report_refusals(files, on_bad_line)
-    ledger = materialize(_reserve_ids(files, staging.next_id()))
+    refused = F.col("status") == "refused"
+    interrupted = (F.col("data_lines") > F.col("bad_lines")) & F.col("unbroken_from").isNull()
+    file_count, refusals, first_refused, to_renumber = files.agg(
+        F.count("*"),
+        F.count_if(refused),
+        F.min(F.when(refused, F.struct(*_FILE_ORDER, "first_bad_line"))),
+        F.count_if(~refused & interrupted),
+    ).first()
+    if refusals:
+        _report_refusals(refusals, first_refused, on_bad_line)
+    ledger = materialize(_reserve_ids(files, file_count, staging.next_id()))
 
     loaded = ledger.where("status = 'loaded'").select("file_name", "first_id", "unbroken_from")
     lines = skew_safe_join(parsed.where(is_data_line()), loaded, ["file_name"])
-    rows = _number_within_files(lines.where(is_good_line())).withColumn(
+    rows = _number_within_files(lines.where(is_good_line()), to_renumber > 0).withColumn(
         INGESTION_ID, F.col("first_id") + F.col("row_no") - 1
     )
     set_aside = on_bad_line is OnBadLine.QUARANTINE_LINE
@@ -114,33 +132,30 @@ def _judge_files(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
     )
 
 
-def _report_refusals(files: DataFrame, on_bad_line: OnBadLine) -> None:
-    refused, first = (
-        files.where(F.col("status") == "refused")
-        .agg(F.count("*"), F.min(F.struct(*_FILE_ORDER, "first_bad_line")))
-        .first()
-    )
-    if not refused:
-        return
+def _report_refusals(refused: int, first: Row, on_bad_line: OnBadLine) -> None:
     problem = f"{refused} file(s) have bad lines, first {first.file_name}:{first.first_bad_line}"
     if on_bad_line is OnBadLine.FAIL:
         raise RefusedFileError(problem)
     _LOG.warning("%s; the ledger lists each refused file", problem)
 
 
-def _reserve_ids(files: DataFrame, start: int) -> DataFrame:
+def _reserve_ids(files: DataFrame, file_count: int, start: int) -> DataFrame:
     """Give each file that loads rows a block of consecutive ids, in file order."""
     rows = F.when(F.col("status") == "loaded", F.col("data_lines") - F.col("bad_lines"))
     last_id = F.when(rows > 0, F.col("rows_so_far") + (start - 1))
-    in_order = Series.of(files, keys=(), order=_FILE_ORDER)
+    in_order = Series(keys=(), order=_FILE_ORDER)
+    if file_count > rows_per_task(files.sparkSession, file_count):
+        in_order = Series.of(files, keys=(), order=_FILE_ORDER)
     return in_order.accumulate(in_order.split(files), rows_so_far=running_sum(rows)).withColumns(
         {"first_id": last_id - rows + 1, "last_id": last_id}
     )
 
 
-def _number_within_files(good: DataFrame) -> DataFrame:
+def _number_within_files(good: DataFrame, any_interrupted: bool) -> DataFrame:
     """Add `row_no`. Only files whose good lines are interrupted need a shuffle for that."""
     start = F.col("unbroken_from")
     unbroken = good.where(start.isNotNull()).withColumn("row_no", F.col("line_no") - start + 1)
+    if not any_interrupted:
+        return unbroken
     interrupted = number_rows(good.where(start.isNull()), "row_no", ["line_no"], ["file_name"])
     return unbroken.unionByName(interrupted)

@@ -1,19 +1,22 @@
 """From logger files to the two quality reports."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.operators.cleaning import CLEAN_VIEW, clean_view
-from probewatch.operators.reports import qa_by_probe, qa_total
+from probewatch.operators.cleaning import CLEAN_VIEW
+from probewatch.operators.reports import qa_by_probe, qa_counts_by, qa_total
 from probewatch.plans.load import OnBadLine, csv_load
 from probewatch.rules import DEFAULT_RULES, Rules
+from probewatch.schema import INGESTION_ID, PROBE
 from probewatch.sources.staging import StagingTable
 from probewatch.storage.filesystem import exists
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Store, publish_csv
 
+_APPENDED = "appended_rows"
+
 
 class QaReports(NamedTuple):
     """The quality reports, as read back from their CSV files."""
@@ -48,5 +51,48 @@ def rebuild_from_csv(
     csv_load(staging, input_dir, on_bad_line)
     refused = staging.ledger().where(F.col("status") == "refused")
     publish_csv(refused.drop("first_id", "last_id"), f"{output_dir}/reports", "refused_files")
-    staging.create_view(CLEAN_VIEW, partial(clean_view, rules=rules))
+    staging.define_clean_view(rules=rules)
     return write_qa_reports(spark.table(CLEAN_VIEW), f"{output_dir}/reports")
+
+
+@scratch_scope()
+def refresh_from_csv(
+    staging: StagingTable,
+    input_dir: str,
+    reports_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    on_bad_line: OnBadLine = OnBadLine.REFUSE_FILE,
+) -> QaReports:
+    """Append a folder's new files to staging, and bring both reports up to date.
+
+    A run that stopped between the two steps is finished by the next one.
+    """
+    csv_load(staging, input_dir, on_bad_line)
+    return update_qa_reports(staging, reports_dir, rules)
+
+
+@scratch_scope()
+def update_qa_reports(staging: StagingTable, path: str, rules: Rules = DEFAULT_RULES) -> QaReports:
+    """Recount the probes that have gained readings, and publish both reports together.
+
+    `appended_rows` counts the readings that came from logger files. After changing the rules or
+    resetting staging, start new reports.
+    """
+    store, last_id = Store(staging.spark, path), staging.next_id() - 1
+    counted = store.snapshot().state.get("last_id")
+    if counted != last_id:
+        is_new = F.lit(counted is None or F.col(INGESTION_ID) > counted)
+        new_rows = staging.scan([INGESTION_ID, PROBE, "file_name"]).where(is_new)
+        gained = materialize(new_rows.groupBy(PROBE).agg(F.count("file_name").alias(_APPENDED)))
+        counts = qa_counts_by(staging.flagged(rules, probes=gained), [PROBE])
+        if counted is not None:
+            before = store.read("qa_by_probe")
+            counts = counts.unionByName(before.drop(_APPENDED).join(gained, PROBE, "left_anti"))
+            gained = gained.unionByName(before.select(gained.columns))
+        appended = gained.groupBy(PROBE).agg(F.sum(_APPENDED).alias(_APPENDED))
+        with store.commit() as commit:
+            by_probe = commit.replace_csv("qa_by_probe", appended.join(counts, PROBE))
+            commit.replace_csv("qa_overall", qa_total(by_probe, also=[_APPENDED]))
+            commit.state["last_id"] = last_id
+    reports = store.snapshot()
+    return QaReports(reports.read("qa_overall"), reports.read("qa_by_probe"))

@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
-from probewatch.operators.context import distinct_days
+from probewatch.operators.context import BY_PROBE, distinct_days, near_probes_of
 from probewatch.schema import INGESTION_ID, METRICS, PROBE, TELEMETRY_COLUMNS, TIME
 from probewatch.storage.keyed import KeyedTable
 from probewatch.storage.store import Store
 
 _KEY = [PROBE, TIME]
-_CURRENT = KeyedTable("current_readings", _KEY, partition_by=["day"], compact_after=None)
+_CURRENT = KeyedTable("current_readings", _KEY, ["day"], BY_PROBE, compact_after=None)
 
 
 class CurrentReadings:
     """Deduplicated readings that later deliveries correct.
 
-    `outcome` tells what merges have done to a row: 'inserted', 'updated' or 'unchanged'.
+    `outcome` compares a row with the start: 'inserted', 'updated' or 'unchanged'. For that, a
+    merged row keeps its `starting_values`, and the place of the `delivery` that won.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,7 +27,12 @@ class CurrentReadings:
 
     def rebuild(self, readings: DataFrame) -> None:
         """Start over from staged readings, of which the last loaded wins."""
-        rows = _latest(readings, [INGESTION_ID]).withColumn("outcome", F.lit("unchanged"))
+        untouched = {
+            "outcome": F.lit("unchanged"),
+            "delivery": F.lit(None).cast("array<bigint>"),
+            "starting_values": F.when(F.lit(False), F.struct(*METRICS)),
+        }
+        rows = _latest(readings, F.col(INGESTION_ID)).withColumns(untouched)
         with self.store.commit() as commit:
             commit.clear()
             _CURRENT.upsert(commit, rows)
@@ -34,24 +40,26 @@ class CurrentReadings:
     def merge(self, delivered: DataFrame, order: Sequence[str] = ("file_id", "line_no")) -> None:
         """Upsert telemetry, of which the last in `order` replaces all three values, nulls too.
 
-        Only the delivered days are read, and only rows that differ are written.
+        `order` names integer columns, and also holds between merges: a line never replaces a later
+        one. Only the delivered probes and days are read.
         """
         days = distinct_days(delivered, utc_day(TIME))
-        known = F.col("stored_outcome").isin("unchanged", "updated")
+        touched = F.col("day").isin(days) & near_probes_of(delivered)
+        values, starting = F.struct(*METRICS), F.col("starting_values")
+        outcome = F.when(starting.isNull(), "inserted").when(starting == values, "unchanged")
         with self.store.commit() as commit:
-            stored = (
-                _CURRENT.read(commit)
-                .where(F.col("day").isin(days))
-                .withColumnRenamed("outcome", "stored_outcome")
-                .select(*_KEY, "stored_outcome", F.struct(*METRICS).alias("stored_values"))
+            stored = _CURRENT.read(commit, touched).select(
+                *_KEY,
+                F.col("delivery").alias("held"),
+                F.nvl2("delivery", starting, values).alias("starting_values"),
             )
             changes = (
-                _latest(delivered, order)
+                _latest(delivered, F.array(*order).cast("array<bigint>"))
                 .join(stored, _KEY, "left")
-                .where(~F.struct(*METRICS).eqNullSafe(F.col("stored_values")))
-                .withColumn("outcome", F.when(known, "updated").otherwise("inserted"))
+                .where(F.col("held").isNull() | (F.col("delivery") > F.col("held")))
+                .withColumn("outcome", outcome.otherwise("updated"))
             )
-            _CURRENT.upsert(commit, changes.drop("stored_outcome", "stored_values"))
+            _CURRENT.upsert(commit, changes.drop("held"))
 
     def read(self) -> DataFrame:
         """The current readings."""
@@ -63,8 +71,7 @@ class CurrentReadings:
             _CURRENT.compact(commit)
 
 
-def _latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # Without a struct in its buffer, Spark aggregates by hashing instead of sorting.
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+def _latest(rows: DataFrame, rank: Column) -> DataFrame:
     winners = (F.max_by(metric, rank).alias(metric) for metric in METRICS)
-    return rows.groupBy(*_KEY).agg(*winners).withColumn("day", utc_day(TIME))
+    latest = rows.groupBy(*_KEY).agg(*winners, F.max(rank).alias("delivery"))
+    return latest.withColumn("day", utc_day(TIME))

@@ -78,6 +78,22 @@ def only_files(text: DataFrame, files: Sequence[Row]) -> DataFrame:
     return text.where(_escaped_name().isin([file.escaped_name for file in files]))
 
 
+def lines_of_files(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Narrow `scan_text` to any number of rows of `list_files`, by a join."""
+    named = text.withColumn("escaped_name", _escaped_name())
+    wanted = materialize(files.select("escaped_name"))
+    return skew_safe_join(named, wanted, ["escaped_name"], "left_semi").drop("escaped_name")
+
+
+def lines_and_headers(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`file` and `line_text` of all lines of `scan_text`, and of each file's first line alone."""
+    place = F.struct(F.length("_part"), *_BLOCK, F.monotonically_increasing_id())
+    placed = text.where(F.col("_block_start") == 0).withColumn("_place", place)
+    file = _escaped_name().alias("file")
+    headers = placed.groupBy(file).agg(F.min_by("line_text", "_place").alias("line_text"))
+    return text.select(file, "line_text"), headers
+
+
 def number_lines(
     text: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:

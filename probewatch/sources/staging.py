@@ -1,6 +1,9 @@
 """The staging table: raw readings kept as evidence, only ever appended to or reset."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import datetime
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -9,11 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from probewatch.errors import ConstraintError, ReconciliationError
+from probewatch.operators.cleaning import CLEAN_VIEW, apply_rules
 from probewatch.operators.constraints import require_constraints
-from probewatch.operators.ordering import ingestion_ids
-from probewatch.schema import INGESTION_ID, READING_COLUMNS, READING_SCHEMA, REQUIRED_COLUMNS
+from probewatch.operators.context import of_probes, with_margins
+from probewatch.operators.ordering import ingestion_ids, sort_readings
+from probewatch.rules import DEFAULT_RULES, Rules
+from probewatch.schema import (
+    CLEAN_VIEW_COLUMNS,
+    INGESTION_ID,
+    PROBE,
+    READING_COLUMNS,
+    READING_SCHEMA,
+    REQUIRED_COLUMNS,
+    TIME,
+)
+from probewatch.sources import stored_cuts
+from probewatch.storage.compaction import LARGE_BYTES, merge_small_writes
 from probewatch.storage.store import Commit, Store
 
+_LAYOUT = (PROBE, TIME, INGESTION_ID)
+
 _FILE = "file_name string, file_id bigint"
 _SCHEMAS = {
     # Readings that came from a logger file remember their place in it.
@@ -28,11 +46,11 @@ _SCHEMAS = {
 
 class _View(NamedTuple):
     table_path: str
-    definition: Callable[[DataFrame], DataFrame]
+    # None for a clean view, whose rules are stored with the table.
+    definition: Callable[[DataFrame], DataFrame] | None
 
 
 # A Spark view keeps the file list it was made with, so views are made anew after each append.
-# Like the views themselves, their definitions belong to the session.
 _VIEWS: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
 
 
@@ -40,13 +58,16 @@ class StagingTable:
     """Typed raw readings, the record of the files they came from, and the views over them.
 
     Parquet enforces no constraints, so `append` checks them before anything is published.
-    Ingestion ids only grow, which lets later jobs pick up new rows by id.
+    Ingestion ids only grow, which lets later jobs pick up new rows by id. Files are sorted by
+    probe and time, so a filter on those skips unrelated data. Opening the table registers the
+    clean views that are stored with it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.store = Store(spark, path)
         self._session_views = _VIEWS.setdefault(spark, {})
+        self._register_stored_views()
 
     def exists(self) -> bool:
         """Whether the table was ever reset or appended to. Until then it reads as empty."""
@@ -61,6 +82,26 @@ class StagingTable:
         """The staged readings. `file_name`, `file_id` and `row_no` can be asked for as well."""
         return self._read("readings").select(*columns)
 
+    def flagged(self, rules: Rules = DEFAULT_RULES, probes: DataFrame | None = None) -> DataFrame:
+        """The readings with their flags: all of them, lazily, or those of some `probes`."""
+        readings = self.scan() if probes is None else of_probes(self.scan(), probes)
+        if rules.frozen_run_rows - 1 > stored_cuts.REACH:
+            return apply_rules(readings, rules)
+        return apply_rules(readings, rules, stored_cuts.stored_series(self.store.snapshot()))
+
+    def time_slice(
+        self, probe: int, start: datetime, end: datetime, rules: Rules = DEFAULT_RULES
+    ) -> DataFrame:
+        """One probe's rows of the clean view between two instants, both included, in time order."""
+        history = self.scan().where(F.col(PROBE) == probe)
+        nearby = with_margins(history, start, end, rules.frozen_run_rows - 1)
+        inside = apply_rules(nearby, rules).where(F.col(TIME).between(start, end))
+        return sort_readings(inside).select(*CLEAN_VIEW_COLUMNS)
+
+    def data_files(self) -> list[str]:
+        """The files that hold the staged readings."""
+        return self.scan().inputFiles()
+
     def ledger(self) -> DataFrame:
         """One row per logger file that was 'loaded' or 'refused' since the last reset."""
         return self._read("ledger")
@@ -109,20 +150,61 @@ class StagingTable:
         """The ingestion id that the next new row gets."""
         return self.store.snapshot().state.get("last_id", 0) + 1
 
+    def compact(self, large_bytes: int = LARGE_BYTES) -> list[str]:
+        """Merge the loads smaller than `large_bytes`, and return the files that this superseded.
+
+        The new files replace the old ones only once they were found to hold the same rows.
+        """
+        with self.store.commit() as commit:
+
+            def rewrite(rows: DataFrame, size: int) -> DataFrame:
+                in_ranges = rows.repartitionByRange(math.ceil(size / large_bytes / 2), *_LAYOUT)
+                return commit.append("readings", in_ranges, sort_by=_LAYOUT)
+
+            superseded = merge_small_writes(commit, "readings", rewrite, large_bytes=large_bytes)
+        self.refresh_views()
+        return superseded
+
+    def define_clean_view(self, name: str = CLEAN_VIEW, rules: Rules = DEFAULT_RULES) -> None:
+        """Store a clean view's name and rules, for this session and all that open the table."""
+        with self.store.commit() as commit:
+            limits = {limit: str(value) for limit, value in asdict(rules).items()}
+            commit.state.setdefault("views", {})[name] = limits
+        self._register_stored_views()
+
     def create_view(self, name: str, definition: Callable[[DataFrame], DataFrame]) -> None:
-        """Let SQL query `definition(readings)` as `name`, replacing any earlier view."""
+        """Let SQL query `definition(readings)` as `name` in this session, replacing any view."""
+        self._forget_stored_view(name)
         definition(self.scan()).createOrReplaceTempView(name)
         self._session_views[name] = _View(self.store.path, definition)
 
     def drop_view(self, name: str) -> None:
-        """Drop a view if it exists. The table is not affected."""
+        """Drop a view if it exists, for later sessions too. The table is not affected."""
+        self._forget_stored_view(name)
         self._session_views.pop(name, None)
         self.spark.catalog.dropTempView(name)
 
     def refresh_views(self) -> None:
         """Point the views at the current files. Needed only after another process has written."""
+        self._register_stored_views()
         for name in self._own_views():
-            self.create_view(name, self._session_views[name].definition)
+            if definition := self._session_views[name].definition:
+                self.create_view(name, definition)
+
+    def _register_stored_views(self) -> None:
+        stored = self.store.snapshot().state.get("views", {})
+        for name in self._own_views():
+            if name not in stored and not self._session_views[name].definition:
+                self.drop_view(name)
+        for name, limits in stored.items():
+            rules = Rules(**{each.name: each.type(limits[each.name]) for each in fields(Rules)})
+            self.flagged(rules).select(*CLEAN_VIEW_COLUMNS).createOrReplaceTempView(name)
+            self._session_views[name] = _View(self.store.path, None)
+
+    def _forget_stored_view(self, name: str) -> None:
+        if name in self.store.snapshot().state.get("views", {}):
+            with self.store.commit() as commit:
+                del commit.state["views"][name]
 
     def _own_views(self) -> list[str]:
         views = self._session_views.items()
@@ -139,24 +221,26 @@ class StagingTable:
 
 def _append_checked(commit: Commit, readings: DataFrame) -> int:
     """Write readings, check what was written, and return how many there are."""
-    written = _append(commit, "readings", readings)
-    count = require_constraints(
-        written, (INGESTION_ID, *REQUIRED_COLUMNS), {INGESTION_ID: [INGESTION_ID]}
-    )
+    by_probe = _declared("readings", readings).hint("rebalance", PROBE)
+    written = commit.append("readings", by_probe, sort_by=_LAYOUT)
+    count, lowest, highest = require_constraints(written, INGESTION_ID, REQUIRED_COLUMNS)
     if count:
-        lowest, highest = written.agg(F.min(INGESTION_ID), F.max(INGESTION_ID)).first()
         staged = commit.state.get("last_id")
         if staged is not None and lowest <= staged:
             raise ConstraintError(f"ingestion id {lowest} is not above the staged id {staged}")
-        commit.state["last_id"] = highest
+        commit.state.update(last_id=highest, rows=commit.state.get("rows", 0) + count)
+        stored_cuts.extend_cuts(commit, "readings")
     return count
 
 
 def _append(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
-    """Write those columns of `rows` that the table declares, in the declared types."""
+    return commit.append(table, _declared(table, rows))
+
+
+def _declared(table: str, rows: DataFrame) -> DataFrame:
+    """Those columns of `rows` that the table declares, in the declared types."""
     declared = _column_types(table).items()
-    typed = (F.col(name).cast(kind) for name, kind in declared if name in rows.columns)
-    return commit.append(table, rows.select(*typed))
+    return rows.select(*(F.col(name).cast(kind) for name, kind in declared if name in rows.columns))
 
 
 def _column_types(table: str) -> dict[str, DataType]:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
+from probewatch.operators.context import BY_PROBE, near_probes_of
 from probewatch.operators.runs import place_in_run
 from probewatch.operators.series import Series
 from probewatch.plans.incremental import IS_NEW, batch_in_context
 from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
+from probewatch.storage.compaction import append_to_history
 from probewatch.storage.keyed import KeyedTable
 from probewatch.storage.scratch import materialize
 from probewatch.storage.store import Commit
@@ -21,7 +23,7 @@ class FrozenAlerts(LiveJob):
     batch rejudges the rows just after its own. Alerts that it undoes or moves are withdrawn.
     """
 
-    _alerts = KeyedTable("alerts", [INGESTION_ID])
+    _alerts = KeyedTable("alerts", [INGESTION_ID], sort_by=[PROBE])
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select(INGESTION_ID, PROBE, TIME, TEMP, utc_day(TIME).alias("day"))
@@ -30,7 +32,7 @@ class FrozenAlerts(LiveJob):
         length = self.rules.frozen_run_rows
         history = commit.read("temperatures") if commit.versions("temperatures") else batch.limit(0)
         rows = batch_in_context(commit, batch, history, reach=length)
-        commit.append("temperatures", batch, partition_by=["day"])
+        append_to_history(commit, "temperatures", batch, ["day"], BY_PROBE)
 
         rejudged = materialize(
             Series.of(rows, reach=length)
@@ -40,7 +42,7 @@ class FrozenAlerts(LiveJob):
         after = rejudged.where("alerts").select(
             INGESTION_ID, PROBE, TEMP, "run_start", F.col(TIME).alias("alert_time")
         )
-        stored = self._alerts.read_or_empty(commit, like=after)
+        stored = self._alerts.read_or_empty(commit, after, near_probes_of(batch))
         self._alerts.revise(commit, stored.join(rejudged, INGESTION_ID, "left_semi"), after)
 
     def read(self) -> DataFrame:

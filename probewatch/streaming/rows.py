@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules
-from probewatch.operators.context import distinct_days
+from probewatch.operators.context import BY_PROBE, distinct_days, near_probes_of
 from probewatch.operators.joins import skew_safe_join
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
@@ -17,6 +17,7 @@ from probewatch.schema import (
     TELEMETRY_COLUMNS,
     TIME,
 )
+from probewatch.storage.compaction import append_to_history
 from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
@@ -32,8 +33,8 @@ class RowFlags(LiveJob):
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         tagged = skew_safe_join(batch, self._farms, [PROBE], "left")
-        flagged = commit.append("readings", apply_row_rules(tagged, self.rules))
-        commit.append("alerts", flagged.where(F.col(INVALID) | F.col(DROPOUT)))
+        flagged = append_to_history(commit, "readings", apply_row_rules(tagged, self.rules))
+        append_to_history(commit, "alerts", flagged.where(F.col(INVALID) | F.col(DROPOUT)))
 
     def read(self) -> DataFrame:
         return self.store.read("readings")
@@ -50,9 +51,10 @@ class Deduplicator(LiveJob):
         unseen = batch.groupBy(*TELEMETRY_COLUMNS).agg(F.min(INGESTION_ID).alias(INGESTION_ID))
         if commit.versions("readings"):
             days = distinct_days(batch, utc_day(TIME))
-            seen = commit.read("readings").where(F.col("day").isin(days))
+            seen = commit.read("readings", F.col("day").isin(days) & near_probes_of(batch))
             unseen = skew_safe_join(unseen, seen, TELEMETRY_COLUMNS, "left_anti")
-        commit.append("readings", unseen.withColumn("day", utc_day(TIME)), partition_by=["day"])
+        dated = unseen.withColumn("day", utc_day(TIME))
+        append_to_history(commit, "readings", dated, ["day"], BY_PROBE)
 
     def read(self) -> DataFrame:
         return self.store.read("readings").select(*READING_COLUMNS)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.flags import lost_to_battery
 from probewatch.functions.times import micros, micros_between, period_no, shifted
+from probewatch.operators.context import of_probes
 from probewatch.operators.fleet import SILENCE_LIMIT
 from probewatch.operators.intervals import label_overlaps
+from probewatch.operators.joins import union_all
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import BATTERY, PROBE, TIME
@@ -22,7 +24,7 @@ from probewatch.storage.store import Commit
 from probewatch.streaming.base import LiveJob
 
 _START, _END = "session_start", "session_end"
-_SESSIONS = KeyedTable("sessions", [PROBE, _START])
+_SESSIONS = KeyedTable("sessions", [PROBE, _START], sort_by=[PROBE])
 
 
 class DropoutSessions(LiveJob):
@@ -57,7 +59,7 @@ class SilenceAlerts(LiveJob):
     one that never returns. A late reading can shorten or withdraw an alert.
     """
 
-    _alerts = KeyedTable("alerts", [PROBE, "last_seen"])
+    _alerts = KeyedTable("alerts", [PROBE, "last_seen"], sort_by=[PROBE])
 
     def __init__(self, spark: SparkSession, path: str, limit: timedelta = SILENCE_LIMIT) -> None:
         super().__init__(spark, path)
@@ -68,21 +70,30 @@ class SilenceAlerts(LiveJob):
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         _extend_sessions(commit, batch, self._limit)
+        before = commit.state.get("clock")
+        clock = F.greatest(F.unix_micros(F.max(TIME)), F.lit(before))
+        commit.state["clock"] = batch.agg(clock).first()[0]
+
+        def overdue_at(clock: int | None) -> Column:
+            now = F.timestamp_micros(F.lit(clock).cast("bigint"))
+            return F.col(_END) < shifted(now, -self._limit)
+
         sessions = _SESSIONS.read(commit)
-        silent_until = F.coalesce("resumed_at", sessions.agg(F.max(_END)).scalar())
-        standing = (
-            sessions.withColumn(
-                "resumed_at", F.lead(_START).over(Window.partitionBy(PROBE).orderBy(_START))
-            )
-            .where(micros_between(_END, silent_until) > micros(self._limit))
-            .select(
-                PROBE,
-                F.col(_END).alias("last_seen"),
-                shifted(_END, self._limit).alias("alert_time"),
-                "resumed_at",
-            )
+        resumed_at = F.lead(_START).over(Window.partitionBy(PROBE).orderBy(_START))
+        overdue = overdue_at(commit.state["clock"])
+        of_batch = of_probes(sessions, batch).withColumn("resumed_at", resumed_at)
+        # Any other probe's session that was not yet overdue is its last, or it would have gone on.
+        newly_overdue = sessions.where(overdue & ~overdue_at(before))
+        others = newly_overdue.join(batch.select(PROBE).distinct(), PROBE, "left_anti")
+        standing = union_all([of_batch.where(F.col("resumed_at").isNotNull() | overdue), others])
+        alerts = standing.select(
+            PROBE,
+            F.col(_END).alias("last_seen"),
+            shifted(_END, self._limit).alias("alert_time"),
+            "resumed_at",
         )
-        self._alerts.revise(commit, self._alerts.read_or_empty(commit, like=standing), standing)
+        stored = self._alerts.read_or_empty(commit, like=alerts)
+        self._alerts.revise(commit, of_probes(stored, batch), alerts)
 
     def read(self) -> DataFrame:
         return self._alerts.read(self.store.snapshot())
@@ -102,8 +113,7 @@ def _extend_sessions(
         .agg(F.min(TIME).alias(_START), F.max(TIME).alias(_END), *reduced)
         .drop("period")
     )
-    stored = _SESSIONS.read_or_empty(commit, like=pieces)
-    before = stored.join(batch.select(PROBE).distinct(), PROBE, "left_semi")
+    before = of_probes(_SESSIONS.read_or_empty(commit, like=pieces), batch)
     by_start = Series(order=[_START, _END])
     chained = label_overlaps(
         by_start, before.unionByName(pieces), _END, label=_START, out=_START, max_gap=max_gap

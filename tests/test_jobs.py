@@ -36,10 +36,18 @@ def test_backfill_resumes_and_reruns_only_the_chosen_days(spark, tmp_path):
     # The corrected history has no run, and no reading on the third day.
     assert report.run(readings(spark, one_a_day([1, 2])), JUNE[1], JUNE[2]) == JUNE[1:3]
     assert frozen_by_day() == [1, 0] + [1] * 9 + [0]
-    newest = Path(report.store.snapshot().folders("daily_qa")[-1])
+    newest = Path(report.store.snapshot().folders("daily_qa")[-1]).parent
     assert [folder.name for folder in newest.glob("day=*")] == ["day=2026-06-02"]
 
 
+def test_a_rerun_day_has_one_current_folder(spark, tmp_path):
+    report, rows = DailyReport(spark, str(tmp_path)), readings(spark, one_a_day([1, 2, 3]))
+    report.run(rows, JUNE[0], JUNE[2])
+    report.run(rows, JUNE[1], JUNE[1])
+    assert sorted(row[0] for row in tuples(report.store.read("daily_qa"))) == JUNE[:3]
+    assert report.store.expired_folders() == [f"{tmp_path}/daily_qa/table_version=1/day={JUNE[1]}"]
+
+
 def test_gate_allows_exactly_the_permitted_share(spark, tmp_path):
     def day(number, invalid):
         return [
@@ -63,7 +71,8 @@ def test_late_readings_revise_stored_flags_both_ways(spark, tmp_path):
         return table.read().where(FROZEN).count()
 
     def last_write():
-        return spark.read.parquet(table.store.snapshot().folders("clean")[-1]).count()
+        inserted_and_revised = table.store.snapshot().folders("clean")[-2:]
+        return sum(spark.read.parquet(folder).count() for folder in inserted_and_revised)
 
     table.update(readings(spark, one_a_day([5] * 11 + list(range(6, 60)))))
     assert frozen() == 0
@@ -79,10 +88,27 @@ def test_late_readings_revise_stored_flags_both_ways(spark, tmp_path):
     table.update(readings(spark, temperatures([None], start=1440 * 9 + 5), first_id=101))
     assert (frozen(), last_write()) == (0, 13)
     before = table.read()
+    assert_same_rows(table.store.read("clean").drop("day"), before)
     table.compact()
     assert_same_rows(table.read(), before)
 
 
+def test_a_low_id_that_arrives_late_is_stored(spark, tmp_path):
+    table = IncrementalCleanTable(spark, str(tmp_path))
+    for first_id in (100, 50, 50):
+        table.update(readings(spark, temperatures([5]), first_id))
+    assert sorted(tuples(table.read().select(INGESTION_ID))) == [(50,), (100,)]
+
+
+def test_the_latest_file_wins_across_merges(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path))
+    current.rebuild(readings(spark, temperatures([5])))
+    steps = [(1, 6, (6, "updated")), (2, 7, (7, "updated")), (1, 6, (7, "updated"))]
+    for file, value, expected in [*steps, (3, 5, (5, "unchanged"))]:
+        current.merge(readings(spark, temperatures([value]), first_id=file), order=[INGESTION_ID])
+        assert tuples(current.store.read("current_readings").select(TEMP, "outcome")) == [expected]
+
+
 def test_merging_is_repeatable_and_survives_a_stop(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.rebuild(readings(spark, temperatures([9]) + temperatures([1, 2, 3])))

@@ -23,6 +23,8 @@ BAD_LINES = {
     "1,,1,2,3": ("missing", "timestamp_utc"),
     "1,2026-06-01 00:00:00,1,2,": ("missing", "battery_v"),
     "1,2026-06-01 00:00:00,999.995,2,3": ("overflow", "raw_moisture_pct"),
+    "1,2026-06-01 00:00:00,1e2147483647,2,3": ("overflow", "raw_moisture_pct"),
+    "1,2026-06-01 00:00:00,1,12e2147483646,3": ("overflow", "raw_temp_c"),
     "1,2026-06-01 00:00:00,1,2,100": ("overflow", "battery_v"),
     '1,2026-06-01 00:00:00,"1,5",2,3': ("malformed", "raw_moisture_pct"),
     "1,2026-06-01 00:00:00,1,NaN,": ("malformed", "raw_temp_c"),
@@ -133,6 +135,16 @@ def test_a_load_stopped_between_rows_and_ledger_resumes(staging, landing):
     assert staging.store.snapshot().versions("ledger") == [1, 2]
 
 
+def test_any_number_of_files_loads_in_one_commit(staging, landing, monkeypatch):
+    monkeypatch.setattr("probewatch.plans.load.MAX_NAMED_FILES", 2)
+    for files in (1, 7):
+        for number in range(files):
+            write_logger_file(landing / f"{number}.csv", [good_line(number)])
+        csv_load(staging, str(landing))
+    assert probes_by_id(staging) == list(range(7))
+    assert staging.store.snapshot().versions("ledger") == [1, 2]
+
+
 def test_files_in_the_ledger_are_not_opened_again(staging, landing):
     landing.mkdir()
     (landing / "old.csv.gz").write_bytes(gzip.compress(f"x\n{good_line(1)}\n".encode()))
