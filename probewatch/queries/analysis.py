@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.operators import charts, distributions, ordering, patches, trusted
+from probewatch.operators import charts, distributions, moisture, ordering, patches, trusted
 from probewatch.operators.cleaning import apply_rules
-from probewatch.sources.logger_files import deliver_files, number_lines, scan_text
+from probewatch.sources.logger_files import deliver_files, lines_and_headers, scan_text
 from probewatch.sources.tables import read_readings, read_table
 from probewatch.storage.scratch import scratch_folder
 from probewatch.storage.store import publish
@@ -14,8 +14,9 @@ def threshold_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each chart panel's unrounded series and limit lines, straight from logger files."""
     folder = scratch_folder(spark)
     deliver_files(read_table(spark, data_dir, "csv_lines"), f"{folder}/landing")
-    telemetry = charts.unrounded_telemetry(number_lines(scan_text(spark, f"{folder}/landing")))
-    series = charts.threshold_series(telemetry, read_table(spark, data_dir, "chart_panels"))
+    lines, headers = lines_and_headers(scan_text(spark, f"{folder}/landing"))
+    panels = read_table(spark, data_dir, "chart_panels")
+    series = charts.threshold_series(charts.unrounded_telemetry(lines, headers, panels), panels)
     return publish(series, f"{folder}/charts", "threshold_series")
 
 
@@ -65,3 +66,9 @@ def approx_frequent_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the temperatures that the fleet reports most often."""
     frequent = distributions.frequent_values(read_readings(spark, data_dir))
     return frequent.withColumnRenamed("value_rows", "approx_rows")
+
+
+def plot_wetting_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when rain or irrigation wetted each plot, from rises on which its probes agree."""
+    probes = read_table(spark, data_dir, "probes")
+    return moisture.plot_wetting_events(read_readings(spark, data_dir), probes)

@@ -3,24 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.functions.flags import QA_COUNT_COLUMNS
 from probewatch.operators import constraints, file_checks, lines, ordering
 from probewatch.plans import load, reporting
-from probewatch.schema import PROBE, READING_COLUMNS, TELEMETRY_COLUMNS
+from probewatch.schema import READING_COLUMNS, TELEMETRY_COLUMNS
 from probewatch.sources.logger_files import deliver_files
 from probewatch.sources.staging import StagingTable
 from probewatch.sources.tables import read_readings, read_table
 from probewatch.storage.scratch import materialize, scratch_folder
+from probewatch.streaming.feed import ascending_batches
 
 
 def csv_to_qa_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging from the files, and return the per-probe and overall reports as written."""
     reports = reporting.rebuild_from_csv(spark, _landed(spark, data_dir), scratch_folder(spark))
-    return (
-        reports.by_probe.withColumn("scope", F.lit("probe"))
-        .unionByName(reports.overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
-        .select("scope", PROBE, *QA_COUNT_COLUMNS)
-    )
+    return _scoped(reports)
+
+
+def scheduled_qa_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the files to staged readings in three deliveries, keeping the reports current."""
+    folder = scratch_folder(spark)
+    staging = StagingTable(spark, f"{folder}/staging")
+    staging.append(read_readings(spark, data_dir))
+    reports = reporting.update_qa_reports(staging, f"{folder}/reports")
+    for delivery in ascending_batches(_lines(spark, data_dir), "file_id", 3):
+        deliver_files(delivery, f"{folder}/landing")
+        reports = reporting.refresh_from_csv(staging, f"{folder}/landing", f"{folder}/reports")
+    return _scoped(reports)
 
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +92,14 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.load_reconciliation(_lines(spark, data_dir), read_readings(spark, data_dir))
 
 
+def _scoped(reports: reporting.QaReports) -> DataFrame:
+    return (
+        reports.by_probe.withColumn("scope", F.lit("probe"))
+        .unionByName(reports.overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
+        .select("scope", *reports.by_probe.columns)
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")
 

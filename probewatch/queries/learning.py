@@ -14,7 +14,7 @@ from probewatch.models import (
 from probewatch.models.dropout_risk import dropout_risk
 from probewatch.models.imputation import impute_moisture
 from probewatch.models.verdicts import classify_inspections
-from probewatch.operators.cleaning import apply_rules, clean_range
+from probewatch.operators.cleaning import apply_rules, clean_range, frozen_series
 from probewatch.sources.tables import read_readings, read_table
 from probewatch.storage.scratch import scratch_folder
 from probewatch.storage.store import publish
@@ -39,9 +39,10 @@ def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_cycle_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each probe's daily temperature curve, and count the readings that depart from it."""
     readings = read_readings(spark, data_dir)
-    curves = daily_cycle.fit_daily_cycles(apply_rules(readings))
+    series = frozen_series(readings)
+    curves = daily_cycle.fit_daily_cycles(apply_rules(readings, series=series))
     stored = publish(curves, scratch_folder(spark), "daily_cycles")
-    return daily_cycle.count_cycle_outliers(readings, stored)
+    return daily_cycle.count_cycle_outliers(readings, stored, series=series)
 
 
 def dropout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,17 @@ def probe_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(history, scratch_folder(spark), "probe_state_history")
 
 
+def probe_state_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up each probe's state at the start and end of its inspections in the stored history."""
+    edges = inspections.inspection_edges(read_table(spark, data_dir, "inspections"))
+    return fleet.probe_state_at(probe_state_history(spark, data_dir), edges)
+
+
+def hardware_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare hardware models by how long their probes report before each fault first shows."""
+    return fleet.hardware_survival(_flagged(spark, data_dir), _probes(spark, data_dir))
+
+
 def fleet_qa_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the quality counts per plot, per farm and for the fleet."""
     return fleet.fleet_qa_rollup(_flagged(spark, data_dir), _probes(spark, data_dir))

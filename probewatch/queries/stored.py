@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.functions.flags import FLAG_COUNTS, qa_counts
+from probewatch.functions.flags import FLAG_COUNTS, QA_COUNT_COLUMNS, qa_counts
 from probewatch.operators import cleaning
+from probewatch.operators.inspections import inspection_slices
 from probewatch.operators.joins import union_all
 from probewatch.operators.lines import accepted_lines
+from probewatch.operators.reports import qa_overall
 from probewatch.plans import incremental
 from probewatch.plans.upsert import CurrentReadings
+from probewatch.rules import Rules
 from probewatch.schema import INGESTION_ID, TELEMETRY_COLUMNS
 from probewatch.sources import clustered, logger_files
 from probewatch.sources.staging import StagingTable
@@ -16,6 +19,8 @@ from probewatch.sources.tables import read_readings, read_table
 from probewatch.storage.scratch import scratch_folder
 from probewatch.streaming.feed import ascending_batches
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def staging_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the readings under their constraints, and read them back."""
@@ -79,6 +84,49 @@ def view_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts)
 
 
+def durable_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define, fill, redefine and drop the stored clean view, observing each from a new session."""
+    path, view = scratch_folder(spark), "durable_telemetry"
+
+    def observe(stage: str) -> DataFrame:
+        session = spark.newSession()
+        session.conf.set(_PARTITIONS_SETTING, spark.conf.get(_PARTITIONS_SETTING))
+        counts = {"staged_rows": StagingTable(session, path).scan().count()}
+        if exists := session.catalog.tableExists(view):
+            counts |= qa_overall(session.sql(f"SELECT * FROM {view}")).first().asDict()
+        names = ("staged_rows", *QA_COUNT_COLUMNS)
+        seen = (F.lit(counts.get(name)).cast("bigint") for name in names)
+        row = spark.range(1).select(F.lit(stage), F.lit(exists), *seen)
+        return row.toDF("stage", "view_exists", *names)
+
+    staging = StagingTable(spark, path)
+    staging.reset()
+    staging.define_clean_view(view)
+    stages = [observe("defined")]
+    staging.append(read_readings(spark, data_dir))
+    stages.append(observe("loaded"))
+    staging.define_clean_view(view, Rules(frozen_run_rows=24))
+    stages.append(observe("replaced"))
+    staging.drop_view(view)
+    return union_all([*stages, observe("dropped")])
+
+
+def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the readings in eight loads, merge the small files, and read them back."""
+    staging = _staged_in_batches(spark, data_dir, 8)
+    files = {"files_before": len(staging.data_files())}
+    staging.compact()
+    files["files_after"] = len(staging.data_files())
+    return staging.scan().withColumns({name: F.lit(n).cast("bigint") for name, n in files.items()})
+
+
+def staging_probe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the readings in three loads, and summarise every inspection's slice from there."""
+    inspections = read_table(spark, data_dir, "inspections")
+    flagged = _staged_in_batches(spark, data_dir, 3).flagged(probes=inspections)
+    return inspection_slices(flagged, inspections)
+
+
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings by probe, newest first, and read them back with their positions."""
     folder = f"{scratch_folder(spark)}/readings"
@@ -114,3 +162,10 @@ def frozen_flag_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings whose frozen flag changes once the accepted logger files are appended."""
     waiting = accepted_lines(read_table(spark, data_dir, "csv_lines"))
     return incremental.frozen_flag_revisions(read_readings(spark, data_dir), waiting)
+
+
+def _staged_in_batches(spark: SparkSession, data_dir: str, batches: int) -> StagingTable:
+    staging = StagingTable(spark, scratch_folder(spark))
+    for batch in ascending_batches(read_readings(spark, data_dir), INGESTION_ID, batches):
+        staging.append(batch)
+    return staging

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from probewatch import clean_view
 from probewatch.operators.joins import join_by_probe, skew_safe_join
 from probewatch.operators.series import SLICE_ROWS_SETTING
-from probewatch.queries import analysis, faults, quality
+from probewatch.queries import analysis, faults, flags, quality
 from probewatch.schema import FROZEN
 from probewatch.sources.tables import read_readings, read_table
 from tests.support.compare import assert_same_rows, stated_result
@@ -41,6 +41,10 @@ def test_decimal_limits_and_column_choice_reach_the_scan(spark, odd_dir):
     assert "raw_temp_c" not in violations
 
 
+def test_the_filter_for_hot_probes_reaches_the_scan(sliced, odd_dir):
+    assert re.search(r"PushedFilters: \[[^\]]*In\(probe_id", plan(flags.run_ids(sliced, odd_dir)))
+
+
 def test_top_k_is_taken_before_the_shuffle(spark, odd_dir):
     assert "TakeOrderedAndProject" in plan(faults.flagged_sample(spark, odd_dir))
     for query in (faults.review_sample, quality.worst_probes):
