@@ -13,13 +13,21 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import Columns, HashedGroups, hash_rows, offsets_of
+from probewatch.llm.support.arrays import (
+    Columns,
+    HashedGroups,
+    count_shared,
+    hash_rows,
+    offsets_of,
+    sorted_distinct,
+)
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
 from probewatch.llm.support.packed import MESSAGE_SCHEMA, deliver, messages, shard_of
@@ -27,6 +35,9 @@ from probewatch.llm.support.words import code_points, decoded, pieces
 from probewatch.operators.joins import skew_safe_join
 from probewatch.storage.scratch import materialize, materialize_steps
 
+# Up to this many candidate lines are picked out by a broadcast of their ids; more by a shuffle.
+MAX_BROADCAST_NODES = 1_000_000
+
 _SHARD_ENTRIES = 1_000_000
 # Signatures are computed for this much text at a time, which stays in the processor's cache.
 _SIGNATURE_BYTES = 64_000
@@ -39,7 +50,8 @@ _EMPTY_BIN = np.iinfo(np.uint64).max
 class LineRule:
     """When two lines count as the same, and how surely they are found.
 
-    Lines are compared in lower case and without their outer white space.
+    Lines are compared in lower case and without their outer white space. Shingles are told apart
+    by 64-bit hashes.
 
     Attributes:
         shingle_chars: The characters per shingle. A shorter line is one shingle.
@@ -78,7 +90,7 @@ def dedup_lines(
 
     no_places = F.array().cast("array<int>")
     every_place = F.transform("lines", lambda _, place: place)
-    filled = F.array_compact(F.transform("lines", lambda line, place: F.when(_is_filled(line), place)))
+    filled = F.array_compact(F.transform("lines", lambda line, i: F.when(_is_filled(line), i)))
     marked = (
         skew_safe_join(rows, kept, ["document"], "left")
         .withColumn("lines", F.coalesce(F.split("text", "\n"), F.array().cast("array<string>")))
@@ -87,14 +99,15 @@ def dedup_lines(
     remaining = F.transform(F.array_except(every_place, "removed"), lambda i: F.col("lines")[i])
     return carried.restore(
         marked,
-        text=F.when(F.col("text").isNotNull(), F.array_join(remaining, "\n")),
+        text=F.when(F.size("removed") > 0, F.array_join(remaining, "\n")).otherwise(F.col("text")),
         n_lines=F.size("lines").cast("bigint"),
         removed_lines=F.col("removed"),
     )
 
 
 def _is_filled(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\x0b\x0c\r")) != ""
+    """Whether a line holds more than white space, which its first character mostly shows."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _kept_places(rows: DataFrame, rule: LineRule, chunk: ChunkSize) -> DataFrame:
@@ -110,17 +123,26 @@ def _kept_places(rows: DataFrame, rule: LineRule, chunk: ChunkSize) -> DataFrame
     texts = lines.select("node", "text")
     forest = linked_components(
         _shared_bands(texts, rule),
-        lambda wanted: texts.join(wanted, "node", "semi"),
+        partial(_chosen, texts),
         partial(_ShingleComparison, rule=rule, threshold=Fraction(str(rule.threshold))),
         chunk,
     )
-    return (
-        lines.join(forest, "node", "left")
-        .groupBy(F.coalesce("root", "node"))
-        .agg(F.min("first").alias("first"))
-        .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_list("first.place").alias("places"))
+    roots = forest.select(F.col("root").alias("node"), "root").distinct()
+    linked = lines.join(forest.unionByName(roots), "node").select("root", "first")
+    firsts = linked.groupBy("root").agg(F.min("first").alias("earliest"))
+    beaten = skew_safe_join(linked, firsts, ["root"]).where("first != earliest")
+    marked = lines.select("first.*").unionByName(
+        beaten.select("first.document", F.col("first.place").alias("beaten")),
+        allowMissingColumns=True,
     )
+    places = F.array_except(F.collect_list("place"), F.collect_list("beaten"))
+    return marked.groupBy("document").agg(places.alias("places"))
+
+
+def _chosen(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    nodes = materialize(nodes)
+    is_small = nodes.count() <= MAX_BROADCAST_NODES
+    return lines.join(F.broadcast(nodes) if is_small else nodes, "node", "semi")
 
 
 def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
@@ -164,19 +186,26 @@ def _band_hashes(lines: Sequence[str], rule: LineRule, donors: np.ndarray) -> np
     return hash_rows([np.tile(np.arange(rule.bands), len(lines)), *bands.T])
 
 
+def _shingle_hashes(lines: Sequence[str], width: int) -> np.ndarray:
+    """A hash of the shingle that begins at each character of the lines, as if they were one."""
+    characters = code_points("".join(lines) + "\n" * (width - 1))
+    hashes = characters[width - 1 :] * _SHINGLE_BASE
+    for place in range(width - 1):
+        hashes += characters[place : place + len(hashes)]
+        hashes *= _SHINGLE_BASE
+    hashes ^= hashes >> 29
+    hashes *= _SHINGLE_BASE
+    return hashes
+
+
 def _signatures(lines: Sequence[str], rule: LineRule, donors: np.ndarray) -> np.ndarray:
     """Per line and bin the smallest hash of the shingles that fall into the bin."""
     bins, width = len(donors), rule.shingle_chars
     lines = [rule.normalized(line) for line in lines]
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    characters = code_points("".join(lines) + "\n" * (width - 1))
-
-    hashes = np.zeros(lengths.sum(), np.uint64)
-    for place in range(width):
-        hashes += characters[place : place + len(hashes)]
-        hashes *= _SHINGLE_BASE
-    hashes = hash_rows([hashes])
-    cell = np.repeat(np.arange(len(lines)) * bins, lengths) + ((hashes >> 32) * bins >> 32).view(np.int64)
+    hashes = _shingle_hashes(lines, width)
+    cell = np.repeat(np.arange(len(lines)) * bins, lengths)
+    cell += ((hashes >> 32) * bins >> 32).view(np.int64)
     # Shingles that would run into the next line take no part.
     hashes[offsets_of(lengths)[1:, None] - np.arange(1, width)] = _EMPTY_BIN
 
@@ -189,25 +218,24 @@ def _densified(minima: np.ndarray, donors: np.ndarray) -> np.ndarray:
     """Fill each empty bin from the first of its donors that is not empty."""
     filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
     own_bin = empty % len(donors)
-    tried = 0
-    while len(empty):
-        # The few bins that are still empty try more and more donors at once.
-        attempts = donors[tried : tried + 1 + tried // 2]
-        for borrowed in minima[empty - own_bin + attempts[:, own_bin]][::-1]:
-            filled[empty] = np.where(borrowed == _EMPTY_BIN, filled[empty], borrowed)
-        still_empty = np.flatnonzero(filled[empty] == _EMPTY_BIN)
-        empty, own_bin, tried = empty[still_empty], own_bin[still_empty], tried + len(attempts)
+    for distances in donors - np.arange(len(donors)):
+        filled[empty] = borrowed = minima.take(empty + distances.take(own_bin))
+        (still_empty,) = (borrowed == _EMPTY_BIN).nonzero()
+        if not len(still_empty):
+            break
+        empty, own_bin = empty.take(still_empty), own_bin.take(still_empty)
     return filled
 
 
 class _ShingleComparison:
-    """The exact Jaccard similarity of lines, on the shingles themselves."""
+    """The exact Jaccard similarity of the lines' whole shingle sets."""
 
     def __init__(self, texts: Sequence[bytes], rule: LineRule, threshold: Fraction) -> None:
         self._part, self._whole = threshold.as_integer_ratio()
-        width = rule.shingle_chars
-        lines = (rule.normalized(text.decode(errors="replace")) for text in texts)
-        self._sets = [{line[i : i + width] for i in range(len(line) - width + 1)} for line in lines]
+        lines = [rule.normalized(text.decode(errors="replace")) for text in texts]
+        hashes, overlap = _shingle_hashes(lines, rule.shingle_chars), rule.shingle_chars - 1
+        edges = pairwise(accumulate(map(len, lines), initial=0))
+        self._sets = [sorted_distinct(hashes[start : end - overlap]) for start, end in edges]
         self._sizes = [len(shingles) for shingles in self._sets]
 
     def candidates(self, item: int, before: int) -> list[int]:
@@ -216,5 +244,6 @@ class _ShingleComparison:
         return [other for other in range(before) if least <= self._sizes[other] <= most]
 
     def verify(self, item: int, other: int) -> bool:
-        shared = len(self._sets[item] & self._sets[other])
-        return shared * self._whole >= (self._sizes[item] + self._sizes[other] - shared) * self._part
+        shared = count_shared(self._sets[item], self._sets[other])
+        union = self._sizes[item] + self._sizes[other] - shared
+        return shared * self._whole >= union * self._part

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import hash_rows, offsets_of, sorted_distinct
+from probewatch.llm.support.arrays import count_shared, hash_rows, offsets_of, sorted_distinct
 from probewatch.llm.support.frames import Carried, content_address, or_empty
 from probewatch.llm.support.linking import ChunkSize, linked_components
 from probewatch.llm.support.words import Words, pieces
@@ -190,7 +190,6 @@ class _SketchComparison:
         return passed[np.argsort(-shared[passed] / union[passed])].tolist()
 
     def verify(self, item: int, other: int) -> bool:
-        merged = np.concatenate([self._sets[item], self._sets[other]])
-        merged.sort(kind="stable")
-        shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-        return shared * self._threshold.denominator >= (len(merged) - shared) * self._threshold.numerator
+        shared = count_shared(self._sets[item], self._sets[other])
+        union = len(self._sets[item]) + len(self._sets[other]) - shared
+        return shared * self._threshold.denominator >= union * self._threshold.numerator

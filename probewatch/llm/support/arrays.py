@@ -42,6 +42,11 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
 
 
+def count_shared(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values two results of `sorted_distinct` have in common. `other` is not empty."""
+    return int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments begins, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

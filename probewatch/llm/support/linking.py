@@ -66,8 +66,8 @@ def linked_components(
         chunk: How much a task compares at a time.
     """
     members = materialize(_members(materialize(postings)))
-    texts = materialize(texts_of(members.select("node").distinct()))
-    items = members.join(texts, "node").withColumn("share", chunk.share("text"))
+    texts = texts_of(members.select("node").distinct()).withColumn("share", chunk.share("text"))
+    items = members.join(materialize(texts), "node")
 
     loads = items.groupBy("group").agg(F.sum(_exact("share")).alias("load"))
     large = materialize(loads.where(F.col("load") > 1))
