@@ -60,16 +60,17 @@ def find_contamination(
 
     `n_words` counts its words and `n_hit` those inside an occurrence of a window. `spans` lists the
     merged occurrences: `first_word`, `words`, and `start` and `end` in code points, end exclusive.
-    `item_ids` are the distinct ids of the items found, sorted as strings, and `contaminated` applies
-    the rule. A null text has no words. An item without an id hits words but is not listed. Rows are
-    judged on their own, so they may repeat, and with an empty benchmark all are clean.
+    `item_ids` are the distinct ids of the items found, sorted as strings, and `contaminated`
+    applies the rule. A null text has no words. An item without an id hits words but is not listed.
+    Rows are judged on their own, so they may repeat, and with an empty benchmark all are clean.
     """
     carried = Carried(documents, "text")
     rows = carried.rows.withColumns(
         {"spans": F.array().cast(_SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
     )
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    blocks = query_blocks(items.dropna(subset="text"), lambda item: len(item.text) + 64, rule.block_bytes)
+    items = items.dropna(subset="text")
+    blocks = query_blocks(items, lambda item: len(item.text) + 64, rule.block_bytes)
     rows, progress = _search_block(rows, next(blocks, []), rule), RollingTable()
     for block in blocks:
         rows = _search_block(progress.save(rows), block, rule)
@@ -117,7 +118,7 @@ def _search_block(rows: DataFrame, items: Sequence[Row], rule: ContaminationRule
     @F.arrow_udf(f"struct<n_words: bigint, spans: {_SPANS_TYPE}, item_ids: array<string>>")
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         shards = pieces(texts, rule.shard_bytes)
-        return pa.concat_arrays([_search_shard(texts[each], earlier[each], block) for each in shards])
+        return pa.concat_arrays([_search_shard(texts[s], earlier[s], block) for s in shards])
 
     found = F.col("found")
     results = {
@@ -170,10 +171,14 @@ def _search_shard(texts: pa.Array, earlier: pa.ListArray, block: Broadcast) -> p
     text, item = Groups([pairs["text"].to_numpy(), pairs["item"].to_numpy()]).keys()
     ids = windows["ids"].take(item)
     listed = as_lists(ids.drop_null(), text[np.asarray(ids.is_valid())], len(texts))
-    return pa.StructArray.from_arrays([words.counts, spans, listed], ["n_words", "spans", "item_ids"])
+    return pa.StructArray.from_arrays(
+        [words.counts, spans, listed], ["n_words", "spans", "item_ids"]
+    )
 
 
-def _merged_spans(words: Words, first: np.ndarray, length: np.ndarray, earlier: pa.ListArray) -> pa.ListArray:
+def _merged_spans(
+    words: Words, first: np.ndarray, length: np.ndarray, earlier: pa.ListArray
+) -> pa.ListArray:
     """Per text, the stretches of words that these occurrences or the `earlier` spans cover."""
     known = earlier.flatten()
     known_origin = np.repeat(words.offsets[:-1], earlier.value_lengths().to_numpy())

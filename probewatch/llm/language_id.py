@@ -32,7 +32,8 @@ _LONGEST_AFFIX = 4
 _MEAN_STRETCH_WORDS = 16
 _PIECE_BYTES = 2_000_000
 _PREDICTION_TYPE = (
-    "struct<lang: string, score: double, spans: array<struct<start: bigint, end: bigint, lang: string>>>"
+    "struct<lang: string, score: double, "
+    "spans: array<struct<start: bigint, end: bigint, lang: string>>>"
 )
 
 
@@ -90,7 +91,9 @@ class LanguageModel:
         best = np.where(words.counts > 0, votes.argmax(axis=0), len(self.languages))
         score = np.minimum(votes.max(axis=0) / np.maximum(words.counts, 1), 1)
         spans = words.spans(marginals.argmax(axis=1), names)
-        return pa.StructArray.from_arrays([names.take(best), score, spans], ["lang", "score", "spans"])
+        return pa.StructArray.from_arrays(
+            [names.take(best), score, spans], ["lang", "score", "spans"]
+        )
 
 
 def fit_language_model(labelled: DataFrame, settings: CrfSettings = CrfSettings()) -> LanguageModel:
@@ -166,24 +169,27 @@ def _sample(labelled: DataFrame, settings: CrfSettings) -> list[tuple[str, str]]
     if 2 * len(sizes) > settings.sample_documents:
         raise ValueError("sample_documents must be at least twice the number of languages")
 
-    quotas = []
-    for lang, size in sizes.items():
-        share = (size / sum(sizes.values()) + 1 / len(sizes)) / 2
-        quota = math.floor(settings.sample_documents * share)
-        # Only a little more than the quota passes this limit and has to be shuffled.
-        quotas.append((lang, quota, 2.0**53 * (2 * quota + 30) / size))
-    quota, limit = (
-        F.create_map(*(F.lit(value) for each in quotas for value in (each[0], each[place])))[F.col("lang")]
-        for place in (1, 2)
-    )
+    total = sum(sizes.values())
+    quotas = {
+        lang: math.floor(settings.sample_documents * (size / total + 1 / len(sizes)) / 2)
+        for lang, size in sizes.items()
+    }
+    # Only a little more than the quota passes this limit and has to be shuffled.
+    limits = {lang: 2.0**53 * (2 * quotas[lang] + 30) / size for lang, size in sizes.items()}
+
+    def by_language(values: Mapping[str, float]) -> Column:
+        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("lang")]
+
     slack = F.greatest(F.length("text") - settings.sample_chars, F.lit(0))
-    passage = F.substring("text", (F.col("draw") % (slack + 1) + 1).cast("int"), settings.sample_chars)
+    start = (F.col("draw") % (slack + 1) + 1).cast("int")
+    passage = F.make_valid_utf8(F.substring("text", start, settings.sample_chars))
+    lowest_first = Window.partitionBy("lang").orderBy("draw", "passage")
     chosen = (
-        rows.where(F.col("draw") < limit)
-        .select("lang", "draw", F.make_valid_utf8(passage).alias("passage"))
+        rows.where(F.col("draw") < by_language(limits))
+        .select("lang", "draw", passage.alias("passage"))
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage")))
-        .where(F.col("rank") <= quota)
+        .withColumn("rank", F.row_number().over(lowest_first))
+        .where(F.col("rank") <= by_language(quotas))
     )
     return sorted(map(tuple, chosen.select("lang", "passage").collect()))
 
@@ -213,11 +219,15 @@ class _LetterWords:
         first = np.flatnonzero(np.diff(stretch, prepend=-1))
         last = np.flatnonzero(np.diff(stretch, append=-1))
         start, end = self._all.char_spans(self._kept[first], self._kept[last])
-        spans = pa.StructArray.from_arrays([start, end, names.take(labels[first])], ["start", "end", "lang"])
+        spans = pa.StructArray.from_arrays(
+            [start, end, names.take(labels[first])], ["start", "end", "lang"]
+        )
         return as_lists(spans, self.text[first], len(self.counts))
 
 
-def _features(words: Sequence[str], lexicon: Mapping[str, Sequence[int]], settings: CrfSettings) -> Features:
+def _features(
+    words: Sequence[str], lexicon: Mapping[str, Sequence[int]], settings: CrfSettings
+) -> Features:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     edges, owner = offsets_of(lengths), owners(lengths)
     characters = code_points("".join(words) + " " * _LONGEST_AFFIX)

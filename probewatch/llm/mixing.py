@@ -44,7 +44,9 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.lit([float(each) for each in cycle])[place].alias("weight"))
 
 
-def plan_mix(documents: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget()) -> DataFrame:
+def plan_mix(
+    documents: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget()
+) -> DataFrame:
     """Add `size` in words, its source's `source_size` and `target`, and the `copies` to take.
 
     `weights` has `source` and `weight`; several rows for one source add up. A source without a
@@ -70,7 +72,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, budget: MixBudget = MixBu
     )
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget()) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget()
+) -> DataFrame:
     """Each row as often as `plan_mix` says, with `copy` numbering its copies from 0."""
     carried = Carried(documents, "doc_id", "source", "text")
     planned = plan_mix(carried.rows, weights, budget)

@@ -56,7 +56,9 @@ class NearDuplicateRule:
 
 
 def near_duplicates(
-    documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(), chunk: ChunkSize = ChunkSize()
+    documents: DataFrame,
+    rule: NearDuplicateRule = NearDuplicateRule(),
+    chunk: ChunkSize = ChunkSize(),
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
@@ -75,15 +77,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, rule: NearDuplicateRule = NearDuplicateRule(), chunk: ChunkSize = ChunkSize()
+    documents: DataFrame,
+    rule: NearDuplicateRule = NearDuplicateRule(),
+    chunk: ChunkSize = ChunkSize(),
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each component of `near_duplicates`."""
-    keepers = _with_keepers(documents, rule, chunk).select("keeper.doc_id", "keeper.digest").distinct()
+    keepers = _with_keepers(documents, rule, chunk).select(F.col("keeper").alias("key")).distinct()
     carried = Carried(documents, "doc_id", "text")
     rows = carried.rows.withColumn("digest", _digest()).drop("text")
     # One key for both steps lets them share a shuffle, before which repeated rows are merged.
     distinct = rows.withColumn("key", _identity()).dropDuplicates(["key"])
-    return carried.restore(distinct.join(keepers.select(_identity().alias("key")), "key", "semi"))
+    return carried.restore(distinct.join(keepers, "key", "semi"))
 
 
 def _digest() -> Column:
@@ -96,15 +100,16 @@ def _identity() -> Column:
 
 
 def _with_keepers(documents: DataFrame, rule: NearDuplicateRule, chunk: ChunkSize) -> DataFrame:
-    """Per row `doc_id`, `n_shingles` and `keeper`, the identity of the first row of its component."""
+    """Per row `doc_id`, `n_shingles` and `keeper`, the identity of its component's first row."""
     texts = documents.select("doc_id", "text", _digest().alias("digest"))
 
     def steps() -> DataFrame:
-        sketched = texts.select("doc_id", "digest", _sketcher(rule)("text").alias("of_text"))
+        sketched = texts.select("doc_id", "digest", _sketch("text", rule).alias("of_text"))
         row = F.monotonically_increasing_id().alias("row")
         rows = materialize(sketched.select("doc_id", "digest", "of_text.*", row))
         # Exact copies become one node before anything is compared.
-        nodes = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")))
+        with_words = rows.where("n_shingles > 0")
+        nodes = materialize(with_words.groupBy("digest").agg(F.min("row").alias("node")))
         sketches = rows.select(F.col("row").alias("node"), "sketch").join(nodes, "node", "semi")
 
         def texts_of(wanted: DataFrame) -> DataFrame:
@@ -114,8 +119,8 @@ def _with_keepers(documents: DataFrame, rule: NearDuplicateRule, chunk: ChunkSiz
         postings = _inverted_lists(sketches, rule)
         compare = partial(_SketchComparison, rule=rule, min_shared=rule.min_shared())
         forest = linked_components(postings, texts_of, compare, chunk)
-        roots = nodes.join(forest, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-        rooted = skew_safe_join(rows, roots, ["digest"], "left").withColumn("root", F.coalesce("root", "row"))
+        rooted = skew_safe_join(rows, nodes.join(forest, "node", "left"), ["digest"], "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "node", "row"))
         keepers = rooted.groupBy("root").agg(F.min(_identity()).alias("keeper"))
         return skew_safe_join(rooted, keepers, ["root"]).select("doc_id", "n_shingles", "keeper")
 
@@ -153,7 +158,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield sorted_distinct(hashes[start : start + max(length - width + 1, min(length, 1))])
 
 
-def _sketcher(rule: NearDuplicateRule):
+def _sketch(text: str, rule: NearDuplicateRule) -> Column:
     @F.arrow_udf("struct<n_shingles: bigint, sketch: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, sketches = [], []
@@ -163,7 +168,7 @@ def _sketcher(rule: NearDuplicateRule):
         columns = pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["n_shingles", "sketch"])
 
-    return sketch
+    return sketch(text)
 
 
 class _SketchComparison:

@@ -58,7 +58,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(0, folds=10)
     model, scores = fit_and_score(documents, ~held_out, scratch_folder(spark))
     train_tokens = F.lit(model.statistics.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = _in_fold(2, folds=4)
     labelled = identify_languages(documents, fit_language_model(documents.where(~held_out)))
-    return labelled.select("doc_id", held_out, "lang_pred", "score", F.size("lang_spans").alias("n_spans"))
+    return labelled.select(
+        "doc_id", held_out, "lang_pred", "score", F.size("lang_spans").alias("n_spans")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +131,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -139,6 +144,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    """`held_out`: whether the checksum of a document's id leaves this remainder. Null ids do not."""
+    """`held_out`: whether a document has an id whose checksum leaves this remainder."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold).alias("held_out")

@@ -47,7 +47,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
     ),
@@ -155,7 +156,9 @@ def _findings_by_blob(findings: DataFrame, rules: Sequence[SecretRule]) -> DataF
     kinds = F.lit([each.kind for each in rules])
 
     def named(found: Column) -> Column:
-        return record(kind=F.element_at(kinds, found["rule"]), start=found["start"], end=found["end"])
+        return record(
+            kind=F.element_at(kinds, found["rule"]), start=found["start"], end=found["end"]
+        )
 
     in_order = F.array_sort(F.collect_list(F.struct("start", "rule", "end")))
     return (

@@ -5,8 +5,8 @@ the largest spread are combined again and again, the heaviest part of one with t
 other, until one is left.
 
 More groups than a task should hold are dealt into cells. Each cell differences its groups into
-bundles, which are the groups of the next level. One cell per level is spared and goes up as it is, so
-that the last level has groups of every size to even out the bundles with.
+bundles, which are the groups of the next level. One cell per level is spared and goes up as it is,
+so that the last level has groups of every size to even out the bundles with.
 """
 
 import heapq

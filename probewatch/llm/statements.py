@@ -15,7 +15,7 @@ WITH vectors AS (
     WHERE q.vec_id % 50 = 0
 )
 SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 5

@@ -79,7 +79,9 @@ def fit_crf(
     np.add.at(observed, (labels[followers - 1], labels[followers]), 1)
 
     for _ in range(epochs):
-        marginals, expected = forward_backward(features.scores(weights), tokens, lengths, transitions)
+        marginals, expected = forward_backward(
+            features.scores(weights), tokens, lengths, transitions
+        )
         by_feature = np.empty(shape)
         for label in range(label_count):
             by_word = np.bincount(tokens, (labels == label) - marginals[:, label], features.count)

@@ -146,7 +146,7 @@ def _compare_tiles(items: DataFrame, compare: Callable[[Sequence[bytes]], Compar
 
     def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in batch.columns))
+            yield from zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []

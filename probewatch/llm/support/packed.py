@@ -5,8 +5,8 @@ it has for one shard into a single compressed value, and Spark shuffles and stor
 A DataFrame of *blocks* has one row per bounded part of the data: `block` numbers it, and `rows`
 holds its packed columns.
 
-A block sends each key once, however often it holds it, and shards are ranges of a 64-bit hash of the
-whole key, so no key is hot. Choose the number of shards in proportion to the data.
+A block sends each key once, however often it holds it, and shards are ranges of a 64-bit hash of
+the whole key, so no key is hot. Choose the number of shards in proportion to the data.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -189,7 +189,8 @@ def count_by_key(
 
     def steps() -> DataFrame:
         by_shard = blocks.mapInArrow(send, MESSAGE_SCHEMA).groupBy("shard")
-        both = materialize(by_shard.applyInArrow(receive, f"{MESSAGE_SCHEMA}, summary array<bigint>"))
+        schema = f"{MESSAGE_SCHEMA}, summary array<bigint>"
+        both = materialize(by_shard.applyInArrow(receive, schema))
         store(both.where("block IS NULL").select(F.col("shard").alias("block"), "rows", "summary"))
         return both.where("block IS NOT NULL").drop("summary")
 

@@ -67,7 +67,9 @@ def top_k(
 
     with scratch_scope():
         candidates = materialize(candidates.select("vec_id", "vector"))
-        extremes = candidates.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+        extremes = candidates.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first(
+            
+        )
         largest = max(abs(extreme or 0) for extreme in extremes)
         blocks = query_blocks(queries.select("vec_id", "vector"), size_of, block_bytes)
         for number, block in enumerate(blocks):
@@ -119,7 +121,9 @@ class _Ranges:
         self.open = np.array(sorted(still_open), np.int64)
 
 
-def _histograms(candidates: DataFrame, block: Broadcast, ranges: _Ranges, bin_bits: int) -> list[Row]:
+def _histograms(
+    candidates: DataFrame, block: Broadcast, ranges: _Ranges, bin_bits: int
+) -> list[Row]:
     """Per open query the bin of its kth score, the count in that bin, and the count above it."""
     active, wanted = ranges.open, ranges.wanted[ranges.open]
     low, high = ranges.low[active, None], ranges.high[active, None]

@@ -138,7 +138,8 @@ def _head(captured_at: datetime, min_revisit_bytes: int) -> Column:
     revisit = (first["record_id"] != F.col("record_id")) & (size >= min_revisit_bytes)
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = _header(
-        "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size}
+        "HTTP/1.1 200 OK",
+        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size},
     )
     warc = _header(
         "WARC/1.1",

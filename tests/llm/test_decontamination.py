@@ -35,12 +35,16 @@ def brute_force(text, items):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_the_index_finds_what_a_scan_finds(symbols, phrase):
     alphabet, text = np.unique([*symbols, 0], return_inverse=True)
     assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
     index, length = FmIndex(text, sample_every=5), np.array([len(phrase)])
-    wanted = np.array([alphabet.tolist().index(each) if each in alphabet else -1 for each in phrase])
+    wanted = np.array(
+        [alphabet.tolist().index(each) if each in alphabet else -1 for each in phrase]
+    )
     (low,), (high,) = index.search(wanted, length, length)
     expected = [i for i in range(len(symbols)) if symbols[i : i + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(low, high))) == expected
@@ -64,7 +68,9 @@ def test_matches_a_scan_of_every_window(spark, rule):
     rows = [*enumerate(texts), (13, texts[13]), (None, texts[14])]
     table = with_clashes(documents(spark, rows), "spans", "found", "item_ids", "n_words")
     found = find_contamination(table, benchmark(spark, items), rule).collect()
-    results = Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found)
+    results = Counter(
+        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found
+    )
     assert results == Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows)
 
 

@@ -87,7 +87,9 @@ def test_matches_a_plain_model_whose_probabilities_sum_to_one(
 
     assert model.statistics.tokens == counts.total()
     smoothed = counts.total() + 0.1 * (len(counts) + 1)
-    found, rows = (sorted(each, key=lambda r: nulls_last(r[0])) for each in (scores.collect(), rows))
+    found, rows = (
+        sorted(each, key=lambda r: nulls_last(r[0])) for each in (scores.collect(), rows)
+    )
     for row, (doc_id, text) in zip(found, rows, strict=True):
         tokens = [*words_of(text), END]
         known = sum(token in counts for token in tokens)

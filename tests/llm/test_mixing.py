@@ -51,7 +51,9 @@ def test_odd_rows_and_weights(spark):
     weights = [("a", 1.0), ("a", None), ("wordless", 5.0), ("negative", -1.0), ("absent", 9.0)]
     table = documents(spark, rows, "source string")
     plan = plan_mix(table, spark.createDataFrame(weights, WEIGHTS), MixBudget(share=9))
-    expected = Counter((source, len(words_of(text)), 2 * (source == "a")) for _, text, source in rows)
+    expected = Counter(
+        (source, len(words_of(text)), 2 * (source == "a")) for _, text, source in rows
+    )
     assert tally(plan, "source", "size", "copies") == expected
 
 

@@ -53,7 +53,9 @@ def test_matches_all_pairs(spark, chunk):
 
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     text = prose(1, 200)
-    rows = [(4, text), (4, text), (9, edited(text, 0, 1)), (None, text), (9, "b"), (5, None), (6, "")]
+    rows = [
+        (4, text), (4, text), (9, edited(text, 0, 1)), (None, text), (9, "b"), (5, None), (6, "")
+    ]
     table = with_clashes(documents(spark, rows), "digest", "key")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

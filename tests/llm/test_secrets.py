@@ -13,8 +13,9 @@ KEY_ID, HEX = "AKIA" + "MADEUP0123456", "0123456789abcdef" * 2
 FRAGMENTS = ["token", "Secret", "API_KEY", "passwd", "=", ": ", '"', " ", "😀é", "\n", "abcdefgh"]
 FRAGMENTS += ["short", "AKIA", "AKIA12345678901", KEY_ID, HEX, HEX[:31]]
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]

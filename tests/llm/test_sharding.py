@@ -34,7 +34,9 @@ def test_matches_differencing_of_full_tuples(parts, count):
 def test_shards_are_even_gapless_and_keep_copies_together(spark, monkeypatch, cell_groups):
     monkeypatch.setattr(sharding, "SLICE_ROWS", 50)
     texts = [*ODD_TEXTS, *(prose(seed, seed % 97) for seed in range(1500)), prose(0, 5_000)]
-    rows = [*enumerate(texts + ["a very common text"] * 700), (3, "one"), (None, None), (None, None)]
+    rows = [
+        *enumerate(texts + ["a very common text"] * 700), (3, "one"), (None, None), (None, None)
+    ]
     table = with_clashes(documents(spark, rows), "group", "shard", "start", "place")
     found = assign_shards(table, 6, cell_groups).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
