@@ -42,7 +42,7 @@ def publish_passing_days(
 
     A reading is 'repeated' if one loaded earlier has its probe and time. The two tables and
     `test_results` appear together, and only if the two hold as many rows as went in. Each
-    reading is written once, to the folder of its day, and the manifest gives each folder to a table.
+    reading is written once, to its day's folder, and the manifest gives each folder to a table.
     """
     dated = _flag(readings, rules).withColumn("day", utc_day(TIME))
     columns = dict.fromkeys([*CLEAN_VIEW_COLUMNS, *_TEST_FLAGS.values(), "day"])

@@ -39,7 +39,7 @@ _WRITES_LOCK = Lock()
 def write_parquet(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> None:
-    """Write a new Parquet folder, with subfolders by `partition_by` and files in `sort_by` order."""
+    """Write a new Parquet folder, divided by `partition_by`, with files in `sort_by` order."""
     if partition_by:
         # Without this every task writes a small file to every folder. Large folders are split.
         rows = rows.hint("rebalance", *partition_by)

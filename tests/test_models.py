@@ -326,7 +326,9 @@ def test_every_probe_gets_a_drift_status_and_possible_moisture(spark):
     rows = readings(spark, [*irrigated_plot(error, probes=9), *stray])
     register = frame(spark, "probes", [(probe, 1, 1 + probe // 6) for probe in range(8)])
     drifts = drift_change_points(rows, register)
-    found = {row[0]: row[1:] for row in tuples(drifts.select("probe_id", "status", "compared_with"))}
+    found = {
+        row[0]: row[1:] for row in tuples(drifts.select("probe_id", "status", "compared_with"))
+    }
     assert found == {
         **dict.fromkeys(range(6), ("steady", "plot")),
         6: ("drifting", "farm"),

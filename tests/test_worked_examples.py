@@ -57,7 +57,9 @@ def test_threshold_series_binds_by_header_and_does_not_round(run):
         (3, 3, "1,2026-06-01 00:30:00,33,5,4"),
     ]
     panels = [(9, 1, "raw_moisture_pct", 0, 100)]
-    found = run(analysis.threshold_series, "timestamp_utc", "value", csv_lines=lines, chart_panels=panels)
+    found = run(
+        analysis.threshold_series, "timestamp_utc", "value", csv_lines=lines, chart_panels=panels
+    )
     assert found == [(at(0), 30.12345), (at(20), 102.5)]
 
 
