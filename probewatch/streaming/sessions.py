@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import lost_to_battery
-from probewatch.functions.times import micros, micros_between, period_no, shifted
+from probewatch.functions.times import period_no, shifted
 from probewatch.operators.context import of_probes
 from probewatch.operators.fleet import SILENCE_LIMIT
 from probewatch.operators.intervals import label_overlaps

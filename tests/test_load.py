@@ -92,7 +92,7 @@ def test_a_bad_line_refuses_its_file_only(staging, landing, caplog):
     assert probes_by_id(staging) == [1, 2]
     ledger = staging.ledger().orderBy("file_id").select("status", "first_bad_line", "first_id")
     assert tuples(ledger) == [("refused", 3, None)] * len(BAD_LINES) + [("loaded", None, 1)]
-    assert "10 file(s) have bad lines, first 0.csv:3" in caplog.text
+    assert f"{len(BAD_LINES)} file(s) have bad lines, first 0.csv:3" in caplog.text
 
 
 def test_a_strict_load_writes_nothing(staging, landing):
