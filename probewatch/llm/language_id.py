@@ -26,7 +26,8 @@ from probewatch.llm.support.words import Words, code_points, decoded, pieces, wo
 
 UNDETERMINED = "und"
 
-_LETTERS_AND_NON_ASCII = word_alphabet(rb"[a-z\x80-\xFF]")
+# Digits are part of a word, so that a key or a hash has one vote and not one per run of letters.
+_WORD_BYTES = word_alphabet(rb"[a-z0-9\x80-\xFF]")
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _MEAN_STRETCH_WORDS = 16
@@ -205,7 +206,7 @@ class _LetterWords:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        self._all = Words(texts, _LETTERS_AND_NON_ASCII)
+        self._all = Words(texts, _WORD_BYTES)
         spellings, tokens = self._all.vocabulary()
         self.distinct = [word.lower() for word in decoded(spellings)]
         has_letter = [word.isalpha() or any(map(str.isalpha, word)) for word in self.distinct]

@@ -75,7 +75,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_filter_keeps_whole_rows_in_wanted_languages(spark, model):
     mixed = " ".join(prose(1, 30, lang) for lang in SYLLABLES)
-    rows = [(1, prose(1, 9)), (2, prose(2, 9, "ve")), (3, mixed), (4, None)]
+    with_key = f"{prose(1, 9)} {'ver0' * 40}"
+    rows = [(1, with_key), (2, prose(2, 9, "ve")), (3, mixed), (4, None)]
     table = with_clashes(documents(spark, rows), "found", "score")
     assert keep_languages(table, model).collect() == table.take(2)
     assert keep_languages(table, model, ["ka"]).collect() == table.take(1)
