@@ -206,8 +206,9 @@ class _Block(NamedTuple):
 
     def ngrams(self, order: int, chosen: np.ndarray) -> Columns:
         """The n-grams that end at the `chosen` tokens. The last end token precedes the first."""
-        ends = np.flatnonzero(chosen)
-        return [self.tokens.take(ends - back) for back in reversed(range(order))]
+        ends, narrow = np.flatnonzero(chosen), np.min_scalar_type(self.tokens.max())
+        tokens = self.tokens.astype(narrow)
+        return [np.roll(tokens, back).take(ends) for back in reversed(range(order))]
 
     def per_text(self, of_tokens: np.ndarray) -> np.ndarray:
         """Each text's sum of a value per token."""
@@ -239,7 +240,7 @@ def _ngrams(columns: Columns, order: int) -> Columns:
 def _left(columns: Columns, order: int) -> Columns:
     """The contexts of the tokens that backed off from this order."""
     block, matches = _matched(columns)
-    return block.ngrams(order, matches.backoffs & (1 << order))[:-1]
+    return block.ngrams(order, matches.backoffs & (1 << order) > 0)[:-1]
 
 
 def _table(tables: Snapshot, name: str) -> PackedTable:
@@ -402,7 +403,7 @@ def _weigh_block(_: int, columns: Columns, values: Columns) -> pa.Table:
     block, matches = _matched(columns)
     weights = np.zeros(len(block.tokens))
     for order, found in enumerate(values, 2):
-        weights[np.flatnonzero(matches.backoffs & (1 << order))] += found
+        weights[np.flatnonzero(matches.backoffs & (1 << order) > 0)] += found
     return pa.table(
         {
             "doc_id": pa.array(block.doc_id, mask=block.has_id == 0),

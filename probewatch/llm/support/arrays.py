@@ -1,6 +1,8 @@
 """Vectorised helpers for the numpy arrays that tasks work on."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_rows(columns: Columns) -> np.ndarray:
-    """An unsigned 64-bit hash of each row of 64-bit integer columns."""
+    """An unsigned 64-bit hash of each row of integer columns."""
     hashed = np.full(len(columns[0]), _GOLDEN)
     for start in range(0, len(hashed), _CACHED_ROWS):
         rows = slice(start, start + _CACHED_ROWS)
         for column in columns:
-            hashed[rows] = mix(hashed[rows] + column[rows].view(np.uint64))
+            hashed[rows] = mix(hashed[rows] + column[rows].astype(np.uint64))
     return hashed
 
 
@@ -49,7 +51,9 @@ def count_shared(one: np.ndarray, other: np.ndarray) -> int:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments begins, followed by the end of the last."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.empty(len(lengths) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:
@@ -81,7 +85,7 @@ class _Grouping:
     def __init__(self, keys: Columns, order: np.ndarray, sorted_by: Columns) -> None:
         self._keys, self.order = keys, order
         self.is_first = np.ones(len(order), bool)
-        self.is_first[1:] = np.any([column[1:] != column[:-1] for column in sorted_by], axis=0)
+        self.is_first[1:] = reduce(or_, (column[1:] != column[:-1] for column in sorted_by))
         self.starts = np.flatnonzero(self.is_first)
 
     def keys(self) -> list[np.ndarray]:
@@ -95,7 +99,12 @@ class _Grouping:
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The sum of the rows' `values` in each group."""
-        return np.add.reduceat(values.take(self.order), self.starts)
+        in_order = values.take(self.order)
+        if values.dtype.kind == "f":
+            return np.add.reduceat(in_order, self.starts)
+        # For integers the differences of a running sum are exact, and faster for small groups.
+        running = offsets_of(in_order)
+        return np.diff(running.take(self.starts), append=running[-1])
 
     def of_rows(self) -> np.ndarray:
         """The group of each row."""

@@ -18,7 +18,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import Columns, HashedGroups, hash_rows, sorted_distinct
+from probewatch.llm.support.arrays import (
+    Columns,
+    HashedGroups,
+    hash_rows,
+    offsets_of,
+    sorted_distinct,
+)
 from probewatch.operators.joins import union_all
 from probewatch.storage.scratch import materialize, materialize_steps
 
@@ -31,18 +37,23 @@ KeysOf = Callable[[Columns], Columns]
 
 
 def pack(columns: Columns) -> bytes:
-    """Columns of 64-bit integers or floats, of any lengths, compressed byte plane by byte plane."""
+    """Columns of integers or doubles, of any lengths, compressed byte plane by byte plane.
+
+    Integers come back with 64 bits, and must be unsigned if they have fewer.
+    """
     layout, planes = [len(columns)], []
     for column in columns:
         kind = _FLOATS if column.dtype.kind == "f" else _INTEGERS
         if kind == _INTEGERS and (column[1:] >= column[:-1]).all():
             kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
-        bits = np.ascontiguousarray(column).view("<u8")
+        bits = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
         width = (int(bits.max(initial=0)).bit_length() + 7) // 8
         layout += [kind, width, len(bits)]
-        planes += [bits.view(np.uint8)[plane::8].copy() for plane in range(width)]
+        planes += [bits.view(np.uint8)[plane :: bits.itemsize].copy() for plane in range(width)]
 
-    stream = zstandard.ZstdCompressor(level=1).compressobj(
+    # Planes hardly repeat themselves, so the search for matches is cut to the least.
+    effort = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+    stream = zstandard.ZstdCompressor(compression_params=effort).compressobj(
         size=8 * len(layout) + sum(map(len, planes))
     )
     parts = []
@@ -234,5 +245,5 @@ def _values(keys: Columns, replies: pa.Table) -> np.ndarray:
         return np.zeros(0, np.int64)
     (in_hash_order,), _ = _unpack_all(replies)
     groups, values = HashedGroups(keys), np.empty(len(keys[0]), in_hash_order.dtype)
-    values[groups.order] = np.repeat(in_hash_order, groups.sizes())
+    values[groups.order] = in_hash_order.take(offsets_of(groups.is_first[1:]))
     return values
