@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from probewatch.llm.support.arrays import (
     Columns,
     HashedGroups,
-    count_shared,
     hash_rows,
     offsets_of,
     sorted_distinct,
@@ -31,27 +30,30 @@ from probewatch.llm.support.arrays import (
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
 from probewatch.llm.support.packed import MESSAGE_SCHEMA, deliver, messages, shard_of
-from probewatch.llm.support.words import code_points, decoded, pieces
+from probewatch.llm.support.words import decoded, pieces
 from probewatch.operators.joins import skew_safe_join
 from probewatch.storage.scratch import materialize, materialize_steps
 
 # Up to this many candidate lines are picked out by a broadcast of their ids; more by a shuffle.
 MAX_BROADCAST_NODES = 1_000_000
 
+_DOCUMENT_FIELDS = ("no_id", "doc_id", "text_hash")
 _SHARD_ENTRIES = 1_000_000
-# Signatures are computed for this much text at a time, which stays in the processor's cache.
-_SIGNATURE_BYTES = 64_000
-# An odd multiplier with evenly mixed bits, for the polynomial hash of a shingle.
-_SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
-_EMPTY_BIN = np.iinfo(np.uint64).max
+# A band that more lines of one batch have is common.
+_RARE_LINES = 4
+# Signatures are computed for at most this much at a time, which stays in the processor's cache.
+_SIGNATURE_BYTES, _SIGNATURE_LINES = 128_000, 1_000
+# Odd multipliers with evenly mixed bits, for polynomial hashes of 64 and of 32 bits.
+_WIDE_BASE, _NARROW_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x9E3779B1)
+_EMPTY_BIN = np.iinfo(np.uint32).max
 
 
 @dataclass(frozen=True)
 class LineRule:
     """When two lines count as the same, and how surely they are found.
 
-    Lines are compared in lower case and without their outer white space. Shingles are told apart
-    by 64-bit hashes.
+    Lines are compared in lower case and without their outer white space. The shingles of two
+    lines are told apart by hashes of over 50 bits.
 
     Attributes:
         shingle_chars: The characters per shingle. A shorter line is one shingle.
@@ -128,15 +130,30 @@ def _kept_places(rows: DataFrame, rule: LineRule, chunk: ChunkSize) -> DataFrame
         chunk,
     )
     roots = forest.select(F.col("root").alias("node"), "root").distinct()
-    linked = lines.join(forest.unionByName(roots), "node").select("root", "first")
+    linked = materialize(lines.join(forest.unionByName(roots), "node").select("root", "first"))
     firsts = linked.groupBy("root").agg(F.min("first").alias("earliest"))
     beaten = skew_safe_join(linked, firsts, ["root"]).where("first != earliest")
-    marked = lines.select("first.*").unionByName(
-        beaten.select("first.document", F.col("first.place").alias("beaten")),
-        allowMissingColumns=True,
+    return _places_except(lines.select("first.*"), beaten.select("first.*"))
+
+
+def _places_except(listed: DataFrame, struck: DataFrame) -> DataFrame:
+    """Per `document`, its `places` in `listed` that are not in `struck`, which is a part of it.
+
+    Places are merged as bits, 64 to a number, which is far cheaper than listing each by itself.
+    """
+    place, start, bits = F.col("place"), F.col("start"), F.col("bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    masks = (
+        listed.unionByName(struck)
+        .select("document.*", "place")
+        .groupBy(*_DOCUMENT_FIELDS, (place - place % 64).alias("start"))
+        .agg(F.bit_xor(bit).alias("bits"))
+    )
+    covered = F.sequence(start, start + F.length(F.bin(bits)) - 1)
+    places = F.filter(covered, lambda each: F.getbit(bits, each - start) == 1)
+    return masks.groupBy(F.struct(*_DOCUMENT_FIELDS).alias("document")).agg(
+        F.flatten(F.collect_list(places)).alias("places")
     )
-    places = F.array_except(F.collect_list("place"), F.collect_list("beaten"))
-    return marked.groupBy("document").agg(places.alias("places"))
 
 
 def _chosen(lines: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,8 +165,10 @@ def _chosen(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
     """`bucket` and `node`, for the bands that more than one line has.
 
-    Most bands are unique, so they are weeded out while still packed. Of the lines of a batch that
-    share a band only the first goes to that band's shard, so a common band crowds no task.
+    Most bands are unique, so they are weeded out while still packed. If a band is common in a
+    batch, only its first line goes to the band's shard and the others are spread over all shards,
+    so it crowds no task. Any other band arrives whole and is renamed after its lowest line, which
+    merges the many bands that two near copies share.
     """
     shards = max(1, math.ceil(lines.count() * rule.bands / _SHARD_ENTRIES))
 
@@ -157,86 +176,134 @@ def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
         donors = _donor_bins(rule.bands * rule.band_size)
         for batch in batches:
             texts = batch["text"]
-            parts = (decoded(texts[piece]) for piece in pieces(texts, _SIGNATURE_BYTES))
+            parts = (decoded(texts[piece]) for piece in _signature_pieces(texts))
             alike = HashedGroups([np.concatenate([_band_hashes(p, rule, donors) for p in parts])])
-            node = batch["node"].to_numpy()[alike.order // rule.bands]
-            bucket, sizes = np.repeat(alike.hashes, alike.sizes()), alike.sizes()
-            shard = shard_of(np.where(alike.is_first, bucket, hash_rows([node])), shards)
+            node = np.repeat(batch["node"].to_numpy(), rule.bands).take(alike.order)
+            group = offsets_of(alike.is_first[1:])
+            bucket, common = alike.hashes.take(group), (alike.sizes() > _RARE_LINES).take(group)
+            shard, spread = shard_of(bucket, shards), np.flatnonzero(common & ~alike.is_first)
+            shard[spread] = shard_of(hash_rows([node[spread]]), shards)
             by_shard = np.argsort(shard, kind="stable")
-            entries = bucket, node, np.repeat(np.minimum(sizes, 2), sizes)
-            yield messages([column[by_shard] for column in entries], shard[by_shard])
+            entries = bucket, node, common.view(np.uint8)
+            yield messages([column.take(by_shard) for column in entries], shard.take(by_shard))
 
     def receive(_: int, columns: Columns) -> pa.Table:
-        bucket, node, lines_alike = columns
+        bucket, _, common = columns
+        likely = np.flatnonzero(_may_repeat(bucket) | (common > 0))
+        bucket, node, common = (column.take(likely) for column in columns)
         alike = HashedGroups([bucket])
-        shared = alike.order[np.repeat(alike.sums(lines_alike) > 1, alike.sizes())]
-        return pa.table({"bucket": bucket[shared], "node": node[shared]})
+        group, sizes, is_whole = alike.of_rows(), alike.sizes(), alike.sums(common) == 0
+        lowest = np.minimum.reduceat(node.take(alike.order), alike.starts)
+        bucket = np.where(is_whole[group], lowest[group], bucket)
+        return pa.table({"bucket": bucket, "node": node}).filter(((sizes > 1) | ~is_whole)[group])
 
-    return deliver(lines.mapInArrow(send, MESSAGE_SCHEMA), receive, "bucket bigint, node bigint")
+    sent = lines.mapInArrow(send, MESSAGE_SCHEMA)
+    return deliver(sent, receive, "bucket bigint, node bigint").distinct()
 
 
-def _donor_bins(bins: int) -> np.ndarray:
-    """Per attempt and bin, the bin that it borrows from: a fixed random order of all of them."""
-    return np.argsort(hash_rows([np.arange(bins * bins)]).reshape(bins, bins), axis=0)
+def _may_repeat(hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that occurs more than once, and for a few others."""
+    ascending, mask = np.sort(hashes), (1 << len(hashes).bit_length()) - 1
+    marked = np.zeros(mask + 1, bool)
+    marked[ascending[1:].compress(ascending[1:] == ascending[:-1]) & mask] = True
+    return marked.take(hashes & mask)
 
 
-def _band_hashes(lines: Sequence[str], rule: LineRule, donors: np.ndarray) -> np.ndarray:
-    """A hash of each band of each line."""
-    bands = _signatures(lines, rule, donors).reshape(-1, rule.band_size)
-    return hash_rows([np.tile(np.arange(rule.bands), len(lines)), *bands.T])
+def _signature_pieces(texts: pa.Array) -> Iterator[slice]:
+    for piece in pieces(texts, _SIGNATURE_BYTES):
+        for start in range(piece.start, piece.stop, _SIGNATURE_LINES):
+            yield slice(start, min(start + _SIGNATURE_LINES, piece.stop))
+
+
+def _donor_bins(bins: int) -> np.ndarray:
+    """Per attempt and bin, where it takes its value: itself, then all others in a random order."""
+    draws = hash_rows([np.arange(bins * bins)]).reshape(bins, bins)
+    np.fill_diagonal(draws, 0)
+    return np.argsort(draws, axis=0)
 
 
-def _shingle_hashes(lines: Sequence[str], width: int) -> np.ndarray:
-    """A hash of the shingle that begins at each character of the lines, as if they were one."""
-    characters = code_points("".join(lines) + "\n" * (width - 1))
-    hashes = characters[width - 1 :] * _SHINGLE_BASE
+def _band_hashes(lines: Sequence[str], rule: LineRule, donors: np.ndarray) -> np.ndarray:
+    """A hash of each band of each line, line by line."""
+    bands = _signatures(lines, rule, donors).reshape(rule.bands, rule.band_size, len(lines))
+    hashes = np.repeat(hash_rows([np.arange(rule.bands)])[:, None], len(lines), axis=1)
+    for place in range(rule.band_size):
+        hashes += bands[:, place]
+        hashes *= _WIDE_BASE
+    return hashes.T.ravel()
+
+
+def _shingle_hashes(lines: Sequence[str], width: int, base: np.unsignedinteger) -> np.ndarray:
+    """A hash, as wide as `base`, of the shingle at each character of the joined lines."""
+    characters = np.frombuffer("".join([*lines, "\n" * (width - 1)]).encode("utf-32-le"), "<u4")
+    characters = characters.astype(base.dtype, copy=False)
+    hashes = characters[width - 1 :] * base
     for place in range(width - 1):
         hashes += characters[place : place + len(hashes)]
-        hashes *= _SHINGLE_BASE
-    hashes ^= hashes >> 29
-    hashes *= _SHINGLE_BASE
+        hashes *= base
     return hashes
 
 
 def _signatures(lines: Sequence[str], rule: LineRule, donors: np.ndarray) -> np.ndarray:
-    """Per line and bin the smallest hash of the shingles that fall into the bin."""
+    """Per bin and line the smallest hash of the shingles that fall into the bin.
+
+    Short hashes will do here, since a collision can only add a candidate.
+    """
     bins, width = len(donors), rule.shingle_chars
     lines = [rule.normalized(line) for line in lines]
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = _shingle_hashes(lines, width)
-    cell = np.repeat(np.arange(len(lines)) * bins, lengths)
-    cell += ((hashes >> 32) * bins >> 32).view(np.int64)
+    hashes = _shingle_hashes(lines, width, _NARROW_BASE)
+    hashes ^= hashes >> 15
+    hashes *= _NARROW_BASE
+    cell = ((hashes >> 16) * bins >> 16) * len(lines)
+    cell += np.repeat(np.arange(len(lines), dtype=np.uint32), lengths)
+    value_bits = 32 - bins.bit_length()
+    hashes &= (1 << value_bits) - 1
     # Shingles that would run into the next line take no part.
     hashes[offsets_of(lengths)[1:, None] - np.arange(1, width)] = _EMPTY_BIN
 
-    minima = np.full(len(lines) * bins, _EMPTY_BIN, np.uint64)
-    np.minimum.at(minima, cell, hashes)
-    return _densified(minima, donors)
-
-
-def _densified(minima: np.ndarray, donors: np.ndarray) -> np.ndarray:
-    """Fill each empty bin from the first of its donors that is not empty."""
-    filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY_BIN)
-    own_bin = empty % len(donors)
-    for distances in donors - np.arange(len(donors)):
-        filled[empty] = borrowed = minima.take(empty + distances.take(own_bin))
-        (still_empty,) = (borrowed == _EMPTY_BIN).nonzero()
-        if not len(still_empty):
-            break
-        empty, own_bin = empty.take(still_empty), own_bin.take(still_empty)
+    minima = np.full(bins * len(lines), _EMPTY_BIN, np.uint32)
+    np.minimum.at(minima, cell.astype(np.intp), hashes)
+    return _densified(minima.reshape(bins, len(lines)), donors, value_bits)
+
+
+def _densified(minima: np.ndarray, donors: np.ndarray, value_bits: int) -> np.ndarray:
+    """Fill each bin from the first of its donors that is not empty.
+
+    With the attempt written above the bits of a value, that is the minimum over all attempts. They
+    are made in runs of doubling length, each on the lines that still have an empty bin.
+    """
+    attempts = np.arange(len(donors), dtype=np.uint32)[:, None, None] << value_bits
+    filled, run = minima.copy(), slice(1, 4)
+    while len(unfinished := np.flatnonzero(filled.max(axis=0) == _EMPTY_BIN)):
+        borrowed = minima.take(unfinished, axis=1).take(donors[run], axis=0)
+        borrowed |= attempts[run]
+        filled[:, unfinished] = np.minimum(filled.take(unfinished, axis=1), borrowed.min(axis=0))
+        run = slice(run.stop, 2 * run.stop + 2)
     return filled
 
 
+def _shingle_sets(lines: Sequence[str], width: int) -> list[int]:
+    """Each line's shingles as a number that has one bit per distinct shingle of all the lines."""
+    line_bits = len(lines).bit_length()
+    hashes = _shingle_hashes(lines, width, _WIDE_BASE).view(np.int64) & (-1 << line_bits)
+    edges = enumerate(pairwise(accumulate(map(len, lines), initial=0)))
+    tagged = [hashes[start : end - width + 1] | line for line, (start, end) in edges]
+    tagged = sorted_distinct(np.concatenate(tagged))
+    shingle, line = tagged >> line_bits, tagged & ((1 << line_bits) - 1)
+    bit = offsets_of(shingle[1:] != shingle[:-1])
+    sets = np.zeros((len(lines), int(bit[-1]) // 64 + 1), "<i8")
+    np.add.at(sets.ravel(), line * sets.shape[1] + (bit >> 6), 1 << (bit & 63))
+    return [int.from_bytes(row.tobytes(), "little") for row in sets]
+
+
 class _ShingleComparison:
     """The exact Jaccard similarity of the lines' whole shingle sets."""
 
     def __init__(self, texts: Sequence[bytes], rule: LineRule, threshold: Fraction) -> None:
         self._part, self._whole = threshold.as_integer_ratio()
         lines = [rule.normalized(text.decode(errors="replace")) for text in texts]
-        hashes, overlap = _shingle_hashes(lines, rule.shingle_chars), rule.shingle_chars - 1
-        edges = pairwise(accumulate(map(len, lines), initial=0))
-        self._sets = [sorted_distinct(hashes[start : end - overlap]) for start, end in edges]
-        self._sizes = [len(shingles) for shingles in self._sets]
+        self._sets = _shingle_sets(lines, rule.shingle_chars)
+        self._sizes = [shingles.bit_count() for shingles in self._sets]
 
     def candidates(self, item: int, before: int) -> list[int]:
         size = self._sizes[item]
@@ -244,6 +311,6 @@ class _ShingleComparison:
         return [other for other in range(before) if least <= self._sizes[other] <= most]
 
     def verify(self, item: int, other: int) -> bool:
-        shared = count_shared(self._sets[item], self._sets[other])
+        shared = (self._sets[item] & self._sets[other]).bit_count()
         union = self._sizes[item] + self._sizes[other] - shared
         return shared * self._whole >= union * self._part

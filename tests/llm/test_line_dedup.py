@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +50,7 @@ def test_matches_all_pairs(spark, monkeypatch, chunk):
     pool += [edited(pool[38], seed, 1 + seed % 4) for seed in range(60)]
     pool += [f"{pool[12]} é {number}" for number in range(30)] + [pool[3]] * 60
     texts = [*ODD_TEXTS, *("\n".join(draw.choices(pool, k=8)) for _ in range(45)), long, f"{long}!"]
+    texts.append("\n".join(prose(-n, 9) if n % 2 else draw.choice(pool) for n in range(200)))
     rows = [*enumerate(texts), (9, texts[9]), (None, f"{texts[10]}\nonly here\r\n")]
     table = with_clashes(documents(spark, rows), "lines", "places", "document", "n_lines")
     found = dedup_lines(table, chunk=chunk).collect()
@@ -68,5 +70,25 @@ def test_banding_finds_pairs_that_are_right_at_the_threshold(length):
     assert len(np.unique(one)) >= 0.999 * len(one)
 
 
+def test_bit_sets_overlap_like_the_shingles():
+    rule, base = LineRule(), prose("base", 60)
+    lines = [base, *(edited(base, seed, seed) for seed in range(1, 20)), "a", "aaaaaaaa", "é😀 É"]
+    sets = line_dedup._shingle_sets([rule.normalized(line) for line in lines], rule.shingle_chars)
+    for (one, one_bits), (other, other_bits) in product(zip(lines, sets), repeat=2):
+        assert (one_bits & other_bits).bit_count() == len(shingles(one) & shingles(other))
+
+
+def test_a_signature_does_not_depend_on_the_lines_around_it():
+    rule, lines = LineRule(), ["a", prose(1, 500), "abcdef", "😀", prose(2, 7)]
+    donors = line_dedup._donor_bins(rule.bands * rule.band_size)
+    alone = np.concatenate([line_dedup._band_hashes([line], rule, donors) for line in lines])
+    np.testing.assert_array_equal(line_dedup._band_hashes(lines, rule, donors), alone)
+
+
+def test_lines_without_any_candidate_all_stay(spark):
+    rows = [(1, "\n".join(prose(seed, 30) for seed in range(130)))]
+    assert dedup_lines(documents(spark, rows)).collect() == [(*rows[0], 130, [])]
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
