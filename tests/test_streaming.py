@@ -130,6 +130,8 @@ def test_files_load_once_across_restarts(spark, out, tmp_path):
     line = "1,2026-06-01 00:00:00,1,2,3"
     write_logger_file(landing / "5.csv", [line, line])
     write_logger_file(landing / "6.csv", [line, "cut off"])
+    for name, overflowing in (("3.csv", "1e2147483647"), ("4.csv", "12e2147483646")):
+        write_logger_file(landing / name, [line, f"1,2026-06-01 00:00:00,{overflowing},2,3"])
     start_csv_ingest(staging, str(landing), str(checkpoint)).awaitTermination()
     forget_last_batch(checkpoint)
     write_logger_file(landing / "1.csv", [line])
@@ -138,4 +140,10 @@ def test_files_load_once_across_restarts(spark, out, tmp_path):
     rows = staging.scan(["ingestion_id", "file_id", "row_no"])
     assert sorted(tuples(rows)) == [(1, 5, 1), (2, 5, 2), (3, 1, 1)]
     ledger = staging.ledger().select("file_id", "status")
-    assert sorted(tuples(ledger)) == [(1, "loaded"), (5, "loaded"), (6, "refused")]
+    assert sorted(tuples(ledger)) == [
+        (1, "loaded"),
+        (3, "refused"),
+        (4, "refused"),
+        (5, "loaded"),
+        (6, "refused"),
+    ]

@@ -1,10 +1,11 @@
 """Queries on tiny tables, against results that were worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from probewatch.queries import analysis, faults, flags, quality, stored
+from probewatch.queries import analysis, faults, files, flags, quality, stored
 from probewatch.sources.logger_files import STANDARD_HEADER
 from tests.support.rows import at, numbered, temperatures, tuples, write_tables
 
@@ -95,3 +96,104 @@ def test_states_and_slices_of_inspections(run):
     ]
     slices = run(stored.staging_probe_lookup, **tables)
     assert slices == [(1, 1, 3, 1, 0, 0, 2, 4), (2, 1, 0, 0, 0, 0, None, None)]
+
+
+def lines_of(contents):
+    """Rows of `csv_lines` from the lines of each file, numbered with gaps."""
+    return [
+        (file, 3 * place + file, line)
+        for file, lines in contents.items()
+        for place, line in enumerate(lines)
+    ]
+
+
+def test_column_types_are_inferred_per_file(run):
+    contents = {
+        1: [
+            'Probe,"at",level,,note',
+            "7,2026-06-01 00:00:00,3,,1",
+            "-2,2026-06-01T00:10:00Z,2.125,,NaN",
+            "   ",
+            "too,few",
+            " 9 ,,3e1,,",
+        ],
+        2: ["Probe,at", "9223372036854775808,2026-02-30 00:00:00"],
+        3: ["alone"],
+    }
+    assert run(files.csv_infer, csv_lines=lines_of(contents)) == [
+        (1, 1, "Probe", "integer", 0, 3, -2, 9),
+        (1, 2, "at", "time", 1, 2, None, None),
+        (1, 3, "level", "number", 0, 3, 2.125, 30),
+        (1, 4, None, "empty", 3, 0, None, None),
+        (1, 5, "note", "string", 1, 2, None, None),
+        (2, 1, "Probe", "number", 0, 1, 2.0**63, 2.0**63),
+        (2, 2, "at", "string", 0, 1, None, None),
+        (3, 1, "alone", "empty", 0, 0, None, None),
+    ]
+
+
+def test_resent_files_have_the_same_data_lines_in_the_same_order(run):
+    contents = {
+        1: ["header", "a", "b"],
+        2: ["renamed", "a", " ", "b", ""],
+        3: ["header", "b", "a"],
+        4: ["header", "a", "b", "b"],
+        5: ["header", "a", "b "],
+        6: ["header"],
+        7: ["a", ""],
+    }
+    assert run(files.resent_files, csv_lines=lines_of(contents)) == [
+        (1, 2, 1, False),
+        (2, 2, 1, True),
+        (3, 2, 3, False),
+        (4, 3, 4, False),
+        (5, 2, 5, False),
+        (6, 0, 6, False),
+        (7, 0, 6, True),
+    ]
+
+
+def test_the_grid_bridges_an_hour_and_no_more(run):
+    levels = [(5, 99), (5, 10), (5, 101), (30, -1), (65, 70), (130, 50), (191, 40)]
+    rows = [(1, at(minute), level, None, 4) for minute, level in levels]
+    bridged = [(at(minute), pytest.approx(minute + 5), True) for minute in range(10, 70, 10)]
+    assert run(analysis.regular_grid_fill, readings=rows) == [
+        (1, "raw_moisture_pct", *point) for point in [*bridged, (at(130), 50, False)]
+    ]
+
+
+def test_completeness_counts_only_the_slots_in_service(run):
+    probes = [(1, *[None] * 5, at(5), at(40)), (2,), (3, *[None] * 5, at(1440))]
+    levels = [(7, 30), (10, None), (19, 30), (20, None), (40, 30)]
+    rows = [(1, at(minute), level, 5, 4) for minute, level in levels] + [(9, at(2880), 30, 5, 4)]
+    assert run(faults.daily_completeness, readings=rows, probes=probes) == [
+        (1, date(2026, 6, 1), 3, 2, 1),
+        (2, date(2026, 6, 1), 144, 0, 0),
+        (2, date(2026, 6, 3), 144, 0, 0),
+        (3, date(2026, 6, 3), 144, 0, 0),
+    ]
+
+
+def test_health_is_the_first_status_that_applies(run):
+    rows = [
+        (2, at(0), 101, 5, 4),
+        (3, at(179), None, None, 2),
+        (4, at(180), None, None, 2),
+        *temperatures([5] * 11, probe=5, start=190),
+        (5, at(300), 101, 5, 2),
+        (6, at(300), 101, 5, 2),
+        (7, at(300), 30, None, 2),
+        (8, at(300), 101, 5, 2),
+        (8, at(300), 30, 6, 3),
+    ]
+    probes = [(1,), (2, *[None] * 6, at(300)), (3, *[None] * 6, at(301))]
+    assert run(quality.sensor_health_table, readings=rows, probes=probes) == [
+        (1, True, 0, 0, None, None, "never_reported"),
+        (2, True, 1, 1, at(0), 4, "retired"),
+        (3, True, 1, 1, at(179), 2, "silent"),
+        (4, False, 1, 1, at(180), 2, "dropout"),
+        (5, False, 12, 12, at(300), 2, "frozen"),
+        (6, False, 1, 1, at(300), 2, "invalid"),
+        (7, False, 1, 0, at(300), 2, "low_battery"),
+        (8, False, 2, 1, at(300), 3, "ok"),
+    ]
