@@ -18,13 +18,14 @@ Where no series needs cutting, both are plain windows partitioned by the keys.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER
+from probewatch.storage.scratch import materialize, scratch_scope
 
 SLICE = "_slice"
 
@@ -46,6 +47,9 @@ _SLICES_PER_UNCUT = 4
 _MIN_SAMPLES_PER_SLICE = 128
 _SAMPLES_PER_NEIGHBOUR = 32
 
+# A task sorts about this many samples at most. A larger sample is itself cut, by a sample of it.
+_SAMPLES_PER_TASK = 500_000
+
 _MOVED_BY = "_moved_by"
 _LOSSLESS_JSON = {
     "timeZone": "UTC",
@@ -323,25 +327,43 @@ def _choose_cuts(
         return None
 
     slice_rows = max(slice_rows, total // MAX_SLICES + 1, 2 * reach)
+    series, longer_than = Series(keys, order), uncut_rows * given / total
+    with scratch_scope():
+        return _cuts_from_sample(positions, given, series, reach, slice_rows, longer_than)
+
+
+def _cuts_from_sample(
+    rows: DataFrame, count: int, series: Series, reach: int, slice_rows: int, longer_than: float
+) -> Cuts | None:
+    """Among `count` rows, cut each series of over `longer_than` rows about every `slice_rows`."""
     stride = min(slice_rows, max(_MIN_SAMPLES_PER_SLICE, _SAMPLES_PER_NEIGHBOUR * reach))
     fraction = stride / slice_rows
-    window = Window.partitionBy(*keys).orderBy(*order)
+    sample, task_rows = rows.sample(fraction, seed=0), max(_SAMPLES_PER_TASK, 8 * stride)
+    if count * fraction > task_rows:
+        sample = materialize(sample)
+        coarse = _cuts_from_sample(sample, sample.count(), series, 0, task_rows, task_rows)
+        series = replace(series, cuts=coarse)
+
+    keys, order, window = series.keys, series.order, series.window
+    is_long = F.count("*").over(Window.partitionBy(*series.partition)) > longer_than * fraction
+    if series.cuts:
+        is_long |= series.cuts.applies
     position = F.struct(*keys, *order)
     series_hash = F.xxhash64(*keys) if keys else F.lit(0)
     plain = (IntegralType, StringType)
-    plain_keys = [key for key in keys if isinstance(positions.schema[key].dataType, plain)]
+    plain_keys = [key for key in keys if isinstance(rows.schema[key].dataType, plain)]
     marks = (F.to_json(mark, _LOSSLESS_JSON) for mark in ("before", "cut", "after"))
     cuts = (
-        positions.sample(fraction, seed=0)
+        series.split(sample)
         .select(
             series_hash.alias("series"),
-            F.count("*").over(Window.partitionBy(*keys)).alias("samples"),
+            is_long.alias("is_long"),
             (F.row_number().over(window) - 1).alias("rank"),
             F.lag(position, reach).over(window).alias("before"),
             position.alias("cut"),
             F.lead(position, reach).over(window).alias("after"),
         )
-        .where(F.col("samples") > uncut_rows * fraction * given / total)
+        .where(F.col("is_long"))
         .where((F.col("rank") > 0) & (F.col("rank") % stride == 0) & F.col("after").isNotNull())
         .orderBy("cut")
         .select("series", *(f"cut.{key}" for key in plain_keys), F.array(*marks).alias("marks"))
@@ -354,4 +376,4 @@ def _choose_cuts(
         # Unlike the hash, a filter on the key itself reaches the scan.
         if None not in (values := {cut[key] for cut in cuts}):
             applies &= F.col(key).isin(sorted(values))
-    return Cuts([mark for cut in cuts for mark in cut.marks], positions.schema, applies)
+    return Cuts([mark for cut in cuts for mark in cut.marks], rows.schema, applies)
