@@ -2,8 +2,8 @@
 
 A linear-chain conditional random field scores each word by its prefixes, suffixes and character
 n-grams and by the lexicons that hold it, and learns how readily one language follows another.
-Forward-backward gives every word of a text a probability per language, and the text's language is
-the one with the highest mean.
+Forward-backward over the whole text gives every word a probability per language, and the text's
+language is the one with the highest mean.
 
 Documents carry one label each, so the code-switched training text is spliced from stretches of a
 bounded sample of them. Fitting on that sample is the only step that is not distributed.
@@ -48,14 +48,12 @@ class CrfSettings:
         sample_chars: The length of the passage that is taken from each of them.
         feature_bits: Affixes and n-grams are hashed to 2 ** feature_bits weights per language.
         epochs: The passes over the sample.
-        chain_words: A longer text is labelled as several chains of at most this many words.
     """
 
     sample_documents: int = 2_000
     sample_chars: int = 400
     feature_bits: int = 16
     epochs: int = 30
-    chain_words: int = 256
 
 
 @dataclass(frozen=True)
@@ -84,8 +82,7 @@ class LanguageModel:
     def _label(self, texts: pa.Array) -> pa.StructArray:
         words = _LetterWords(texts if self.languages else pa.nulls(len(texts), pa.string()))
         scores = _features(words.distinct, self.lexicon, self.settings).scores(self.weights)
-        chains = _chain_lengths(words.counts, self.settings.chain_words)
-        marginals, _ = forward_backward(scores, words.tokens, chains, self.transitions)
+        marginals, _ = forward_backward(scores, words.tokens, words.counts, self.transitions)
 
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
         votes = np.stack([np.bincount(words.text, each, len(texts)) for each in marginals.T])
@@ -120,7 +117,7 @@ def fit_language_model(labelled: DataFrame, settings: CrfSettings = CrfSettings(
         _features(words.distinct, lexicon, settings),
         words.tokens[spliced],
         labels[spliced],
-        _chain_lengths(np.array([len(spliced)]), settings.chain_words),
+        np.array([len(spliced)]),
         shape=(max(len(languages), 1), 2**settings.feature_bits + len(languages)),
         epochs=settings.epochs,
     )
@@ -253,13 +250,6 @@ def _features(
     return Features(*map(np.concatenate, zip(*pairs)), len(words))
 
 
-def _chain_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
-    """Each text's words as the fewest chains of nearly equal length."""
-    chains = -(-counts // longest)
-    text = owners(chains)
-    return (counts[text] + places(chains)) // chains[text]
-
-
 def _spliced(counts: np.ndarray) -> np.ndarray:
     """An order of the texts' words in which short stretches of them alternate at random."""
     random = np.random.default_rng(0)

@@ -6,6 +6,9 @@ import numpy as np
 
 from probewatch.llm.support.arrays import offsets_of
 
+_SWEEP_SPACING = 250
+_ROUNDING_ERROR = 1e-14
+
 
 @dataclass(frozen=True)
 class Features:
@@ -26,34 +29,47 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each token's label probabilities, and the expected number of each transition.
 
-    `tokens` are rows of `scores`, and form consecutive chains of the given `lengths`. The chains
-    advance together, longest first, so that each step works on one contiguous slice.
+    `tokens` are rows of `scores`, and form consecutive chains of the given `lengths`, which may be
+    empty or as long as a book.
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[longest_first]
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    edges = offsets_of(running).tolist()
-    steps = [slice(start, stop) for start, stop in zip(edges, edges[1:])]
-    before = [slice(step.start, step.start + size) for step, size in zip(steps, running[1:])]
-    by_step = np.concatenate([starts[:0], *(starts[:size] + t for t, size in enumerate(running))])
-
+    is_edge = np.zeros(len(tokens) + 1, bool)
+    is_edge[offsets_of(lengths)] = True
     moves, ones = np.exp(transitions), np.ones((len(transitions), 1))
-    emitted = np.exp(scores - scores.max(axis=1, keepdims=True)).take(tokens[by_step], axis=0)
-    forward, backward = np.ones_like(emitted), np.ones_like(emitted)
-    for step, previous in zip(steps, [None, *before]):
-        arriving = forward[previous] @ moves if previous else 1
-        emitted[step] /= (arriving * emitted[step]) @ ones
-        forward[step] = arriving * emitted[step]
-
-    expected = np.zeros_like(moves)
-    for step, previous in zip(reversed(steps), reversed(before)):
-        onwards = emitted[step] * backward[step]
-        backward[previous] = onwards @ moves.T
-        expected += forward[previous].T @ onwards
-
-    by_token = np.empty_like(by_step)
-    by_token[by_step] = np.arange(len(by_step))
-    return (forward * backward).take(by_token, axis=0), expected * moves
+    emitted = np.exp(scores - scores.max(axis=1, keepdims=True)).take(tokens, axis=0)
+    from_left = _messages(emitted, moves, is_edge[:-1], is_edge[1:], step=1)
+    onwards = _messages(emitted, moves.T, is_edge[1:], is_edge[:-1], step=-1)
+    onwards *= emitted
+
+    forward = from_left[:-1] * emitted[:-1]
+    forward *= ~is_edge[1:-1, None] / ((forward @ moves * onwards[1:]) @ ones)
+    marginals = from_left * onwards
+    marginals /= marginals @ ones
+    return marginals, forward.T @ onwards[1:] * moves
+
+
+def _messages(
+    emitted: np.ndarray, moves: np.ndarray, is_first: np.ndarray, is_last: np.ndarray, step: int
+) -> np.ndarray:
+    """Per token, its label probabilities given all tokens before it in the direction of `step`.
+
+    Sweeps set out together from the first token of every chain and, with a guess, from evenly
+    spaced tokens within. Each runs on into the stretch of the next and corrects it, until it no
+    longer changes what it finds. The recursion then holds at every token, as after one sweep
+    through the whole chain, but the steps are few and each works on many tokens.
+    """
+    arriving, ones = np.zeros_like(emitted), np.ones((len(moves), 1))
+    sets_out = is_first.copy()
+    sets_out[::_SWEEP_SPACING] = True
+    at = np.flatnonzero(sets_out)
+    arriving[at] = 1 / len(moves)
+    while len(at := at[~is_last[at]]):
+        sent = (arriving.take(at, axis=0) * emitted.take(at, axis=0)) @ moves
+        sent /= sent @ ones
+        at += step
+        change = np.abs(sent - arriving.take(at, axis=0)) @ ones
+        arriving[at] = sent
+        at = at[change[:, 0] > _ROUNDING_ERROR]
+    return arriving
 
 
 def fit_crf(

@@ -45,6 +45,28 @@ def test_forward_backward_matches_listing_all_paths():
     np.testing.assert_allclose(found[1], moves)
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 12])
+def test_long_chains_match_one_sweep_through_each(stickiness):
+    random = np.random.default_rng(3)
+    scores = random.normal(size=(40, 3)) / 50
+    transitions = random.normal(size=(3, 3)) + stickiness * np.eye(3)
+    lengths = np.array([0, 1_700, 1, 0, 249, 900, 0])
+    tokens = random.integers(40, size=lengths.sum())
+
+    def sweep(emitted, moves):
+        arriving = np.ones_like(emitted)
+        for place in range(1, len(emitted)):
+            sent = arriving[place - 1] * emitted[place - 1] @ moves
+            arriving[place] = sent / sent.sum()
+        return arriving
+
+    moves, chains = np.exp(transitions), np.split(np.exp(scores[tokens]), lengths.cumsum())
+    joint = np.concatenate([sweep(e, moves) * e * sweep(e[::-1], moves.T)[::-1] for e in chains])
+    marginals, expected = forward_backward(scores, tokens, lengths, transitions)
+    np.testing.assert_allclose(marginals, joint / joint.sum(axis=1, keepdims=True), atol=1e-11)
+    assert expected.sum() == pytest.approx(lengths.sum() - np.count_nonzero(lengths))
+
+
 def test_held_out_texts_get_their_language(spark, model):
     rows = [(seed, prose(-seed, seed, lang), lang) for lang in SYLLABLES for seed in range(1, 40)]
     found = identify_languages(documents(spark, rows, "truth string"), model).collect()
