@@ -67,10 +67,8 @@ def top_k(
 
     with scratch_scope():
         candidates = materialize(candidates.select("vec_id", "vector"))
-        extremes = candidates.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first(
-            
-        )
-        largest = max(abs(extreme or 0) for extreme in extremes)
+        extremes = candidates.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector")))
+        largest = max(abs(extreme or 0) for extreme in extremes.first())
         blocks = query_blocks(queries.select("vec_id", "vector"), size_of, block_bytes)
         for number, block in enumerate(blocks):
             vectors = _matrix(pa.array([query.vector for query in block], pa.list_(pa.int64())))
