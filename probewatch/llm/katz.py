@@ -28,17 +28,15 @@ from probewatch.functions.flags import is_true
 from probewatch.llm.support.arrays import Columns, HashedGroups, offsets_of, places
 from probewatch.llm.support.packed import (
     BLOCK_SCHEMA,
-    MESSAGE_SCHEMA,
     Lookup,
     PackedTable,
     as_block,
     count_by_key,
-    deliver,
-    messages,
-    pack,
     shard_of,
     with_values,
 )
+from probewatch.llm.support.packing import pack
+from probewatch.llm.support.parcels import PARCEL_SCHEMA, Mail, Route
 from probewatch.llm.support.words import Words, pieces
 from probewatch.storage.scratch import materialize, materialize_steps, scratch_scope
 from probewatch.storage.store import Commit, Snapshot, Store
@@ -346,7 +344,7 @@ def _statistics(counts: Sequence[DataFrame], settings: KatzSettings) -> Statisti
 def _backoff_weights(tables: Snapshot, order: int) -> DataFrame:
     """Per context, the log10 of the mass that its stored words leave, here over one order lower."""
     statistics, shards = Statistics(**tables.state["statistics"]), tables.state["shards"]
-    ngrams = _table(tables, f"counts_{order}").blocks
+    ngrams, route = _table(tables, f"counts_{order}").blocks, Route(shards)
 
     def counts_of(start: int, stop: int) -> Lookup:
         shorter = _table(tables, f"counts_{stop - start}")
@@ -358,16 +356,16 @@ def _backoff_weights(tables: Snapshot, order: int) -> DataFrame:
         lower = statistics.probability(order - 1, suffix, suffix_context)
         contexts = HashedGroups(columns[: order - 1])
         sums = [*contexts.keys(), contexts.sums(here), contexts.sums(lower)]
-        return pa.table(messages(sums, shard_of(contexts.hashes, shards), shard))
+        return pa.table(route.post(Mail.of(sums, shard_of(contexts.hashes, shards), shard)))
 
-    def weigh(shard: int, columns: Columns) -> pa.Table:
-        contexts = HashedGroups(columns[:-2])
-        here, lower = map(contexts.sums, columns[-2:])
+    def weigh(shard: int, mail: Mail) -> pa.Table:
+        contexts = HashedGroups(mail.columns[:-2])
+        here, lower = map(contexts.sums, mail.columns[-2:])
         return as_block(shard, [*contexts.keys(), np.log10((1 - here) / (1 - lower))])
 
     parts = [(0, order - 1), (1, order), (1, order - 1)]
     lookups = [counts_of(start, stop) for start, stop in parts if stop > start]
-    return deliver(with_values(ngrams, lookups, masses, MESSAGE_SCHEMA), weigh, BLOCK_SCHEMA)
+    return route.deliver(with_values(ngrams, lookups, masses, PARCEL_SCHEMA), weigh, BLOCK_SCHEMA)
 
 
 def _match_block(

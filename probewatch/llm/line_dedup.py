@@ -20,16 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import (
-    Columns,
-    HashedGroups,
-    hash_rows,
-    offsets_of,
-    sorted_distinct,
-)
+from probewatch.llm.support.arrays import HashedGroups, hash_rows, offsets_of, sorted_distinct
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
-from probewatch.llm.support.packed import MESSAGE_SCHEMA, deliver, messages, shard_of
+from probewatch.llm.support.packed import shard_of
+from probewatch.llm.support.parcels import PARCEL_SCHEMA, Mail, Route
 from probewatch.llm.support.words import decoded, pieces
 from probewatch.operators.joins import skew_safe_join
 from probewatch.storage.scratch import materialize, materialize_steps
@@ -171,6 +166,7 @@ def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
     merges the many bands that two near copies share.
     """
     shards = max(1, math.ceil(lines.count() * rule.bands / _SHARD_ENTRIES))
+    route = Route(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         donors = _donor_bins(rule.bands * rule.band_size)
@@ -184,21 +180,21 @@ def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
             shard, spread = shard_of(bucket, shards), np.flatnonzero(common & ~alike.is_first)
             shard[spread] = shard_of(hash_rows([node[spread]]), shards)
             by_shard = np.argsort(shard, kind="stable")
-            entries = bucket, node, common.view(np.uint8)
-            yield messages([column.take(by_shard) for column in entries], shard.take(by_shard))
+            entries = [column.take(by_shard) for column in (bucket, node, common.view(np.uint8))]
+            yield route.post(Mail.of(entries, shard.take(by_shard), sender=node.min()))
 
-    def receive(_: int, columns: Columns) -> pa.Table:
-        bucket, _, common = columns
+    def receive(_: int, mail: Mail) -> pa.Table:
+        bucket, _, common = mail.columns
         likely = np.flatnonzero(_may_repeat(bucket) | (common > 0))
-        bucket, node, common = (column.take(likely) for column in columns)
+        bucket, node, common = (column.take(likely) for column in mail.columns)
         alike = HashedGroups([bucket])
         group, sizes, is_whole = alike.of_rows(), alike.sizes(), alike.sums(common) == 0
         lowest = np.minimum.reduceat(node.take(alike.order), alike.starts)
         bucket = np.where(is_whole[group], lowest[group], bucket)
         return pa.table({"bucket": bucket, "node": node}).filter(((sizes > 1) | ~is_whole)[group])
 
-    sent = lines.mapInArrow(send, MESSAGE_SCHEMA)
-    return deliver(sent, receive, "bucket bigint, node bigint").distinct()
+    sent = lines.mapInArrow(send, PARCEL_SCHEMA)
+    return route.deliver(sent, receive, "bucket bigint, node bigint").distinct()
 
 
 def _may_repeat(hashes: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Group-by and join for rows of a few numbers, such as one per token of a corpus.
 
-As Spark rows these would take ten times their size in every shuffle. So a task packs the rows that
-it has for one shard into a single compressed value, and Spark shuffles and stores those values.
+As Spark rows these would take ten times their size in every shuffle. So a task packs its rows
+into a few compressed values (`parcels`), and Spark shuffles and stores those.
 A DataFrame of *blocks* has one row per bounded part of the data: `block` numbers it, and `rows`
 holds its packed columns.
 
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,59 +24,16 @@ from probewatch.llm.support.arrays import (
     offsets_of,
     sorted_distinct,
 )
+from probewatch.llm.support.packing import pack, unpack
+from probewatch.llm.support.parcels import PARCEL_SCHEMA, Mail, Route
 from probewatch.operators.joins import union_all
 from probewatch.storage.scratch import materialize, materialize_steps
 
 BLOCK_SCHEMA = "block bigint, rows binary"
-MESSAGE_SCHEMA = "shard bigint, block bigint, rows binary"
-
-_INTEGERS, _ASCENDING, _FLOATS = range(3)
 
 KeysOf = Callable[[Columns], Columns]
 
 
-def pack(columns: Columns) -> bytes:
-    """Columns of integers or doubles, of any lengths, compressed byte plane by byte plane.
-
-    Integers come back with 64 bits, and must be unsigned if they have fewer.
-    """
-    layout, planes = [len(columns)], []
-    for column in columns:
-        kind = _FLOATS if column.dtype.kind == "f" else _INTEGERS
-        if kind == _INTEGERS and (column[1:] >= column[:-1]).all():
-            kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
-        bits = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
-        width = (int(bits.max(initial=0)).bit_length() + 7) // 8
-        layout += [kind, width, len(bits)]
-        planes += [bits.view(np.uint8)[plane :: bits.itemsize].copy() for plane in range(width)]
-
-    # Planes hardly repeat themselves, so the search for matches is cut to the least.
-    effort = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
-    stream = zstandard.ZstdCompressor(compression_params=effort).compressobj(
-        size=8 * len(layout) + sum(map(len, planes))
-    )
-    parts = []
-    for part in (np.array(layout, "<i8"), *planes):
-        # A block of its own gives each plane an entropy code that fits it.
-        parts += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The columns that `pack` was given."""
-    data = zstandard.decompress(packed)
-    column_count = int.from_bytes(data[:8], "little")
-    layout = np.frombuffer(data, "<i8", 3 * column_count, 8).reshape(-1, 3)
-    position, columns = 8 + layout.nbytes, []
-    for kind, width, length in layout.tolist():
-        column = np.zeros(length, "<f8" if kind == _FLOATS else "<i8")
-        for plane in range(width):
-            column.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, position)
-            position += length
-        columns.append(column.cumsum() if kind == _ASCENDING else column)
-    return columns
-
-
 def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The number and the columns of each block in a task's input."""
     for batch in batches:
@@ -90,26 +46,6 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * shards >> 32).view(np.int64)
 
 
-def messages(columns: Columns, shard: np.ndarray, block: int = 0) -> pa.RecordBatch:
-    """One packed message per shard that has rows. The rows must be sorted by shard."""
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    ranges = zip(starts, [*starts[1:], len(shard)])
-    rows = [pack([column[start:stop] for column in columns]) for start, stop in ranges]
-    return pa.record_batch(
-        [shard[starts], np.full(len(starts), block), pa.array(rows, pa.binary())],
-        names=["shard", "block", "rows"],
-    )
-
-
-def deliver(sent: DataFrame, receive: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
-    """Shuffle a table of `messages`, and call `receive` with all rows of each shard."""
-
-    def unpacked(shard: tuple, received: pa.Table) -> pa.Table:
-        return receive(shard[0].as_py(), _unpack_all(received)[0])
-
-    return sent.groupBy("shard").applyInArrow(unpacked, schema)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """The values of the keys that `keys_of` derives from each block, ready for `with_values`."""
@@ -132,17 +68,23 @@ class PackedTable:
 
     def look_up(self, blocks: DataFrame, keys_of: KeysOf) -> Lookup:
         """Fetch the values of the keys that `keys_of` derives from each block."""
-        shards = self.shards
+        shards, route = self.shards, Route(self.shards)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, columns in blocks_in(batches):
                 hashes = sorted_distinct(hash_rows(keys_of(columns)))
-                yield messages([hashes], shard_of(hashes, shards), block)
+                yield route.post(Mail.of([hashes], shard_of(hashes, shards), block))
+
+        def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
+            if not requests.num_rows:
+                return requests
+            asked = Mail.opened(requests)
+            return pa.table(route.post(asked.reply(_stored_values(*asked.columns, stored))))
 
-        requests = blocks.mapInArrow(ask, MESSAGE_SCHEMA).groupBy("shard")
+        requests = route.carry(blocks.mapInArrow(ask, PARCEL_SCHEMA)).groupBy("address")
         stored = self.blocks.select(F.col("block").alias("shard"), F.col("rows").alias("rows"))
-        replies = requests.cogroup(stored.groupBy("shard")).applyInArrow(_answer, MESSAGE_SCHEMA)
-        return Lookup(materialize(replies), keys_of)
+        replies = requests.cogroup(stored.groupBy("shard")).applyInArrow(answer, PARCEL_SCHEMA)
+        return Lookup(materialize(route.carry(replies)), keys_of)
 
 
 def with_values(
@@ -163,8 +105,8 @@ def with_values(
         return finish(block, columns, values)
 
     numbered = [each.replies.withColumn("lookup", F.lit(n)) for n, each in enumerate(lookups)]
-    replies = union_all(numbered) if lookups else blocks.sparkSession.range(0).toDF("block")
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(join, schema)
+    replies = union_all(numbered) if lookups else blocks.sparkSession.range(0).toDF("address")
+    return blocks.groupBy("block").cogroup(replies.groupBy("address")).applyInArrow(join, schema)
 
 
 def count_by_key(
@@ -182,28 +124,29 @@ def count_by_key(
         tabulate: Turns a shard's number and counts into the keys' values and a `summary`.
         store: Saves the table's blocks, which have that summary as a further column.
     """
+    route = Route(shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, columns in blocks_in(batches):
             groups = HashedGroups(keys_of(columns))
             entries = [*groups.keys(), groups.sums(amounts_of(columns))]
-            yield messages(entries, shard_of(groups.hashes, shards), block)
+            yield route.post(Mail.of(entries, shard_of(groups.hashes, shards), block))
 
-    def receive(key: tuple, received: pa.Table) -> pa.Table:
-        shard, ((*keys, amounts), ends) = key[0].as_py(), _unpack_all(received)
+    def receive(shard: int, mail: Mail) -> pa.Table:
+        *keys, amounts = mail.columns
         groups = HashedGroups(keys)
         values, summary = tabulate(shard, groups.sums(amounts))
         stored = pack([column.compress(values != 0) for column in (*groups.keys(), values)])
-        own = {"shard": [shard], "rows": [stored], "summary": [np.array(summary, np.int64)]}
-        replies = _replies(received, values[groups.of_rows()], ends)
-        return pa.concat_tables([replies, pa.table(own)], promote_options="default")
+        own = {"sender": [shard], "rows": [stored], "summary": [np.array(summary, np.int64)]}
+        replies = route.post(mail.reply(values[groups.of_rows()]))
+        return pa.concat_tables([pa.table(replies), pa.table(own)], promote_options="default")
 
     def steps() -> DataFrame:
-        by_shard = blocks.mapInArrow(send, MESSAGE_SCHEMA).groupBy("shard")
-        schema = f"{MESSAGE_SCHEMA}, summary array<bigint>"
-        both = materialize(by_shard.applyInArrow(receive, schema))
-        store(both.where("block IS NULL").select(F.col("shard").alias("block"), "rows", "summary"))
-        return both.where("block IS NOT NULL").drop("summary")
+        sent = blocks.mapInArrow(send, PARCEL_SCHEMA)
+        both = materialize(route.deliver(sent, receive, f"{PARCEL_SCHEMA}, summary array<bigint>"))
+        is_reply = F.col("address").isNotNull()
+        store(both.where(~is_reply).select(F.col("sender").alias("block"), "rows", "summary"))
+        return route.carry(both.where(is_reply).drop("summary"))
 
     return Lookup(materialize_steps(blocks.sparkSession, steps), keys_of)
 
@@ -213,37 +156,20 @@ def as_block(block: int, columns: Columns) -> pa.Table:
     return pa.table({"block": [block], "rows": [pack(columns)]})
 
 
-def _unpack_all(received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The rows of all messages by shard and block, however they arrived, and where each ends."""
-    order = np.lexsort([received["block"].to_numpy(), received["shard"].to_numpy()])
-    rows = received["rows"]
-    parts = [unpack(rows[place].as_py()) for place in order.tolist()]
-    ends = np.cumsum([len(part[0]) for part in parts])
-    return [np.concatenate(column) for column in zip(*parts)], ends
-
-
-def _replies(requests: pa.Table, answers: np.ndarray, ends: np.ndarray) -> pa.Table:
-    """Replies hold only values, in the order in which they were asked for."""
-    packed = pa.array([pack([part]) for part in np.split(answers, ends[:-1])], pa.binary())
-    return requests.select(["shard", "block"]).sort_by("block").append_column("rows", packed)
-
-
-def _answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-    if not requests.num_rows:
-        return requests
-    (asked,), ends = _unpack_all(requests)
+def _stored_values(asked: np.ndarray, stored: pa.Table) -> np.ndarray:
+    """The value of each hash in a shard's block, if it has one."""
     *keys, values = unpack(stored["rows"][0].as_py()) if stored.num_rows else [asked[:0]]
     if not len(values):
-        return _replies(requests, np.zeros_like(asked), ends)
+        return np.zeros_like(asked)
     hashes, asked = hash_rows(keys), asked.view(np.uint64)
     place = np.minimum(np.searchsorted(hashes, asked), len(hashes) - 1)
-    return _replies(requests, np.where(hashes[place] == asked, values[place], 0), ends)
+    return np.where(hashes[place] == asked, values[place], 0)
 
 
 def _values(keys: Columns, replies: pa.Table) -> np.ndarray:
     if not replies.num_rows:
         return np.zeros(0, np.int64)
-    (in_hash_order,), _ = _unpack_all(replies)
+    (in_hash_order,) = Mail.opened(replies).columns
     groups, values = HashedGroups(keys), np.empty(len(keys[0]), in_hash_order.dtype)
     values[groups.order] = in_hash_order.take(offsets_of(groups.is_first[1:]))
     return values

@@ -1,0 +1,50 @@
+"""Columns of numbers as one compressed value, for Spark to shuffle and store."""
+
+import numpy as np
+import zstandard
+
+from probewatch.llm.support.arrays import Columns
+
+_INTEGERS, _ASCENDING, _FLOATS = range(3)
+
+
+def pack(columns: Columns) -> bytes:
+    """Columns of integers or doubles, of any lengths, compressed byte plane by byte plane.
+
+    Integers come back with 64 bits, and must be unsigned if they have fewer.
+    """
+    layout, planes = [len(columns)], []
+    for column in columns:
+        kind = _FLOATS if column.dtype.kind == "f" else _INTEGERS
+        if kind == _INTEGERS and (column[1:] >= column[:-1]).all():
+            kind, column = _ASCENDING, np.concatenate([column[:1], column[1:] - column[:-1]])
+        bits = np.ascontiguousarray(column).view(f"<u{column.itemsize}")
+        width = (int(bits.max(initial=0)).bit_length() + 7) // 8
+        layout += [kind, width, len(bits)]
+        planes += [bits.view(np.uint8)[plane :: bits.itemsize].copy() for plane in range(width)]
+
+    # Planes hardly repeat themselves, so the search for matches is cut to the least.
+    effort = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+    stream = zstandard.ZstdCompressor(compression_params=effort).compressobj(
+        size=8 * len(layout) + sum(map(len, planes))
+    )
+    parts = []
+    for part in (np.array(layout, "<i8"), *planes):
+        # A block of its own gives each plane an entropy code that fits it.
+        parts += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns that `pack` was given."""
+    data = zstandard.decompress(packed)
+    column_count = int.from_bytes(data[:8], "little")
+    layout = np.frombuffer(data, "<i8", 3 * column_count, 8).reshape(-1, 3)
+    position, columns = 8 + layout.nbytes, []
+    for kind, width, length in layout.tolist():
+        column = np.zeros(length, "<f8" if kind == _FLOATS else "<i8")
+        for plane in range(width):
+            column.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8, length, position)
+            position += length
+        columns.append(column.cumsum() if kind == _ASCENDING else column)
+    return columns

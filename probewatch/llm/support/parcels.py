@@ -1,0 +1,125 @@
+"""Regrouping rows of a few numbers, which travel through Spark's shuffle as packed parcels.
+
+If each of n senders made a parcel for each of n receivers, parcels would shrink as the data grows,
+until each held one row. So a task never divides its rows more than `FAN_OUT` ways. With more
+receivers than that, a parcel holds the rows for a whole *lane* of them, and a further `groupBy`
+merges the parcels of a lane and divides them into narrower lanes. Parcels and groups thus keep
+their size at any scale, and three shuffles reach sixteen million receivers.
+"""
+
+import math
+from collections.abc import Callable
+from itertools import count, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from probewatch.llm.support.arrays import Columns, hash_rows, offsets_of, places
+from probewatch.llm.support.packing import pack, unpack
+
+PARCEL_SCHEMA = "address bigint, sender bigint, rows binary"
+FAN_OUT = 256
+
+
+class Mail(NamedTuple):
+    """The rows of `columns` as consecutive runs, each with a `receiver`, `sender` and `length`."""
+
+    receiver: np.ndarray
+    sender: np.ndarray
+    length: np.ndarray
+    columns: Columns
+
+    @classmethod
+    def of(cls, columns: Columns, receivers: np.ndarray, sender: int) -> "Mail":
+        """The rows of one sender, which must be sorted by their `receivers`."""
+        edges = _run_edges(receivers)
+        return cls(receivers[edges[:-1]], np.full(len(edges) - 1, sender), np.diff(edges), columns)
+
+    @classmethod
+    def opened(cls, parcels: pa.Table) -> "Mail":
+        """The rows of one or more parcels by sender, in whatever order those arrived."""
+        rows, order = parcels["rows"], np.argsort(parcels["sender"].to_numpy())
+        parts = (unpack(rows[place].as_py()) for place in order.tolist())
+        runs, *columns = map(np.concatenate, zip(*parts))
+        mail = cls(*runs.reshape(-1, 3).T, columns)
+        return mail.sorted_by(mail.sender)
+
+    def sorted_by(self, key: np.ndarray) -> "Mail":
+        """The runs in the order of a `key` per run. Rows keep their order within a run."""
+        if (key[1:] >= key[:-1]).all():
+            return self
+        order = np.argsort(key, kind="stable")
+        length = self.length[order]
+        rows = np.repeat(offsets_of(self.length)[order], length) + places(length)
+        columns = [column.take(rows) for column in self.columns]
+        return Mail(self.receiver[order], self.sender[order], length, columns)
+
+    def reply(self, answers: np.ndarray) -> "Mail":
+        """One value per row, addressed to the row's sender."""
+        return Mail(self.sender, self.receiver, self.length, [answers])
+
+
+class Route:
+    """The way of parcels to about this many `receivers`, each of which gets a task's worth."""
+
+    def __init__(self, receivers: int) -> None:
+        shuffles = next(each for each in count(1) if FAN_OUT**each >= receivers)
+        ways = min(math.ceil(receivers ** (1 / shuffles)), FAN_OUT)
+        self._receivers = receivers
+        self._lanes = [ways**leg for leg in range(1, shuffles)]
+
+    def post(self, mail: Mail, leg: int = 0) -> pa.RecordBatch:
+        """Rows of `PARCEL_SCHEMA`: one per lane or, on the last leg, one per receiver."""
+        mail = mail.sorted_by(self._addresses(mail, leg))
+        address, offsets = self._addresses(mail, leg), offsets_of(mail.length)
+        runs, edges = np.column_stack(mail[:3]), _run_edges(address)
+        rows = [
+            pack([runs[a:b].ravel(), *(column[offsets[a] : offsets[b]] for column in mail.columns)])
+            for a, b in pairwise(edges.tolist())
+        ]
+        return pa.record_batch(
+            [address[edges[:-1]], mail.sender[edges[:-1]], pa.array(rows, pa.binary())],
+            names=["address", "sender", "rows"],
+        )
+
+    def carry(self, parcels: DataFrame) -> DataFrame:
+        """Regroup posted parcels until the `address` of each is its receiver."""
+        for leg in range(len(self._lanes)):
+            parcels = self._regrouped(parcels, leg)
+        return parcels
+
+    def deliver(
+        self, parcels: DataFrame, receive: Callable[[int, Mail], pa.Table], schema: str
+    ) -> DataFrame:
+        """Call `receive` with each receiver that posted parcels have rows for, and all those."""
+
+        def hand_over(address: tuple, received: pa.Table) -> pa.Table:
+            return receive(address[0].as_py(), Mail.opened(received))
+
+        return self.carry(parcels).groupBy("address").applyInArrow(hand_over, schema)
+
+    def _addresses(self, mail: Mail, leg: int) -> np.ndarray:
+        if leg == len(self._lanes):
+            return mail.receiver
+        return (hash_rows([mail.receiver]) % self._lanes[leg]).view(np.int64)
+
+    def _regrouped(self, parcels: DataFrame, leg: int) -> DataFrame:
+        """A lane is shared out by sender, so that each group holds as much as one receiver."""
+
+        def forward(received: pa.Table) -> pa.Table:
+            return pa.table(self.post(Mail.opened(received), leg + 1))
+
+        shares = math.ceil(self._receivers / self._lanes[leg])
+        share = F.pmod(F.xxhash64(F.lit(leg), "sender"), F.lit(shares))
+        groups = parcels.withColumn("share", share).groupBy("address", "share")
+        return groups.applyInArrow(forward, PARCEL_SCHEMA)
+
+
+def _run_edges(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by the end of the last."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)

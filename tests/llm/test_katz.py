@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch.llm.katz import KatzModel, KatzSettings, fit_and_score, good_turing
+from probewatch.llm.support import parcels
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_last, with_clashes, words_of
 
 END = " "
@@ -68,10 +69,14 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert good_turing([0, 0, 9, 0]) == [0, 0.5, 1.5]
 
 
-@pytest.mark.parametrize("order, keep_singletons", [(1, False), (3, False), (4, True)])
+@pytest.mark.parametrize(
+    "order, keep_singletons, fan_out",
+    [(1, False, 256), (3, False, 256), (4, True, 256), (2, False, 2)],
+)
 def test_matches_a_plain_model_whose_probabilities_sum_to_one(
-    spark, tmp_path, order, keep_singletons
+    spark, tmp_path, monkeypatch, order, keep_singletons, fan_out
 ):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     settings = KatzSettings(order, 5, keep_singletons, block_bytes=6_000, shard_tokens=9_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(chatter(i, 3 * i) for i in range(60)), chatter(0, 20_000)]
     rows = [*enumerate(texts), (31, texts[31]), (None, "w1 w2 never")]

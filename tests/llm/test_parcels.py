@@ -1,0 +1,37 @@
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from probewatch.llm.support import parcels
+from probewatch.llm.support.parcels import Mail, Route
+
+
+def mail_of(sender: int, receivers: int, rows: int) -> Mail:
+    random = np.random.default_rng(sender)
+    to = np.sort(random.integers(receivers, size=rows))
+    return Mail.of([to, random.normal(size=rows)], to, sender)
+
+
+@pytest.mark.parametrize("fan_out", [3, 6, 256])
+def test_rows_arrive_by_sender_and_in_order_over_any_number_of_legs(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    route, sent = Route(25), [mail_of(sender << 33, 25, rows=9 * sender) for sender in range(20)]
+    posted = pa.Table.from_batches([route.post(mail) for mail in reversed(sent)]).combine_chunks()
+
+    def receive(receiver: int, mail: Mail) -> pa.Table:
+        return pa.table({"receiver": [receiver], "values": [mail.columns[1]]})
+
+    schema = "receiver bigint, values array<double>"
+    found = dict(route.deliver(spark.createDataFrame(posted), receive, schema).collect())
+    to, values = map(np.concatenate, zip(*(mail.columns for mail in sent)))
+    assert found == {receiver: values[to == receiver].tolist() for receiver in range(25)}
+
+
+@pytest.mark.parametrize("receivers, legs", [(1, 1), (256, 1), (257, 2), (15_000_000, 3)])
+def test_no_task_makes_more_parcels_than_the_fan_out(receivers, legs):
+    route, mail = Route(receivers), mail_of(1, receivers, rows=200_000)
+    for leg in range(legs):
+        posted = pa.table(route.post(mail, leg))
+        assert posted.num_rows <= parcels.FAN_OUT
+        mail = Mail.opened(posted[:1])
+    assert set(mail.columns[0]) == {posted["address"][0].as_py()}

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from probewatch.llm.support.arrays import Groups, HashedGroups
-from probewatch.llm.support.packed import pack, unpack
+from probewatch.llm.support.packing import pack, unpack
 from probewatch.llm.support.union_find import LINK_SCHEMA, union_find
 from probewatch.llm.support.words import Words, decoded, pieces
 from tests.llm.corpus import words_of
