@@ -117,7 +117,7 @@ class KatzModel:
 
         def encode() -> DataFrame:
             words = materialize(_word_blocks(documents, F.lit(False), settings.block_bytes))
-            return _token_blocks(words, _table(tables, "vocabulary").look_up(words, _word_hashes))
+            return _token_blocks(words, _table(tables, "vocabulary").look_up(words, _ngrams))
 
         def match() -> DataFrame:
             blocks = materialize_steps(spark, encode)
@@ -186,9 +186,13 @@ def good_turing(frequencies: Sequence[int]) -> list[float]:
 
 
 class _Block(NamedTuple):
-    """Some whole texts. `tokens` has an entry per token, and the others one per text."""
+    """Some whole texts, whose `tokens` are places in the list of their distinct `words`.
+
+    Words are given as hashes at first, and then as ids. The other columns have an entry per text.
+    """
 
     tokens: np.ndarray
+    words: np.ndarray
     lengths: np.ndarray
     learned_from: np.ndarray
     doc_id: np.ndarray
@@ -196,7 +200,9 @@ class _Block(NamedTuple):
 
     def has_ngram(self, order: int) -> np.ndarray:
         """Whether each token has `order - 1` before it, counting the end of the text before."""
-        return places(self.lengths) >= order - 2
+        has_ngram, lacking = np.ones(len(self.tokens), bool), self.lengths.clip(max=order - 2)
+        has_ngram[np.repeat(offsets_of(self.lengths)[:-1], lacking) + places(lacking)] = False
+        return has_ngram
 
     def in_training(self) -> np.ndarray:
         """Whether each token is learned from."""
@@ -204,8 +210,8 @@ class _Block(NamedTuple):
 
     def ngrams(self, order: int, chosen: np.ndarray) -> Columns:
         """The n-grams that end at the `chosen` tokens. The last end token precedes the first."""
-        ends, narrow = np.flatnonzero(chosen), np.min_scalar_type(self.tokens.max())
-        tokens = self.tokens.astype(narrow)
+        ends, narrow = np.flatnonzero(chosen), np.min_scalar_type(self.words.max())
+        tokens = self.words.astype(narrow).take(self.tokens)
         return [np.roll(tokens, back).take(ends) for back in reversed(range(order))]
 
     def per_text(self, of_tokens: np.ndarray) -> np.ndarray:
@@ -226,13 +232,18 @@ def _matched(columns: Columns) -> tuple[_Block, _Matches]:
     return _Block(*columns[: len(_Block._fields)]), _Matches(*columns[len(_Block._fields) :])
 
 
-def _word_hashes(columns: Columns) -> Columns:
-    return columns[-1:]
+def _ngrams(columns: Columns, order: int = 1) -> Columns:
+    """A block's distinct words or, for a higher order, the n-gram of each token that has one."""
+    block = _Block(*columns)
+    return block.ngrams(order, block.has_ngram(order)) if order > 1 else [block.words]
 
 
-def _ngrams(columns: Columns, order: int) -> Columns:
+def _occurrences(columns: Columns, order: int = 1) -> np.ndarray:
+    """What each of `_ngrams` adds to its training count."""
     block = _Block(*columns)
-    return block.ngrams(order, block.has_ngram(order))
+    if order > 1:
+        return block.in_training()[block.has_ngram(order)]
+    return np.bincount(block.tokens[block.in_training()], minlength=len(block.words))
 
 
 def _left(columns: Columns, order: int) -> Columns:
@@ -246,7 +257,7 @@ def _table(tables: Snapshot, name: str) -> PackedTable:
 
 
 def _word_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
-    """Blocks whose tokens are places in the list of word hashes that follows their columns."""
+    """Blocks whose words are hashes, each with its number of `tokens`."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,15 +266,15 @@ def _word_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) ->
                 words = Words(texts)
                 hashes = np.insert(words.fingerprints(), words.offsets[1:], _END_FINGERPRINT)
                 distinct = HashedGroups([hashes])
-                block = _Block(distinct.of_rows(), words.counts + 1, *map(np.asarray, per_text))
-                rows = pack([*block, *distinct.keys()])
+                per_text = words.counts + 1, *map(np.asarray, per_text)
+                rows = pack(_Block(distinct.of_rows(), *distinct.keys(), *per_text))
                 yield pa.record_batch({"tokens": [len(hashes)], "rows": [rows]})
 
     doc_id = F.col("doc_id")
     per_text = is_true(learn_from), F.coalesce(doc_id, F.lit(0)), doc_id.isNotNull()
     return (
         documents.select("text", *(column.cast("bigint") for column in per_text))
-        .toDF("text", *_Block._fields[2:])
+        .toDF("text", *_Block._fields[-len(per_text) :])
         .mapInArrow(split, "tokens bigint, rows binary")
         .withColumn("block", F.monotonically_increasing_id())
     )
@@ -292,24 +303,21 @@ def _store_vocabulary(commit: Commit, words: DataFrame) -> Lookup:
     """An id per training word. Frequent words get small ids, which pack best; 0 means unknown."""
     shards = commit.state["shards"]
 
-    def occurrences(columns: Columns) -> np.ndarray:
-        block = _Block(*columns[:-1])
-        return np.bincount(block.tokens[block.in_training()], minlength=len(columns[-1]))
-
     def number(shard: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         return np.where(counts > 0, rank * shards + shard + 1, 0), []
 
     store = partial(commit.replace, "vocabulary")
-    return count_by_key(words, _word_hashes, occurrences, shards, number, store)
+    return count_by_key(words, _ngrams, _occurrences, shards, number, store)
 
 
 def _token_blocks(words: DataFrame, ids: Lookup) -> DataFrame:
-    """The blocks with vocabulary ids as their tokens."""
+    """The blocks with ascending vocabulary ids as their words."""
 
     def encode(number: int, columns: Columns, values: Columns) -> pa.Table:
-        block = _Block(*columns[:-1])
-        return as_block(number, block._replace(tokens=values[0][block.tokens]))
+        block, (distinct, place) = _Block(*columns), np.unique(values[0], return_inverse=True)
+        tokens = place.astype(np.min_scalar_type(len(distinct))).take(block.tokens)
+        return as_block(number, block._replace(tokens=tokens, words=distinct))
 
     return with_values(words, [ids], encode)
 
@@ -318,15 +326,12 @@ def _store_counts(commit: Commit, blocks: DataFrame, order: int, settings: KatzS
     """A shard's summary is its total and then how many n-grams have each count, or a higher one."""
     higher = settings.max_discounted + 2
 
-    def occurrences(columns: Columns) -> np.ndarray:
-        block = _Block(*columns)
-        return block.in_training()[block.has_ngram(order)]
-
     def tabulate(_: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
         frequencies = np.bincount(np.minimum(counts, higher), minlength=higher + 1)
         return counts * (counts >= settings.min_count(order)), [counts.sum(), *frequencies[1:]]
 
-    ngrams, store = partial(_ngrams, order=order), partial(commit.replace, f"counts_{order}")
+    ngrams, occurrences = partial(_ngrams, order=order), partial(_occurrences, order=order)
+    store = partial(commit.replace, f"counts_{order}")
     return count_by_key(blocks, ngrams, occurrences, commit.state["shards"], tabulate, store)
 
 
@@ -373,8 +378,8 @@ def _match_block(
 ) -> pa.Table:
     """Score each token by the longest stored n-gram that ends in it, given the counts by order."""
     block = _Block(*columns)
-    backoffs, counts = np.zeros_like(block.tokens), {}
-    for order, found in enumerate(values, 1):
+    backoffs, counts = np.zeros_like(block.tokens), {1: values[0].take(block.tokens)}
+    for order, found in enumerate(values[1:], 2):
         counts[order] = np.zeros_like(block.tokens)
         counts[order][block.has_ngram(order)] = found
 
@@ -391,7 +396,8 @@ def _match_block(
         return result
 
     smoothed_total = statistics.tokens + _BASE_PSEUDO_COUNT * (statistics.distinct_tokens + 1)
-    base_score = block.per_text(np.log10((counts[1] + _BASE_PSEUDO_COUNT) / smoothed_total))
+    by_word = np.log10((values[0] + _BASE_PSEUDO_COUNT) / smoothed_total)
+    base_score = block.per_text(by_word.take(block.tokens))
     score = block.per_text(np.log10(probability(settings.order, np.arange(len(block.tokens)))))
     matches = _Matches(backoffs, block.per_text(counts[1] > 0), base_score, score)
     return as_block(number, [*block, *matches])
