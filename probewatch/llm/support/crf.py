@@ -40,8 +40,8 @@ def forward_backward(
     onwards = _messages(emitted, moves.T, is_edge[1:], is_edge[:-1], step=-1)
     onwards *= emitted
 
-    forward = from_left[:-1] * emitted[:-1]
-    forward *= ~is_edge[1:-1, None] / ((forward @ moves * onwards[1:]) @ ones)
+    forward = np.multiply(emitted, from_left, out=emitted)[:-1]
+    forward *= (~is_edge[1:-1] / np.einsum("ij,ij->i", forward @ moves, onwards[1:]))[:, None]
     marginals = from_left * onwards
     marginals /= marginals @ ones
     return marginals, forward.T @ onwards[1:] * moves
