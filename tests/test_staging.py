@@ -1,10 +1,6 @@
 """Staging across sessions and loads: its views, cuts, compaction, slices and reports."""
 
-from contextlib import contextmanager
-from uuid import uuid4
-
 import pytest
-from pyspark.sql import functions as F
 
 from probewatch import Rules, StagingTable, Store, clean_view
 from probewatch.cli import main
@@ -13,12 +9,12 @@ from probewatch.plans.backfill import DailyReport
 from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.load import csv_load
 from probewatch.plans.reporting import refresh_from_csv
-from probewatch.schema import READING_SCHEMA
 from probewatch.sources.stored_cuts import stored_series
 from probewatch.storage.compaction import append_to_history, merge_small_writes
 from tests.support.compare import assert_same_rows
+from tests.support.cost import fleet_day, reading_at_most
 from tests.support.faults import stopped_after_writing
-from tests.support.rows import START, at, readings, temperatures, tuples, write_logger_file
+from tests.support.rows import at, readings, temperatures, tuples, write_logger_file
 
 
 @pytest.fixture
@@ -26,27 +22,6 @@ def staging(spark, tmp_path):
     return StagingTable(spark, str(tmp_path / "staging"))
 
 
-@contextmanager
-def reading_at_most(spark, limit):
-    context, group = spark.sparkContext, uuid4().hex
-    context.setJobGroup(group, "")
-    yield
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    assert sum(status.lastStageAttempt(stage).inputRecords() for stage in stages) <= limit
-
-
-def fleet_day(spark, probes, day=0):
-    step = F.col("id") % 144 + 144 * day
-    moment = F.timestamp_seconds(START.timestamp() + 600 * step)
-    columns = F.col("id") + 10**6 * day, F.floor(F.col("id") / 144), moment, F.lit(30), step % 90
-    rows = spark.range(144 * probes).select(*columns, F.lit(4))
-    return rows.select(F.struct("*").cast(f"struct<{READING_SCHEMA}>").alias("r")).select("r.*")
-
-
 def test_the_clean_view_outlives_its_session(new_session, staging):
     def frozen_in_a_new_session():
         session = new_session({})

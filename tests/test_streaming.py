@@ -13,12 +13,14 @@ from probewatch.streaming.frozen import FrozenAlerts
 from probewatch.streaming.ingest import start_csv_ingest
 from probewatch.streaming.rows import Deduplicator, RowFlags
 from probewatch.streaming.sessions import DropoutSessions, SilenceAlerts
+from tests.support.cost import fleet_day, reading_at_most
 from tests.support.faults import stopped_after_writing
 from tests.support.rows import (
     arrow_table,
     at,
     frame,
     numbered,
+    readings,
     temperatures,
     tuples,
     write_logger_file,
@@ -147,3 +149,16 @@ def test_files_load_once_across_restarts(spark, out, tmp_path):
         (5, "loaded"),
         (6, "refused"),
     ]
+
+
+@pytest.mark.parametrize("kind", [Deduplicator, FrozenAlerts, SilenceAlerts])
+def test_a_small_batch_reads_little_of_a_large_history(spark, out, kind):
+    job = kind(spark, out)
+
+    def absorb(batch):
+        with job.store.commit() as commit:
+            job.absorb(job.prepare(batch), commit)
+
+    absorb(fleet_day(spark, probes=2000))
+    with reading_at_most(spark, 288_000 // 6):
+        absorb(readings(spark, temperatures([5], probe=700), first_id=10**7))
