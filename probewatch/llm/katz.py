@@ -63,15 +63,15 @@ class KatzSettings:
         order: The length of the longest n-grams.
         max_discounted: Counts up to this get the Good-Turing discount.
         keep_singletons: Whether n-grams of three or more words that occur once have a probability
-            of their own. As Katz proposes, they are by default counted and then discounted to zero,
-            which hands their mass to the backoff.
+            of their own. If not, they are counted and then discounted to zero, which hands their
+            mass to the backoff and gives a smaller but coarser model.
         block_bytes: The text in one block of tokens.
         shard_tokens: The tables have one partition per this many tokens.
     """
 
     order: int = 3
     max_discounted: int = 5
-    keep_singletons: bool = False
+    keep_singletons: bool = True
     block_bytes: int = 6_000_000
     shard_tokens: int = 1_200_000
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch.llm.katz import KatzModel, KatzSettings, fit_and_score, good_turing
+from probewatch.llm.queries import language_model_scores
 from probewatch.llm.support import parcels
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_last, with_clashes, words_of
 
@@ -104,6 +105,18 @@ def test_matches_a_plain_model_whose_probabilities_sum_to_one(
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
 
 
+def test_the_query_gives_trigrams_seen_once_their_discounted_count(spark, tmp_path):
+    texts = [chatter(i, 60) for i in range(30)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = language_model_scores(spark, str(tmp_path)).collect()
+    training = [texts[row.doc_id] for row in found if not row.held_out]
+    assert 0 < len(training) < len(found) == len(texts)
+    probability = plain_model(training, KatzSettings(keep_singletons=True))
+    for row in found:
+        score = sum(math.log10(probability(ngram)) for ngram in ngrams(texts[row.doc_id], 3))
+        assert row.score == pytest.approx(score, rel=1e-9)
+
+
 def test_a_stored_model_prefers_new_text_in_its_natural_order(spark, tmp_path):
     corpus = documents(spark, [(i, chatter(i, 300)) for i in range(40)])
     fit_and_score(corpus, F.lit(True), str(tmp_path), KatzSettings(order=2))
