@@ -5,19 +5,17 @@ probability. Any other has the probability of the next shorter n-gram, times the
 its context's probabilities sum to exactly one. What the discounts free among single words is the
 probability of an unknown word.
 
-The vocabulary, the counts and the weights all grow with the corpus, and are stored as partitioned
-tables (`support.packed`). Texts are cut into blocks of tokens, which look up what they need.
+The n-grams and the weights grow with the corpus, and are stored as Parquet tables with a row each.
+A text's score is a sum: that of its single words, plus what each higher order changes about it.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text,
 which also serves as the context of a text's first word. Words and n-grams are told apart by 64-bit
 hashes.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import is_true
-from probewatch.llm.support.arrays import Columns, HashedGroups, offsets_of, places
-from probewatch.llm.support.packed import (
-    BLOCK_SCHEMA,
-    Lookup,
-    PackedTable,
-    as_block,
-    count_by_key,
-    shard_of,
-    with_values,
-)
-from probewatch.llm.support.packing import pack
-from probewatch.llm.support.parcels import PARCEL_SCHEMA, Mail, Route
+from probewatch.llm.support.arrays import HashedGroups, owners, places
 from probewatch.llm.support.words import Words, pieces
+from probewatch.operators.joins import skew_safe_join, union_all
 from probewatch.storage.scratch import materialize, materialize_steps, scratch_scope
-from probewatch.storage.store import Commit, Snapshot, Store
-
-SCORE_SCHEMA = (
-    "doc_id bigint, learned_from boolean, n_tokens bigint, n_known bigint, base_score double, "
-    "score double"
-)
+from probewatch.storage.store import Commit, Store
 
 _END_FINGERPRINT = 0
 _BASE_PSEUDO_COUNT = 0.1
@@ -66,14 +49,12 @@ class KatzSettings:
             of their own. If not, they are counted and then discounted to zero, which hands their
             mass to the backoff and gives a smaller but coarser model.
         block_bytes: The text in one block of tokens.
-        shard_tokens: The tables have one partition per this many tokens.
     """
 
     order: int = 3
     max_discounted: int = 5
     keep_singletons: bool = True
     block_bytes: int = 6_000_000
-    shard_tokens: int = 1_200_000
 
     def min_count(self, order: int) -> int:
         """The lowest count with which an n-gram is stored."""
@@ -96,15 +77,14 @@ class Statistics:
     discounted: list[list[float]]
     unknown: float
 
-    def probability(self, order: int, count: np.ndarray, context_count: np.ndarray) -> np.ndarray:
-        """The probability of n-grams that are stored with these counts."""
-        small = np.array(self.discounted[order - 1])
-        kept = np.where(count < len(small), small.take(count, mode="clip"), count - _RESERVE)
-        return kept / np.maximum(context_count, 1)
-
 
 class KatzModel:
-    """A model that `fit_and_score` stored in a folder."""
+    """A model that `fit_and_score` stored in a folder.
+
+    Its table `ngrams_<n>` has the hashes `word_1` to `word_<n>`, their `count`, the `probability`
+    of the last word after the others and, above order 1, that probability one order `lower`.
+    `weights_<n>` has the log10 backoff `weight` of each `context`, the `xxhash64` of its words.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._tables = Store(spark, path).snapshot()
@@ -113,29 +93,55 @@ class KatzModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score any documents. The result is that of `fit_and_score`."""
-        spark, tables, settings = documents.sparkSession, self._tables, self.settings
-
-        def encode() -> DataFrame:
-            words = materialize(_word_blocks(documents, F.lit(False), settings.block_bytes))
-            return _token_blocks(words, _table(tables, "vocabulary").look_up(words, _ngrams))
-
-        def match() -> DataFrame:
-            blocks = materialize_steps(spark, encode)
-            counts = [
-                _table(tables, f"counts_{order}").look_up(blocks, partial(_ngrams, order=order))
-                for order in range(1, settings.order + 1)
-            ]
-            return with_values(blocks, counts, partial(_match_block, settings, self.statistics))
-
-        return materialize_steps(spark, lambda: self._weighted(materialize_steps(spark, match)))
-
-    def _weighted(self, matched: DataFrame) -> DataFrame:
-        """Complete the scores of `_match_block` with the weights of the contexts that it left."""
-        weights = [
-            _table(self._tables, f"weights_{order}").look_up(matched, partial(_left, order=order))
+        return materialize_steps(
+            documents.sparkSession, lambda: self._scores(_numbered(documents, F.lit(False)))
+        )
+
+    def _scores(self, texts: DataFrame) -> DataFrame:
+        parts = [materialize(self._word_scores(texts))] + [
+            materialize_steps(texts.sparkSession, partial(self._changes, texts, order))
             for order in range(2, self.settings.order + 1)
         ]
-        return with_values(matched, weights, _weigh_block, SCORE_SCHEMA)
+        sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
+        totals = union_all(parts).groupBy("number").agg(*sums)
+        return texts.join(totals, "number").drop("number", "text")
+
+    def _word_scores(self, texts: DataFrame) -> DataFrame:
+        """Per text `number`, its token counts and its scores under single words."""
+        statistics, times = self.statistics, F.col("times")
+        words = _occurrences(texts, 1, self.settings.block_bytes, per=["number"])
+        found = skew_safe_join(words, self._tables.read("ngrams_1"), _words(1), "left")
+        smoothed_total = statistics.tokens + _BASE_PSEUDO_COUNT * (statistics.distinct_tokens + 1)
+        base = (F.coalesce("count", F.lit(0)) + _BASE_PSEUDO_COUNT) / smoothed_total
+        probability = F.coalesce("probability", F.lit(statistics.unknown))
+        return found.groupBy("number").agg(
+            F.sum(times).alias("n_tokens"),
+            F.sum(F.when(F.col("count").isNull(), 0).otherwise(times)).alias("n_known"),
+            F.sum(times * F.log10(base)).alias("base_score"),
+            F.sum(times * F.log10(probability)).alias("score"),
+        )
+
+    def _changes(self, texts: DataFrame, order: int) -> DataFrame:
+        """Per text `number`, what this order adds to its `score` under the order below.
+
+        A stored n-gram trades the probability of its suffix, which is always stored too, for its
+        own. Any other adds the weight of its context, if that has a stored follower.
+        """
+        words, times = _words(order), F.col("times")
+        ngram, context = F.xxhash64(*words).alias("ngram"), F.xxhash64(*words[:-1]).alias("context")
+        used = _occurrences(texts, order, self.settings.block_bytes, per=["number"])
+        gains = self._tables.read(f"ngrams_{order}").select(
+            ngram, F.log10(F.col("probability") / F.col("lower")).alias("gain")
+        )
+        matched = materialize(
+            skew_safe_join(used.select("number", ngram, context, times), gains, ["ngram"], "left")
+            .groupBy("number", F.when(F.col("gain").isNull(), F.col("context")).alias("context"))
+            .agg(F.sum(times * F.col("gain")).alias("score"), F.sum(times).alias("times"))
+        )
+        is_stored, weights = F.col("context").isNull(), self._tables.read(f"weights_{order}")
+        backed_off = skew_safe_join(matched.where(~is_stored), weights, ["context"])
+        both = [matched.where(is_stored), backed_off.withColumn("score", times * F.col("weight"))]
+        return union_all(both).groupBy("number").agg(F.sum("score").alias("score"))
 
 
 def fit_and_score(
@@ -153,15 +159,12 @@ def fit_and_score(
     spark = documents.sparkSession
 
     def steps() -> DataFrame:
+        texts = _numbered(documents, learn_from)
         with Store(spark, path).commit() as commit:
             commit.clear()
             commit.state["settings"] = asdict(settings)
-            count = partial(_count_and_match, commit, documents, learn_from, settings)
-            matched = materialize_steps(spark, count)
-            for order in range(2, settings.order + 1):
-                with scratch_scope():
-                    commit.replace(f"weights_{order}", _backoff_weights(commit, order))
-        return KatzModel(spark, path)._weighted(matched)
+            commit.state["statistics"] = asdict(_fit(commit, texts.where("learned_from"), settings))
+        return KatzModel(spark, path)._scores(texts)
 
     scores = materialize_steps(spark, steps)
     return KatzModel(spark, path), scores
@@ -185,236 +188,92 @@ def good_turing(frequencies: Sequence[int]) -> list[float]:
     return discounted
 
 
-class _Block(NamedTuple):
-    """Some whole texts, whose `tokens` are places in the list of their distinct `words`.
-
-    Words are given as hashes at first, and then as ids. The other columns have an entry per text.
-    """
-
-    tokens: np.ndarray
-    words: np.ndarray
-    lengths: np.ndarray
-    learned_from: np.ndarray
-    doc_id: np.ndarray
-    has_id: np.ndarray
-
-    def has_ngram(self, order: int) -> np.ndarray:
-        """Whether each token has `order - 1` before it, counting the end of the text before."""
-        has_ngram, lacking = np.ones(len(self.tokens), bool), self.lengths.clip(max=order - 2)
-        has_ngram[np.repeat(offsets_of(self.lengths)[:-1], lacking) + places(lacking)] = False
-        return has_ngram
-
-    def in_training(self) -> np.ndarray:
-        """Whether each token is learned from."""
-        return np.repeat(self.learned_from > 0, self.lengths)
-
-    def ngrams(self, order: int, chosen: np.ndarray) -> Columns:
-        """The n-grams that end at the `chosen` tokens. The last end token precedes the first."""
-        ends, narrow = np.flatnonzero(chosen), np.min_scalar_type(self.words.max())
-        tokens = self.words.astype(narrow).take(self.tokens)
-        return [np.roll(tokens, back).take(ends) for back in reversed(range(order))]
-
-    def per_text(self, of_tokens: np.ndarray) -> np.ndarray:
-        """Each text's sum of a value per token."""
-        return np.add.reduceat(of_tokens, offsets_of(self.lengths)[:-1])
-
-
-class _Matches(NamedTuple):
-    """A block's scores so far, and per token a bit for each order from which it backed off."""
-
-    backoffs: np.ndarray
-    n_known: np.ndarray
-    base_score: np.ndarray
-    score: np.ndarray
-
-
-def _matched(columns: Columns) -> tuple[_Block, _Matches]:
-    return _Block(*columns[: len(_Block._fields)]), _Matches(*columns[len(_Block._fields) :])
-
-
-def _ngrams(columns: Columns, order: int = 1) -> Columns:
-    """A block's distinct words or, for a higher order, the n-gram of each token that has one."""
-    block = _Block(*columns)
-    return block.ngrams(order, block.has_ngram(order)) if order > 1 else [block.words]
-
-
-def _occurrences(columns: Columns, order: int = 1) -> np.ndarray:
-    """What each of `_ngrams` adds to its training count."""
-    block = _Block(*columns)
-    if order > 1:
-        return block.in_training()[block.has_ngram(order)]
-    return np.bincount(block.tokens[block.in_training()], minlength=len(block.words))
-
-
-def _left(columns: Columns, order: int) -> Columns:
-    """The contexts of the tokens that backed off from this order."""
-    block, matches = _matched(columns)
-    return block.ngrams(order, matches.backoffs & (1 << order) > 0)[:-1]
+def _words(order: int) -> list[str]:
+    return [f"word_{place}" for place in range(1, order + 1)]
 
 
-def _table(tables: Snapshot, name: str) -> PackedTable:
-    return PackedTable(tables.read(name).select("block", "rows"), tables.state["shards"])
-
-
-def _word_blocks(documents: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
-    """Blocks whose words are hashes, each with its number of `tokens`."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["text"], block_bytes):
-                texts, *per_text = batch[piece].columns
-                words = Words(texts)
-                hashes = np.insert(words.fingerprints(), words.offsets[1:], _END_FINGERPRINT)
-                distinct = HashedGroups([hashes])
-                per_text = words.counts + 1, *map(np.asarray, per_text)
-                rows = pack(_Block(distinct.of_rows(), *distinct.keys(), *per_text))
-                yield pa.record_batch({"tokens": [len(hashes)], "rows": [rows]})
-
-    doc_id = F.col("doc_id")
-    per_text = is_true(learn_from), F.coalesce(doc_id, F.lit(0)), doc_id.isNotNull()
-    return (
-        documents.select("text", *(column.cast("bigint") for column in per_text))
-        .toDF("text", *_Block._fields[-len(per_text) :])
-        .mapInArrow(split, "tokens bigint, rows binary")
-        .withColumn("block", F.monotonically_increasing_id())
+def _numbered(documents: DataFrame, learn_from: Column) -> DataFrame:
+    """The texts with a `number` each, stored so that every pass sees the same numbers."""
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"), is_true(learn_from).alias("learned_from"), "text"
     )
+    return materialize(texts.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _count_and_match(
-    commit: Commit, documents: DataFrame, learn_from: Column, settings: KatzSettings
+def _occurrences(
+    texts: DataFrame, order: int, block_bytes: int, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the vocabulary and the counts, and return the documents' matched blocks."""
-
-    def encode() -> DataFrame:
-        words = materialize(_word_blocks(documents, learn_from, settings.block_bytes))
-        tokens = words.agg(F.sum("tokens")).first()[0] or 1
-        commit.state["shards"] = math.ceil(tokens / settings.shard_tokens)
-        return _token_blocks(words, _store_vocabulary(commit, words))
+    """The words of each n-gram, and the `times` it occurs in a block for each value of `per`."""
+    names = [*per, *_words(order), "times"]
 
-    blocks = materialize_steps(documents.sparkSession, encode)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["text"], block_bytes):
+                block = batch[piece]
+                words = Words(block["text"])
+                tokens = np.insert(words.fingerprints(), words.offsets[1:], _END_FINGERPRINT)
+                ends = np.flatnonzero(places(words.counts + 1) >= order - 2)
+                keys = [block[name].to_numpy()[owners(words.counts + 1)[ends]] for name in per]
+                # Place -1 is the block's last end token, which so precedes its first word.
+                keys += [tokens.view(np.int64)[ends - back] for back in reversed(range(order))]
+                groups = HashedGroups(keys)
+                yield pa.record_batch([*groups.keys(), groups.sizes()], names=names)
+
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return texts.select("text", *per).mapInArrow(count, schema)
+
+
+def _fit(commit: Commit, texts: DataFrame, settings: KatzSettings) -> Statistics:
+    """Store the tables of every order."""
     orders = range(1, settings.order + 1)
-    counts = [_store_counts(commit, blocks, order, settings) for order in orders]
-    statistics = _statistics([commit.read(f"counts_{order}") for order in orders], settings)
-    commit.state["statistics"] = asdict(statistics)
-    return with_values(blocks, counts, partial(_match_block, settings, statistics))
-
-
-def _store_vocabulary(commit: Commit, words: DataFrame) -> Lookup:
-    """An id per training word. Frequent words get small ids, which pack best; 0 means unknown."""
-    shards = commit.state["shards"]
-
-    def number(shard: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
-        rank = np.argsort(np.argsort(-counts, kind="stable"))
-        return np.where(counts > 0, rank * shards + shard + 1, 0), []
-
-    store = partial(commit.replace, "vocabulary")
-    return count_by_key(words, _ngrams, _occurrences, shards, number, store)
-
-
-def _token_blocks(words: DataFrame, ids: Lookup) -> DataFrame:
-    """The blocks with ascending vocabulary ids as their words."""
-
-    def encode(number: int, columns: Columns, values: Columns) -> pa.Table:
-        block, (distinct, place) = _Block(*columns), np.unique(values[0], return_inverse=True)
-        tokens = place.astype(np.min_scalar_type(len(distinct))).take(block.tokens)
-        return as_block(number, block._replace(tokens=tokens, words=distinct))
-
-    return with_values(words, [ids], encode)
-
-
-def _store_counts(commit: Commit, blocks: DataFrame, order: int, settings: KatzSettings) -> Lookup:
-    """A shard's summary is its total and then how many n-grams have each count, or a higher one."""
-    higher = settings.max_discounted + 2
-
-    def tabulate(_: int, counts: np.ndarray) -> tuple[np.ndarray, list[int]]:
-        frequencies = np.bincount(np.minimum(counts, higher), minlength=higher + 1)
-        return counts * (counts >= settings.min_count(order)), [counts.sum(), *frequencies[1:]]
+    frequencies = [_store_order(commit, texts, order, settings) for order in orders]
+    discounted = [good_turing(each[:-1]) for each in frequencies]
+
+    tokens = commit.read("ngrams_1").agg(F.sum("count")).first()[0] or 0
+    taken = [count - kept for count, kept in enumerate(discounted[0])] + [_RESERVE] * 2
+    freed = sum(words * each for words, each in zip(frequencies[0], taken, strict=True))
+    return Statistics(tokens, sum(frequencies[0]), discounted, freed / tokens if tokens else 1.0)
+
+
+@scratch_scope()
+def _store_order(commit: Commit, texts: DataFrame, order: int, settings: KatzSettings) -> list[int]:
+    """Returns how many n-grams have each count from 0. The last entry includes all higher ones."""
+    words, count, higher = _words(order), F.col("count"), settings.max_discounted + 2
+    counts = materialize(
+        _occurrences(texts, order, settings.block_bytes)
+        .groupBy(*words)
+        .agg(F.sum("times").alias("count"))
+    )
+    how_many = dict(counts.groupBy(F.least(count, F.lit(higher))).count().collect())
+    frequencies = [how_many.get(each, 0) for each in range(higher + 1)]
 
-    ngrams, occurrences = partial(_ngrams, order=order), partial(_occurrences, order=order)
-    store = partial(commit.replace, f"counts_{order}")
-    return count_by_key(blocks, ngrams, occurrences, commit.state["shards"], tabulate, store)
+    small = F.lit(good_turing(frequencies[:-1]))
+    kept = F.when(count > settings.max_discounted, count - _RESERVE).otherwise(
+        F.get(small, count.cast("int"))
+    )
+    stored = counts.where(count >= settings.min_count(order))
+    if order == 1:
+        tokens = counts.agg(F.sum(count)).first()[0] or 1
+        commit.replace("ngrams_1", stored.withColumn("probability", kept / tokens))
+        return frequencies
 
+    shorter = commit.read(f"ngrams_{order - 1}")
+    stored = _looked_up(stored, words[:-1], shorter, count.alias("context_count"))
+    stored = _looked_up(stored, words[1:], shorter, F.col("probability").alias("lower"))
+    probability = (kept / F.col("context_count")).alias("probability")
+    ngrams = commit.replace(f"ngrams_{order}", stored.select(*words, count, probability, "lower"))
+    commit.replace(f"weights_{order}", _backoff_weights(ngrams, order))
+    return frequencies
 
-def _statistics(counts: Sequence[DataFrame], settings: KatzSettings) -> Statistics:
-    sums = [F.sum(F.col("summary")[place]) for place in range(settings.max_discounted + 3)]
-    summaries = [[value or 0 for value in table.agg(*sums).first()] for table in counts]
-    discounted = [good_turing([0, *summary[1:-1]]) for summary in summaries]
 
-    tokens, *frequencies = summaries[0]
-    taken = [count - kept for count, kept in enumerate(discounted[0]) if count] + [_RESERVE] * 2
-    freed = sum(words * each for words, each in zip(frequencies, taken, strict=True))
-    return Statistics(tokens, sum(frequencies), discounted, freed / tokens if tokens else 1.0)
+def _looked_up(rows: DataFrame, words: list[str], ngrams: DataFrame, value: Column) -> DataFrame:
+    """The rows with a `value` of the one of `ngrams` that their columns `words` spell."""
+    values = ngrams.select(F.xxhash64(*_words(len(words))).alias("key"), value)
+    return skew_safe_join(rows.withColumn("key", F.xxhash64(*words)), values, ["key"]).drop("key")
 
 
-def _backoff_weights(tables: Snapshot, order: int) -> DataFrame:
+def _backoff_weights(ngrams: DataFrame, order: int) -> DataFrame:
     """Per context, the log10 of the mass that its stored words leave, here over one order lower."""
-    statistics, shards = Statistics(**tables.state["statistics"]), tables.state["shards"]
-    ngrams, route = _table(tables, f"counts_{order}").blocks, Route(shards)
-
-    def counts_of(start: int, stop: int) -> Lookup:
-        shorter = _table(tables, f"counts_{stop - start}")
-        return shorter.look_up(ngrams, lambda columns: columns[start:stop])
-
-    def masses(shard: int, columns: Columns, values: Columns) -> pa.Table:
-        context, suffix, suffix_context = values if order > 2 else (*values, statistics.tokens)
-        here = statistics.probability(order, columns[-1], context)
-        lower = statistics.probability(order - 1, suffix, suffix_context)
-        contexts = HashedGroups(columns[: order - 1])
-        sums = [*contexts.keys(), contexts.sums(here), contexts.sums(lower)]
-        return pa.table(route.post(Mail.of(sums, shard_of(contexts.hashes, shards), shard)))
-
-    def weigh(shard: int, mail: Mail) -> pa.Table:
-        contexts = HashedGroups(mail.columns[:-2])
-        here, lower = map(contexts.sums, mail.columns[-2:])
-        return as_block(shard, [*contexts.keys(), np.log10((1 - here) / (1 - lower))])
-
-    parts = [(0, order - 1), (1, order), (1, order - 1)]
-    lookups = [counts_of(start, stop) for start, stop in parts if stop > start]
-    return route.deliver(with_values(ngrams, lookups, masses, PARCEL_SCHEMA), weigh, BLOCK_SCHEMA)
-
-
-def _match_block(
-    settings: KatzSettings, statistics: Statistics, number: int, columns: Columns, values: Columns
-) -> pa.Table:
-    """Score each token by the longest stored n-gram that ends in it, given the counts by order."""
-    block = _Block(*columns)
-    backoffs, counts = np.zeros_like(block.tokens), {1: values[0].take(block.tokens)}
-    for order, found in enumerate(values[1:], 2):
-        counts[order] = np.zeros_like(block.tokens)
-        counts[order][block.has_ngram(order)] = found
-
-    def probability(order: int, tokens: np.ndarray) -> np.ndarray:
-        count = counts[order].take(tokens)
-        context = counts[order - 1].take(tokens - 1) if order > 1 else statistics.tokens
-        result, unseen = statistics.probability(order, count, context), np.flatnonzero(count == 0)
-        if order == 1:
-            result[unseen] = statistics.unknown
-        else:
-            # A context too rare to have a stored follower passes on all its mass, with weight 1.
-            backoffs[tokens[unseen]] |= (context[unseen] >= settings.min_count(order)) * 2**order
-            result[unseen] = probability(order - 1, tokens[unseen])
-        return result
-
-    smoothed_total = statistics.tokens + _BASE_PSEUDO_COUNT * (statistics.distinct_tokens + 1)
-    by_word = np.log10((values[0] + _BASE_PSEUDO_COUNT) / smoothed_total)
-    base_score = block.per_text(by_word.take(block.tokens))
-    score = block.per_text(np.log10(probability(settings.order, np.arange(len(block.tokens)))))
-    matches = _Matches(backoffs, block.per_text(counts[1] > 0), base_score, score)
-    return as_block(number, [*block, *matches])
-
-
-def _weigh_block(_: int, columns: Columns, values: Columns) -> pa.Table:
-    block, matches = _matched(columns)
-    weights = np.zeros(len(block.tokens))
-    for order, found in enumerate(values, 2):
-        weights[np.flatnonzero(matches.backoffs & (1 << order) > 0)] += found
-    return pa.table(
-        {
-            "doc_id": pa.array(block.doc_id, mask=block.has_id == 0),
-            "learned_from": block.learned_from > 0,
-            "n_tokens": block.lengths,
-            "n_known": matches.n_known,
-            "base_score": matches.base_score,
-            "score": matches.score + block.per_text(weights),
-        }
-    )
+    weight = F.log10((1 - F.sum("probability")) / (1 - F.sum("lower")))
+    context = F.xxhash64(*_words(order - 1)).alias("context")
+    return ngrams.groupBy(context).agg(weight.alias("weight"))

@@ -8,7 +8,6 @@ Signatures come from one-permutation hashing with optimal densification (Shrivas
 hashes each shingle once however long the signature is.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,22 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import HashedGroups, hash_rows, offsets_of, sorted_distinct
+from probewatch.llm.support.arrays import hash_rows, offsets_of, sorted_distinct
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
-from probewatch.llm.support.packed import shard_of
-from probewatch.llm.support.parcels import PARCEL_SCHEMA, Mail, Route
 from probewatch.llm.support.words import decoded, pieces
-from probewatch.operators.joins import skew_safe_join
+from probewatch.operators.joins import skew_safe_join, union_all
 from probewatch.storage.scratch import materialize, materialize_steps
 
 # Up to this many candidate lines are picked out by a broadcast of their ids; more by a shuffle.
 MAX_BROADCAST_NODES = 1_000_000
 
 _DOCUMENT_FIELDS = ("no_id", "doc_id", "text_hash")
-_SHARD_ENTRIES = 1_000_000
-# A band that more lines of one batch have is common.
-_RARE_LINES = 4
+# Bands are grouped this many at a time, so that only their shuffle files take up disk at once.
+_BANDS_PER_PASS = 4
 # Signatures are computed for at most this much at a time, which stays in the processor's cache.
 _SIGNATURE_BYTES, _SIGNATURE_LINES = 128_000, 1_000
 # Odd multipliers with evenly mixed bits, for polynomial hashes of 64 and of 32 bits.
@@ -160,49 +156,36 @@ def _chosen(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
     """`bucket` and `node`, for the bands that more than one line has.
 
-    Most bands are unique, so they are weeded out while still packed. If a band is common in a
-    batch, only its first line goes to the band's shard and the others are spread over all shards,
-    so it crowds no task. Any other band arrives whole and is renamed after its lowest line, which
-    merges the many bands that two near copies share.
+    A bucket is named after its lowest line, which merges the many bands that two near copies share.
     """
-    shards = max(1, math.ceil(lines.count() * rule.bands / _SHARD_ENTRIES))
-    route = Route(shards)
+    names = [f"band_{band}" for band in range(rule.bands)]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         donors = _donor_bins(rule.bands * rule.band_size)
         for batch in batches:
             texts = batch["text"]
             parts = (decoded(texts[piece]) for piece in _signature_pieces(texts))
-            alike = HashedGroups([np.concatenate([_band_hashes(p, rule, donors) for p in parts])])
-            node = np.repeat(batch["node"].to_numpy(), rule.bands).take(alike.order)
-            group = offsets_of(alike.is_first[1:])
-            bucket, common = alike.hashes.take(group), (alike.sizes() > _RARE_LINES).take(group)
-            shard, spread = shard_of(bucket, shards), np.flatnonzero(common & ~alike.is_first)
-            shard[spread] = shard_of(hash_rows([node[spread]]), shards)
-            by_shard = np.argsort(shard, kind="stable")
-            entries = [column.take(by_shard) for column in (bucket, node, common.view(np.uint8))]
-            yield route.post(Mail.of(entries, shard.take(by_shard), sender=node.min()))
-
-    def receive(_: int, mail: Mail) -> pa.Table:
-        bucket, _, common = mail.columns
-        likely = np.flatnonzero(_may_repeat(bucket) | (common > 0))
-        bucket, node, common = (column.take(likely) for column in mail.columns)
-        alike = HashedGroups([bucket])
-        group, sizes, is_whole = alike.of_rows(), alike.sizes(), alike.sums(common) == 0
-        lowest = np.minimum.reduceat(node.take(alike.order), alike.starts)
-        bucket = np.where(is_whole[group], lowest[group], bucket)
-        return pa.table({"bucket": bucket, "node": node}).filter(((sizes > 1) | ~is_whole)[group])
-
-    sent = lines.mapInArrow(send, PARCEL_SCHEMA)
-    return route.deliver(sent, receive, "bucket bigint, node bigint").distinct()
-
-
-def _may_repeat(hashes: np.ndarray) -> np.ndarray:
-    """True for every hash that occurs more than once, and for a few others."""
-    ascending, mask = np.sort(hashes), (1 << len(hashes).bit_length()) - 1
-    marked = np.zeros(mask + 1, bool)
-    marked[ascending[1:].compress(ascending[1:] == ascending[:-1]) & mask] = True
-    return marked.take(hashes & mask)
+            hashes = np.concatenate([_band_hashes(part, rule, donors) for part in parts])
+            bands = hashes.view(np.int64).reshape(-1, rule.bands).T
+            yield pa.record_batch([batch["node"], *bands], names=["node", *names])
+
+    def shared(signed: DataFrame, bands: Sequence[str]) -> DataFrame:
+        postings = signed.select(F.explode(F.array(*bands)).alias("band"), "node")
+        buckets = (
+            postings.groupBy("band")
+            .agg(F.min("node").alias("bucket"), F.count("*").alias("lines"))
+            .where(F.col("lines") > 1)
+        )
+        return materialize(skew_safe_join(postings, buckets, ["band"]).select("bucket", "node"))
+
+    def steps() -> DataFrame:
+        schema = ", ".join(f"{name} bigint" for name in ("node", *names))
+        signed = materialize(lines.mapInArrow(sign, schema))
+        starts = range(0, rule.bands, _BANDS_PER_PASS)
+        passes = [shared(signed, names[start : start + _BANDS_PER_PASS]) for start in starts]
+        return union_all(passes).distinct()
+
+    return materialize_steps(lines.sparkSession, steps)
 
 
 def _signature_pieces(texts: pa.Array) -> Iterator[slice]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from probewatch.llm.katz import KatzModel, KatzSettings, fit_and_score, good_turing
 from probewatch.llm.queries import language_model_scores
-from probewatch.llm.support import parcels
+from probewatch.storage.store import Store
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_last, with_clashes, words_of
 
 END = " "
@@ -70,15 +70,11 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert good_turing([0, 0, 9, 0]) == [0, 0.5, 1.5]
 
 
-@pytest.mark.parametrize(
-    "order, keep_singletons, fan_out",
-    [(1, False, 256), (3, False, 256), (4, True, 256), (2, False, 2)],
-)
+@pytest.mark.parametrize("order, keep_singletons", [(1, False), (3, False), (4, True), (2, False)])
 def test_matches_a_plain_model_whose_probabilities_sum_to_one(
-    spark, tmp_path, monkeypatch, order, keep_singletons, fan_out
+    spark, tmp_path, order, keep_singletons
 ):
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
-    settings = KatzSettings(order, 5, keep_singletons, block_bytes=6_000, shard_tokens=9_000)
+    settings = KatzSettings(order, 5, keep_singletons, block_bytes=6_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(chatter(i, 3 * i) for i in range(60)), chatter(0, 20_000)]
     rows = [*enumerate(texts), (31, texts[31]), (None, "w1 w2 never")]
     table = with_clashes(documents(spark, rows), "score", "rows", "block", "learned_from")
@@ -117,6 +113,13 @@ def test_the_query_gives_trigrams_seen_once_their_discounted_count(spark, tmp_pa
         assert row.score == pytest.approx(score, rel=1e-9)
 
 
+def test_a_stored_model_has_a_row_per_ngram(spark, tmp_path):
+    fit_and_score(documents(spark, [(1, "a b a b")]), F.lit(True), str(tmp_path), KatzSettings(2))
+    bigrams = Store(spark, str(tmp_path)).read("ngrams_2").select("count", "probability")
+    assert sorted(row["count"] for row in bigrams.collect()) == [1, 1, 1, 2]
+    assert bigrams.where("count = 2").first().probability == pytest.approx(1.5 / 2)
+
+
 def test_a_stored_model_prefers_new_text_in_its_natural_order(spark, tmp_path):
     corpus = documents(spark, [(i, chatter(i, 300)) for i in range(40)])
     fit_and_score(corpus, F.lit(True), str(tmp_path), KatzSettings(order=2))

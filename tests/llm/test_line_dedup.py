@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -44,7 +44,7 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("chunk", [ChunkSize(), ChunkSize(items=4)])
 def test_matches_all_pairs(spark, monkeypatch, chunk):
-    monkeypatch.setattr(line_dedup, "_SHARD_ENTRIES", 1000)
+    monkeypatch.setattr(line_dedup, "_BANDS_PER_PASS", 7)
     draw, long = random.Random(5), prose("long", 20_000)
     pool = [prose(seed, 2 + seed) for seed in range(40)] + ["", "  ", "ab", "AB ", "abc"]
     pool += [edited(pool[38], seed, 1 + seed % 4) for seed in range(60)]
@@ -59,6 +59,18 @@ def test_matches_all_pairs(spark, monkeypatch, chunk):
     assert results == Counter(brute_force(rows))
 
 
+def test_every_shared_band_is_a_bucket_named_after_its_lowest_line(spark):
+    rule, base = LineRule(), prose("base", 30)
+    lines = [*(edited(base, seed, 2) for seed in range(30)), *(prose(n, 9) for n in range(9))]
+    donors = line_dedup._donor_bins(rule.bands * rule.band_size)
+    holders = defaultdict(list)
+    for place, band in enumerate(line_dedup._band_hashes(lines, rule, donors).tolist()):
+        holders[band].append(place // rule.bands)
+    expected = {(nodes[0], node) for nodes in holders.values() if nodes[1:] for node in nodes}
+    table = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    assert sorted(map(tuple, line_dedup._shared_bands(table, rule).collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("length", [14, 54, 504])
 def test_banding_finds_pairs_that_are_right_at_the_threshold(length):
     rule, draw = LineRule(), random.Random(length)

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from probewatch.llm.support.arrays import Groups, HashedGroups
-from probewatch.llm.support.packing import pack, unpack
 from probewatch.llm.support.union_find import LINK_SCHEMA, union_find
 from probewatch.llm.support.words import Words, decoded, pieces
 from tests.llm.corpus import words_of
@@ -16,13 +15,6 @@ examples = settings(database=None, deadline=None)
 texts = st.lists(st.none() | st.text("abAB é😀\n\x00", max_size=30), max_size=6)
 
 
-@examples
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.floats(allow_nan=False)))
-def test_packing_is_lossless(integers, floats):
-    columns = [np.array(integers, np.int64), np.array(sorted(integers), np.int64), np.array(floats)]
-    assert [each.tolist() for each in unpack(pack(columns))] == [each.tolist() for each in columns]
-
-
 @examples
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 5, 2**31, 2**40])] * 3)))
 def test_groups_match_a_counter(rows):
