@@ -46,7 +46,7 @@ def write_parquet(
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     with _write_settings(rows.sparkSession):
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

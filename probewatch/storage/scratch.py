@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
+def materializer() -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` whose tables last as long as the present scope, also in an inner one."""
+    return partial(copy_context().run, materialize)
+
+
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `steps` returns, and free the scratch tables that it made on the way."""
     folder = scratch_folder(spark)

@@ -10,6 +10,7 @@ from probewatch.llm.katz import KatzModel, KatzSettings, fit_and_score, good_tur
 from probewatch.llm.queries import language_model_scores
 from probewatch.storage.store import Store
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_last, with_clashes, words_of
+from tests.support.cost import shuffling_at_most
 
 END = " "
 
@@ -113,6 +114,28 @@ def test_the_query_gives_trigrams_seen_once_their_discounted_count(spark, tmp_pa
         assert row.score == pytest.approx(score, rel=1e-9)
 
 
+def test_parts_and_hot_pairs_change_no_score(spark, tmp_path):
+    settings = KatzSettings(part_tokens=3_000, max_parts=3)
+    texts = [chatter(i, 300) for i in range(30)]
+    table = documents(spark, list(enumerate(texts)))
+    model, scores = fit_and_score(table, F.col("doc_id") < 24, str(tmp_path), settings)
+    probability = plain_model(texts[:24], settings)
+    expected = [sum(math.log10(probability(each)) for each in ngrams(text, 3)) for text in texts]
+    for found in (scores, model.score(table)):
+        assert [row.score for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-9)
+    trigrams = {each for text in texts[:24] for each in ngrams(text, 3) if len(each) == 3}
+    stored = sorted(row.probability for row in model.ngrams(3).collect())
+    assert stored == pytest.approx(sorted(map(probability, trigrams)))
+
+
+def test_fitting_and_scoring_shuffle_few_rows_per_token(spark, tmp_path):
+    # Made-up texts of random words, in which nearly every trigram is new.
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(500)) for _ in range(40)]
+    with shuffling_at_most(spark, 3 * 500 * 40):
+        fit_and_score(documents(spark, list(enumerate(texts))), F.col("doc_id") > 3, str(tmp_path))
+
+
 def test_a_stored_model_has_a_row_per_ngram(spark, tmp_path):
     fit_and_score(documents(spark, [(1, "a b a b")]), F.lit(True), str(tmp_path), KatzSettings(2))
     bigrams = Store(spark, str(tmp_path)).read("ngrams_2").select("count", "probability")

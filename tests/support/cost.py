@@ -1,4 +1,4 @@
-"""Bounding the rows that a step reads of a large table."""
+"""Bounding the rows that a step reads or shuffles of a large table."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,15 +14,31 @@ from tests.support.rows import START
 @contextmanager
 def reading_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
     """Fail if the Spark jobs of a block read more than `limit` rows in all."""
-    context, group = spark.sparkContext, uuid4().hex
+    with finished_stages(spark) as stages:
+        yield
+    assert sum(stage.inputRecords() for stage in stages) <= limit
+
+
+@contextmanager
+def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
+    """Fail if the Spark jobs of a block shuffle more than `limit` rows in all."""
+    with finished_stages(spark) as stages:
+        yield
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= limit
+
+
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of the stages that the block ran."""
+    context, group, finished = spark.sparkContext, uuid4().hex, []
     context.setJobGroup(group, "")
-    yield
+    yield finished
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    assert sum(status.lastStageAttempt(stage).inputRecords() for stage in stages) <= limit
+    finished.extend(map(status.lastStageAttempt, stages))
 
 
 def fleet_day(spark: SparkSession, probes: int, day: int = 0) -> DataFrame:
