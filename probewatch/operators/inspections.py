@@ -24,7 +24,8 @@ def verdict_label() -> Column:
 
 def inspected_readings(readings: DataFrame, inspections: DataFrame) -> DataFrame:
     """The temperatures inside every inspection's window, sorted by inspection and time."""
-    inside = join_within(readings, inspections.select(INSPECTION_ID, PROBE, *_WINDOW), *_WINDOW)
+    points = readings.select(INGESTION_ID, PROBE, TIME, TEMP)
+    inside = join_within(points, inspections.select(INSPECTION_ID, PROBE, *_WINDOW), *_WINDOW)
     return sort_readings(
         inside.select(INSPECTION_ID, INGESTION_ID, PROBE, TIME, TEMP), [INSPECTION_ID, TIME]
     )

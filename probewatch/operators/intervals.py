@@ -21,7 +21,9 @@ from probewatch.operators.series import (
     max_before,
     running_sum,
 )
+from probewatch.operators.sieve import USEFUL_KEYS_PER_WORD, may_match
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER, TIME
+from probewatch.storage.scratch import materialize
 
 # Each scale of `join_within` has cells 2**6 times as long as the one below.
 _BITS_PER_SCALE = 6
@@ -30,6 +32,9 @@ _BITS_PER_SCALE = 6
 # one. Interval cells are counted instead, and broadcast up to this number.
 MAX_BROADCAST_CELLS = 1_000_000
 
+# Beyond that, points are first sifted by stretches of 2**3 cells, of which there are fewer.
+_BITS_PER_STRETCH = 3
+
 
 def join_within(
     points: DataFrame,
@@ -45,21 +50,28 @@ def join_within(
 
     This is an equi-join on time cells. Each interval takes the largest cell size that does not
     exceed its length, so an instant and a century both cover at most 65 cells, and never more
-    than three times their own span. Points are looked up once per cell size in use. `intervals`
-    is evaluated twice. With `how="left_semi"` a point can appear once per cell size.
+    than three times their own span. Points are looked up once per cell size in use. If the cells
+    are too many to broadcast, only the points near one are shuffled. `intervals` is evaluated up
+    to three times. With `how="left_semi"` a point can appear once per cell size.
     """
     length = micros_between(start, end) + 1
     scale = (F.floor(F.log2(length) / _BITS_PER_SCALE) * _BITS_PER_SCALE).cast("int")
     scaled = intervals.where(F.col(start) <= F.col(end)).withColumn("_scale", scale)
-    scales_in_use, cell_count = scaled.agg(
-        F.collect_set("_scale"), F.sum(_cell(end) - _cell(start) + 1)
+    scales_in_use, cell_count, stretch_count = scaled.agg(
+        F.collect_set("_scale"),
+        F.sum(_cell(end) - _cell(start) + 1),
+        F.sum(_stretch(_cell(end)) - _stretch(_cell(start)) + 1),
     ).first()
+    few_cells = (cell_count or 0) <= MAX_BROADCAST_CELLS
 
     covered = scaled.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
-    covered = covered.hint("broadcast" if (cell_count or 0) <= MAX_BROADCAST_CELLS else "merge")
     located = points.withColumn(
         "_scale", F.explode(F.lit(sorted(scales_in_use)).cast("array<int>"))
     ).withColumn("_cell", _cell(time))
+    if not few_cells and stretch_count <= USEFUL_KEYS_PER_WORD * MAX_BROADCAST_CELLS:
+        stretch = [*keys, "_scale", _stretch(F.col("_cell"))]
+        located = materialize(may_match(located, covered, stretch, words=MAX_BROADCAST_CELLS))
+    covered = covered.hint("broadcast" if few_cells else "merge")
     matches = F.col(time).between(F.col(start), F.col(end))
     if condition is not None:
         matches &= condition
@@ -192,3 +204,7 @@ def label_overlaps(
 def _cell(time: Column | str) -> Column:
     """Number of the cell of 2**`_scale` microseconds that holds `time`."""
     return F.call_function("shiftright", F.unix_micros(time), F.col("_scale"))
+
+
+def _stretch(cell: Column) -> Column:
+    return F.shiftright(cell, _BITS_PER_STRETCH)

@@ -3,7 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from probewatch.operators.inspections import inspected_readings
 from probewatch.operators.sieve import cannot_match, may_match
+from tests.support.cost import fleet_day, shuffling_at_most
+from tests.support.rows import at, frame, tuples
+
+PROBES = 100
+DAY_ROWS = 144 * PROBES
+
+
+@pytest.fixture
+def large(new_session):
+    """A session in which nothing is small enough for Spark to broadcast."""
+    return new_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.mark.parametrize("kind", ["bigint", "int"])
@@ -14,3 +26,13 @@ def test_a_sieve_holds_back_no_match(spark, kind):
     assert other.exceptAll(passed).isEmpty()
     assert passed.count() + held.count() == 5_000
     assert kind == "int" or passed.count() < 500
+
+
+def test_readings_far_from_any_window_are_not_shuffled(large, monkeypatch):
+    rows = fleet_day(large, PROBES)
+    windows = [(probe, probe, at(60), at(60 + probe)) for probe in range(PROBES)]
+    inspections = frame(large, "inspections", windows)
+    expected = tuples(inspected_readings(rows, inspections))
+    monkeypatch.setattr("probewatch.operators.intervals.MAX_BROADCAST_CELLS", 100)
+    with shuffling_at_most(large, DAY_ROWS / 2):
+        assert tuples(inspected_readings(rows, inspections)) == expected
