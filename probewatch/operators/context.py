@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.times import DAY, shifted
+from probewatch.functions.times import DAY, micros_between, shifted
 from probewatch.operators.joins import skew_safe_join, union_all
 from probewatch.operators.series import Series, first_after, last_before, running_sum
 from probewatch.schema import PROBE, SERIES_ORDER, TIME
@@ -20,6 +20,7 @@ from probewatch.storage.scratch import materialize
 BY_PROBE = (PROBE, TIME)
 
 MAX_LISTED_PROBES = 100
+MAX_BROADCAST_PROBES = 1_000_000
 
 
 def distinct_days(rows: DataFrame, day: Column | str = "day") -> list[date]:
@@ -66,6 +67,37 @@ def with_margins(readings: DataFrame, start: datetime, end: datetime, reach: int
     return union_all(parts).drop("_place")
 
 
+def around_arrivals(history: DataFrame, arrived: DataFrame, reach: int) -> DataFrame:
+    """Each probe's `history` in the time span of what `arrived`, and `reach` rows or more around.
+
+    The rows outside a span are counted in rings of doubling width, and the span is widened by the
+    rings that it takes. So the history is scanned twice, but not sorted.
+    """
+    first, last, moment = F.col("_first"), F.col("_last"), F.col(TIME)
+    extent = F.min(TIME).alias("_first"), F.max(TIME).alias("_last")
+    spans = materialize(arrived.groupBy(PROBE).agg(*extent))
+    strategy = "broadcast" if spans.count() <= MAX_BROADCAST_PROBES else "merge"
+    history = history.where(near_probes_of(spans))
+
+    distance = F.greatest(micros_between(moment, first), micros_between(last, moment))
+    outwards = Window.partitionBy(PROBE, "_later").orderBy("_ring")
+    rings = (
+        skew_safe_join(history, spans.hint(strategy), [PROBE], condition=distance > 0)
+        .groupBy(PROBE, (moment > last).alias("_later"), F.floor(F.log2(distance)).alias("_ring"))
+        .agg(F.count("*").alias("_rows"), *extent)
+        .withColumn("_nearer", F.sum("_rows").over(outwards) - F.col("_rows"))
+    )
+    widened = materialize(
+        union_all([spans, rings.where(F.col("_nearer") < reach)])
+        .groupBy(PROBE)
+        .agg(F.min(first).alias("_first"), F.max(last).alias("_last"))
+    )
+    earliest, latest = widened.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
+    bounds = (F.timestamp_micros(F.lit(each).cast("bigint")) for each in (earliest, latest))
+    history, inside = history.where(moment.between(*bounds)), moment.between(first, last)
+    return skew_safe_join(history, widened.hint(strategy), [PROBE], "left_semi", inside)
+
+
 def count_by_day(readings: DataFrame) -> DataFrame:
     """`day_rows` per probe and `day`."""
     return readings.groupBy(PROBE, "day").agg(F.count("*").alias("day_rows"))

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
+from probewatch.functions.flags import is_true
+from probewatch.operators.grouping import task_count
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER
 from probewatch.storage.scratch import materialize, scratch_scope
 
@@ -189,12 +191,14 @@ class Series:
     """Rows grouped by `keys` and sorted by `order`, which must be unique within a group.
 
     Use `Series.of` for rows of unknown size. The bare constructor cuts nothing and is meant for
-    series with a natural bound, such as one row per hour.
+    series with a natural bound, such as one row per hour. Without a number of `tasks`, Spark
+    decides how many sort the rows.
     """
 
     keys: Sequence[str] = SERIES_KEYS
     order: Sequence[str] = SERIES_ORDER
     cuts: Cuts | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -204,15 +208,21 @@ class Series:
         order: Sequence[str] = SERIES_ORDER,
         reach: int = 0,
         table_rows: int = 0,
+        sized: bool = False,
     ) -> Series:
         """Count and sample `rows` to choose the cuts.
 
         `reach` is how many neighbours on either side `look_around` has to see. That promise
         holds for `rows` and any superset of them; `split` and `accumulate` take any rows. If
         `rows` are only a part of a table, `table_rows` sizes the slices for the whole.
+
+        A `sized` series is sorted by as many tasks as keep each one's rows bounded. Spark cannot
+        drop that shuffle where the windows go unused, so it does not suit a view.
         """
         positions = rows.select(*keys, *order)
-        return cls(keys, order, _choose_cuts(positions, keys, order, reach, table_rows))
+        given = positions.count()
+        series = cls(keys, order, tasks=task_count(rows.sparkSession, given) if sized else None)
+        return replace(series, cuts=_choose_cuts(positions, given, series, reach, table_rows))
 
     @property
     def partition(self) -> list[str]:
@@ -224,6 +234,16 @@ class Series:
         """The ordered window over one slice."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
+    def apart(self, rows: DataFrame) -> list[tuple[DataFrame, Series]]:
+        """The rows of the uncut series and those of any cut ones, each with its own `Series`.
+
+        The uncut ones stay partitioned by their keys, so later steps by key need no shuffle.
+        """
+        if not self.cuts:
+            return [(rows, self)]
+        whole = rows.where(~is_true(self.cuts.applies))
+        return [(whole, replace(self, cuts=None)), (rows.where(self.cuts.applies), self)]
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column that `accumulate` needs."""
         return self.cuts.assign(rows, lend=False).drop(_MOVED_BY) if self.cuts else rows
@@ -236,14 +256,14 @@ class Series:
         The rows come back split, ready for `accumulate`.
         """
         if not self.cuts:
-            return calculate(rows, self.window)
-        padded = self.cuts.assign(rows, lend=True)
+            return calculate(self._in_tasks(rows), self.window)
+        padded = self._in_tasks(self.cuts.assign(rows, lend=True))
         return calculate(padded, self.window).where(F.col(_MOVED_BY) == 0).drop(_MOVED_BY)
 
     def accumulate(self, rows: DataFrame, **wanted: Accumulation) -> DataFrame:
         """Add one column per accumulation to rows that came from `split` or `look_around`."""
         rows = rows.withColumns({_own(name): each.value for name, each in wanted.items()})
-        result = rows.withColumns(
+        result = self._in_tasks(rows).withColumns(
             {name: each.scan(_own(name), self.window) for name, each in wanted.items()}
         )
         if self.cuts:
@@ -255,6 +275,12 @@ class Series:
         }
         return result.withColumns(with_own_value).drop(*map(_own, wanted))
 
+    def _in_tasks(self, rows: DataFrame) -> DataFrame:
+        """Spark skips this shuffle for rows that have been through it already."""
+        if not self.tasks or not self.partition:
+            return rows
+        return rows.repartition(self.tasks, *self.partition)
+
     def _carry_across_cuts(
         self, scanned: DataFrame, rows: DataFrame, wanted: dict[str, Accumulation]
     ) -> DataFrame:
@@ -303,31 +329,30 @@ def rows_per_task(spark: SparkSession, total: int) -> int:
     return int(_size_limits(spark, total)[0] / _UNCUT_PARTITION_SHARE)
 
 
-def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
+def _size_limits(spark: SparkSession, total: int, tasks: int | None = None) -> tuple[int, int]:
     """How many rows a series may have without being cut, and how many a slice should have."""
     if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):
         return int(fixed), int(fixed)
-    partition_rows = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = total / (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
     uncut_rows = max(_UNCUT_ROWS, int(partition_rows * _UNCUT_PARTITION_SHARE))
     return uncut_rows, uncut_rows // _SLICES_PER_UNCUT
 
 
 def _choose_cuts(
-    positions: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, table_rows: int
+    positions: DataFrame, given: int, series: Series, reach: int, table_rows: int
 ) -> Cuts | None:
     """Cut each series at every n-th row of a sample whose size does not grow with the table.
 
     Sampled rows are real rows, so going `reach` samples away from a cut passes at least `reach`
     rows. An unlucky sample can only make slices uneven; it cannot change a result.
     """
-    given = positions.count()
     total = max(given, table_rows)
-    uncut_rows, slice_rows = _size_limits(positions.sparkSession, total)
+    uncut_rows, slice_rows = _size_limits(positions.sparkSession, total, series.tasks)
     if total <= uncut_rows:
         return None
 
     slice_rows = max(slice_rows, total // MAX_SLICES + 1, 2 * reach)
-    series, longer_than = Series(keys, order), uncut_rows * given / total
+    longer_than = uncut_rows * given / total
     with scratch_scope():
         return _cuts_from_sample(positions, given, series, reach, slice_rows, longer_than)
 

@@ -2,11 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.operators.cleaning import CLEAN_VIEW
+from probewatch.functions.flags import QA_COUNT_COLUMNS
+from probewatch.operators.cleaning import CLEAN_VIEW, apply_rules
+from probewatch.operators.context import around_arrivals
+from probewatch.operators.joins import union_all
 from probewatch.operators.reports import qa_by_probe, qa_counts_by, qa_total
+from probewatch.operators.series import Series
 from probewatch.plans.load import OnBadLine, csv_load
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, PROBE
@@ -73,7 +77,7 @@ def refresh_from_csv(
 
 @scratch_scope()
 def update_qa_reports(staging: StagingTable, path: str, rules: Rules = DEFAULT_RULES) -> QaReports:
-    """Recount the probes that have gained readings, and publish both reports together.
+    """Add what the new readings change to the counts, and publish both reports together.
 
     `appended_rows` counts the readings that came from logger files. After changing the rules or
     resetting staging, start new reports.
@@ -83,16 +87,29 @@ def update_qa_reports(staging: StagingTable, path: str, rules: Rules = DEFAULT_R
     if counted != last_id:
         is_new = F.lit(counted is None or F.col(INGESTION_ID) > counted)
         new_rows = staging.scan([INGESTION_ID, PROBE, "file_name"]).where(is_new)
-        gained = materialize(new_rows.groupBy(PROBE).agg(F.count("file_name").alias(_APPENDED)))
-        counts = qa_counts_by(staging.flagged(rules, probes=gained), [PROBE])
-        if counted is not None:
-            before = store.read("qa_by_probe")
-            counts = counts.unionByName(before.drop(_APPENDED).join(gained, PROBE, "left_anti"))
-            gained = gained.unionByName(before.select(gained.columns))
-        appended = gained.groupBy(PROBE).agg(F.sum(_APPENDED).alias(_APPENDED))
+        terms = [new_rows.groupBy(PROBE).agg(F.count("file_name").alias(_APPENDED))]
+        if counted is None:
+            series = Series.of(staging.scan(), reach=rules.frozen_run_rows - 1, sized=True)
+            terms.append(qa_counts_by(apply_rules(staging.scan(), rules, series), [PROBE]))
+        else:
+            terms += [store.read("qa_by_probe"), _count_changes(staging.scan(), is_new, rules)]
+        sums = (F.sum(name).alias(name) for name in (_APPENDED, *QA_COUNT_COLUMNS))
         with store.commit() as commit:
-            by_probe = commit.replace_csv("qa_by_probe", appended.join(counts, PROBE))
+            by_probe = commit.replace_csv("qa_by_probe", union_all(terms).groupBy(PROBE).agg(*sums))
             commit.replace_csv("qa_overall", qa_total(by_probe, also=[_APPENDED]))
             commit.state["last_id"] = last_id
     reports = store.snapshot()
     return QaReports(reports.read("qa_overall"), reports.read("qa_by_probe"))
+
+
+def _count_changes(readings: DataFrame, is_new: Column, rules: Rules) -> DataFrame:
+    """Rows that add up, per probe, to what the new readings change about the quality counts.
+
+    The readings around the new ones are counted with and without them. A run that leaves this
+    stretch either does not touch a new reading, or is long enough to be frozen both times.
+    """
+    new = readings.where(is_new)
+    nearby = materialize(around_arrivals(readings.where(~is_new), new, rules.frozen_run_rows))
+    before = qa_counts_by(apply_rules(nearby, rules), [PROBE])
+    after = qa_counts_by(apply_rules(nearby.unionByName(new), rules), [PROBE])
+    return after.unionByName(before.withColumns({name: -F.col(name) for name in QA_COUNT_COLUMNS}))

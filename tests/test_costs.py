@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch.operators.inspections import inspected_readings
+from probewatch.operators.reports import qa_by_probe
 from probewatch.operators.sieve import cannot_match, may_match
+from probewatch.plans.reporting import update_qa_reports
+from probewatch.sources.staging import StagingTable
+from tests.support.compare import assert_same_rows
 from tests.support.cost import fleet_day, shuffling_at_most
-from tests.support.rows import at, frame, tuples
+from tests.support.rows import at, frame, readings, temperatures, tuples
 
 PROBES = 100
 DAY_ROWS = 144 * PROBES
@@ -36,3 +40,17 @@ def test_readings_far_from_any_window_are_not_shuffled(large, monkeypatch):
     monkeypatch.setattr("probewatch.operators.intervals.MAX_BROADCAST_CELLS", 100)
     with shuffling_at_most(large, DAY_ROWS / 2):
         assert tuples(inspected_readings(rows, inspections)) == expected
+
+
+def test_a_delivery_from_every_probe_does_not_shuffle_their_histories(large, tmp_path):
+    staging, path = StagingTable(large, f"{tmp_path}/staging"), f"{tmp_path}/reports"
+    # The histories end in runs of 0 to 29 rows, which the delivery lengthens or splits.
+    history = [temperatures([*range(300 - probe), *[-5] * probe], probe) for probe in range(30)]
+    late = [temperatures([None], probe, 2995 - 5 * probe) for probe in range(12, 30, 2)]
+    later = [temperatures([-5], probe, 3000) for probe in range(31)]
+    staging.append(readings(large, sum(history, [])))
+    update_qa_reports(staging, path)
+    staging.append(readings(large, sum(late + later, []), first_id=10**6))
+    with shuffling_at_most(large, 30 * 300 / 2):
+        reports = update_qa_reports(staging, path)
+    assert_same_rows(reports.by_probe.drop("appended_rows"), qa_by_probe(staging.flagged()))
