@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.functions.times import utc_day
+from probewatch.functions.times import HOUR, period_no, utc_day
 from probewatch.operators.context import BY_PROBE, distinct_days, near_probes_of
+from probewatch.operators.grouping import merge_repeats
+from probewatch.operators.sieve import may_match
 from probewatch.schema import INGESTION_ID, METRICS, PROBE, TELEMETRY_COLUMNS, TIME
 from probewatch.storage.keyed import KeyedTable
+from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Store
 
 _KEY = [PROBE, TIME]
@@ -32,34 +35,40 @@ class CurrentReadings:
             "delivery": F.lit(None).cast("array<bigint>"),
             "starting_values": F.when(F.lit(False), F.struct(*METRICS)),
         }
-        rows = _latest(readings, F.col(INGESTION_ID)).withColumns(untouched)
+        rows = _latest(readings, F.col(INGESTION_ID), in_ranges=True).withColumns(untouched)
         with self.store.commit() as commit:
             commit.clear()
-            _CURRENT.upsert(commit, rows)
+            _CURRENT.insert(commit, rows, clustered=True)
 
+    @scratch_scope()
     def merge(self, delivered: DataFrame, order: Sequence[str] = ("file_id", "line_no")) -> None:
         """Upsert telemetry, of which the last in `order` replaces all three values, nulls too.
 
         `order` names integer columns, and also holds between merges: a line never replaces a later
-        one. Only the delivered probes and days are read.
+        one. Only the delivered probes and days are read, and only their delivered hours are joined.
         """
         days = distinct_days(delivered, utc_day(TIME))
         touched = F.col("day").isin(days) & near_probes_of(delivered)
         values, starting = F.struct(*METRICS), F.col("starting_values")
         outcome = F.when(starting.isNull(), "inserted").when(starting == values, "unchanged")
         with self.store.commit() as commit:
-            stored = _CURRENT.read(commit, touched).select(
+            hour = [PROBE, period_no(TIME, HOUR)]
+            stored = may_match(_CURRENT.read(commit, touched), delivered, hour).select(
                 *_KEY,
+                F.lit(True).alias("known"),
                 F.col("delivery").alias("held"),
                 F.nvl2("delivery", starting, values).alias("starting_values"),
             )
-            changes = (
+            changes = materialize(
                 _latest(delivered, F.array(*order).cast("array<bigint>"))
                 .join(stored, _KEY, "left")
                 .where(F.col("held").isNull() | (F.col("delivery") > F.col("held")))
                 .withColumn("outcome", outcome.otherwise("updated"))
+                .drop("held")
             )
-            _CURRENT.upsert(commit, changes.drop("held"))
+            _CURRENT.insert(commit, changes.where(F.col("known").isNull()).drop("known"))
+            if not (revised := changes.where("known").drop("known")).isEmpty():
+                _CURRENT.upsert(commit, revised)
 
     def read(self) -> DataFrame:
         """The current readings."""
@@ -71,7 +80,8 @@ class CurrentReadings:
             _CURRENT.compact(commit)
 
 
-def _latest(rows: DataFrame, rank: Column) -> DataFrame:
-    winners = (F.max_by(metric, rank).alias(metric) for metric in METRICS)
-    latest = rows.groupBy(*_KEY).agg(*winners, F.max(rank).alias("delivery"))
-    return latest.withColumn("day", utc_day(TIME))
+def _latest(rows: DataFrame, rank: Column, in_ranges: bool = False) -> DataFrame:
+    ranked = F.when(rank.isNotNull(), F.struct(rank.alias("delivery"), *METRICS))
+    dated = rows.select(utc_day(TIME).alias("day"), *_KEY, ranked.alias("winner"))
+    latest = merge_repeats(dated, ["day", *_KEY], {"winner": F.max}, rows.count(), in_ranges)
+    return latest.select(*_KEY, *(f"winner.{name}" for name in (*METRICS, "delivery")), "day")

@@ -37,10 +37,17 @@ _WRITES_LOCK = Lock()
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    clustered: bool = False,
 ) -> None:
-    """Write a new Parquet folder, divided by `partition_by`, with files in `sort_by` order."""
-    if partition_by:
+    """Write a new Parquet folder, divided by `partition_by`, with files in `sort_by` order.
+
+    Rows that are `clustered`, so that each task has those of few folders, are not shuffled again.
+    """
+    if partition_by and not clustered:
         # Without this every task writes a small file to every folder. Large folders are split.
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:

@@ -40,9 +40,10 @@ class KeyedTable:
             return like.limit(0)
         return self.read(snapshot, where).select(like.columns)
 
-    def insert(self, commit: Commit, rows: DataFrame) -> None:
+    def insert(self, commit: Commit, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows whose keys are known to be new, which costs later reads nothing."""
-        self._append(commit, rows.withColumn(DELETED, F.lit(False)), revises=False)
+        added = rows.withColumn(DELETED, F.lit(False))
+        self._append(commit, added, revises=False, clustered=clustered)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
         """Insert `rows`, one per key, in place of any stored rows with their keys."""
@@ -69,8 +70,10 @@ class KeyedTable:
         commit.replace(self.name, current, self.partition_by, self.sort_by)
         commit.set_key(self.name, self.key, last_write_revises=False)
 
-    def _append(self, commit: Commit, changes: DataFrame, revises: bool = True) -> None:
-        commit.append(self.name, changes, self.partition_by, self.sort_by)
+    def _append(
+        self, commit: Commit, changes: DataFrame, revises: bool = True, clustered: bool = False
+    ) -> None:
+        commit.append(self.name, changes, self.partition_by, self.sort_by, clustered)
         commit.set_key(self.name, self.key, revises)
         if self.compact_after and len(commit.versions(self.name)) > self.compact_after:
             self.compact(commit)

@@ -23,12 +23,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.storage.filesystem import create_text, exists, list_names, read_text
+from probewatch.operators.sieve import cannot_match, may_match
+from probewatch.storage.filesystem import create_text, exists, folder_bytes, list_names, read_text
 from probewatch.storage.formats import CSV_OPTIONS, write_csv, write_parquet
 
 VERSION = "table_version"
 DELETED = "is_deleted"
 
+# From this size on, scanning a keyed table twice is cheaper than shuffling it.
+SIFT_FROM_BYTES = 16 * 2**20
+
 
 class Snapshot:
     """The tables of a store at one moment.
@@ -62,7 +66,7 @@ class Snapshot:
         """A table's current rows that meet `where`, which must not change for a key.
 
         In a keyed table, rows are hidden by later revisions of their key. Only the keys of the
-        revisions are gathered, so the table itself is not shuffled while they are few.
+        revisions are gathered, and of a large table only the rows that may have one are shuffled.
         """
         if name not in self._tables:
             raise LookupError(f"{self._path} holds no table {name!r}")
@@ -70,15 +74,16 @@ class Snapshot:
         if "key" not in table:
             return rows.drop(VERSION)
         if table["revisions"]:
-            key, revisions = F.struct(*table["key"]), table["revisions"]
-            latest = (
-                self._load(name, [self.folder(name, version) for version in revisions])
-                .where(F.lit(where))
-                .groupBy(key.alias("_key"))
-                .agg(F.max(VERSION).alias("_latest"))
-            )
-            outdated = (key == F.col("_key")) & (F.col(VERSION) < F.col("_latest"))
-            rows = rows.join(latest, outdated, "left_anti")
+            key, folders = table["key"], [self.folder(name, each) for each in table["revisions"]]
+            revised = self._load(name, folders).where(F.lit(where))
+            by_key = revised.groupBy(F.struct(*key).alias("_key"))
+            latest = by_key.agg(F.max(VERSION).alias("_latest"))
+            outdated = (F.struct(*key) == F.col("_key")) & (F.col(VERSION) < F.col("_latest"))
+            if sum(folder_bytes(self.spark, each) for each in self.folders(name)) < SIFT_FROM_BYTES:
+                rows = rows.join(latest, outdated, "left_anti")
+            else:
+                checked = may_match(rows, revised, key).join(latest, outdated, "left_anti")
+                rows = cannot_match(rows, revised, key).unionByName(checked)
         return rows.where(~F.col(DELETED)).drop(VERSION, DELETED)
 
     def read_versions(self, name: str, versions: Iterable[int]) -> DataFrame:
@@ -109,13 +114,14 @@ class Commit(Snapshot):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        clustered: bool = False,
     ) -> DataFrame:
         """Add `rows` to a Parquet table, creating it if need be, and return them as read back.
 
         A column that only some writes have reads as null in the others.
         """
         version = self._unused_version(name)
-        write_parquet(rows, self.folder(name, version), partition_by, sort_by)
+        write_parquet(rows, self.folder(name, version), partition_by, sort_by, clustered)
         table = self._tables.setdefault(name, _describe("parquet", rows, []))
         table["columns"].update(rows.dtypes)
         table["versions"].append(version)

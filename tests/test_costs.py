@@ -7,6 +7,8 @@ from probewatch.operators.inspections import inspected_readings
 from probewatch.operators.reports import qa_by_probe
 from probewatch.operators.sieve import cannot_match, may_match
 from probewatch.plans.reporting import update_qa_reports
+from probewatch.plans.upsert import CurrentReadings
+from probewatch.schema import INGESTION_ID, TEMP
 from probewatch.sources.staging import StagingTable
 from tests.support.compare import assert_same_rows
 from tests.support.cost import fleet_day, shuffling_at_most
@@ -14,11 +16,14 @@ from tests.support.rows import at, frame, readings, temperatures, tuples
 
 PROBES = 100
 DAY_ROWS = 144 * PROBES
+TASK_ROWS = 600
 
 
 @pytest.fixture
-def large(new_session):
-    """A session in which nothing is small enough for Spark to broadcast."""
+def large(new_session, monkeypatch):
+    """A session in which nothing is small enough for one task, or for Spark to broadcast."""
+    monkeypatch.setattr("probewatch.operators.grouping.TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr("probewatch.storage.store.SIFT_FROM_BYTES", 0)
     return new_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
@@ -54,3 +59,16 @@ def test_a_delivery_from_every_probe_does_not_shuffle_their_histories(large, tmp
     with shuffling_at_most(large, 30 * 300 / 2):
         reports = update_qa_reports(staging, path)
     assert_same_rows(reports.by_probe.drop("appended_rows"), qa_by_probe(staging.flagged()))
+
+
+def test_current_readings_are_shuffled_once_and_copies_not_at_all(large, tmp_path):
+    current = CurrentReadings(large, str(tmp_path))
+    copies = readings(large, temperatures([77]) * DAY_ROWS, first_id=10**6)
+    delivered = readings(large, temperatures([77, 78]) + temperatures([79], start=5))
+    with shuffling_at_most(large, 1.2 * DAY_ROWS):
+        current.rebuild(fleet_day(large, PROBES).unionByName(copies))
+        current.merge(delivered, order=[INGESTION_ID])
+        found = tuples(current.read().select(TEMP, "outcome"))
+    assert len(found) == DAY_ROWS + 1
+    changed = sorted(row for row in found if row[1] != "unchanged")
+    assert changed == [(78, "updated"), (79, "inserted")]
