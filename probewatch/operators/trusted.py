@@ -10,7 +10,8 @@ from probewatch.functions.decimals import exact_mean
 from probewatch.functions.integers import floor_div
 from probewatch.functions.records import as_rows, record
 from probewatch.functions.times import HOUR, NOMINAL_CADENCE, micros, period_no, utc_hour
-from probewatch.operators.cleaning import apply_row_rules, mark_frozen
+from probewatch.operators.cleaning import apply_row_rules, apply_rules, mark_frozen
+from probewatch.operators.joins import union_all
 from probewatch.operators.series import Series, last_before
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
@@ -102,6 +103,16 @@ def last_trusted_values(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
+def trusted_grid(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Apply the rules and then `regular_grid_fill`, shuffling the readings once.
+
+    A probe is put on the grid by the task that flags it. Only probes whose history is cut into
+    slices are gathered again, as one row per grid step.
+    """
+    parts = Series.of(readings, reach=rules.frozen_run_rows - 1, sized=True).apart(readings)
+    return union_all(regular_grid_fill(apply_rules(rows, rules, series)) for rows, series in parts)
+
+
 def regular_grid_fill(
     flagged: DataFrame, step: timedelta = NOMINAL_CADENCE, max_hole: timedelta = HOUR
 ) -> DataFrame:

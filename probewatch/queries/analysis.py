@@ -49,7 +49,7 @@ def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regular_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put trusted values on a ten-minute grid, bridging holes of up to an hour."""
-    return trusted.regular_grid_fill(apply_rules(read_readings(spark, data_dir)))
+    return trusted.trusted_grid(read_readings(spark, data_dir))
 
 
 def last_trusted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from probewatch.operators.inspections import inspected_readings
 from probewatch.operators.reports import qa_by_probe
+from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.operators.sieve import cannot_match, may_match
 from probewatch.plans.reporting import update_qa_reports
 from probewatch.plans.upsert import CurrentReadings
+from probewatch.queries import analysis
 from probewatch.schema import INGESTION_ID, TEMP
 from probewatch.sources.staging import StagingTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, stated_result
 from tests.support.cost import fleet_day, shuffling_at_most
-from tests.support.rows import at, frame, readings, temperatures, tuples
+from tests.support.rows import at, frame, numbered, readings, temperatures, tuples, write_tables
 
 PROBES = 100
 DAY_ROWS = 144 * PROBES
@@ -27,6 +29,19 @@ def large(new_session, monkeypatch):
     return new_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture(scope="module")
+def fleet_dir(tmp_path_factory):
+    """`DAY_ROWS` readings over 36 days in arrival order, then a fast probe and two late rows."""
+    regular = [
+        (probe, at(2160 * (step // 6) + 7 * (step % 6)), step, step // (1 + probe % 15), 4)
+        for step in range(144)
+        for probe in range(PROBES)
+    ]
+    fast = [(PROBES, at(step / 10), 30, step // 13, 4) for step in range(1_000)]
+    rows = numbered([*regular, *fast, regular[0], (14, at(2161), 30, None, 4)])
+    return write_tables(tmp_path_factory.mktemp("fleet"), {"readings": rows})
+
+
 @pytest.mark.parametrize("kind", ["bigint", "int"])
 def test_a_sieve_holds_back_no_match(spark, kind):
     rows = spark.range(5_000).select(F.nullif("id", F.lit(0)).alias("key"))
@@ -72,3 +87,10 @@ def test_current_readings_are_shuffled_once_and_copies_not_at_all(large, tmp_pat
     assert len(found) == DAY_ROWS + 1
     changed = sorted(row for row in found if row[1] != "unchanged")
     assert changed == [(78, "updated"), (79, "inserted")]
+
+
+def test_a_fast_probe_does_not_make_the_grid_reshuffle_the_others(large, fleet_dir):
+    large.conf.set(SLICE_ROWS_SETTING, "800")
+    grid = analysis.regular_grid_fill(large, fleet_dir)
+    with shuffling_at_most(large, 1.2 * DAY_ROWS):
+        assert_same_rows(grid, stated_result("regular_grid_fill", fleet_dir))
