@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from probewatch.functions.times import DAY, micros_between, shifted
 from probewatch.operators.joins import skew_safe_join, union_all
 from probewatch.operators.series import Series, first_after, last_before, running_sum
+from probewatch.operators.sieve import may_match
 from probewatch.schema import PROBE, SERIES_ORDER, TIME
 from probewatch.storage.scratch import materialize
 
@@ -120,7 +121,8 @@ def with_context(readings: DataFrame, day_counts: DataFrame, reach: int) -> Data
     rows_between = F.least(before - F.col("wanted_ended"), F.col("wanted_begins") - through)
     needed = materialize(placed.where(wanted | (rows_between < reach)).select(PROBE, "day"))
     on_those_days = readings.where(_on_days(distinct_days(needed)))
-    return skew_safe_join(on_those_days, needed, [PROBE, "day"], "left_semi")
+    candidates = may_match(on_those_days, needed, [PROBE, "day"])
+    return skew_safe_join(candidates, needed, [PROBE, "day"], "left_semi")
 
 
 def _on_days(days: Sequence[date]) -> Column:

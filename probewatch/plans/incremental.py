@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules, mark_frozen
 from probewatch.operators.context import BY_PROBE, count_by_day, near_probes_of, with_context
+from probewatch.operators.grouping import task_count
 from probewatch.operators.runs import frozen_flag
 from probewatch.operators.series import Series
 from probewatch.rules import DEFAULT_RULES, Rules
-from probewatch.schema import CLEAN_VIEW_COLUMNS, FROZEN, INGESTION_ID, PROBE, TEMP, TIME
+from probewatch.schema import (
+    CLEAN_VIEW_COLUMNS,
+    FROZEN,
+    INGESTION_ID,
+    PROBE,
+    READING_COLUMNS,
+    TEMP,
+    TIME,
+)
 from probewatch.storage.keyed import KeyedTable
 from probewatch.storage.scratch import materialize, scratch_scope
 from probewatch.storage.store import Commit, Store
@@ -20,6 +29,9 @@ _CLEAN_COLUMNS = (INGESTION_ID, *CLEAN_VIEW_COLUMNS)
 _CLEAN = KeyedTable("clean", [INGESTION_ID], ["day"], BY_PROBE, compact_after=None)
 _DAY_COUNTS = KeyedTable("day_counts", [PROBE, "day"], sort_by=[PROBE])
 
+# A large batch of up to this many days is written by the tasks that judge it, a file a day each.
+_FEW_DAYS = 32
+
 
 def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach: int) -> DataFrame:
     """A batch, marked `is_new`, with at least `reach` rows of `history` on each side of its rows.
@@ -55,7 +67,8 @@ class IncrementalCleanTable:
     def update(self, readings: DataFrame) -> None:
         """Take in the readings whose id the table lacks, however low. A replay changes nothing."""
         last_id = self.store.snapshot().state.get("last_id")
-        lowest, highest = readings.agg(F.min(INGESTION_ID), F.max(INGESTION_ID)).first()
+        extent = F.min(INGESTION_ID), F.max(INGESTION_ID), F.size(F.collect_set(utc_day(TIME)))
+        count, lowest, highest, days = readings.agg(F.count("*"), *extent).first()
         if last_id is not None:
             if lowest is None:
                 return
@@ -66,10 +79,14 @@ class IncrementalCleanTable:
                     return
             highest = max(highest, last_id)
         with self.store.commit() as commit:
-            changed = materialize(self._changed_rows(commit, readings))
-            _CLEAN.insert(commit, changed.where(IS_NEW).drop(IS_NEW))
-            if not (revised := changed.where(~F.col(IS_NEW)).drop(IS_NEW)).isEmpty():
-                _CLEAN.upsert(commit, revised)
+            changed = self._changed_rows(commit, readings)
+            if task_count(commit.spark, count) and days <= _FEW_DAYS:
+                _CLEAN.upsert_clustered(commit, changed, IS_NEW)
+            else:
+                changed = materialize(changed)
+                _CLEAN.insert(commit, changed.where(IS_NEW).drop(IS_NEW))
+                if not (revised := changed.where(~F.col(IS_NEW)).drop(IS_NEW)).isEmpty():
+                    _CLEAN.upsert(commit, revised)
             commit.state["last_id"] = highest
 
     def catch_up(self, staged: DataFrame) -> None:
@@ -102,8 +119,11 @@ class IncrementalCleanTable:
             return mark_frozen(noted, window, self.rules)
 
         revised = F.col("near_new") & (F.col(FROZEN) != F.col("was_frozen"))
-        judged = Series.of(rows, reach=reach).look_around(rows, judge)
-        return judged.where(F.col(IS_NEW) | revised).select(*batch.columns, IS_NEW)
+        # What follows from a row alone is cheaper to derive again than to shuffle.
+        raw = rows.select(*READING_COLUMNS, FROZEN, IS_NEW)
+        judged = Series.of(raw, reach=reach, sized=True).look_around(raw, judge)
+        changed = apply_row_rules(judged.where(F.col(IS_NEW) | revised), self.rules)
+        return changed.withColumn("day", utc_day(TIME)).select(*batch.columns, IS_NEW)
 
 
 def frozen_flag_revisions(

@@ -49,6 +49,18 @@ class KeyedTable:
         """Insert `rows`, one per key, in place of any stored rows with their keys."""
         self._append(commit, rows.withColumn(DELETED, F.lit(False)))
 
+    def upsert_clustered(self, commit: Commit, rows: DataFrame, is_new: str) -> None:
+        """`upsert` rows that mostly have new keys, as column `is_new` says, without a shuffle.
+
+        The rows are evaluated once. Those with known keys are first written as deleted rows, which
+        no read shows, and are fetched from there.
+        """
+        marked = rows.withColumn(DELETED, ~F.col(is_new)).drop(is_new)
+        written = commit.append(self.name, marked, self.partition_by, self.sort_by, clustered=True)
+        commit.set_key(self.name, self.key, last_write_revises=False)
+        if not (revised := written.where(DELETED)).isEmpty():
+            self.upsert(commit, revised)
+
     def revise(self, commit: Commit, before: DataFrame, after: DataFrame) -> None:
         """Turn the stored rows `before` into `after`, writing only what differs."""
         values = [column for column in after.columns if column not in self.key]

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from probewatch import clean_view
 from probewatch.operators.inspections import inspected_readings
 from probewatch.operators.reports import qa_by_probe
 from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.operators.sieve import cannot_match, may_match
+from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.reporting import update_qa_reports
 from probewatch.plans.upsert import CurrentReadings
 from probewatch.queries import analysis
@@ -94,3 +96,15 @@ def test_a_fast_probe_does_not_make_the_grid_reshuffle_the_others(large, fleet_d
     grid = analysis.regular_grid_fill(large, fleet_dir)
     with shuffling_at_most(large, 1.2 * DAY_ROWS):
         assert_same_rows(grid, stated_result("regular_grid_fill", fleet_dir))
+
+
+def test_the_clean_table_shuffles_a_batch_once_and_little_of_its_history(large, tmp_path):
+    table = IncrementalCleanTable(large, str(tmp_path))
+    history = fleet_day(large, 2 * PROBES)
+    newcomers = [(probe, at(0), 30, 5, 4) for probe in range(1_000, 1_000 + 2 * PROBES)]
+    late = readings(large, newcomers + temperatures([0] * 11, start=-110), first_id=10**6)
+    with shuffling_at_most(large, 1.5 * 2 * DAY_ROWS):
+        table.update(history)
+    with shuffling_at_most(large, DAY_ROWS / 2):
+        table.update(late)
+    assert_same_rows(table.read().drop(INGESTION_ID), clean_view(history.unionByName(late)))
