@@ -47,6 +47,7 @@ def append_to_history(
     rows: DataFrame,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    clustered: bool = False,
 ) -> DataFrame:
     """`Commit.append` for a table that gains a write per batch, which merges them now and then."""
 
@@ -54,7 +55,7 @@ def append_to_history(
         return commit.append(name, old.hint("rebalance"), partition_by, sort_by)
 
     merge_small_writes(commit, name, rewrite, MAX_SMALL_WRITES)
-    return commit.append(name, rows, partition_by, sort_by)
+    return commit.append(name, rows, partition_by, sort_by, clustered)
 
 
 def _fingerprint(rows: DataFrame) -> Row:

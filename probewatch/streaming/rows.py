@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probewatch.functions.times import utc_day
+from probewatch.functions.times import HOUR, period_no, utc_day
 from probewatch.operators.cleaning import apply_row_rules
 from probewatch.operators.context import BY_PROBE, distinct_days, near_probes_of
+from probewatch.operators.grouping import merge_repeats
 from probewatch.operators.joins import skew_safe_join
+from probewatch.operators.sieve import may_match
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
     DROPOUT,
@@ -48,13 +50,19 @@ class Deduplicator(LiveJob):
     """Stores the first of all readings that agree in probe, time and every value."""
 
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
-        unseen = batch.groupBy(*TELEMETRY_COLUMNS).agg(F.min(INGESTION_ID).alias(INGESTION_ID))
+        """One shuffle finds the copies, in the batch and of stored rows, and lays out the rest."""
+        dated = batch.select(*READING_COLUMNS, utc_day(TIME).alias("day"))
+        key, merges = ["day", *TELEMETRY_COLUMNS], {INGESTION_ID: F.min, "stored": F.bool_or}
+        rows = dated.withColumn("stored", F.lit(False))
         if commit.versions("readings"):
-            days = distinct_days(batch, utc_day(TIME))
-            seen = commit.read("readings", F.col("day").isin(days) & near_probes_of(batch))
-            unseen = skew_safe_join(unseen, seen, TELEMETRY_COLUMNS, "left_anti")
-        dated = unseen.withColumn("day", utc_day(TIME))
-        append_to_history(commit, "readings", dated, ["day"], BY_PROBE)
+            touched = F.col("day").isin(distinct_days(dated)) & near_probes_of(batch)
+            seen = may_match(commit.read("readings", touched), dated, [PROBE, "day"])
+            seen = may_match(seen, dated, [PROBE, period_no(TIME, HOUR)])
+            marked = seen.select(*key, F.lit(True).alias("stored"))
+            rows = rows.unionByName(marked, allowMissingColumns=True)
+        distinct = merge_repeats(rows, key, merges, batch.count(), in_ranges=True)
+        unseen = distinct.where(~F.col("stored")).select(*TELEMETRY_COLUMNS, INGESTION_ID, "day")
+        append_to_history(commit, "readings", unseen, ["day"], BY_PROBE, clustered=True)
 
     def read(self) -> DataFrame:
         return self.store.read("readings").select(*READING_COLUMNS)

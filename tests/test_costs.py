@@ -12,8 +12,9 @@ from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.reporting import update_qa_reports
 from probewatch.plans.upsert import CurrentReadings
 from probewatch.queries import analysis
-from probewatch.schema import INGESTION_ID, TEMP
+from probewatch.schema import INGESTION_ID, TEMP, TIME
 from probewatch.sources.staging import StagingTable
+from probewatch.streaming.rows import Deduplicator
 from tests.support.compare import assert_same_rows, stated_result
 from tests.support.cost import fleet_day, shuffling_at_most
 from tests.support.rows import at, frame, numbered, readings, temperatures, tuples, write_tables
@@ -108,3 +109,14 @@ def test_the_clean_table_shuffles_a_batch_once_and_little_of_its_history(large,
     with shuffling_at_most(large, DAY_ROWS / 2):
         table.update(late)
     assert_same_rows(table.read().drop(INGESTION_ID), clean_view(history.unionByName(late)))
+
+
+def test_deduplication_shuffles_a_batch_once_and_little_of_the_history(large, tmp_path):
+    job, day = Deduplicator(large, str(tmp_path)), fleet_day(large, 2 * PROBES)
+    morning = F.col(TIME) < F.lit(at(720))
+    resent = day.where(F.col(INGESTION_ID) < 144).withColumn(INGESTION_ID, F.lit(10**10))
+    with shuffling_at_most(large, 1.5 * 2 * DAY_ROWS):
+        for batch in (day.where(morning), day.where(~morning).unionByName(resent)):
+            with job.store.commit() as commit:
+                job.absorb(batch, commit)
+    assert_same_rows(job.read(), day)
