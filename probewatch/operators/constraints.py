@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 from probewatch.errors import ConstraintError
 from probewatch.functions.integers import bit
 from probewatch.functions.records import as_rows, record
+from probewatch.operators.grouping import merge_repeats
 from probewatch.operators.joins import union_all
 from probewatch.schema import INGESTION_ID, PROBE, REQUIRED_COLUMNS, TELEMETRY_COLUMNS, TIME
 
@@ -90,17 +91,16 @@ def _null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _repeat_counts(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
     complete = reduce(and_, (F.col(column).isNotNull() for column in key))
-    groups, distinct_keys = key, F.max(complete.cast("int"))
     if len(key) == 1 and isinstance(rows.schema[key[0]].dataType, LongType):
         # Ids mostly come in sequence, so packing 64 into a word leaves little to shuffle.
-        groups = [F.shiftright(key[0], 6)]
-        distinct_keys = F.bit_count(F.bit_or(bit(F.pmod(key[0], F.lit(64)))))
-    totals = (
-        rows.groupBy(*groups)
-        .agg(F.count("*").alias("_rows"), (F.count_if(complete) - distinct_keys).alias("_repeats"))
-        .agg(F.sum("_rows").alias("rows"), F.sum("_repeats").alias("repeats"))
-        .fillna(0)
-    )
+        repeats = F.count_if(complete) - F.bit_count(F.bit_or(bit(F.pmod(key[0], F.lit(64)))))
+        words = rows.groupBy(F.shiftright(key[0], 6))
+        groups = words.agg(F.count("*").alias("_rows"), repeats.alias("_repeats"))
+    else:
+        single = rows.withColumn("_rows", F.lit(1))
+        groups = merge_repeats(single, key, {"_rows": F.sum}, rows.count())
+        groups = groups.withColumn("_repeats", F.when(complete, F.col("_rows") - 1))
+    totals = groups.agg(F.sum("_rows").alias("rows"), F.sum("_repeats").alias("repeats")).fillna(0)
     return totals.select(as_rows([_result(f"unique:{name}", F.col("rows"), F.col("repeats"))]))
 
 

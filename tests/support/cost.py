@@ -27,6 +27,14 @@ def shuffling_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
     assert sum(stage.shuffleWriteRecords() for stage in stages) <= limit
 
 
+@contextmanager
+def receiving_at_most(spark: SparkSession, limit: float) -> Iterator[None]:
+    """Fail if the tasks of any stage of a block get over `limit` shuffled rows on average."""
+    with finished_stages(spark) as stages:
+        yield
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) <= limit
+
+
 @contextmanager
 def finished_stages(spark: SparkSession) -> Iterator[list]:
     """A list that, after the block, holds the metrics of the stages that the block ran."""

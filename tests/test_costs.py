@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch import clean_view
+from probewatch.operators.constraints import constraint_check
 from probewatch.operators.inspections import inspected_readings
 from probewatch.operators.reports import qa_by_probe
 from probewatch.operators.series import SLICE_ROWS_SETTING
@@ -12,11 +13,11 @@ from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.reporting import update_qa_reports
 from probewatch.plans.upsert import CurrentReadings
 from probewatch.queries import analysis
-from probewatch.schema import INGESTION_ID, TEMP, TIME
+from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
 from probewatch.sources.staging import StagingTable
 from probewatch.streaming.rows import Deduplicator
 from tests.support.compare import assert_same_rows, stated_result
-from tests.support.cost import fleet_day, shuffling_at_most
+from tests.support.cost import fleet_day, receiving_at_most, shuffling_at_most
 from tests.support.rows import at, frame, numbered, readings, temperatures, tuples, write_tables
 
 PROBES = 100
@@ -120,3 +121,11 @@ def test_deduplication_shuffles_a_batch_once_and_little_of_the_history(large, tm
             with job.store.commit() as commit:
                 job.absorb(batch, commit)
     assert_same_rows(job.read(), day)
+
+
+def test_unique_keys_are_checked_in_tasks_of_bounded_size(large):
+    repeated = readings(large, temperatures([5]) * 2_000 + [(1, None)] * 3 + temperatures([5], 2))
+    rows = fleet_day(large, PROBES).unionByName(repeated)
+    with receiving_at_most(large, TASK_ROWS):
+        found = tuples(constraint_check(rows, unique={"instant": [PROBE, TIME]}))
+    assert found == [("unique:instant", DAY_ROWS + 2_004, 2_001)]
