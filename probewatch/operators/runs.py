@@ -91,7 +91,7 @@ def run_starts(
     value: str = TEMP,
 ) -> DataFrame:
     """Add `new_temp_run_flag`: 0 where the value is non-null and repeats the last one, else 1."""
-    series = Series.of(readings, keys, order, reach=1)
+    series = Series.of(readings, keys, order, reach=1, sized=True)
     return _mark_edges(series, readings, value).select(*readings.columns, RUN_START)
 
 
@@ -102,7 +102,7 @@ def run_ids(
     value: str = TEMP,
 ) -> DataFrame:
     """Add the start flag and `temp_run_id`, from 1 per series. Each null uses up a number."""
-    series = Series.of(readings, keys, order, reach=1)
+    series = Series.of(readings, keys, order, reach=1, sized=True)
     return _number_runs(series, readings, value).select(*readings.columns, RUN_START, RUN_ID)
 
 
@@ -116,7 +116,7 @@ def run_lengths(
 
     Runs are totalled where their rows already are. Only those that cross a cut are shuffled again.
     """
-    series = Series.of(readings, keys, order, reach=1)
+    series = Series.of(readings, keys, order, reach=1, sized=True)
     run = [*keys, RUN_ID, value]
     pieces = (
         _number_runs(series, readings, value)
@@ -151,7 +151,7 @@ def attach_run_length(
     Runs are measured where their rows already are. Only those that cross a cut, at most one per
     cut, are summed separately and joined back.
     """
-    series = Series.of(readings, keys, order, reach=1)
+    series = Series.of(readings, keys, order, reach=1, sized=True)
     labelled = _number_runs(series, readings, value)
     if series.cuts:
         crossing = (

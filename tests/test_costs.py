@@ -12,7 +12,7 @@ from probewatch.operators.sieve import cannot_match, may_match
 from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.reporting import update_qa_reports
 from probewatch.plans.upsert import CurrentReadings
-from probewatch.queries import analysis
+from probewatch.queries import analysis, flags
 from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
 from probewatch.sources.staging import StagingTable
 from probewatch.streaming.rows import Deduplicator
@@ -126,6 +126,14 @@ def test_deduplication_shuffles_a_batch_once_and_little_of_the_history(large, tm
 def test_unique_keys_are_checked_in_tasks_of_bounded_size(large):
     repeated = readings(large, temperatures([5]) * 2_000 + [(1, None)] * 3 + temperatures([5], 2))
     rows = fleet_day(large, PROBES).unionByName(repeated)
+    check = constraint_check(rows, unique={"instant": [PROBE, TIME]})
     with receiving_at_most(large, TASK_ROWS):
-        found = tuples(constraint_check(rows, unique={"instant": [PROBE, TIME]}))
-    assert found == [("unique:instant", DAY_ROWS + 2_004, 2_001)]
+        assert tuples(check) == [("unique:instant", DAY_ROWS + 2_004, 2_001)]
+
+
+@pytest.mark.parametrize("query", [flags.run_lengths, flags.attach_run_length])
+def test_runs_are_measured_in_tasks_of_bounded_size(large, fleet_dir, query):
+    large.conf.set(SLICE_ROWS_SETTING, "300")
+    runs = query(large, fleet_dir)
+    with receiving_at_most(large, 1.1 * TASK_ROWS):
+        assert_same_rows(runs, stated_result(query.__name__, fleet_dir))
