@@ -45,19 +45,29 @@ def require_constraints(
         ConstraintError: The key repeats, or it or one of `not_null` is missing.
     """
     required = {f"not_null:{column}": F.col(column).isNull() for column in (key, *not_null)}
-    repeats = F.count(key) - F.bit_count(F.bit_or(bit(F.pmod(key, F.lit(64)))))
-    checks = {name: F.count_if(missing) for name, missing in required.items()}
-    checks[f"unique:{key}"] = repeats
-    count, lowest, highest, *violations = (
+    # Scattered keys leave nearly a word per row to shuffle, so all else is derived from the bits.
+    count, first, last, distinct, *missing = (
         rows.groupBy(F.shiftright(key, 6))
-        .agg(F.count("*"), F.min(key), F.max(key), *checks.values())
-        .toDF("word", "rows", "lowest", "highest", *checks)
-        .agg(F.sum("rows"), F.min("lowest"), F.max("highest"), *map(F.sum, checks))
+        .agg(
+            F.count("*"), F.bit_or(bit(F.pmod(key, F.lit(64)))), *map(F.count_if, required.values())
+        )
+        .toDF("word", "rows", "bits", *required)
+        .agg(
+            F.sum("rows"),
+            F.min(F.struct("word", "bits")),
+            F.max(F.struct("word", "bits")),
+            F.sum(F.bit_count("bits")),
+            *map(F.sum, required),
+        )
         .first()
     )
-    if failed := [f"{name} ({rows} rows)" for name, rows in zip(checks, violations) if rows]:
+    if not count:
+        return 0, None, None
+    violations = dict(zip(required, missing))
+    violations[f"unique:{key}"] = count - missing[0] - (distinct or 0)
+    if failed := [f"{name} ({rows} rows)" for name, rows in violations.items() if rows]:
         raise ConstraintError(f"violated: {', '.join(failed)}")
-    return count or 0, lowest, highest
+    return count, min(_keys_in(*first)), max(_keys_in(*last))
 
 
 def constraint_report(staged: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -83,6 +93,10 @@ def constraint_report(staged: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def _keys_in(word: int, bits: int) -> list[int]:
+    return [64 * word + place for place in range(64) if bits >> place & 1]
+
+
 def _null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     nulls = (F.count_if(F.col(column).isNull()).alias(column) for column in columns)
     results = (_result(f"not_null:{column}", F.col("_rows"), F.col(column)) for column in columns)

@@ -316,7 +316,7 @@ def number_rows(
     rows: DataFrame, out: str, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number rows from 1 without gaps, within each group of `keys` or over the whole table."""
-    series = Series.of(rows, keys, order)
+    series = Series.of(rows, keys, order, sized=True)
     return series.accumulate(series.split(rows), **{out: running_count(F.lit(True))}).drop(SLICE)
 
 

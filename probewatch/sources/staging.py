@@ -123,16 +123,19 @@ class StagingTable:
         readings: DataFrame,
         ledger: DataFrame | None = None,
         quarantine: DataFrame | None = None,
+        gather_probes: bool = True,
     ) -> None:
         """Append readings and, for a file load, its ledger and quarantine rows: all or nothing.
 
+        Without `gather_probes`, each task sorts and writes the rows that it has, with no shuffle.
+
         Raises:
             ConstraintError: A required value is missing, or an id is not new and above all
                 staged ones.
             ReconciliationError: The data lines of the loaded files are not all accounted for.
         """
         with self.store.commit() as commit:
-            accounted_for = _append_checked(commit, readings)
+            accounted_for = _append_checked(commit, readings, gather_probes)
             if quarantine is not None:
                 accounted_for += _append(commit, "quarantine", quarantine).count()
             if ledger is not None:
@@ -143,8 +146,11 @@ class StagingTable:
         self.refresh_views()
 
     def append_new(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Append telemetry under new consecutive ids, given in the sequence of `order`."""
-        self.append(ingestion_ids(rows, order, self.next_id()))
+        """Append telemetry under new consecutive ids, given in the sequence of `order`.
+
+        Numbering deals the rows out evenly, so they are written from there.
+        """
+        self.append(ingestion_ids(rows, order, self.next_id()), gather_probes=False)
 
     def next_id(self) -> int:
         """The ingestion id that the next new row gets."""
@@ -219,10 +225,12 @@ class StagingTable:
         return rows.withColumns(absent).select(*types)
 
 
-def _append_checked(commit: Commit, readings: DataFrame) -> int:
+def _append_checked(commit: Commit, readings: DataFrame, gather_probes: bool) -> int:
     """Write readings, check what was written, and return how many there are."""
-    by_probe = _declared("readings", readings).hint("rebalance", PROBE)
-    written = commit.append("readings", by_probe, sort_by=_LAYOUT)
+    rows = _declared("readings", readings)
+    if gather_probes:
+        rows = rows.hint("rebalance", PROBE)
+    written = commit.append("readings", rows, sort_by=_LAYOUT)
     count, lowest, highest = require_constraints(written, INGESTION_ID, REQUIRED_COLUMNS)
     if count:
         staged = commit.state.get("last_id")

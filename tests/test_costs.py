@@ -137,3 +137,11 @@ def test_runs_are_measured_in_tasks_of_bounded_size(large, fleet_dir, query):
     runs = query(large, fleet_dir)
     with receiving_at_most(large, 1.1 * TASK_ROWS):
         assert_same_rows(runs, stated_result(query.__name__, fleet_dir))
+
+
+def test_numbering_and_staging_new_rows_takes_one_shuffle(large, tmp_path):
+    staging, rows = StagingTable(large, str(tmp_path)), fleet_day(large, PROBES)
+    with shuffling_at_most(large, 1.2 * DAY_ROWS):
+        staging.append_new(rows.withColumnRenamed(INGESTION_ID, "arrival"), order=["arrival"])
+    assert staging.next_id() == DAY_ROWS + 1
+    assert_same_rows(staging.scan(), rows.withColumn(INGESTION_ID, F.col(INGESTION_ID) + 1))
