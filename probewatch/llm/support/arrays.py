@@ -73,6 +73,21 @@ def as_lists(values: pa.Array, owner: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def as_vectors(values: np.ndarray, lengths: Sequence[int]) -> pa.BinaryArray:
+    """Consecutive segments as binary values, which Spark copies whole instead of by element."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_vectors(vectors: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the lengths that were given to `as_vectors`."""
+    vectors, width = vectors.cast(pa.large_binary()), np.dtype(dtype).itemsize
+    _, offset_buffer, data = vectors.buffers()
+    edges = np.frombuffer(offset_buffer, np.int64, len(vectors) + 1, 8 * vectors.offset)
+    return np.frombuffer(data[edges[0] : edges[-1]], dtype), np.diff(edges) // width
+
+
 class _Grouping:
     """The rows of key columns, grouped by equal keys.
 

@@ -1,7 +1,8 @@
 """How the library writes Parquet and CSV."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from threading import Lock
 
@@ -35,6 +36,18 @@ class _Writes:
 _WRITES: dict[str, _Writes] = {}
 _WRITES_LOCK = Lock()
 
+_PARQUET_OPTIONS: ContextVar[Mapping[str, str]] = ContextVar("parquet_options")
+
+
+@contextmanager
+def parquet_options(options: Mapping[str, str]) -> Iterator[None]:
+    """Add writer options for the Parquet tables of a block."""
+    previous = _PARQUET_OPTIONS.set({**_PARQUET_OPTIONS.get({}), **options})
+    try:
+        yield
+    finally:
+        _PARQUET_OPTIONS.reset(previous)
+
 
 def write_parquet(
     rows: DataFrame,
@@ -52,8 +65,9 @@ def write_parquet(
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.options(**_PARQUET_OPTIONS.get({}))
     with _write_settings(rows.sparkSession):
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+        writer.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -136,6 +136,33 @@ def test_fitting_and_scoring_shuffle_few_rows_per_token(spark, tmp_path):
         fit_and_score(documents(spark, list(enumerate(texts))), F.col("doc_id") > 3, str(tmp_path))
 
 
+def test_tokens_are_not_shuffled_as_a_row_each(spark, tmp_path):
+    # Made-up texts of random words, in which nearly every trigram is new.
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(2_000)) for _ in range(40)]
+    with shuffling_at_most(spark, 2_000 * 40 / 10):
+        fit_and_score(documents(spark, list(enumerate(texts))), F.col("doc_id") > 3, str(tmp_path))
+
+
+@pytest.mark.parametrize("order, keep_singletons", [(2, True), (4, False)])
+def test_words_spread_over_groups_change_no_score(spark, tmp_path, order, keep_singletons):
+    settings = KatzSettings(order, 5, keep_singletons, part_tokens=9_000, group_tokens=800)
+    # Made-up repeats, so that known and unknown pairs are hot that training has never seen.
+    texts = [*(chatter(i, 300) for i in range(30)), None, "never " * 300, "w9 w7 " * 300]
+    table = documents(spark, list(enumerate(texts)))
+    model, scores = fit_and_score(table, F.col("doc_id") < 24, str(tmp_path), settings)
+    probability = plain_model(texts[:24], settings)
+    expected = [sum(map(math.log10, map(probability, ngrams(text, order)))) for text in texts]
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-9)
+    counts = Counter(each for text in texts[:24] for each in ngrams(text, order))
+    longest = [each for each in counts if len(each) == order]
+    kept = (each for each in longest if counts[each] >= settings.min_count(order))
+    stored = sorted(row.probability for row in model.ngrams(order).collect())
+    assert stored == pytest.approx(sorted(map(probability, kept)))
+    contexts = Store(spark, str(tmp_path)).read(f"contexts_{order}")
+    assert contexts.count() == len({each[:-1] for each in longest})
+
+
 def test_a_stored_model_has_a_row_per_ngram(spark, tmp_path):
     fit_and_score(documents(spark, [(1, "a b a b")]), F.lit(True), str(tmp_path), KatzSettings(2))
     bigrams = Store(spark, str(tmp_path)).read("ngrams_2").select("count", "probability")
