@@ -8,8 +8,9 @@ probability of an unknown word.
 The n-grams and their contexts grow with the corpus, and are stored as Parquet tables with a row
 each. Words are numbered first, which keeps those rows narrow. N-grams are then counted together
 with their suffixes and contexts (`support/ngrams.py`), so one shuffle both fits every order and
-scores the tokens. Only the contexts that end in a hot word are summed and looked up by further
-shuffles. Large shuffles run in parts, of which only one takes up disk at a time.
+scores the tokens. Only the contexts that end in a hot word need a second shuffle, which sums them
+and scores the tokens that back off from them. Large shuffles run in parts, of which only one takes
+up disk at a time.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text,
 which also serves as the context of a text's first word. Words are told apart by 64-bit hashes.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.flags import is_true
 from probewatch.llm.support.arrays import (
+    Columns,
     Groups,
     as_lists,
     as_vectors,
@@ -38,14 +40,20 @@ from probewatch.llm.support.arrays import (
 from probewatch.llm.support.ngrams import (
     BEFORE_TEXT,
     Arrays,
+    HotCounts,
     Layout,
     NgramGroup,
+    Tables,
     count_groups,
     dictionary,
+    gather_contexts,
+    gathered_per_text,
+    gathered_rows,
     map_groups,
     sum_per_text,
     token_rows,
     word_columns,
+    words_in,
 )
 from probewatch.llm.support.words import Words, pieces
 from probewatch.operators.joins import skew_safe_join, union_all
@@ -169,26 +177,12 @@ class KatzModel:
             tokens = token_rows(texts, order, _word_type(self.statistics))
             tokens = materialize(_counts_by_join(tokens, ngrams))
             terms, backing = _evidence(tokens, self._tables, self.settings)
-            return self._scores(scores, [terms], [backing], contexts)
+            parts = self.settings.parts(backing.count())
+            backed_off = (self._backed_off(backing, contexts, part, parts) for part in range(parts))
+            return _with_terms(scores, [terms, *map(materialize, backed_off)])
 
         return materialize_steps(documents.sparkSession, steps).drop("number")
 
-    def _scores(
-        self,
-        word_scores: DataFrame,
-        terms: list[DataFrame],
-        backing: list[DataFrame],
-        contexts: Mapping[int, DataFrame],
-    ) -> DataFrame:
-        """Replace the `score` under single words by that of the two results of `_evidence`."""
-        if backing:
-            tokens = union_all(backing)
-            parts = self.settings.parts(tokens.count())
-            backed_off = (self._backed_off(tokens, contexts, part, parts) for part in range(parts))
-            terms = [*terms, *map(materialize, backed_off)]
-        totals = union_all(terms).groupBy("number").agg(F.sum("score").alias("score"))
-        return word_scores.drop("score").join(totals, "number")
-
     def _backed_off(
         self, tokens: DataFrame, tables: Mapping[int, DataFrame], part: int, parts: int
     ) -> DataFrame:
@@ -233,8 +227,8 @@ def fit_and_score(
     def steps() -> DataFrame:
         with Store(spark, path).commit() as commit:
             commit.clear()
-            scores, evidence = _fit(commit, documents, learn_from, settings)
-        return KatzModel(spark, path)._scores(scores, *evidence) if evidence else scores
+            scores, terms = _fit(commit, documents, learn_from, settings)
+        return _with_terms(scores, terms) if terms else scores
 
     with _arrow_batches(spark, _TOKEN_BATCH), parquet_options(_NO_DICTIONARIES):
         scores = materialize_steps(spark, steps).drop("number")
@@ -406,6 +400,12 @@ def _word_scores(texts: DataFrame, tables: Snapshot, statistics: Statistics) ->
     return texts.mapInArrow(score, schema)
 
 
+def _with_terms(word_scores: DataFrame, terms: list[DataFrame]) -> DataFrame:
+    """Replace each text's `score` under single words by the sum of its terms."""
+    totals = union_all(terms).groupBy("number").agg(F.sum("score").alias("score"))
+    return word_scores.drop("score").join(totals, "number")
+
+
 def _part(ngrams: DataFrame, order: int, part: int, parts: int) -> DataFrame:
     """N-grams are divided by their last but one word, which they share with all their contexts."""
     return ngrams.where(F.col(f"word_{order - 1}") % parts == part)
@@ -420,26 +420,6 @@ def _counts_by_join(tokens: DataFrame, ngrams: Mapping[int, DataFrame]) -> DataF
     return tokens
 
 
-def _count_spread(
-    tokens: DataFrame, order: int, keep: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, dict[int, DataFrame]]:
-    """The tokens with `count_<n>`, and the training n-grams of every order.
-
-    Aggregates and joins spread a hot pair over many tasks. Above order 2, an n-gram also has the
-    count of its suffix as `count_lower`.
-    """
-    tokens, ngrams = materialize(tokens), {}
-    for n in range(2, order + 1):
-        counts = tokens.where("learned_from").groupBy(*word_columns(order)[-n:]).count()
-        counts = counts.toDF(*word_columns(n), "count").where(F.col("word_1") != BEFORE_TEXT)
-        if n > 2:
-            lower = ngrams[n - 1].select(*word_columns(n - 1), "count")
-            suffix = word_columns(n)[1:]
-            counts = skew_safe_join(counts, lower.toDF(*suffix, "count_lower"), suffix)
-        ngrams[n] = keep(counts)
-    return keep(_counts_by_join(tokens, ngrams)), ngrams
-
-
 def _evidence(
     tokens: DataFrame, tables: Snapshot, settings: KatzSettings
 ) -> tuple[DataFrame, DataFrame]:
@@ -464,17 +444,36 @@ def _evidence(
     return tokens.select("number", score.alias("score")), backing
 
 
+def _merged(shares: Arrays) -> Arrays:
+    """Add up shares of the `_SUMS` to one row per context."""
+    equal = Groups([word.astype(np.int64) for word in reversed(words_in(shares))])
+    sums = (equal.sums(shares[each]) for each in _SUMS)
+    return dict(zip(shares, [*reversed(equal.keys()), *sums], strict=True))
+
+
+def _sums_of(contexts: Columns, shares: Arrays) -> np.ndarray:
+    """The `_SUMS` of some contexts, which are zero for those that have no `shares`."""
+    both = (np.concatenate(pair, dtype=np.int64) for pair in zip(contexts, words_in(shares)))
+    equal = Groups([words - BEFORE_TEXT for words in both][::-1])
+    asked = equal.of_rows()[: len(contexts[0])]
+    sums = (equal.sums(np.pad(shares[each], (len(asked), 0))) for each in _SUMS)
+    return np.array([each.take(asked) for each in sums], np.float64)
+
+
 class _Estimator:
     """Turns a group of `count_groups` into rows of the model's tables and terms of the scores."""
 
-    def __init__(self, tables: Snapshot, settings: KatzSettings, layout: Layout) -> None:
-        self._settings, self._order, self._hot_words = settings, settings.order, layout.hot_words
+    def __init__(
+        self, tables: Snapshot, settings: KatzSettings, layout: Layout, hot: HotCounts
+    ) -> None:
+        self._settings, self._order, self._layout, self._hot = settings, settings.order, layout, hot
         self._statistics = Statistics(**tables.state["statistics"])
         self._count_of, self._end_word = _count_lookup(tables), tables.state["end_word"]
+        self._hot_sums = np.zeros((len(_SUMS), len(layout.ways)))
 
     def ngrams(self, n: int, arrays: Arrays) -> Arrays:
         """The rows of `ngrams_<n>`."""
-        group = NgramGroup(arrays, n)
+        group = self._group(arrays, n)
         seen, counts = group.seen[n], group.counts[n]
         stored = seen[counts.take(seen) >= self._settings.min_count(n)]
         words = (word.take(stored).astype(np.int64) for word in group.words[-n:])
@@ -484,31 +483,56 @@ class _Estimator:
         return rows
 
     def contexts(self, n: int, arrays: Arrays) -> Arrays:
-        """The rows of `contexts_<n>`. For a context that ends in a hot word, this group's share."""
-        equal, sums = self._sums(NgramGroup(arrays, n), n, np.empty(0, np.int64))
-        return dict(zip([*word_columns(n - 1), *_SUMS], [*reversed(equal.keys()), *sums]))
+        """The rows of `contexts_<n>` that are not divided. Of a hot one, this group's share."""
+        group = self._group(arrays, n)
+        seen = group.seen[n]
+        return _merged(self._shares(group, n, seen[~self._is_divided(group, n, seen)]))
+
+    def learn_hot_contexts(self, contexts: Arrays) -> None:
+        """Take note of the whole rows of an order's hot contexts, which scoring needs."""
+        words = words_in(contexts)
+        _, places = self._layout.hot_suffixes(words[-1], words)[len(words)]
+        self._hot_sums[:, places] = [contexts[each] for each in _SUMS]
 
     def terms(self, arrays: Arrays) -> np.ndarray:
-        """Per row, the term of `_evidence` and, unless it follows a hot word, its backoff."""
-        group = NgramGroup(arrays, self._order)
+        """Per row, the term of `_evidence` and, unless its context is divided, its backoff."""
+        group = self._group(arrays, self._order)
         count, next_total = group.counts[self._order], self._counts(group, self._order - 1)
         stored = count >= self._settings.min_count(self._order)
-        kept = np.where(stored, self._kept(self._order, count), 1)
-        backing = np.flatnonzero(~stored & ~np.isin(group.words[-2], self._hot_words))
-        kept[backing] = self._backed_off(group, backing)
+        kept, backing = np.where(stored, self._kept(self._order, count), 1), np.flatnonzero(~stored)
+        backing = backing[~self._is_divided(group, self._order, backing)]
+        is_whole = ~np.isin(group.words[-2], self._layout.hot_words)
+        shares = {
+            f"contexts_{n}": self._shares(group, n, seen[is_whole.take(seen)])
+            for n, seen in group.seen.items()
+        }
+        kept[backing] = self._backed_off(self._tokens(group, backing), shares)
         has_next = (self._order == 2) | (group.words[-1] != self._end_word)
         return np.log10(kept / np.maximum(next_total * has_next, 1))
 
-    def backing(self, arrays: Arrays) -> Arrays:
-        """The tokens that back off, as `_evidence` gives them."""
-        group, orders = NgramGroup(arrays, self._order), range(1, self._order + 1)
-        unseen = group.counts[self._order] < self._settings.min_count(self._order)
-        rows = np.repeat(np.flatnonzero(unseen), arrays["times"][unseen])
-        return {
-            "number": arrays["number"][np.repeat(unseen, arrays["times"])],
-            **{name: arrays[name][rows].astype(np.int64) for name in word_columns(self._order - 1)},
-            **{f"count_{n}": self._counts(group, n, rows) for n in orders},
-        }
+    def split_divided(self, arrays: Arrays) -> Tables:
+        """A group's shares of the divided contexts, and the tokens `backing` off from them."""
+        group, times, tables = self._group(arrays, self._order), arrays["times"], {}
+        for n in range(3, self._order + 1):
+            divided = group.seen[n][self._is_divided(group, n, group.seen[n])]
+            tables[f"contexts_{n}"] = _merged(self._shares(group, n, divided))
+        backs = group.counts[self._order] < self._settings.min_count(self._order)
+        backs[backs] = self._is_divided(group, self._order, np.flatnonzero(backs))
+        tokens = self._tokens(group, np.repeat(np.flatnonzero(backs), times[backs]))
+        return tables | {"backing": {"number": arrays["number"][np.repeat(backs, times)], **tokens}}
+
+    def merge_divided(self, tables: Tables) -> Tables:
+        """The whole rows of the contexts of `split_divided`, and the `terms` of its tokens."""
+        tokens = tables["backing"]
+        contexts = {name: _merged(shares) for name, shares in tables.items() if name != "backing"}
+        score = np.log10(self._backed_off(tokens, contexts))
+        return contexts | {"terms": {"number": tokens["number"], "score": score}}
+
+    def _group(self, arrays: Arrays, n: int) -> NgramGroup:
+        return NgramGroup.completed(arrays, n, self._layout, self._hot)
+
+    def _is_divided(self, group: NgramGroup, n: int, rows: np.ndarray) -> np.ndarray:
+        return self._layout.is_divided([word.take(rows) for word in group.words[-n:-1]])
 
     def _kept(self, n: int, counts: np.ndarray) -> np.ndarray:
         return _kept_counts(counts, self._statistics.discounted[n - 1])
@@ -519,26 +543,33 @@ class _Estimator:
         """The training count of the last `n` words of some rows."""
         return group.counts[n][rows] if n > 1 else self._count_of(group.words[-1][rows])
 
-    def _sums(self, group: NgramGroup, n: int, asking: np.ndarray) -> tuple[Groups, list]:
-        """The rows `asking` and then the seen n-grams, grouped by context, with its `_SUMS`."""
-        rows = np.concatenate([asking, group.seen[n]])
-        equal = Groups([word[rows].astype(np.int64) for word in reversed(group.words[-n:-1])])
-        count, lower = self._counts(group, n, rows), self._counts(group, n - 1, rows)
-        count[: len(asking)] = 0
+    def _shares(self, group: NgramGroup, n: int, seen: np.ndarray) -> Arrays:
+        """The contexts of some seen n-grams, and what each of these adds to the `_SUMS`."""
+        count, lower = self._counts(group, n, seen), self._counts(group, n - 1, seen)
         stored = count >= self._settings.min_count(n)
         terms = count, self._kept(n, count) * stored, self._kept(n - 1, lower) * stored
-        return equal, [equal.sums(each) for each in terms]
-
-    def _backed_off(self, group: NgramGroup, rows: np.ndarray) -> np.ndarray:
-        """The probability of some rows, times the total of their longest context if it was seen."""
-        probability = _word_probabilities(self._counts(group, 1, rows), self._statistics)
-        total = np.full(len(rows), max(self._statistics.tokens, 1))
-        for n in range(2, self._order + 1):
-            fits, sums = group.words[-n][rows] != BEFORE_TEXT, np.zeros((len(_SUMS), len(rows)))
-            equal, found = self._sums(group, n, rows[fits])
-            contexts = equal.of_rows()[: np.count_nonzero(fits)]
-            sums[:, fits] = [each[contexts] for each in found]
-            (followers, kept, kept_lower), count = sums, self._counts(group, n, rows)
+        context = (word.take(seen) for word in group.words[-n:-1])
+        return dict(zip(_context_columns(n), [*context, *terms]))
+
+    def _tokens(self, group: NgramGroup, rows: np.ndarray) -> Arrays:
+        """The longest context of some rows, and their count under every order."""
+        context = (word.take(rows) for word in group.words[:-1])
+        counts = (self._counts(group, n, rows) for n in range(1, self._order + 1))
+        return dict(zip(_token_columns(self._order), [*context, *counts]))
+
+    def _backed_off(self, tokens: Arrays, contexts: Tables) -> np.ndarray:
+        """The probability of `_tokens`, times the total of their longest context if it was seen.
+
+        `contexts` has all shares of those of their contexts that are not hot.
+        """
+        words, total = words_in(tokens), max(self._statistics.tokens, 1)
+        probability = _word_probabilities(tokens["count_1"], self._statistics)
+        for length, (hot, places) in self._layout.hot_suffixes(words[-1], words).items():
+            n, sums = length + 1, np.zeros((len(_SUMS), len(probability)))
+            if shares := contexts.get(f"contexts_{n}"):
+                sums = _sums_of(words[-length:], shares)
+            sums[:, hot] = self._hot_sums[:, places]
+            (followers, kept, kept_lower), count = sums, tokens[f"count_{n}"]
             weight = (1 - kept / np.maximum(followers, 1)) / (1 - kept_lower / total)
             total, stored = np.maximum(followers, 1), count >= self._settings.min_count(n)
             probability = np.where(stored, self._kept(n, count) / total, weight * probability)
@@ -547,18 +578,17 @@ class _Estimator:
 
 @dataclass(frozen=True)
 class _Counts:
-    """The counted tokens: `count_groups` per part, and `_count_spread` of any hot pairs."""
+    """The counted tokens: `count_groups` per part, and the totals of the hot n-grams."""
 
     layout: Layout
     parts: list[DataFrame]
-    hot_tokens: DataFrame | None
-    hot_ngrams: dict[int, DataFrame]
+    hot: HotCounts
 
 
 def _fit(
     commit: Commit, documents: DataFrame, learn_from: Column, settings: KatzSettings
-) -> tuple[DataFrame, tuple]:
-    """Store a model. Gives the `_word_scores` and, above order 1, what else `_scores` needs."""
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Store a model. Gives the `_word_scores` and, above order 1, the terms of the `score`."""
 
     def encode() -> DataFrame:
         blocks = _blocks(documents, learn_from, settings.block_bytes)
@@ -570,14 +600,22 @@ def _fit(
         statistics = Statistics(**commit.state["statistics"])
         scores = keep(_word_scores(texts, commit, statistics))
         if settings.order == 1:
-            return scores, ()
+            return scores, []
         n_texts, size = scores.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
         counts = _count(texts.drop("doc_id"), size, _word_type(statistics), settings, keep)
     orders = range(2, settings.order + 1)
     commit.state["statistics"]["discounted"] += [_discounts(counts, n, settings) for n in orders]
-    with parquet_options(_DIFFERENCES):
-        contexts = {n: _store_order(commit, counts, n, settings) for n in orders}
-    return scores, (*_counted_evidence(counts, n_texts, commit, settings), contexts)
+    layout, terms = counts.layout, []
+    estimator = _Estimator(commit, settings, layout, counts.hot)
+    for n in orders:
+        _store_order(commit, counts, n, estimator)
+    if settings.order > 2 and layout.hot_words.size:
+        for part in np.unique(layout.hot_words % layout.parts):
+            with scratch_scope():
+                terms.append(keep(_store_divided(commit, counts.parts[part], layout, estimator)))
+    # The more texts there are, the less a task can sum up, until it shuffles a term per token.
+    parts = [union_all(counts.parts)] if n_texts <= settings.group_tokens else counts.parts
+    return scores, terms + [keep(sum_per_text(part, layout, estimator.terms)) for part in parts]
 
 
 def _count(
@@ -592,33 +630,19 @@ def _count(
     layout = Layout.of(texts, order, word_type, size, settings.parts(size), group_tokens)
     higher = settings.max_discounted + 2
     parts = [keep(count_groups(texts, part, layout, higher)) for part in range(layout.parts)]
-    if not layout.hot_pairs.size:
-        return _Counts(layout, parts, None, {})
-    of_hot_pairs = token_rows(texts, order, word_type, layout.ends_hot_pair)
-    return _Counts(layout, parts, *_count_spread(of_hot_pairs, order, keep))
-
-
-def _counted_evidence(
-    counts: _Counts, n_texts: int, tables: Snapshot, settings: KatzSettings
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The `_evidence` of all counted tokens. Only those after a hot word have yet to back off."""
-    order, layout = settings.order, counts.layout
-    estimator = _Estimator(tables, settings, layout)
-    groups, backing = union_all(counts.parts), []
-    # The more texts there are, the less a task can sum up, until it shuffles a term per token.
-    parts = [groups] if n_texts <= settings.group_tokens else counts.parts
-    terms = [materialize(sum_per_text(part, layout, estimator.terms)) for part in parts]
-    if layout.hot_words.size:
-        names = "number", *word_columns(order - 1), *(f"count_{n}" for n in range(1, order + 1))
-        unseen = map_groups(
-            groups, layout, order, estimator.backing, _bigints(*names), hot=True, with_texts=True
-        )
-        backing.append(materialize(unseen))
-    if counts.hot_tokens is not None:
-        hot_terms, hot_backing = _evidence(counts.hot_tokens, tables, settings)
-        terms.append(hot_terms)
-        backing.append(hot_backing)
-    return terms, backing
+    return _Counts(layout, parts, HotCounts.of(union_all(parts), layout))
+
+
+def _context_columns(n: int) -> list[str]:
+    return [*word_columns(n - 1), *_SUMS]
+
+
+def _token_columns(order: int) -> list[str]:
+    return [*word_columns(order - 1), *(f"count_{n}" for n in range(1, order + 1))]
+
+
+def _context_schema(n: int) -> str:
+    return _bigints(*word_columns(n - 1), "total") + ", kept double, kept_lower double"
 
 
 def _bigints(*names: str) -> str:
@@ -634,9 +658,8 @@ def _frequencies(counts: DataFrame, settings: KatzSettings) -> list[int]:
 
 def _discounts(counts: _Counts, order: int, settings: KatzSettings) -> list[float]:
     """The discounted counts of an order."""
-    frequencies = [0] * (settings.max_discounted + 3)
-    if counts.hot_ngrams:
-        frequencies = _frequencies(counts.hot_ngrams[order], settings)
+    higher, hot = settings.max_discounted + 2, counts.hot.counts[counts.hot.orders == order]
+    frequencies = np.bincount(np.minimum(hot, higher), minlength=higher + 1).tolist()
     of_groups = union_all(counts.parts).select(F.posexplode(f"frequencies_{order}"))
     for count, how_many in of_groups.groupBy("pos").sum("col").collect():
         frequencies[count] += how_many
@@ -670,36 +693,42 @@ def _store_words(commit: Commit, blocks: DataFrame, settings: KatzSettings) -> S
     return statistics
 
 
-def _store_order(commit: Commit, counts: _Counts, n: int, settings: KatzSettings) -> DataFrame:
-    """Store the n-grams and contexts of an order. Returns the contexts that end in a hot word."""
-    layout, groups, context = counts.layout, union_all(counts.parts), word_columns(n - 1)
-    estimator, name = _Estimator(commit, settings, layout), f"contexts_{n}"
-    of_hot_pairs = [_estimated(counts.hot_ngrams[n], n, commit)] if counts.hot_ngrams else []
-    stored = F.col("count") >= settings.min_count(n)
-
+@parquet_options(_DIFFERENCES)
+def _store_order(commit: Commit, counts: _Counts, n: int, estimator: _Estimator) -> None:
+    """Store the n-grams of an order, and its contexts but for the divided ones."""
+    layout, groups, name = counts.layout, union_all(counts.parts), f"contexts_{n}"
     schema = _bigints(*word_columns(n), "count") + (", probability double" if n == 2 else "")
     ngrams = map_groups(groups, layout, n, partial(estimator.ngrams, n), schema)
-    others = (rows.where(stored).select(ngrams.columns) for rows in of_hot_pairs)
-    commit.append(f"ngrams_{n}", union_all([ngrams, *others]))
+    commit.append(f"ngrams_{n}", ngrams)
 
-    schema = _bigints(*context, "total") + ", kept double, kept_lower double"
-    summed = partial(estimator.contexts, n)
+    summed, schema = partial(estimator.contexts, n), _context_schema(n)
     commit.append(name, map_groups(groups, layout, n, summed, schema, hot=False))
-    terms = [F.when(stored, F.col(each)).otherwise(0).alias(each) for each in _SUMS[1:]]
-    shares = [rows.select(*context, F.col("count").alias("total"), *terms) for rows in of_hot_pairs]
-    for part, of_part in enumerate(counts.parts if layout.hot_words.size else []):
-        spread = map_groups(of_part, layout, n, summed, schema, hot=True)
-        spread = union_all([spread, *(_part(rows, n, part, layout.parts) for rows in shares)])
-        sums = spread.groupBy(*context).agg(*(F.sum(each).alias(each) for each in _SUMS))
-        commit.append(name, sums, sort_by=context[::-1])
-    return commit.read_versions(name, commit.versions(name)[1:])
-
-
-def _estimated(ngrams: DataFrame, n: int, tables: Snapshot) -> DataFrame:
-    """The n-grams of `_count_spread` with `kept` and `kept_lower`, bigrams with `probability`."""
-    lower, own = tables.state["statistics"]["discounted"][n - 2 : n]
-    ngrams = ngrams.withColumn("kept", _kept(F.col("count"), own))
-    if n == 2:
-        total, last = (_word_count(tables, word) for word in word_columns(2))
-        ngrams = ngrams.withColumns({"probability": F.col("kept") / total, "count_lower": last})
-    return ngrams.withColumn("kept_lower", _kept(F.col("count_lower"), lower))
+    if (layout.hot_words if n == 2 else layout.hot_ngrams).size:
+        shares = map_groups(groups, layout, n, summed, schema, hot=True)
+        sums = (F.sum(each).alias(each) for each in _SUMS)
+        hot = materialize(shares.groupBy(*word_columns(n - 1)).agg(*sums))
+        commit.append(name, hot)
+        # These are no more than the hot words and n-grams that the layout lists.
+        rows = hot.toArrow()
+        estimator.learn_hot_contexts({each: rows[each].to_numpy() for each in rows.column_names})
+
+
+def _store_divided(
+    commit: Commit, groups: DataFrame, layout: Layout, estimator: _Estimator
+) -> DataFrame:
+    """Store a part's divided contexts. Per text `number`, the `score` of backing off from them."""
+    orders = {f"contexts_{n}": n for n in range(3, layout.order + 1)}
+    contexts = {name: _context_columns(n) for name, n in orders.items()}
+    gathered = gather_contexts(
+        groups,
+        layout,
+        estimator.split_divided,
+        contexts | {"backing": ["number", *_token_columns(layout.order)]},
+        estimator.merge_divided,
+        contexts | {"terms": ["number", "score"]},
+    )
+    gathered = materialize(gathered)
+    with parquet_options(_DIFFERENCES):
+        for name, n in orders.items():
+            commit.append(name, gathered_rows(gathered, name, layout, _context_schema(n)))
+    return gathered_per_text(gathered, "terms", layout)

@@ -1,15 +1,17 @@
 """Counting the n-grams of texts whose words are numbered, in groups that Spark gathers.
 
 An n-gram shares its last but one word with all its suffixes and contexts, so tokens are grouped by
-that word. The followers of a hot word are spread over all groups by their last word. The tokens of
-a hot pair stay out of the groups, and are counted as rows.
+that word. The followers of a hot word are spread over groups by their last word, those of a hot
+pair by the word before it, and so on. Only the few hot n-grams are thus counted in several groups.
+A context that ends in a hot word is spread too. Unless it is hot itself it is called *divided*, and
+`gather_contexts` brings it together again.
 
 Texts have a `number`, `learned_from` and their `tokens`, the last of which is the end token.
 Numbers travel as vectors (`as_vectors`), since a row per token costs far more than counting it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,28 +20,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import Groups, as_vectors, from_vectors, hash_rows, offsets_of
+from probewatch.llm.support.arrays import (
+    Columns,
+    Groups,
+    as_vectors,
+    from_vectors,
+    hash_rows,
+    offsets_of,
+)
 
 Arrays = dict[str, np.ndarray]
+Tables = dict[str, Arrays]
 
 # Fills up an n-gram that would begin before the end token that precedes its text.
 BEFORE_TEXT = -1
 
-# Words and pairs are hot if they would fill this share of a group.
+# Words and n-grams are hot if they would fill this share of a group.
 _HOT_SHARE = 1 / 4
 # They are found in a sample that holds about this many tokens of the least frequent of them.
 _HOT_SAMPLES = 100
+# That one is spread this many ways, and the others in proportion.
+_LEAST_WAYS = 4
 # A task counts this many groups, one after the other.
 _GROUPS_PER_TASK = 3
 # A task passes its sums on once it has those of this many texts.
 _TEXTS_PER_TASK = 500_000
 
 _TYPES = {
-    "number": np.int64,
+    "group": np.int32,
     "learned_from": np.bool_,
     "count": np.int32,
     "times": np.int32,
     "score": np.float64,
+    "kept": np.float64,
+    "kept_lower": np.float64,
 }
 
 
@@ -48,6 +62,11 @@ def word_columns(order: int) -> list[str]:
     return [f"word_{place}" for place in range(1, order + 1)]
 
 
+def words_in(table: Arrays) -> list[np.ndarray]:
+    """The arrays of a table's `word_columns`."""
+    return [values for name, values in table.items() if name.startswith("word_")]
+
+
 def dictionary(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of first use, and for each value its place among them."""
     # Arrow's own pool would hold on to memory that numpy could use next.
@@ -64,8 +83,10 @@ class Layout:
         word_type: The numpy type of the words' numbers.
         parts: The number of shuffles that run one after the other.
         groups: The number of groups in each of them.
-        hot_words: The words whose followers would crowd a group.
-        hot_pairs: The hashes of the word pairs that would.
+        hot_words: The words whose followers would crowd a group, in ascending order.
+        hot_ngrams: The 64-bit hashes of the longer n-grams that would, likewise.
+        ways: How many ways each of these words and then n-grams is spread. An index into this is
+            the *place* of the word or n-gram.
     """
 
     order: int
@@ -73,7 +94,8 @@ class Layout:
     parts: int
     groups: int
     hot_words: np.ndarray
-    hot_pairs: np.ndarray
+    hot_ngrams: np.ndarray
+    ways: np.ndarray
 
     @classmethod
     def of(
@@ -85,30 +107,91 @@ class Layout:
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                words, _ = from_vectors(batch["tokens"], word_type)
+                length = len(from_vectors(batch["tokens"], word_type)[0])
                 draw = np.random.default_rng(batch["number"][0].as_py())
-                ends = draw.choice(len(words), draw.binomial(len(words), rate), replace=False)
-                keys = np.concatenate([words.take(ends - 1), _pairs(words, ends)])
-                yield pa.record_batch({"is_pair": np.repeat([False, True], len(ends)), "key": keys})
+                ends = np.sort(draw.choice(length, draw.binomial(length, rate), replace=False))
+                words = words_in(_spelled(batch, ends, order, word_type))
+                hashes = (hash_rows(words[-n:]).view(np.int64) for n in range(2, order + 1))
+                keys = np.concatenate([words[-2], *hashes])
+                yield pa.record_batch({"is_hash": np.arange(len(keys)) >= len(ends), "key": keys})
 
-        times = texts.mapInArrow(sample, "is_pair boolean, key bigint").groupBy("is_pair", "key")
+        times = texts.mapInArrow(sample, "is_hash boolean, key bigint").groupBy("is_hash", "key")
         frequent = times.count().where(F.col("count") > crowding * rate)
-        hot = frequent.collect() if size > crowding else []
-        words, pairs = ([row.key for row in hot if row.is_pair == each] for each in (False, True))
+        hot = sorted(frequent.collect()) if size > crowding else []
+        words, ngrams = ([row.key for row in hot if row.is_hash == each] for each in (False, True))
+        ways = np.uint64([math.ceil(_LEAST_WAYS * row["count"] / (crowding * rate)) for row in hot])
         least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         groups = math.ceil(max(least, size / group_tokens) / parts)
-        return cls(order, word_type, parts, groups, np.int64(words), np.int64(pairs))
-
-    def ends_hot_pair(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Which of the tokens at `ends` complete a hot pair."""
-        is_hot = np.isin(words.take(ends - 1), self.hot_words)
-        is_hot[is_hot] = np.isin(_pairs(words, ends[is_hot]), self.hot_pairs)
-        return is_hot
+        return cls(order, word_type, parts, groups, np.int64(words), np.int64(ngrams), ways)
+
+    def hot_suffixes(
+        self, word: np.ndarray, words: Columns
+    ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per length, the rows of `words` that are hot up to it, and the places of these suffixes.
+
+        For length 1 it is `word` that counts, by which the rows are grouped.
+        """
+        rows = np.flatnonzero(np.isin(word, self.hot_words))
+        found = {1: (rows, self.hot_words.searchsorted(word.take(rows)))}
+        for n in range(2, len(words) + 1):
+            rows = rows if self.hot_ngrams.size else rows[:0]
+            hashes = hash_rows([each.take(rows) for each in words[-n:]]).view(np.int64)
+            places = self.hot_ngrams.searchsorted(hashes)
+            is_hot = self.hot_ngrams.take(places, mode="clip") == hashes
+            rows = rows[is_hot]
+            found[n] = rows, len(self.hot_words) + places[is_hot]
+        return found
+
+    def group_of(self, word: np.ndarray, table: Arrays) -> np.ndarray:
+        """Each row's group: that of `word`, of its shortest suffix that is not hot, or its text."""
+        keys, words = word.astype(np.uint64), words_in(table)
+        for n, (rows, places) in self.hot_suffixes(word, words).items():
+            if not rows.size:
+                break
+            longer = words[-n - 1 :] if n < len(words) else [table["number"]]
+            way = hash_rows([each.take(rows) for each in longer]) % self.ways.take(places)
+            keys[rows] = hash_rows([places, way])
+        return hash_rows([keys]) % np.uint64(self.groups)
+
+    def is_divided(self, context: Columns) -> np.ndarray:
+        """Which contexts end in a hot word and, as far as they lie in their text, are not hot."""
+        divided = np.zeros(len(context[-1]), bool)
+        for n, (rows, _) in self.hot_suffixes(context[-1], context).items():
+            divided[rows] = n < len(context) and context[-n - 1].take(rows) != BEFORE_TEXT
+        return divided
+
+    def type_of(self, column: str) -> type:
+        """The type of the numbers in a column of vectors."""
+        return self.word_type if column.startswith("word_") else _TYPES.get(column, np.int64)
 
     def arrays(self, rows: pa.RecordBatch) -> Arrays:
         """Per column, the vectors of all rows in one array."""
-        types = {name: _TYPES.get(name, self.word_type) for name in rows.column_names}
-        return {name: from_vectors(rows[name], kind)[0] for name, kind in types.items()}
+        return {name: from_vectors(rows[name], self.type_of(name))[0] for name in rows.column_names}
+
+
+@dataclass(frozen=True)
+class HotCounts:
+    """The hot n-grams by their place in a `Layout`, with zeros for those not seen in training.
+
+    Attributes:
+        orders: The length of each.
+        counts: Its training count over all groups.
+        owners: The one group that counts it among its n-grams.
+    """
+
+    orders: np.ndarray
+    counts: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, groups: DataFrame, layout: Layout) -> "HotCounts":
+        """Add up the `shares` of all `count_groups`."""
+        found = np.zeros((3, len(layout.ways)), np.int64)
+        if layout.hot_ngrams.size:
+            shares = groups.select(F.inline("shares")).groupBy("place", "order")
+            for place, *values in shares.agg(F.sum("count"), F.min("group")).collect():
+                found[:, place] = values
+        return cls(*found)
 
 
 class NgramGroup:
@@ -132,21 +215,27 @@ class NgramGroup:
             self.counts[n] = counts.take(np.cumsum(is_first) - 1)
             self.seen[n] = starts.compress(counts > 0)
 
-
-def token_rows(
-    texts: DataFrame,
-    order: int,
-    word_type: type,
-    choose: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
-) -> DataFrame:
-    """A row per token with the words of its longest n-gram. `choose` picks among the tokens."""
+    @classmethod
+    def completed(cls, arrays: Arrays, order: int, layout: Layout, hot: HotCounts) -> "NgramGroup":
+        """A group in which hot n-grams have their whole counts, and are seen by one group only."""
+        group = cls(arrays, order)
+        suffixes = layout.hot_suffixes(group.words[-2], group.words)
+        for n, counts in group.counts.items():
+            rows, places = suffixes[n]
+            counts[rows] = hot.counts.take(places)
+            foreign = rows[hot.owners.take(places) != arrays["group"][0]]
+            if foreign.size:
+                group.seen[n] = np.setdiff1d(group.seen[n], foreign, assume_unique=True)
+        return group
+
+
+def token_rows(texts: DataFrame, order: int, word_type: type) -> DataFrame:
+    """A row per token with the words of its longest n-gram."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, _ = from_vectors(batch["tokens"], word_type)
-            ends = np.arange(len(words))
-            chosen = ends[choose(words, ends)] if choose else ends
-            tokens = _spelled(batch, chosen, order, word_type)
+            tokens = _spelled(batch, np.arange(len(words)), order, word_type)
             wide = {name: tokens[name].astype(np.int64) for name in word_columns(order)}
             yield pa.record_batch(tokens | wide)
 
@@ -159,8 +248,9 @@ def count_groups(texts: DataFrame, part: int, layout: Layout, highest: int) -> D
 
     These have their words, their training `count` and the `times` that they occur in all. `number`
     has the text of each occurrence. `frequencies_<n>` tells how many n-grams of that order have
-    each count from 0 to `highest`, which includes all higher ones. N-grams whose last but one word
-    is hot have columns of their own, `hot_<name>`, so that they can be read alone.
+    each count from 0 to `highest`, which includes all higher ones. It leaves out the hot n-grams,
+    whose counts in this group are listed in `shares`. N-grams whose last but one word is hot have
+    columns of their own, `hot_<name>`, so that they can be read alone.
     """
     order, names = layout.order, word_columns(layout.order)
 
@@ -170,11 +260,11 @@ def count_groups(texts: DataFrame, part: int, layout: Layout, highest: int) -> D
             # Numpy divides by a constant faster than it takes a remainder.
             remainders = words - words // layout.parts * layout.parts
             ends = np.flatnonzero(np.roll(remainders == part, 1))
-            ends = ends[~layout.ends_hot_pair(words, ends)]
             tokens = _spelled(batch, ends, order, layout.word_type)
-            *_, before, last = tokens.values()
-            spread = last * np.isin(before, layout.hot_words)
-            yield _by_group(tokens, [before, spread], layout.groups)
+            yield _by_group(tokens, layout.group_of(tokens[names[-2]], tokens))
+
+    def how_many(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(np.minimum(counts, highest), minlength=highest + 1)
 
     def count(rows: pa.Table) -> pa.Table:
         tokens = _gathered(rows, layout)
@@ -191,25 +281,85 @@ def count_groups(texts: DataFrame, part: int, layout: Layout, highest: int) -> D
             chosen = np.repeat(is_hot, arrays["times"]) if name == "number" else is_hot
             for column, side in ((name, values[~chosen]), (f"hot_{name}", values[chosen])):
                 row[column] = as_vectors(side, [len(side)])
-        group = NgramGroup(arrays, order)
+        group, own, shares = NgramGroup(arrays, order), rows["group"][0].as_py(), []
+        suffixes = layout.hot_suffixes(group.words[-2], group.words)
         for n, seen in group.seen.items():
-            counts = np.minimum(group.counts[n].take(seen), highest)
-            row[f"frequencies_{n}"] = [np.bincount(counts, minlength=highest + 1)]
-        return pa.table(row)
+            hot, places = suffixes[n]
+            places, distinct = np.unique(places, return_index=True)
+            partial = group.counts[n].take(hot[distinct])
+            shares += [(place, n, each, own) for place, each in zip(places, partial) if each]
+            whole = how_many(group.counts[n].take(seen)) - how_many(partial[partial > 0])
+            row[f"frequencies_{n}"] = [whole]
+        row["group"] = as_vectors(np.array([own], _TYPES["group"]), [1])
+        return pa.table(row | {"shares": pa.array([shares], pa.list_(pa.struct(share)))})
 
     words = ", ".join(f"{name} binary" for name in names)
     kept = *names, "count", "times", "number"
     vectors = ", ".join(f"{name} binary, hot_{name} binary" for name in kept)
     frequencies = ", ".join(f"frequencies_{n} array<bigint>" for n in range(2, order + 1))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(layout.groups / _GROUPS_PER_TASK))
-    return (
-        texts.coalesce(tasks)
-        .mapInArrow(deal, f"group int, number binary, learned_from binary, {words}")
-        .repartitionById(min(tasks, layout.groups), "group")
-        .groupBy("group")
-        .applyInArrow(count, f"{vectors}, {frequencies}")
+    share = dict.fromkeys(["place", "order", "count", "group"], pa.int64())
+    fields = ", ".join(f"{name}: bigint" for name in share)
+    schema = f"{vectors}, {frequencies}, group binary, shares array<struct<{fields}>>"
+    dealt = texts.coalesce(_tasks(texts, layout)).mapInArrow(
+        deal, f"group int, number binary, learned_from binary, {words}"
+    )
+    return _apply_to_groups(dealt, layout, count, schema)
+
+
+def gather_contexts(
+    groups: DataFrame,
+    layout: Layout,
+    split: Callable[[Arrays], Tables],
+    split_columns: Mapping[str, Sequence[str]],
+    merge: Callable[[Tables], Tables],
+    merged_columns: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """Group anew, by context, the tables that `split` makes of the n-grams after hot words.
+
+    The words of their rows are divided contexts, each of which meets all its divided suffixes. The
+    result has a row per new group, with a struct of vectors for each table that `merge` returns.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in _each_group(batches, layout):
+            row, filled = {"group": np.arange(layout.groups, dtype=_TYPES["group"])}, False
+            for name, table in split(arrays).items():
+                group = layout.group_of(words_in(table)[-1], table)
+                sizes = np.bincount(group.view(np.int64), minlength=layout.groups)
+                row[name] = _as_structs(table, layout, Groups([group]).order, sizes)
+                filled |= sizes > 0
+            yield pa.record_batch(row).filter(filled)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        structs = (rows[name].combine_chunks() for name in split_columns)
+        tables = map(layout.arrays, map(pa.RecordBatch.from_struct_array, structs))
+        row = {}
+        for name, table in merge(dict(zip(split_columns, tables))).items():
+            size = len(table[merged_columns[name][0]])
+            row[name] = _as_structs(table, layout, slice(None), [size])
+        return pa.table(row)
+
+    vectors = _vectors(groups, layout, layout.order, hot=True, with_texts=True)
+    dealt = vectors.coalesce(_tasks(groups, layout)).mapInArrow(
+        deal, f"group int, {_struct_schema(split_columns)}"
     )
+    return _apply_to_groups(dealt, layout, gather, _struct_schema(merged_columns))
+
+
+def gathered_rows(gathered: DataFrame, table: str, layout: Layout, schema: str) -> DataFrame:
+    """The rows of one table of `gather_contexts`."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in _each_group(batches, layout):
+            words = [word.astype(np.int64) for word in words_in(arrays)]
+            yield pa.record_batch(arrays | dict(zip(word_columns(len(words)), words)))
+
+    return gathered.select(table).mapInArrow(spell, schema)
+
+
+def gathered_per_text(gathered: DataFrame, table: str, layout: Layout) -> DataFrame:
+    """Per text `number`, the sum of the `score` in one table of `gather_contexts`."""
+    return _per_text(gathered.select(table), layout, lambda arrays: arrays["score"])
 
 
 def map_groups(
@@ -237,30 +387,67 @@ def sum_per_text(
     groups: DataFrame, layout: Layout, function: Callable[[Arrays], np.ndarray]
 ) -> DataFrame:
     """Per text `number`, the `score`: the sum of what `function` gives its tokens' n-grams."""
+    vectors = _vectors(groups, layout, layout.order, hot=None, with_texts=True)
+    return _per_text(vectors, layout, lambda arrays: np.repeat(function(arrays), arrays["times"]))
+
+
+def _per_text(
+    vectors: DataFrame, layout: Layout, function: Callable[[Arrays], np.ndarray]
+) -> DataFrame:
+    """Per text `number`, the sum of the `score` that `function` gives each mention of it."""
 
     def summed(numbers: np.ndarray, scores: np.ndarray) -> Arrays:
         numbers, texts = dictionary(numbers)
         return {"number": numbers, "score": np.bincount(texts, scores)}
 
+    def by_text(sums: Arrays) -> pa.RecordBatch:
+        return _by_group(sums, hash_rows([sums["number"]]) % np.uint64(layout.groups))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for arrays in _each_group(batches, layout):
-            terms = arrays["number"], np.repeat(function(arrays), arrays["times"])
+            terms = arrays["number"], function(arrays)
             sums = summed(*(map(np.concatenate, zip(sums.values(), terms)) if sums else terms))
             if len(sums["number"]) >= _TEXTS_PER_TASK:
-                yield _by_group(sums, [sums["number"]], layout.groups)
+                yield by_text(sums)
                 sums = {}
         if sums:
-            yield _by_group(sums, [sums["number"]], layout.groups)
+            yield by_text(sums)
 
     def total(rows: pa.Table) -> pa.Table:
         return pa.table(summed(*_gathered(rows, layout).values()))
 
-    vectors = _vectors(groups, layout, layout.order, hot=None, with_texts=True)
     dealt = vectors.mapInArrow(deal, "group int, number binary, score binary")
     return dealt.groupBy("group").applyInArrow(total, "number bigint, score double")
 
 
+def _tasks(rows: DataFrame, layout: Layout) -> int:
+    """How many tasks work on one part."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(layout.groups / _GROUPS_PER_TASK))
+
+
+def _apply_to_groups(
+    dealt: DataFrame, layout: Layout, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What `function` makes of the rows of each `group`, of which every task gets as many."""
+    evenly = dealt.repartitionById(min(_tasks(dealt, layout), layout.groups), "group")
+    return evenly.groupBy("group").applyInArrow(function, schema)
+
+
+def _struct_schema(tables: Mapping[str, Sequence[str]]) -> str:
+    fields = (", ".join(f"{column}: binary" for column in columns) for columns in tables.values())
+    return ", ".join(f"{name} struct<{each}>" for name, each in zip(tables, fields))
+
+
+def _as_structs(
+    table: Arrays, layout: Layout, rows: np.ndarray | slice, sizes: Sequence[int]
+) -> pa.StructArray:
+    """Consecutive segments of `rows`, each as a struct with a vector per column."""
+    typed = (each[rows].astype(layout.type_of(name), copy=False) for name, each in table.items())
+    return pa.StructArray.from_arrays([as_vectors(each, sizes) for each in typed], list(table))
+
+
 def _vectors(
     groups: DataFrame, layout: Layout, order: int, hot: bool | None, with_texts: bool
 ) -> DataFrame:
@@ -269,7 +456,7 @@ def _vectors(
     sides = {True: ["hot_"], False: [""], None: ["hot_", ""]}[hot]
     names = dict(zip(word_columns(order) + others, word_columns(layout.order)[-order:] + others))
     columns = (
-        F.struct(*(F.col(side + stored).alias(name) for name, stored in names.items()))
+        F.struct(*(F.col(side + stored).alias(name) for name, stored in names.items()), "group")
         for side in sides
     )
     tasks = max(groups.sparkSession.sparkContext.defaultParallelism, layout.groups)
@@ -285,9 +472,9 @@ def _each_group(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[A
             yield {name: np.concatenate([each[name] for each in arrays]) for name in arrays[0]}
 
 
-def _by_group(columns: Arrays, key: list[np.ndarray], count: int) -> pa.RecordBatch:
-    """A row per `group` below `count`, with a vector of each column. Equal keys stay together."""
-    groups = Groups([hash_rows(key) % np.uint64(count)])
+def _by_group(columns: Arrays, group: np.ndarray) -> pa.RecordBatch:
+    """A row per `group`, with a vector of each column."""
+    groups = Groups([group])
     sizes = groups.sizes()
     vectors = {name: as_vectors(each.take(groups.order), sizes) for name, each in columns.items()}
     return pa.record_batch({"group": groups.keys()[0].astype(np.int32), **vectors})
@@ -305,11 +492,6 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _pairs(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each token at `ends` and the one before. The last end token precedes the first."""
-    return hash_rows([words.take(ends - 1), words.take(ends)]).view(np.int64)
-
-
 def _spelled(texts: pa.RecordBatch, ends: np.ndarray, order: int, word_type: type) -> Arrays:
     """For the tokens at `ends`, which ascend, their text and the words of their longest n-gram."""
     words, lengths = from_vectors(texts["tokens"], word_type)

@@ -163,6 +163,41 @@ def test_words_spread_over_groups_change_no_score(spark, tmp_path, order, keep_s
     assert contexts.count() == len({each[:-1] for each in longest})
 
 
+def test_the_tokens_of_frequent_phrases_are_not_joined_as_a_row_each(new_session, tmp_path):
+    spark = new_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up texts, in which one pair of words makes up half of all tokens.
+    pick = random.Random(0).randrange
+    texts = [" ".join(f"of the w{pick(300)} w{pick(300)}" for _ in range(500)) for _ in range(40)]
+    table, settings = documents(spark, list(enumerate(texts))), KatzSettings(group_tokens=40_000)
+    with shuffling_at_most(spark, 2_000 * 40 / 10):
+        _, scores = fit_and_score(table, F.col("doc_id") < 2, str(tmp_path), settings)
+    probability = plain_model(texts[:2], settings)
+    expected = [sum(map(math.log10, map(probability, ngrams(text, 3)))) for text in texts]
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("order, keep_singletons", [(3, True), (5, False)])
+def test_hot_ngrams_of_any_length_are_counted_whole_and_stored_once(
+    spark, tmp_path, order, keep_singletons
+):
+    settings = KatzSettings(order, 5, keep_singletons, part_tokens=4_000, group_tokens=200)
+    # Made-up repeats, of which training sees some often, one twice and one never.
+    training = [*(chatter(i, 40) for i in range(80)), *["w1 w2 w3 w4 w5 w6"] * 70, "a a a a"]
+    texts = [*training, *(chatter(-i, 40) for i in range(80, 110)), "a " * 200, *[None] * 60]
+    table, learn_from = documents(spark, list(enumerate(texts))), F.col("doc_id") < len(training)
+    model, scores = fit_and_score(table, learn_from, str(tmp_path), settings)
+    probability = plain_model(training, settings)
+    expected = [sum(map(math.log10, map(probability, ngrams(text, order)))) for text in texts]
+    for found in (scores, model.score(table)):
+        assert [row.score for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-9)
+    read = Store(spark, str(tmp_path)).read
+    for n in range(2, order + 1):
+        counts = Counter(each for text in training for each in ngrams(text, n) if len(each) == n)
+        kept = sorted(count for count in counts.values() if count >= settings.min_count(n))
+        assert sorted(row["count"] for row in read(f"ngrams_{n}").collect()) == kept
+        assert read(f"contexts_{n}").count() == len({each[:-1] for each in counts})
+
+
 def test_a_stored_model_has_a_row_per_ngram(spark, tmp_path):
     fit_and_score(documents(spark, [(1, "a b a b")]), F.lit(True), str(tmp_path), KatzSettings(2))
     bigrams = Store(spark, str(tmp_path)).read("ngrams_2").select("count", "probability")
