@@ -19,11 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.support.arrays import hash_rows, offsets_of, sorted_distinct
+from probewatch.llm.support.arrays import (
+    HashedGroups,
+    as_lists,
+    hash_rows,
+    offsets_of,
+    sorted_distinct,
+)
 from probewatch.llm.support.frames import Carried
 from probewatch.llm.support.linking import ChunkSize, linked_components
 from probewatch.llm.support.words import decoded, pieces
+from probewatch.operators.grouping import task_count
 from probewatch.operators.joins import skew_safe_join, union_all
+from probewatch.storage.formats import parquet_options
 from probewatch.storage.scratch import materialize, materialize_steps
 
 # Up to this many candidate lines are picked out by a broadcast of their ids; more by a shuffle.
@@ -32,6 +40,8 @@ MAX_BROADCAST_NODES = 1_000_000
 _DOCUMENT_FIELDS = ("no_id", "doc_id", "text_hash")
 # Bands are grouped this many at a time, so that only their shuffle files take up disk at once.
 _BANDS_PER_PASS = 4
+# Hashes are too varied for Parquet's dictionaries.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 # Signatures are computed for at most this much at a time, which stays in the processor's cache.
 _SIGNATURE_BYTES, _SIGNATURE_LINES = 128_000, 1_000
 # Odd multipliers with evenly mixed bits, for polynomial hashes of 64 and of 32 bits.
@@ -157,37 +167,76 @@ def _shared_bands(lines: DataFrame, rule: LineRule) -> DataFrame:
     """`bucket` and `node`, for the bands that more than one line has.
 
     A bucket is named after its lowest line, which merges the many bands that two near copies share.
+    Nearly all bands are unique, so they are shuffled once and only the shared ones are joined. Of
+    the lines in a batch that share a band just the lowest is shuffled, so no band crowds a task.
+    The others list the band among their `repeats`, with that line as their `leader`.
     """
-    names = [f"band_{band}" for band in range(rule.bands)]
+    names, n_lines = [f"band_{band}" for band in range(rule.bands)], lines.count()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         donors = _donor_bins(rule.bands * rule.band_size)
         for batch in batches:
-            texts = batch["text"]
+            texts, nodes = batch["text"], np.repeat(batch["node"].to_numpy(), rule.bands)
             parts = (decoded(texts[piece]) for piece in _signature_pieces(texts))
             hashes = np.concatenate([_band_hashes(part, rule, donors) for part in parts])
-            bands = hashes.view(np.int64).reshape(-1, rule.bands).T
-            yield pa.record_batch([batch["node"], *bands], names=["node", *names])
+            hashes = hashes.view(np.int64)
+            rows, leaders = _lowest_holders(hashes, nodes)
+            follows = leaders != nodes[rows]
+            rows, leaders, is_repeat = rows[follows], leaders[follows], np.zeros(len(hashes), bool)
+            is_repeat[rows] = True
+            columns = (each.reshape(-1, rule.bands).T.copy() for each in (hashes, is_repeat))
+            bands = {name: pa.array(band, mask=mask) for name, band, mask in zip(names, *columns)}
+            repeats = pa.StructArray.from_arrays([hashes[rows], leaders], ["band", "leader"])
+            repeats = as_lists(repeats, rows // rule.bands, len(batch))
+            yield pa.record_batch({"node": batch["node"], **bands, "repeats": repeats})
 
     def shared(signed: DataFrame, bands: Sequence[str]) -> DataFrame:
-        postings = signed.select(F.explode(F.array(*bands)).alias("band"), "node")
-        buckets = (
-            postings.groupBy("band")
-            .agg(F.min("node").alias("bucket"), F.count("*").alias("lines"))
-            .where(F.col("lines") > 1)
+        tasks = task_count(lines.sparkSession, n_lines * len(bands)) or cores
+        return materialize(
+            signed.unpivot("node", list(bands), "name", "band")
+            .where(F.col("band").isNotNull())
+            .select("band", "node")
+            .repartition(tasks, "band")
+            .mapInArrow(_buckets, "band bigint, bucket bigint, node bigint")
         )
-        return materialize(skew_safe_join(postings, buckets, ["band"]).select("bucket", "node"))
 
     def steps() -> DataFrame:
         schema = ", ".join(f"{name} bigint" for name in ("node", *names))
-        signed = materialize(lines.mapInArrow(sign, schema))
+        schema += ", repeats array<struct<band: bigint, leader: bigint>>"
         starts = range(0, rule.bands, _BANDS_PER_PASS)
-        passes = [shared(signed, names[start : start + _BANDS_PER_PASS]) for start in starts]
-        return union_all(passes).distinct()
+        with parquet_options(_NO_DICTIONARIES):
+            signed = materialize(lines.mapInArrow(sign, schema))
+            leading = union_all(shared(signed, names[at : at + _BANDS_PER_PASS]) for at in starts)
+        buckets = leading.where("bucket = node").select("band", "bucket")
+        repeats = signed.select("node", F.inline("repeats"))
+        following = skew_safe_join(repeats, buckets, ["band"], "left").select(
+            F.coalesce("bucket", "leader").alias("bucket"),
+            F.explode(F.array("leader", "node")).alias("node"),
+        )
+        return leading.drop("band").unionByName(following).distinct()
 
     return materialize_steps(lines.sparkSession, steps)
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of a task's rows whose `band` is not unique, with its lowest `node` as `bucket`."""
+    if held := list(batches):
+        bands, nodes = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        rows, buckets = _lowest_holders(bands, nodes)
+        yield pa.record_batch({"band": bands[rows], "bucket": buckets, "node": nodes[rows]})
+
+
+def _lowest_holders(bands: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose band is not unique, ascending, and for each the lowest node with that band."""
+    equal = HashedGroups([bands])
+    is_shared = ~(equal.is_first & np.roll(equal.is_first, -1))
+    rows, is_first = equal.order[is_shared], equal.is_first[is_shared]
+    lowest = np.minimum.reduceat(nodes[rows], np.flatnonzero(is_first))
+    ascending = np.argsort(rows)
+    return rows[ascending], lowest[np.cumsum(is_first)[ascending] - 1]
+
+
 def _signature_pieces(texts: pa.Array) -> Iterator[slice]:
     for piece in pieces(texts, _SIGNATURE_BYTES):
         for start in range(piece.start, piece.stop, _SIGNATURE_LINES):

@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     similar,
     with_clashes,
 )
+from tests.support.cost import shuffling_at_most
 
 
 def shingles(line):
@@ -71,6 +72,29 @@ def test_every_shared_band_is_a_bucket_named_after_its_lowest_line(spark):
     assert sorted(map(tuple, line_dedup._shared_bands(table, rule).collect())) == sorted(expected)
 
 
+def test_bands_that_no_other_line_has_are_shuffled_once(new_session):
+    spark, rule = new_session({"spark.sql.autoBroadcastJoinThreshold": "-1"}), LineRule()
+    lines = [*(prose(seed, 30) for seed in range(1_000)), prose(7, 30).upper()]
+    table = spark.createDataFrame(list(enumerate(lines)), "node bigint, text string")
+    with shuffling_at_most(spark, 1.1 * rule.bands * len(lines)):
+        found = line_dedup._shared_bands(table, rule)
+    assert {(7, 7), (7, 1_000)} <= set(map(tuple, found.collect()))
+
+
+def test_buckets_are_whole_across_batches_and_tasks(new_session):
+    spark = new_session({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    rule, base = LineRule(), prose("base", 30)
+    lines = [edited(base, seed // 2, 2) + " " * (seed % 2) for seed in range(150)]
+    nodes = random.Random(3).sample(range(1_000), len(lines))
+    donors = line_dedup._donor_bins(rule.bands * rule.band_size)
+    holders = defaultdict(list)
+    for place, band in enumerate(line_dedup._band_hashes(lines, rule, donors).tolist()):
+        holders[band].append(nodes[place // rule.bands])
+    expected = {(min(each), node) for each in holders.values() if each[1:] for node in each}
+    table = spark.createDataFrame(list(zip(nodes, lines)), "node bigint, text string")
+    assert sorted(map(tuple, line_dedup._shared_bands(table, rule).collect())) == sorted(expected)
+
+
 @pytest.mark.parametrize("length", [14, 54, 504])
 def test_banding_finds_pairs_that_are_right_at_the_threshold(length):
     rule, draw = LineRule(), random.Random(length)
