@@ -67,9 +67,11 @@ def apply_row_rules(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def frozen_series(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> Series:
+def frozen_series(
+    readings: DataFrame, rules: Rules = DEFAULT_RULES, count: int | None = None
+) -> Series:
     """Sample the readings for cuts across which the frozen rule stays exact."""
-    return Series.of(readings, reach=rules.frozen_run_rows - 1)
+    return Series.of(readings, reach=rules.frozen_run_rows - 1, count=count)
 
 
 def apply_rules(

@@ -209,6 +209,7 @@ class Series:
         reach: int = 0,
         table_rows: int = 0,
         sized: bool = False,
+        count: int | None = None,
     ) -> Series:
         """Count and sample `rows` to choose the cuts.
 
@@ -218,9 +219,12 @@ class Series:
 
         A `sized` series is sorted by as many tasks as keep each one's rows bounded. Spark cannot
         drop that shuffle where the windows go unused, so it does not suit a view.
+
+        A known `count` of the rows saves a pass over them. It only sizes slices and tasks, so an
+        inexact one changes no result.
         """
         positions = rows.select(*keys, *order)
-        given = positions.count()
+        given = positions.count() if count is None else count
         series = cls(keys, order, tasks=task_count(rows.sparkSession, given) if sized else None)
         return replace(series, cuts=_choose_cuts(positions, given, series, reach, table_rows))
 
@@ -313,10 +317,14 @@ class Series:
 
 
 def number_rows(
-    rows: DataFrame, out: str, order: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    out: str,
+    order: Sequence[str],
+    keys: Sequence[str] = (),
+    count: int | None = None,
 ) -> DataFrame:
     """Number rows from 1 without gaps, within each group of `keys` or over the whole table."""
-    series = Series.of(rows, keys, order, sized=True)
+    series = Series.of(rows, keys, order, sized=True, count=count)
     return series.accumulate(series.split(rows), **{out: running_count(F.lit(True))}).drop(SLICE)
 
 
@@ -324,9 +332,9 @@ def _own(name: str) -> str:
     return f"_own_{name}"
 
 
-def rows_per_task(spark: SparkSession, total: int) -> int:
+def rows_per_task(spark: SparkSession, total: int, tasks: int | None = None) -> int:
     """How many of a table's rows one task sorts at ease."""
-    return int(_size_limits(spark, total)[0] / _UNCUT_PARTITION_SHARE)
+    return int(_size_limits(spark, total, tasks)[0] / _UNCUT_PARTITION_SHARE)
 
 
 def _size_limits(spark: SparkSession, total: int, tasks: int | None = None) -> tuple[int, int]:

@@ -94,12 +94,12 @@ def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLin
         _judge_files(parsed, on_bad_line).join(staging.ledger(), "file_name", "left_anti")
     )
     refused = F.col("status") == "refused"
-    interrupted = (F.col("data_lines") > F.col("bad_lines")) & F.col("unbroken_from").isNull()
+    interrupted = ~refused & F.col("unbroken_from").isNull()
     file_count, refusals, first_refused, to_renumber = files.agg(
         F.count("*"),
         F.count_if(refused),
         F.min(F.when(refused, F.struct(*_FILE_ORDER, "first_bad_line"))),
-        F.count_if(~refused & interrupted),
+        F.sum(F.when(interrupted, F.col("data_lines") - F.col("bad_lines"))),
     ).first()
     if refusals:
         _report_refusals(refusals, first_refused, on_bad_line)
@@ -107,7 +107,7 @@ def _load_parsed(staging: StagingTable, parsed: DataFrame, on_bad_line: OnBadLin
 
     loaded = ledger.where("status = 'loaded'").select("file_name", "first_id", "unbroken_from")
     lines = skew_safe_join(parsed.where(is_data_line()), loaded, ["file_name"])
-    rows = _number_within_files(lines.where(is_good_line()), to_renumber > 0).withColumn(
+    rows = _number_within_files(lines.where(is_good_line()), to_renumber or 0).withColumn(
         INGESTION_ID, F.col("first_id") + F.col("row_no") - 1
     )
     set_aside = on_bad_line is OnBadLine.QUARANTINE_LINE
@@ -151,11 +151,13 @@ def _reserve_ids(files: DataFrame, file_count: int, start: int) -> DataFrame:
     )
 
 
-def _number_within_files(good: DataFrame, any_interrupted: bool) -> DataFrame:
-    """Add `row_no`. Only files whose good lines are interrupted need a shuffle for that."""
+def _number_within_files(good: DataFrame, to_renumber: int) -> DataFrame:
+    """Add `row_no`. Only the `to_renumber` good lines of interrupted files need a shuffle."""
     start = F.col("unbroken_from")
     unbroken = good.where(start.isNotNull()).withColumn("row_no", F.col("line_no") - start + 1)
-    if not any_interrupted:
+    if not to_renumber:
         return unbroken
-    interrupted = number_rows(good.where(start.isNull()), "row_no", ["line_no"], ["file_name"])
+    interrupted = number_rows(
+        good.where(start.isNull()), "row_no", ["line_no"], ["file_name"], count=to_renumber
+    )
     return unbroken.unionByName(interrupted)

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.flags import QA_COUNT_COLUMNS
-from probewatch.operators.cleaning import CLEAN_VIEW, apply_rules
+from probewatch.operators.cleaning import CLEAN_VIEW, apply_rules, frozen_series
 from probewatch.operators.context import around_arrivals
 from probewatch.operators.joins import union_all
 from probewatch.operators.reports import qa_by_probe, qa_counts_by, qa_total
-from probewatch.operators.series import Series
 from probewatch.plans.load import OnBadLine, csv_load
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import INGESTION_ID, PROBE
@@ -83,33 +82,41 @@ def update_qa_reports(staging: StagingTable, path: str, rules: Rules = DEFAULT_R
     resetting staging, start new reports.
     """
     store, last_id = Store(staging.spark, path), staging.next_id() - 1
-    counted = store.snapshot().state.get("last_id")
+    state, staged = store.snapshot().state, staging.row_count()
+    counted = state.get("last_id")
     if counted != last_id:
         is_new = F.lit(counted is None or F.col(INGESTION_ID) > counted)
         new_rows = staging.scan([INGESTION_ID, PROBE, "file_name"]).where(is_new)
-        terms = [new_rows.groupBy(PROBE).agg(F.count("file_name").alias(_APPENDED))]
+        from_files = new_rows.where(F.col("file_name").isNotNull())
+        terms = [from_files.groupBy(PROBE).agg(F.count("*").alias(_APPENDED))]
         if counted is None:
-            series = Series.of(staging.scan(), reach=rules.frozen_run_rows - 1, sized=True)
+            series = staging.sized_series(reach=rules.frozen_run_rows - 1)
             terms.append(qa_counts_by(apply_rules(staging.scan(), rules, series), [PROBE]))
         else:
-            terms += [store.read("qa_by_probe"), _count_changes(staging.scan(), is_new, rules)]
-        sums = (F.sum(name).alias(name) for name in (_APPENDED, *QA_COUNT_COLUMNS))
+            added = staged - state["rows"] if "rows" in state else new_rows.count()
+            changes = _count_changes(staging.scan(), is_new, added, rules)
+            terms += [store.read("qa_by_probe"), changes]
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in (_APPENDED, *QA_COUNT_COLUMNS))
         with store.commit() as commit:
             by_probe = commit.replace_csv("qa_by_probe", union_all(terms).groupBy(PROBE).agg(*sums))
             commit.replace_csv("qa_overall", qa_total(by_probe, also=[_APPENDED]))
-            commit.state["last_id"] = last_id
+            commit.state.update(last_id=last_id, rows=staged)
     reports = store.snapshot()
     return QaReports(reports.read("qa_overall"), reports.read("qa_by_probe"))
 
 
-def _count_changes(readings: DataFrame, is_new: Column, rules: Rules) -> DataFrame:
-    """Rows that add up, per probe, to what the new readings change about the quality counts.
+def _count_changes(readings: DataFrame, is_new: Column, added: int, rules: Rules) -> DataFrame:
+    """Rows that add up, per probe, to what the `added` new readings change about the counts.
 
     The readings around the new ones are counted with and without them. A run that leaves this
     stretch either does not touch a new reading, or is long enough to be frozen both times.
     """
     new = readings.where(is_new)
     nearby = materialize(around_arrivals(readings.where(~is_new), new, rules.frozen_run_rows))
-    before = qa_counts_by(apply_rules(nearby, rules), [PROBE])
-    after = qa_counts_by(apply_rules(nearby.unionByName(new), rules), [PROBE])
+
+    def counts(rows: DataFrame, count: int) -> DataFrame:
+        return qa_counts_by(apply_rules(rows, rules, frozen_series(rows, rules, count)), [PROBE])
+
+    earlier = nearby.count()
+    before, after = counts(nearby, earlier), counts(nearby.unionByName(new), earlier + added)
     return after.unionByName(before.withColumns({name: -F.col(name) for name in QA_COUNT_COLUMNS}))

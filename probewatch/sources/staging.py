@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from datetime import datetime
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -15,7 +15,9 @@ from probewatch.errors import ConstraintError, ReconciliationError
 from probewatch.operators.cleaning import CLEAN_VIEW, apply_rules
 from probewatch.operators.constraints import require_constraints
 from probewatch.operators.context import of_probes, with_margins
+from probewatch.operators.grouping import task_count
 from probewatch.operators.ordering import ingestion_ids, sort_readings
+from probewatch.operators.series import Series, rows_per_task
 from probewatch.rules import DEFAULT_RULES, Rules
 from probewatch.schema import (
     CLEAN_VIEW_COLUMNS,
@@ -82,6 +84,19 @@ class StagingTable:
         """The staged readings. `file_name`, `file_id` and `row_no` can be asked for as well."""
         return self._read("readings").select(*columns)
 
+    def row_count(self) -> int:
+        """How many readings are staged, without reading any."""
+        return self.store.snapshot().state.get("rows", 0)
+
+    def sized_series(self, reach: int) -> Series:
+        """A sized `Series` of the readings. They are sampled only if the stored cuts do not do."""
+        snapshot, count = self.store.snapshot(), self.row_count()
+        tasks = task_count(self.spark, count)
+        task_rows = rows_per_task(self.spark, count, tasks)
+        if reach <= stored_cuts.REACH and stored_cuts.are_fine_enough(snapshot, task_rows):
+            return replace(stored_cuts.stored_series(snapshot), tasks=tasks)
+        return Series.of(self.scan(), reach=reach, sized=True, count=count)
+
     def flagged(self, rules: Rules = DEFAULT_RULES, probes: DataFrame | None = None) -> DataFrame:
         """The readings with their flags: all of them, lazily, or those of some `probes`."""
         readings = self.scan() if probes is None else of_probes(self.scan(), probes)

@@ -29,18 +29,35 @@ def stored_series(snapshot: Snapshot) -> Series:
     return Series(cuts=Cuts(marks, StructType.fromDDL(_POSITION), F.col(PROBE).isin(probes)))
 
 
+def are_fine_enough(snapshot: Snapshot, task_rows: int) -> bool:
+    """Whether the cuts were chosen from all staged rows, for tasks of `task_rows` or fewer."""
+    known = snapshot.state.get("cuts", _NO_CUTS)
+    return known["rows"] == snapshot.state.get("rows") and _task_rows(known) <= task_rows
+
+
 def extend_cuts(commit: Commit, table: str) -> None:
     """Sample the rows that were appended since the last time, if there are enough."""
     known, total = commit.state.get("cuts", _NO_CUTS), commit.state["rows"]
-    if total - known["rows"] <= rows_per_task(commit.spark, total):
+    task_rows = rows_per_task(commit.spark, total)
+    if total - known["rows"] <= task_rows:
         return
     if total >= 2 * known["rows"] or len(known["marks"]) > MAX_SLICES:
         # Starting afresh as the table doubles lets the slices grow with it.
         known = _NO_CUTS
     unsampled = known["last_id"] is None or F.col(INGESTION_ID) > known["last_id"]
-    added = Series.of(commit.read(table, unsampled), reach=REACH, table_rows=total).cuts
-    marks = _merged([*known["marks"], *(added.marks if added else ())])
-    commit.state["cuts"] = {"marks": marks, "rows": total, "last_id": commit.state["last_id"]}
+    rows, count = commit.read(table, unsampled), total - known["rows"]
+    added = Series.of(rows, reach=REACH, table_rows=total, count=count).cuts
+    commit.state["cuts"] = {
+        "marks": _merged([*known["marks"], *(added.marks if added else ())]),
+        "rows": total,
+        "last_id": commit.state["last_id"],
+        "task_rows": max(task_rows, _task_rows(known)),
+    }
+
+
+def _task_rows(cuts: dict) -> int:
+    """The largest task size that the cuts were chosen for; all their rows if they do not say."""
+    return cuts.get("task_rows", cuts["rows"])
 
 
 def _merged(marks: list[str]) -> list[str]:

@@ -5,10 +5,11 @@ import pytest
 from probewatch import Rules, StagingTable, Store, clean_view
 from probewatch.cli import main
 from probewatch.errors import ReconciliationError
+from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.plans.backfill import DailyReport
 from probewatch.plans.incremental import IncrementalCleanTable
 from probewatch.plans.load import csv_load
-from probewatch.plans.reporting import refresh_from_csv
+from probewatch.plans.reporting import refresh_from_csv, update_qa_reports
 from probewatch.sources.stored_cuts import stored_series
 from probewatch.storage.compaction import append_to_history, merge_small_writes
 from tests.support.compare import assert_same_rows
@@ -114,3 +115,44 @@ def test_reports_catch_up_after_a_stop_and_then_stay(spark, staging, tmp_path):
         reports = refresh_from_csv(staging, str(landing), path)
         assert sorted(tuples(reports.by_probe)) == [(1, 1, 12, 1, 0, 12), (2, 0, 1, 0, 0, 0)]
     assert Store(spark, path).snapshot().versions("qa_overall") == [2]
+
+
+def test_a_load_and_its_first_reports_do_not_recount_or_resample_staging(spark, staging, tmp_path):
+    spark.conf.set(SLICE_ROWS_SETTING, "200")
+    with reading_at_most(spark, 2 * 1_300):
+        staging.append(readings(spark, temperatures(step // 13 for step in range(1_300))))
+    with reading_at_most(spark, 1_300 + 1):
+        reports = update_qa_reports(staging, str(tmp_path / "reports"))
+    assert tuples(reports.by_probe) == [(1, 0, 1_300, 0, 0, 1_300)]
+
+
+def test_stored_cuts_that_are_too_narrow_coarse_or_old_are_not_reused(spark, staging):
+    spark.conf.set(SLICE_ROWS_SETTING, "200")
+    staging.append(readings(spark, temperatures([5] * 1_000)))
+    stored = stored_series(staging.store.snapshot()).cuts.marks
+    assert staging.sized_series(reach=11).cuts.marks == stored
+    assert staging.sized_series(reach=50).cuts.marks != stored
+    spark.conf.set(SLICE_ROWS_SETTING, "50")
+    assert len(staging.sized_series(reach=11).cuts.marks) > len(stored)
+    spark.conf.set(SLICE_ROWS_SETTING, "200")
+    staging.append(readings(spark, temperatures([5] * 600, start=10_000), staging.next_id()))
+    assert len(staging.sized_series(reach=11).cuts.marks) > len(stored)
+
+
+def test_reports_count_nulls_copies_and_file_rows_with_any_manifest(spark, staging, tmp_path):
+    landing, path = tmp_path / "landing", str(tmp_path / "reports")
+    assert tuples(update_qa_reports(staging, str(tmp_path / "empty")).overall) == [(0,) * 5]
+    staging.append(readings(spark, temperatures([5]) * 9 + [(2, at(0), None, None, 2)] * 2))
+    line = "1,2026-06-01 00:00:00,30,5,4"
+    write_logger_file(landing / "1.csv", [line, "", line])
+    reports = refresh_from_csv(staging, str(landing), path)
+    assert sorted(tuples(reports.by_probe)) == [(1, 2, 11, 0, 0, 0), (2, 0, 2, 0, 2, 0)]
+
+    with Store(spark, path).commit() as commit:
+        commit.state.pop("rows", None)
+    staging.append(readings(spark, temperatures([5]) + temperatures([None], 3), first_id=10**12))
+    assert sorted(tuples(update_qa_reports(staging, path).by_probe)) == [
+        (1, 2, 12, 0, 0, 12),
+        (2, 0, 2, 0, 2, 0),
+        (3, 0, 1, 0, 0, 0),
+    ]
