staging_probe_lookup: flag staging once for all inspection slices

Symptom: Summarising 48,000 inspections scanned all of staging six times and shuffled it three times.
Evidence: The window totals and the first and last ids each counted, sampled and sorted the lazy flagged readings anew, although most readings lie outside every window.
Fix: Evaluate the flagged readings once, keep those near a window through the bounded sieve, and run both lookups on that scratch table with one shared row count. Runs are still judged on whole histories.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1277 -> 950 s, shuffle 9.69 -> 5.55 GB, spill 0.15 -> 0.00 GB, read 4.80 -> 3.22 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 709 -> 453 MB; at 6 GB of input CPU 5471 -> 3501 s, shuffle 57.15 -> 32.85 GB, spill 1.20 -> 0.00 GB, read 30.74 -> 20.15 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 1778 -> 539 MB; with hot keys, at 1 GB of input CPU 1594 -> 1114 s, shuffle 9.43 -> 5.25 GB, spill 0.26 -> 0.00 GB, read 5.33 -> 3.39 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 843 -> 453 MB.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from probewatch.functions.flags import FLAG_COUNTS, ISSUE_FLAGS, is_true
 from probewatch.functions.records import as_rows, record
 from probewatch.functions.times import TICK, shifted
-from probewatch.operators.intervals import as_of, join_within, totals_within
+from probewatch.operators.intervals import as_of, join_within, may_lie_within, totals_within
 from probewatch.operators.ordering import sort_readings
 from probewatch.schema import INGESTION_ID, PROBE, SERIES_ORDER, TEMP, TIME
+from probewatch.storage.scratch import materialize
 
 INSPECTION_ID = "inspection_id"
 _WINDOW = ("window_start", "window_end")
@@ -32,14 +33,17 @@ def inspected_readings(readings: DataFrame, inspections: DataFrame) -> DataFrame
 
 
 def inspection_totals(
-    readings: DataFrame, inspections: DataFrame, amounts: Mapping[str, Column]
+    readings: DataFrame,
+    inspections: DataFrame,
+    amounts: Mapping[str, Column],
+    count: int | None = None,
 ) -> DataFrame:
     """Add `window_rows` and the sums of `amounts` over the readings in each window.
 
-    They are null for windows that are reversed or lack a bound.
+    They are null for windows that are reversed or lack a bound. `count` is as in `totals_within`.
     """
     amounts = {"window_rows": F.lit(1), **amounts}
-    totals = totals_within(readings, inspections, INSPECTION_ID, *_WINDOW, amounts)
+    totals = totals_within(readings, inspections, INSPECTION_ID, *_WINDOW, amounts, count)
     return inspections.join(totals, INSPECTION_ID, "left")
 
 
@@ -52,21 +56,31 @@ def inspection_edges(inspections: DataFrame) -> DataFrame:
 
 
 def inspection_slices(flagged: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Per inspection the quality counts of its window, and its first and last reading's ids."""
+    """Per inspection the quality counts of its window, and its first and last reading's ids.
+
+    `flagged` is evaluated once, and only the readings near a window are kept for the lookups.
+    """
+    windows, ids = inspections.agg(F.count("*"), F.count_distinct(INSPECTION_ID)).first()
+    # Windows that share an id pool their first and last readings, and an empty window adds the
+    # nearest ones outside it, however distant.
+    near = may_lie_within(flagged, inspections, *_WINDOW) if ids == windows else flagged
+    near = materialize(near.select(PROBE, *SERIES_ORDER, *FLAG_COUNTS))
+    rows = near.count() + 2 * windows
+
     counts = {name: F.col(flag) for flag, name in FLAG_COUNTS.items()}
     is_start, moment = F.col("edge") == "start", F.col("lookup_time")
     edges = inspection_edges(inspections).withColumn(
         "lookup_time", F.when(is_start, shifted(moment, -TICK)).otherwise(moment)
     )
     ends = (
-        as_of(edges, "lookup_time", flagged, SERIES_ORDER, F.col(INGESTION_ID))
+        as_of(edges, "lookup_time", near, SERIES_ORDER, F.col(INGESTION_ID), count=rows)
         .groupBy(INSPECTION_ID)
         .agg(
             F.max(F.when(is_start, F.col("after"))).alias("first_id"),
             F.max(F.when(~is_start, F.col("before"))).alias("last_id"),
         )
     )
-    totals = inspection_totals(flagged, inspections, counts).join(ends, INSPECTION_ID)
+    totals = inspection_totals(near, inspections, counts, count=rows).join(ends, INSPECTION_ID)
     return totals.select(
         INSPECTION_ID,
         PROBE,

@@ -21,7 +21,7 @@ from probewatch.operators.series import (
     max_before,
     running_sum,
 )
-from probewatch.operators.sieve import USEFUL_KEYS_PER_WORD, may_match
+from probewatch.operators.sieve import USEFUL_KEYS_PER_WORD, WORDS, may_match
 from probewatch.schema import SERIES_KEYS, SERIES_ORDER, TIME
 from probewatch.storage.scratch import materialize
 
@@ -79,6 +79,23 @@ def join_within(
     return joined.drop("_scale", "_cell")
 
 
+def may_lie_within(readings: DataFrame, intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """At least the readings inside an interval of their probe, each once and without a shuffle.
+
+    They are sifted by time cells about as long as the mean interval, so that there are only a few
+    cells per interval, and one word of the sieve for each interval is enough.
+    """
+    spans, length = intervals.where(F.col(start) <= F.col(end)), micros_between(start, end) + 1
+    # An interval's cells are listed in one row, which bounds how fine they can be.
+    cell_length = F.greatest(F.avg(length), F.max(length) / MAX_BROADCAST_CELLS)
+    count, scale = spans.agg(F.count("*"), F.floor(F.log2(cell_length))).first()
+    spans, readings = (each.withColumn("_scale", F.lit(scale or 0)) for each in (spans, readings))
+    covered = spans.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
+    located = readings.withColumn("_cell", _cell(TIME))
+    near = may_match(located, covered, [*SERIES_KEYS, "_cell"], words=min(count or 1, WORDS))
+    return near.drop("_scale", "_cell")
+
+
 def totals_within(
     readings: DataFrame,
     intervals: DataFrame,
@@ -86,11 +103,13 @@ def totals_within(
     start: str,
     end: str,
     amounts: Mapping[str, Column],
+    count: int | None = None,
 ) -> DataFrame:
     """Sum whole-number `amounts` over the readings in each well-formed interval of their probe.
 
     Each total is the difference of two running sums, read off at the interval's ends. The cost
     is one pass over the readings, however long the intervals are and however much they overlap.
+    A known `count` of the readings and interval ends together saves counting them.
     """
     ends = (
         record(**{TIME: F.col(start), "_sign": F.lit(-1)}),
@@ -106,7 +125,7 @@ def totals_within(
         *(amount.cast("bigint").alias(name) for name, amount in amounts.items()),
     ).unionByName(markers, allowMissingColumns=True)
 
-    series = Series.of(timeline, order=(*SERIES_ORDER, interval_id))
+    series = Series.of(timeline, order=(*SERIES_ORDER, interval_id), count=count)
     sums = {name: running_sum(F.col(name)) for name in amounts}
     return (
         series.accumulate(series.split(timeline), **sums)
@@ -117,12 +136,18 @@ def totals_within(
 
 
 def as_of(
-    lookups: DataFrame, time: str, events: DataFrame, order: Sequence[str], value: Column
+    lookups: DataFrame,
+    time: str,
+    events: DataFrame,
+    order: Sequence[str],
+    value: Column,
+    count: int | None = None,
 ) -> DataFrame:
     """Add `before`, the `value` of the probe's last event up to `time`, and the next, `after`.
 
     `order` sorts a probe's events, and begins with their time. Lookups are sorted in among the
-    events, so the cost is one pass over both. A null `time` lies before every event.
+    events, so the cost is one pass over both. A null `time` lies before every event. A known
+    `count` of the events and lookups together saves counting them.
     """
     timeline = events.select(
         *SERIES_KEYS,
@@ -134,7 +159,7 @@ def as_of(
         allowMissingColumns=True,
     )
     # Events have no lookup, so they sort before the lookups of their instant.
-    series = Series.of(timeline, order=("_time", "_lookup", "_event"))
+    series = Series.of(timeline, order=("_time", "_lookup", "_event"), count=count)
     nearest = {"before": last_before(F.col("_value")), "after": first_after(F.col("_value"))}
     placed = series.accumulate(series.split(timeline), **nearest)
     return placed.where(F.col("_lookup").isNotNull()).select("_lookup.*", *nearest)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from probewatch import clean_view
 from probewatch.operators.constraints import constraint_check
-from probewatch.operators.inspections import inspected_readings
+from probewatch.operators.inspections import inspected_readings, inspection_slices
 from probewatch.operators.reports import qa_by_probe
 from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.operators.sieve import cannot_match, may_match
@@ -17,7 +17,7 @@ from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
 from probewatch.sources.staging import StagingTable
 from probewatch.streaming.rows import Deduplicator
 from tests.support.compare import assert_same_rows, stated_result
-from tests.support.cost import fleet_day, receiving_at_most, shuffling_at_most
+from tests.support.cost import fleet_day, reading_at_most, receiving_at_most, shuffling_at_most
 from tests.support.rows import at, frame, numbered, readings, temperatures, tuples, write_tables
 
 PROBES = 100
@@ -66,6 +66,16 @@ def test_readings_far_from_any_window_are_not_shuffled(large, monkeypatch):
         assert tuples(inspected_readings(rows, inspections)) == expected
 
 
+def test_inspection_slices_read_staging_once_and_see_runs_beyond_a_window(spark, tmp_path):
+    staging = StagingTable(spark, str(tmp_path))
+    staging.append(fleet_day(spark, PROBES).withColumn(TEMP, F.floor(F.col(TEMP) / 12)))
+    windows = [(probe, probe, at(120), at(130)) for probe in range(PROBES)]
+    inspections = frame(spark, "inspections", windows)
+    with reading_at_most(spark, 1.5 * DAY_ROWS):
+        slices = tuples(inspection_slices(staging.flagged(probes=inspections), inspections))
+    assert sorted(slices) == [(n, n, 2, 0, 0, 2, 144 * n + 12, 144 * n + 13) for n in range(PROBES)]
+
+
 def test_a_delivery_from_every_probe_does_not_shuffle_their_histories(large, tmp_path):
     staging, path = StagingTable(large, f"{tmp_path}/staging"), f"{tmp_path}/reports"
     # The histories end in runs of 0 to 29 rows, which the delivery lengthens or splits.

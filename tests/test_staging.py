@@ -5,6 +5,7 @@ import pytest
 from probewatch import Rules, StagingTable, Store, clean_view
 from probewatch.cli import main
 from probewatch.errors import ReconciliationError
+from probewatch.operators.inspections import inspection_slices
 from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.plans.backfill import DailyReport
 from probewatch.plans.incremental import IncrementalCleanTable
@@ -15,7 +16,7 @@ from probewatch.storage.compaction import append_to_history, merge_small_writes
 from tests.support.compare import assert_same_rows
 from tests.support.cost import fleet_day, reading_at_most
 from tests.support.faults import stopped_after_writing
-from tests.support.rows import at, readings, temperatures, tuples, write_logger_file
+from tests.support.rows import at, frame, readings, temperatures, tuples, write_logger_file
 
 
 @pytest.fixture
@@ -103,6 +104,25 @@ def test_a_slice_is_flagged_by_the_whole_history(spark, staging, capsys):
     ]
 
 
+@pytest.mark.parametrize(
+    ("windows", "expected"),
+    [
+        ([], []),
+        ([(1, 1, at(9), at(0)), (2, 1, at(0), None)], [(1, 0, None, None), (2, 0, None, None)]),
+        ([(1, 1, at(10), at(10)), (2, None, at(0), at(0))], [(1, 2, 2, 102), (2, 0, None, None)]),
+        ([(1, 1, at(-5e7), at(5e7)), (2, 1, at(1), at(2))], [(1, 200, 1, 200), (2, 0, None, None)]),
+        ([(1, 1, at(0), at(0))] * 2 + [(None, 1, at(0), at(0))], [(1, 4, 1, 101)] * 2),
+        ([(1, 1, at(0), at(0)), (1, 1, at(505), at(505))], [(1, 2, 52, 151)] * 2),
+    ],
+    ids=["none", "malformed", "instants", "centuries", "copies", "shared id"],
+)
+def test_slices_of_odd_inspections(spark, staging, windows, expected):
+    staging.append(readings(spark, temperatures([None, *range(99)]) * 2))
+    slices = inspection_slices(staging.flagged(), frame(spark, "inspections", windows))
+    found = slices.select("inspection_id", "total_rows", "first_id", "last_id")
+    assert sorted(tuples(found)) == expected
+
+
 def test_reports_catch_up_after_a_stop_and_then_stay(spark, staging, tmp_path):
     landing, path = tmp_path / "landing", str(tmp_path / "reports")
     staging.append(readings(spark, temperatures([5] * 11) + temperatures([1], probe=2)))
