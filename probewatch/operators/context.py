stream_frozen_alerts: plan each batch from its day counts

Symptom: Streaming 10.4 million readings read 118.9 million rows, seven passes for each batch.
Evidence: A batch was copied to scratch with its context only to be counted and sampled there, and was read once more to list its probes. The counts per probe and day already hold all of that.
Fix: Take the sizes, the long probes and the probe filter from the day counts, sample only the long probes, and judge the stored batch and its context without the scratch copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1684 -> 906 s, shuffle 4.45 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 2.82 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5329 -> 4102 s, shuffle 25.98 -> 25.35 GB, spill 0.00 -> 0.00 GB, read 31.74 -> 16.96 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1500 -> 1132 s, shuffle 4.49 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.02 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.times import DAY, micros_between, shifted
 from probewatch.operators.joins import skew_safe_join, union_all
-from probewatch.operators.series import Series, first_after, last_before, running_sum
+from probewatch.operators.series import Series, first_after, last_before, longest_uncut, running_sum
 from probewatch.operators.sieve import may_match
 from probewatch.schema import PROBE, SERIES_ORDER, TIME
 from probewatch.storage.scratch import materialize
@@ -104,8 +104,8 @@ def count_by_day(readings: DataFrame) -> DataFrame:
     return readings.groupBy(PROBE, "day").agg(F.count("*").alias("day_rows"))
 
 
-def with_context(readings: DataFrame, day_counts: DataFrame, reach: int) -> DataFrame:
-    """The readings of the probe days marked `wanted`, and of the days around them.
+def context_days(day_counts: DataFrame, reach: int) -> DataFrame:
+    """The `day_counts` of the probe days marked `wanted`, and of the days around them.
 
     On either side of a wanted day come whole days, without a hole, until they hold `reach`
     readings or the probe's history ends. `day_counts` must list every day of these probes.
@@ -119,12 +119,39 @@ def with_context(readings: DataFrame, day_counts: DataFrame, reach: int) -> Data
         wanted_begins=first_after(F.when(wanted, before)),
     )
     rows_between = F.least(before - F.col("wanted_ended"), F.col("wanted_begins") - through)
-    needed = materialize(placed.where(wanted | (rows_between < reach)).select(PROBE, "day"))
+    return materialize(placed.where(wanted | (rows_between < reach)).select(day_counts.columns))
+
+
+def with_context(
+    readings: DataFrame, day_counts: DataFrame, reach: int, needed: DataFrame | None = None
+) -> DataFrame:
+    """The readings of the `context_days`, which a caller that has them can give as `needed`."""
+    if needed is None:
+        needed = context_days(day_counts, reach)
     on_those_days = readings.where(_on_days(distinct_days(needed)))
     candidates = may_match(on_those_days, needed, [PROBE, "day"])
     return skew_safe_join(candidates, needed, [PROBE, "day"], "left_semi")
 
 
+def context_series(readings: DataFrame, needed: DataFrame, reach: int) -> Series:
+    """The series of the readings on the `needed` days of `context_days`.
+
+    The day counts show which probes are long enough to be cut, so only those are read and sampled.
+    """
+    total = needed.agg(F.sum("day_rows")).first()[0] or 0
+    long = (
+        needed.groupBy(PROBE)
+        .agg(F.sum("day_rows").alias("rows"), F.collect_set("day").alias("days"))
+        .where(F.col("rows") > longest_uncut(readings.sparkSession, total))
+        .collect()
+    )
+    probes = [each[PROBE] for each in long]
+    days = sorted({day for each in long for day in each.days})
+    is_long = F.col(PROBE).isin(probes) | (F.col(PROBE).isNull() & F.lit(None in probes))
+    rows = readings.where(is_long & _on_days(days))
+    return Series.of(rows, reach=reach, table_rows=total, count=sum(each.rows for each in long))
+
+
 def _on_days(days: Sequence[date]) -> Column:
     """A filter that prunes day folders, and row groups by time where there are no such folders."""
     if not days:

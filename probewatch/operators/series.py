@@ -337,6 +337,11 @@ def rows_per_task(spark: SparkSession, total: int, tasks: int | None = None) ->
     return int(_size_limits(spark, total, tasks)[0] / _UNCUT_PARTITION_SHARE)
 
 
+def longest_uncut(spark: SparkSession, total: int) -> int:
+    """How many of a table's rows one series may have without being cut."""
+    return _size_limits(spark, total)[0]
+
+
 def _size_limits(spark: SparkSession, total: int, tasks: int | None = None) -> tuple[int, int]:
     """How many rows a series may have without being cut, and how many a slice should have."""
     if fixed := spark.conf.get(SLICE_ROWS_SETTING, None):

@@ -1,11 +1,19 @@
 """Keeping flags right as readings are added. A new or late reading can complete or split a run."""
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
 from probewatch.operators.cleaning import apply_row_rules, mark_frozen
-from probewatch.operators.context import BY_PROBE, count_by_day, near_probes_of, with_context
+from probewatch.operators.context import (
+    BY_PROBE,
+    context_days,
+    count_by_day,
+    near_probes_of,
+    with_context,
+)
 from probewatch.operators.grouping import task_count
 from probewatch.operators.runs import frozen_flag
 from probewatch.operators.series import Series
@@ -33,7 +41,23 @@ _DAY_COUNTS = KeyedTable("day_counts", [PROBE, "day"], sort_by=[PROBE])
 _FEW_DAYS = 32
 
 
-def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach: int) -> DataFrame:
+class BatchContext(NamedTuple):
+    """A batch among the stored readings around it.
+
+    Attributes:
+        rows: The batch and those readings, which each use reads anew.
+        days: The `context_days` of the rows.
+        touched: A filter that reaches the scan, and lets through at least the batch's probes.
+    """
+
+    rows: DataFrame
+    days: DataFrame
+    touched: Column
+
+
+def batch_in_context(
+    commit: Commit, batch: DataFrame, history: DataFrame, reach: int
+) -> BatchContext:
     """A batch, marked `is_new`, with at least `reach` rows of `history` on each side of its rows.
 
     Both need a `day` column. The batch is added to the counts per probe and day that `commit`
@@ -42,13 +66,13 @@ def batch_in_context(commit: Commit, batch: DataFrame, history: DataFrame, reach
     arrived = materialize(count_by_day(batch))
     touched = near_probes_of(arrived)
     day_counts = _add_counts(_DAY_COUNTS.read_or_empty(commit, arrived, touched), arrived)
-    nearby = with_context(history.where(touched), day_counts, reach)
-    _DAY_COUNTS.upsert(commit, day_counts.where("wanted").drop("wanted"))
-    return materialize(
-        batch.withColumn(IS_NEW, F.lit(True)).unionByName(
-            nearby.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
-        )
+    needed = context_days(day_counts, reach)
+    nearby = with_context(history.where(touched), day_counts, reach, needed)
+    _DAY_COUNTS.upsert(commit, needed.where("wanted").drop("wanted"))
+    rows = batch.withColumn(IS_NEW, F.lit(True)).unionByName(
+        nearby.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
     )
+    return BatchContext(rows, needed, touched)
 
 
 class IncrementalCleanTable:
@@ -111,7 +135,8 @@ class IncrementalCleanTable:
             .select(*_CLEAN_COLUMNS, utc_day(TIME).alias("day"))
         )
         # Flags can change up to `reach` rows from a new one, and depend on `reach` rows more.
-        rows = batch_in_context(commit, batch, _CLEAN.read_or_empty(commit, batch), 2 * reach)
+        context = batch_in_context(commit, batch, _CLEAN.read_or_empty(commit, batch), 2 * reach)
+        rows = materialize(context.rows)
 
         def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
             near_new = F.bool_or(IS_NEW).over(window.rowsBetween(-reach, reach))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
-from probewatch.operators.context import BY_PROBE, near_probes_of
+from probewatch.operators.context import BY_PROBE, context_series
 from probewatch.operators.runs import place_in_run
-from probewatch.operators.series import Series
 from probewatch.plans.incremental import IS_NEW, batch_in_context
 from probewatch.schema import INGESTION_ID, PROBE, TEMP, TIME
 from probewatch.storage.compaction import append_to_history
@@ -31,18 +30,18 @@ class FrozenAlerts(LiveJob):
     def absorb(self, batch: DataFrame, commit: Commit) -> None:
         length = self.rules.frozen_run_rows
         history = commit.read("temperatures") if commit.versions("temperatures") else batch.limit(0)
-        rows = batch_in_context(commit, batch, history, reach=length)
-        append_to_history(commit, "temperatures", batch, ["day"], BY_PROBE)
+        added = append_to_history(commit, "temperatures", batch, ["day"], BY_PROBE)
+        context = batch_in_context(commit, added, history, reach=length)
 
         rejudged = materialize(
-            Series.of(rows, reach=length)
-            .look_around(rows, self._judge)
+            context_series(history.unionByName(added), context.days, reach=length)
+            .look_around(context.rows, self._judge)
             .where(F.col("follows_new") & (F.col("alerts") | ~F.col(IS_NEW)))
         )
         after = rejudged.where("alerts").select(
             INGESTION_ID, PROBE, TEMP, "run_start", F.col(TIME).alias("alert_time")
         )
-        stored = self._alerts.read_or_empty(commit, after, near_probes_of(batch))
+        stored = self._alerts.read_or_empty(commit, after, context.touched)
         self._alerts.revise(commit, stored.join(rejudged, INGESTION_ID, "left_semi"), after)
 
     def read(self) -> DataFrame:

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import utc_day
-from probewatch.operators.context import count_by_day, with_context
+from probewatch.operators.context import context_series, count_by_day, with_context
+from probewatch.operators.series import SLICE_ROWS_SETTING
 from probewatch.queries import catalog
 from probewatch.schema import TIME
 from tests.support.compare import assert_same_rows, stated_result
-from tests.support.rows import at, numbered, readings, tuples, write_tables
+from tests.support.rows import at, numbered, readings, temperatures, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,21 @@ def test_partial_histories_give_the_result_of_whole_ones(spark, sparse_dir, name
     assert_same_rows(catalog()[name](spark, sparse_dir), expected)
 
 
+def test_frozen_alerts_are_exact_where_partial_histories_are_cut(sliced, sparse_dir):
+    name = "stream_frozen_alerts"
+    assert_same_rows(catalog()[name](sliced, sparse_dir), stated_result(name, sparse_dir))
+
+
+def test_the_day_counts_show_which_probes_to_cut(spark):
+    spark.conf.set(SLICE_ROWS_SETTING, "50")
+    lengths = {1: 300, 2: 50, None: 200}
+    telemetry = [row for probe, rows in lengths.items() for row in temperatures([5] * rows, probe)]
+    dated = readings(spark, telemetry).withColumn("day", utc_day(TIME))
+    series = context_series(dated, count_by_day(dated), reach=3)
+    slices = series.split(dated).groupBy(*series.partition).count()
+    assert tuples(slices.select("count")) == [(50,)] * 11
+
+
 def test_context_stops_once_it_holds_enough_rows(spark):
     rows_by_day = {1: 5, 2: 1, 3: 1, 10: 2, 11: 4, 12: 3, 13: 1}
     telemetry = [

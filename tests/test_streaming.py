@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from probewatch import StagingTable
+from probewatch.operators.series import SLICE_ROWS_SETTING
+from probewatch.schema import TEMP
 from probewatch.streaming.dashboards import FarmWindowCounts, ProbeStatus
 from probewatch.streaming.feed import read_feed
 from probewatch.streaming.frozen import FrozenAlerts
@@ -162,3 +165,32 @@ def test_a_small_batch_reads_little_of_a_large_history(spark, out, kind):
     absorb(fleet_day(spark, probes=2000))
     with reading_at_most(spark, 288_000 // 6):
         absorb(readings(spark, temperatures([5], probe=700), first_id=10**7))
+
+
+def test_frozen_alerts_read_a_batch_only_to_store_count_and_judge_it(spark, out):
+    job, day_rows = FrozenAlerts(spark, out), 144 * 400
+    for day in range(2):
+        batch = fleet_day(spark, probes=400, day=day).withColumn(TEMP, F.lit(day))
+        with reading_at_most(spark, (3.2 + day) * day_rows), job.store.commit() as commit:
+            job.absorb(job.prepare(batch), commit)
+    assert job.read().count() == 2 * 400
+
+
+@pytest.mark.parametrize("slice_rows", ["7", "1000"])
+def test_frozen_alerts_take_empty_batches_nulls_and_repeated_ids(spark, out, slice_rows):
+    spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
+    job = FrozenAlerts(spark, out)
+    unnamed = numbered(temperatures([5] * 40, probe=None))
+    open_run = numbered(temperatures([None] * 12 + [6] * 11, probe=3), first_id=51)
+    twice = numbered(temperatures([7] * 6), first_id=101) * 2
+    undated = numbered([(2, None, 30, 8, 4), *temperatures([8] * 11, probe=2)], first_id=201)
+    later = numbered(temperatures([6], probe=3, start=5000), first_id=301)
+    for rows in ([], unnamed + open_run + twice + undated, later):
+        with job.store.commit() as commit:
+            job.absorb(job.prepare(frame(spark, "readings", rows)), commit)
+    assert sorted(tuples(job.read())) == [
+        (12, None, 5, at(0), at(110)),
+        (106, 1, 7, at(0), at(50)),
+        (212, 2, 8, None, at(100)),
+        (301, 3, 6, at(120), at(5000)),
+    ]
